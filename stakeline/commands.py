@@ -1,0 +1,261 @@
+"""The jobs as commands over table locations. Each parameter becomes a command-line option."""
+
+from collections.abc import Mapping
+from datetime import date, datetime, timedelta
+from pkgutil import resolve_name
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from stakeline import schemas
+from stakeline.functions.times import RunTimes
+from stakeline.operators import reports, semantic
+from stakeline.operators.embedders import hashing_embedder
+from stakeline.operators.indexing import CHUNK_SIZE
+from stakeline.operators.prompts import PromptTemplate, client_model, recorded_model
+from stakeline.operators.snapshots import SNAPSHOT_TIME, describe_snapshots
+from stakeline.plans import answering, derived, full_run, vector_index
+from stakeline.plans import backfill as backfills
+from stakeline.plans import landing as upkeep
+from stakeline.plans import nightly as nightly_jobs
+from stakeline.queries.catalog import all_queries
+from stakeline.queries.dataset import LAYOUTS
+from stakeline.schemas import BETS, DELIVERIES
+from stakeline.session import scratch_folder
+from stakeline.sources import sample_feed
+from stakeline.sources.documents import read_documents
+from stakeline.sources.folder import Folder
+from stakeline.sources.line_files import read_loads
+from stakeline.sources.streams import read_message_lines, read_stream
+from stakeline.sources.tables import Table, import_table, read_table
+from stakeline.streaming.answering import start_answering
+from stakeline.streaming.batches import start_batches
+from stakeline.streaming.ingest import start_ingest
+from stakeline.streaming.serving import start_hot_window
+
+_DEFAULT_PATTERNS = (backfills.DEFAULT_PATTERN,)
+_WINDOWED_REPORTS = {
+    "hot-window": reports.hot_window,
+    "verification": reports.verification_window,
+    "countries": reports.by_country,
+    "top-games": reports.top_games,
+}
+
+
+def create_table(spark: SparkSession, kind: str, target: str, source: str | None = None) -> None:
+    """Create a table such as live_bets or qa_cache, empty or from existing Parquet data."""
+    layout = _one_of(LAYOUTS, kind)
+    if source:
+        import_table(spark, source, target, layout)
+    else:
+        Table.create(spark, target, layout)
+
+
+def publish(
+    spark: SparkSession,
+    target: str,
+    count: int | None = None,
+    rate: int = sample_feed.DEFAULT_RATE,
+    every: str = "5 seconds",
+) -> StreamingQuery | None:
+    """Append sample bet messages to a table of deliveries: a given count, or until stopped."""
+    table = Table.create(spark, target, DELIVERIES)
+    if count is not None:
+        table.append(sample_feed.sample_deliveries(spark, count, rate))
+        return None
+    deliveries = sample_feed.sample_delivery_stream(spark, rate)
+    return start_batches(deliveries, scratch_folder(spark), table.append, every)
+
+
+def ingest(
+    spark: SparkSession,
+    source: str,
+    landing: str,
+    errors: str,
+    state: str,
+    dead_letters: str | None = None,
+    json_lines: bool = False,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Stream a table of deliveries, or a folder of JSON lines, into the landing table."""
+    if json_lines:
+        deliveries = read_message_lines(spark, source)
+    else:
+        deliveries = read_stream(spark, source, DELIVERIES)
+    return start_ingest(deliveries, landing, errors, state, dead_letters, every)
+
+
+def backfill(
+    spark: SparkSession, base: str, landing: str, patterns: tuple[str, ...] = _DEFAULT_PATTERNS
+) -> None:
+    """Append JSON-lines files to the landing table. Each pattern is one all-or-nothing load."""
+    outcomes = backfills.load_files(spark, base, landing, patterns)
+    if failed := [outcome.load for outcome in outcomes if outcome.faulty_lines or not outcome.lines]:
+        raise SystemExit(f"Not loaded: {', '.join(failed)}")
+
+
+def validate_backfill(
+    spark: SparkSession, base: str, target: str, patterns: tuple[str, ...] = _DEFAULT_PATTERNS
+) -> DataFrame:
+    """Write the lines that would fail a backfill to a report table, loading nothing."""
+    return backfills.validate_lines(read_loads(spark, base, patterns, numbered=True), target)
+
+
+def merge_backfill(
+    spark: SparkSession, base: str, landing: str, patterns: tuple[str, ...] = _DEFAULT_PATTERNS
+) -> DataFrame:
+    """Insert only those lines of JSON-lines files that the landing table lacks."""
+    return backfills.merge_lines(read_loads(spark, base, patterns, numbered=True), landing)
+
+
+def catch_up_snapshots(
+    spark: SparkSession, landing: str, snapshot_table: str, first_day: date, last_day: date
+) -> DataFrame:
+    """Rebuild the nightly snapshots of a range of days."""
+    runs = RunTimes.daily(first_day, last_day, SNAPSHOT_TIME)
+    written = nightly_jobs.rebuild_snapshots(read_table(spark, landing, BETS), snapshot_table, runs)
+    return describe_snapshots(written.read(runs.days()), runs)
+
+
+def compact(spark: SparkSession, landing: str, days: tuple[date, ...] | None = None) -> DataFrame:
+    """Merge the small files of all or some days of the landing table."""
+    return upkeep.describe_days(upkeep.compact(spark, landing, days).read(days))
+
+
+def run_all(
+    spark: SparkSession,
+    source: str,
+    base: str,
+    root: str,
+    now: datetime,
+    patterns: tuple[str, ...] = _DEFAULT_PATTERNS,
+) -> DataFrame:
+    """Run ingest, backfill, snapshot, checks and alert on the tables under one root folder."""
+    return full_run.run_all(spark, source, base, full_run.Locations.under(root), now, patterns)
+
+
+def report(
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    now: datetime | None = None,
+    minutes: int | None = None,
+) -> DataFrame:
+    """Show hot-window, verification, countries or top-games, optionally over another lookback."""
+    lookback = {} if minutes is None else {"lookback": timedelta(minutes=minutes)}
+    return _one_of(_WINDOWED_REPORTS, name)(read_table(spark, landing, BETS), now, **lookback)
+
+
+def explore(
+    spark: SparkSession,
+    landing: str,
+    dimensions: tuple[str, ...] = (),
+    measures: tuple[str, ...] = tuple(semantic.MEASURES),
+    time_frame: str | None = None,
+    where: tuple[str, ...] = (),
+    since: datetime | None = None,
+) -> DataFrame:
+    """Ask the semantic layer. Each --where is DIMENSION=VALUE."""
+    filters = {}
+    for condition in where:
+        dimension, _, wanted = condition.partition("=")
+        filters.setdefault(dimension, []).append(wanted)
+    request = semantic.Explore(dimensions, measures, time_frame, filters, since)
+    return semantic.explore(read_table(spark, landing, BETS), request)
+
+
+def serve_minutes(
+    spark: SparkSession, landing: str, target: str, state: str, every: str | None = None
+) -> StreamingQuery:
+    """Follow the landing table and keep the totals per minute and game in a serving table."""
+    return start_hot_window(read_stream(spark, landing, BETS), target, state, every)
+
+
+def pseudonymize(spark: SparkSession, landing: str, target: str, salt_file: str) -> None:
+    """Publish a copy of the bets with pseudonyms for user ids. The salt is read from a file."""
+    salt = Folder(spark, salt_file).read_text().strip()
+    derived.write_pseudonymized(read_table(spark, landing, BETS), target, salt)
+
+
+def index_documents(
+    spark: SparkSession, source: str, passages: str, chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Index a folder of text files, embedding only those that are new or have changed."""
+    Table.create(spark, passages, schemas.PASSAGES)
+    return vector_index.refresh_index(read_documents(spark, source), passages, chunk_size)
+
+
+def answer(
+    spark: SparkSession,
+    source: str,
+    passages: str,
+    landing: str,
+    cache: str,
+    target: str,
+    template: str | None = None,
+    model: str | None = None,
+    embed_questions: bool = False,
+    now: datetime | None = None,
+    state: str | None = None,
+    every: str | None = None,
+) -> DataFrame | StreamingQuery:
+    """Answer a table of requests, or with --state follow it as a stream.
+
+    --model names a function, as MODULE:NAME, that connects to a text model. Without it the requests'
+    recorded replies are used. --embed-questions is for a vector table made by index-documents.
+    """
+    assistant = answering.Assistant(
+        passages,
+        landing,
+        PromptTemplate.load(template),
+        client_model(resolve_name(model)) if model else recorded_model,
+        hashing_embedder() if embed_questions else None,
+        now,
+    )
+    if state:
+        requests = read_stream(spark, source, schemas.REQUESTS)
+        return start_answering(requests, assistant, cache, target, state, every)
+    requests = read_table(spark, source, schemas.REQUESTS)
+    return answering.answer_batch(requests, assistant, cache, target)
+
+
+def evict_stale_answers(spark: SparkSession, source: str, cache: str) -> DataFrame:
+    """Delete the cached answers that cite a text file which has since changed or been removed."""
+    return answering.evict_stale(read_documents(spark, source), cache)
+
+
+def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run one of the ready-made queries over a folder of exported tables."""
+    return _one_of(all_queries(), name)(spark, data_dir)
+
+
+COMMANDS = {
+    "create-table": create_table,
+    "publish": publish,
+    "ingest": ingest,
+    "replay-dead-letters": upkeep.replay_dead_letters,
+    "backfill": backfill,
+    "validate-backfill": validate_backfill,
+    "merge-backfill": merge_backfill,
+    "nightly": nightly_jobs.snapshot_and_check,
+    "alert": nightly_jobs.raise_alert,
+    "catch-up-snapshots": catch_up_snapshots,
+    "quarantine": upkeep.quarantine_null_keys,
+    "compact": compact,
+    "run-all": run_all,
+    "report": report,
+    "explore": explore,
+    "serve-minutes": serve_minutes,
+    "pseudonymize": pseudonymize,
+    "index-documents": index_documents,
+    "answer": answer,
+    "compact-cache": answering.compact_cache,
+    "evict-stale-answers": evict_stale_answers,
+    "query": query,
+}
+
+
+def _one_of[Choice](choices: Mapping[str, Choice], name: str) -> Choice:
+    if name not in choices:
+        raise SystemExit(f"Unknown name {name!r}. Choose from: {', '.join(sorted(choices))}")
+    return choices[name]

@@ -1,120 +1,135 @@
 """SQL expressions that read JSON strictly and keep absent, null and mistyped values apart.
 
-``from_json`` turns all three into null and ignores text after the value, so JSON is parsed into a
-variant instead. Each value is then described by a *member*, ``struct<kind, text>``; an absent key
-has no member. All functions take and return SQL text, to be used with ``selectExpr`` or ``expr``.
+On its own, ``from_json`` turns all three into null, rounds long numbers and ignores text after the
+value. So every scalar is first rewritten as a string that still shows what it was, its *token*::
+
+    "12.5"  ->  ' 12.5'        12.5  ->  '12.5 '        null  ->  'null '
+
+A string, keys included, gains a leading space and any other scalar a trailing one. The token of an
+array or object is its rewritten text, and an absent key has the token NULL.
+
+All functions take and return SQL text, for use with ``selectExpr`` or ``expr``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from stakeline.schemas import MONEY
 
 # What a string must look like to count as a number or as a time. Spark's casts alone accept more,
 # such as '7.5d', '0x1p4' or a bare year.
-NUMERAL = r"\A *[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)? *\z"
-TIME_TEXT = r"\A\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z| UTC|[+-]\d\d:\d\d)?)?\z"
+NUMERAL = r" *[+-]?(\d++(\.\d*+)?|\.\d++)([eE][+-]?\d++)? *"
+TIME_TEXT = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z| UTC|[+-]\d\d:\d\d)?)?"
 
 # The first and last instant of the years 1 to 9999, in epoch seconds.
 FIRST_EPOCH = "-62135596800"
 LAST_EPOCH = "253402300799.999999"
 
+# A JSON string, or any other scalar where a value may stand. Nothing here backtracks.
+_STRING = r'(?<!\\)"((?:[^"\\]++|\\.)*+)"'
+_OTHER_SCALAR = (
+    r"(?<![^\s\[:,])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null)(?!\s*+:)"
+)
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
+
 
-def sealed(text: str) -> str:
-    """Parse ``text`` as the array ``[text, hash of text]``, for ``is_whole`` and ``unsealed``.
+def parse_object(text: str) -> str:
+    """The members of a JSON object as a map from key token to value token; otherwise null.
 
-    The parser stops after the first complete value. It only reaches the hash, and finds it in
-    second place, if the text is exactly one value with nothing after it.
+    The members keep their order, and a key that occurs twice is in the map twice.
     """
-    return f"try_parse_json(concat('[', {text}, ',', CAST(xxhash64({text}) AS string), ']'))"
+    return _parse(text, "map<string, string>", '{"end": ""}', "map_contains_key({}, 'end')")
 
 
-def is_whole(parsed: str, text: str) -> str:
-    """Whether ``text``, of which ``parsed`` is the ``sealed`` form, is one strict JSON value."""
-    return f"coalesce(try_variant_get({parsed}, '$[1]', 'bigint') = xxhash64({text}), false)"
+def parse_array(text: str) -> str:
+    """The tokens of the elements of a JSON array; otherwise null."""
+    return _parse(text, "array<string>", '["end"]', "{} = array('end')")
 
 
-def unsealed(parsed: str, sql_type: str) -> str:
-    """The value inside ``sealed`` text as ``sql_type``, or null if it has another shape."""
-    return f"try_variant_get({parsed}, '$[0]', '{sql_type}')"
+def is_json(text: str) -> str:
+    """Whether ``text`` is exactly one strict JSON value."""
+    return f"""{_parse(text, "string", '"end"', "{} = 'end'")} IS NOT NULL"""
 
 
-def members(variants: str) -> str:
-    """Describe each value of a ``map<string, variant>`` by its kind and its text.
+def key_token(key: str) -> str:
+    return f"' {key}'"
 
-    The kinds are string, integer, number, boolean, null, array and object.
-    """
-    return f"""transform_values({variants}, (_, value) -> named_struct(
-        'kind', CASE
-            WHEN try_cast(value AS array<variant>) IS NOT NULL THEN 'array'
-            WHEN try_cast(value AS map<string, variant>) IS NOT NULL THEN 'object'
-            ELSE coalesce(
-                map('STRING', 'string', 'BIGINT', 'integer', 'BOOLEAN', 'boolean', 'VOID', 'null')
-                    [schema_of_variant(value)],
-                if(schema_of_variant(value) RLIKE r'^DECIMAL\\((19|[23]\\d),0', 'integer', 'number'))
-            END,
-        'text', try_cast(value AS string)))"""
+
+def string_of(token: str) -> str:
+    """The string or key that a token stands for."""
+    return f"substr({token}, 2)"
+
+
+def is_null(token: str) -> str:
+    return f"{token} = 'null '"
 
 
-def is_number(member: str) -> str:
-    return f"{member}.kind IN ('integer', 'number')"
+def is_string(token: str) -> str:
+    return f"startswith({token}, ' ')"
 
 
-def as_text(member: str) -> str:
+def is_number(token: str) -> str:
+    return f"({token} >= '-' AND {token} < ':')"
+
+
+def json_type(token: str) -> str:
+    """One of string, number, null, array, object and boolean."""
+    return f"""CASE WHEN {is_string(token)} THEN 'string' WHEN {is_number(token)} THEN 'number'
+        WHEN {is_null(token)} THEN 'null' WHEN startswith({token}, '[') THEN 'array'
+        WHEN startswith({token}, '{{') THEN 'object' ELSE 'boolean' END"""
+
+
+def as_boolean(token: str) -> str:
+    return f"CASE {token} WHEN 'true ' THEN true WHEN 'false ' THEN false END"
+
+
+def as_text(token: str) -> str:
     """A string as it is or an integer as its digits; otherwise null."""
-    return f"CASE WHEN {member}.kind IN ('string', 'integer') THEN {member}.text END"
+    return f"""CASE WHEN {is_string(token)} THEN {string_of(token)} WHEN {token} = '-0 ' THEN '0'
+        WHEN {_matches(token, "-?[0-9]+ ")} THEN rtrim({token}) END"""
 
 
-def as_double(member: str) -> str:
+def as_double(token: str) -> str:
     """A finite number, quoted or not; otherwise null."""
-    number = f"try_cast({member}.text AS double)"
-    return f"""CASE WHEN {member}.text RLIKE r'{NUMERAL}' AND abs({number}) < double('Infinity')
-        THEN {number} END"""
+    number = f"try_cast({token} AS double)"
+    return f"""CASE WHEN NOT {_is_numeral(token)} THEN NULL
+        WHEN abs({number}) < double('Infinity') THEN {number} END"""
 
 
-def as_money(member: str) -> str:
-    """A number, quoted or not, rounded half up to nine places; null if it is none or too large.
+def as_money(token: str) -> str:
+    """A number, quoted or not, rounded half up to nine places; null if it is none or too large."""
+    return f"CASE WHEN {_is_numeral(token)} THEN {_as_decimal(token, MONEY)} END"
 
-    The size is checked on a double first, as expanding '1e-999999999' would stall the task.
-    """
-    size = f"abs(try_cast({member}.text AS double))"
-    return f"""CASE WHEN {member}.text NOT RLIKE r'{NUMERAL}' THEN NULL
-        WHEN {size} < 1e-10 THEN CAST(0 AS {MONEY})
-        WHEN {size} < 1e30 THEN try_cast({member}.text AS {MONEY}) END"""
 
-
-def as_timestamp(member: str) -> str:
+def as_timestamp(token: str) -> str:
     """Epoch seconds or ``TIME_TEXT`` within the years 1 to 9999; otherwise null."""
-    seconds = f"try_cast({member}.text AS decimal(18,6))"
-    written = f"try_cast({member}.text AS timestamp)"
-    return f"""CASE
-        WHEN {is_number(member)} AND {seconds} >= {FIRST_EPOCH} AND {seconds} <= {LAST_EPOCH}
-            THEN timestamp_seconds({seconds})
-        WHEN {member}.text RLIKE r'{TIME_TEXT}' AND {written} >= timestamp_seconds({FIRST_EPOCH})
-                AND {written} <= timestamp_seconds({LAST_EPOCH})
-            THEN {written} END"""
+    moment = f"""CASE
+        WHEN {is_number(token)} THEN timestamp_seconds({_as_decimal(token, "decimal(18,6)")})
+        WHEN {_matches(token, f" {TIME_TEXT}")} THEN try_cast({token} AS timestamp) END"""
+    first, last = f"timestamp_seconds({FIRST_EPOCH})", f"timestamp_seconds({LAST_EPOCH})"
+    return f"CASE WHEN {moment} >= {first} AND {moment} <= {last} THEN {moment} END"
 
 
 CONVERSIONS = {"string": as_text, "double": as_double, MONEY: as_money, "timestamp": as_timestamp}
 
-# Conversions that take only the JSON type that matches, never a quoted number.
-_EXACT_CONVERSIONS = {
-    "string": lambda member: f"CASE WHEN {member}.kind = 'string' THEN {member}.text END",
-    "bigint": lambda member: (
-        f"CASE WHEN {member}.kind = 'integer' THEN try_cast({member}.text AS bigint) END"
-    ),
-    "double": lambda member: f"CASE WHEN {is_number(member)} THEN {as_double(member)} END",
-    MONEY: lambda member: f"CASE WHEN {is_number(member)} THEN {as_money(member)} END",
-}
-
 
-def object_list(text: str) -> str:
-    """The ``members`` of each element of a JSON array, null for an element that is no object.
+def object_list(text: str, names: Collection[str]) -> str:
+    """For each element of a JSON array, a struct with the tokens of its members ``names``.
 
-    Null altogether if ``text`` is not exactly one JSON array.
+    An element that is no object gives null, and so does, altogether, a text that is no array.
     """
-    elements = unsealed("parsed", "array<map<string, variant>>")
-    described = f"transform({elements}, element -> {members('element')})"
-    return _let("parsed", sealed(text), f"CASE WHEN {is_whole('parsed', text)} THEN {described} END")
+    tagged = ", ".join(f"` {name}` string" for name in names)
+    plain = ", ".join(f"{name} string" for name in names)
+    return f"""transform({parse_array(text)}, element -> CASE WHEN startswith(element, '{{')
+        THEN CAST(from_json(element, '{tagged}') AS struct<{plain}>) END)"""
+
+
+def exactly(token: str, sql_type: str) -> str:
+    """The value if its JSON type is the one for ``sql_type``, so never from a quoted number."""
+    if sql_type == "string":
+        return f"CASE WHEN {is_string(token)} THEN {string_of(token)} END"
+    value = f"try_cast({token} AS bigint)" if sql_type == "bigint" else CONVERSIONS[sql_type](token)
+    return f"CASE WHEN {is_number(token)} THEN {value} END"
 
 
 def record_list(text: str, fields: Mapping[str, str]) -> str:
@@ -123,20 +138,48 @@ def record_list(text: str, fields: Mapping[str, str]) -> str:
     Absent members are null and extra ones are ignored. The whole list is null if an element is no
     object or one of its members has another type.
     """
-    values = {name: _EXACT_CONVERSIONS[kind](f"item['{name}']") for name, kind in fields.items()}
+    values = {name: exactly(f"item.{name}", sql_type) for name, sql_type in fields.items()}
     typed = " AND ".join(
-        f"(coalesce(item['{name}'].kind, 'null') = 'null' OR {value} IS NOT NULL)"
+        f"(item.{name} IS NULL OR {is_null(f'item.{name}')} OR {value} IS NOT NULL)"
         for name, value in values.items()
     )
     record = ", ".join(f"'{name}', {value}" for name, value in values.items())
     return _let(
         "items",
-        object_list(text),
+        object_list(text, fields),
         f"""CASE WHEN forall(items, item -> item IS NOT NULL AND {typed})
             THEN transform(items, item -> named_struct({record})) END""",
     )
 
 
+def _parse(text: str, sql_type: str, end_mark: str, is_end_mark: str) -> str:
+    """Parse the rewritten ``text`` as the first element of an array, before ``end_mark``.
+
+    The mark is only found in second place if the text is one whole value with nothing after it. No
+    text can supply the mark itself, as all of its own strings contain a space.
+    """
+    rewritten = f"""regexp_replace({text}, r'{_STRING}|{_OTHER_SCALAR}', '"$2 $1"')"""
+    wrapped = f"""concat('{{"values": [', {rewritten}, ', {end_mark}]}}')"""
+    parsed = f"from_json({wrapped}, 'values array<{sql_type}>, corrupt string', {_STRICT})"
+    whole = f"parsed.corrupt IS NULL AND {is_end_mark.format('get(parsed.values, 1)')}"
+    return _let("parsed", parsed, f"CASE WHEN {whole} THEN parsed.values[0] END")
+
+
+def _matches(token: str, pattern: str) -> str:
+    return rf"{token} RLIKE r'\A{pattern}\z'"
+
+
+def _is_numeral(token: str) -> str:
+    return f"({is_number(token)} OR {_matches(token, NUMERAL)})"
+
+
+def _as_decimal(numeral: str, sql_type: str) -> str:
+    """Exponents are checked on a double first, as expanding 1e-999999999 would stall the task."""
+    size, exact = f"abs(try_cast({numeral} AS double))", f"try_cast({numeral} AS {sql_type})"
+    return f"""CASE WHEN NOT (contains({numeral}, 'e') OR contains({numeral}, 'E')) THEN {exact}
+        WHEN {size} < 1e-10 THEN CAST(0 AS {sql_type}) WHEN {size} < 1e30 THEN {exact} END"""
+
+
 def _let(name: str, value: str, body: str) -> str:
     """Compute ``value`` once and call it ``name`` within ``body``."""
     return f"transform(array({value}), {name} -> {body})[0]"

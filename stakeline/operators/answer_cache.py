@@ -104,8 +104,8 @@ def hit_rates(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 def stale_entries(cache: DataFrame, documents: DataFrame) -> DataFrame:
     """The hashes whose served answer cites a document that has since changed or been removed."""
-    sources = f"""array_distinct(transform({json_values.object_list("context_json")},
-        item -> CASE WHEN item['source'].kind = 'string' THEN item['source'].text END))"""
+    sources = f"""array_distinct(transform({json_values.object_list("context_json", ["source"])},
+        item -> {json_values.exactly("item.source", "string")}))"""
     cited = served_entries(cache).selectExpr(
         "q_hash", "created_ts", f"explode({sources}) AS source_uri"
     )

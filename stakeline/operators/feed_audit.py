@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakeline.functions import times
+from stakeline.functions import json_values, times
 from stakeline.operators import ingest, validation
-from stakeline.operators.relational import fenced, spread
+from stakeline.operators.relational import spread
+from stakeline.schemas import BET_COLUMNS
 
 # The broker delivers a message again if it has not been acknowledged within this time.
 ACK_DEADLINE = timedelta(seconds=20)
@@ -33,13 +34,15 @@ def enrichment_counts(deliveries: DataFrame) -> DataFrame:
 
 def field_profile(deliveries: DataFrame) -> DataFrame:
     """Which top-level keys arrive with which JSON types, how often and since when."""
-    objects = validation.read_objects(spread(deliveries.select("received_ts", "payload")), "payload")
-    fields = fenced(objects.select("received_ts", "members")).selectExpr(
-        "received_ts", "explode(members) AS (field, member)"
+    payloads = spread(deliveries.select("received_ts", "payload"))
+    objects = validation.read_objects(payloads, "payload").where("reason IS NULL")
+    fields = objects.withColumn("key", F.explode(F.array_distinct("keys"))).selectExpr(
+        "received_ts",
+        f"{json_values.string_of('key')} AS field",
+        f"{json_values.json_type(validation.value_of('key'))} AS json_type",
     )
-    json_type = F.expr("if(member.kind = 'integer', 'number', member.kind) AS json_type")
-    return fields.groupBy("field", json_type).agg(
-        F.expr(f"array_contains({validation.KNOWN_KEYS}, field) AS in_schema"),
+    return fields.groupBy("field", "json_type").agg(
+        F.expr(f"field IN {BET_COLUMNS} AS in_schema"),
         F.expr("count(*) AS deliveries"),
         F.expr("min(received_ts) AS first_seen"),
         F.expr("max(received_ts) AS last_seen"),

@@ -27,7 +27,7 @@ DEFAULTS = {
     "sport": "'football'",
     "country": "'PL'",
     "channel": "'web'",
-    "payout": f"try_cast(try_cast(given_stake_amount.text AS double) * odds AS {MONEY})",
+    "payout": f"try_cast(try_cast(given_stake_amount AS double) * odds AS {MONEY})",
     "status": "'placed'",
     "ingest_id": "concat(bet_id, ':', CAST(unix_seconds(received_ts) AS string))",
     "load_ts": "received_ts",
@@ -37,8 +37,7 @@ DEFAULTS = {
 # past the year 9999, and their bets land at the time of delivery.
 _EVENT_TIME = f"""coalesce({json_values.as_timestamp("given_event_ts")}, CASE
     WHEN {json_values.is_number("given_event_ts")} THEN received_ts
-    WHEN given_event_ts.kind = 'boolean' THEN timestamp_seconds(int(given_event_ts.text = 'true'))
-    END)"""
+    ELSE timestamp_seconds(int({json_values.as_boolean("given_event_ts")})) END)"""
 
 # The ways in which ingest changes a bet without rejecting it, and when each applies.
 ENRICHMENT_RULES = {f"{name}_default": f"given_{name} IS NULL" for name in DEFAULTS} | {
@@ -57,15 +56,15 @@ def assess(deliveries: DataFrame, drop_unknown: bool = False, audit: bool = Fals
         drop_unknown: remove unknown keys instead of rejecting the message, and add ``dropped_keys``.
         audit: add a flag for each of the ``ENRICHMENT_RULES``.
     """
-    extra = []
-    objects = validation.read_objects(spread(deliveries), "payload")
-    if drop_unknown:
-        objects = validation.drop_unknown_keys(objects)
-        extra.append("dropped_keys")
+    extra = [f"{validation.UNKNOWN_KEY_NAMES} AS dropped_keys"] if drop_unknown else []
     if audit:
         extra += [f"{applies} AS {rule}" for rule, applies in ENRICHMENT_RULES.items()]
-    required_keys = [name for name in REQUIRED_BET_COLUMNS if name not in DEFAULTS]
-    typed = validation.conform(objects, required_keys, {"event_ts": _EVENT_TIME})
+    typed = validation.conform(
+        validation.read_objects(spread(deliveries), "payload"),
+        required_keys=[name for name in REQUIRED_BET_COLUMNS if name not in DEFAULTS],
+        conversions={"event_ts": _EVENT_TIME},
+        allow_unknown=drop_unknown,
+    )
     enriched = [_with_default(name) for name in BET_COLUMNS]
     return fenced(typed.selectExpr(*deliveries.columns, *enriched, "reason", *extra))
 

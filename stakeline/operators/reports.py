@@ -25,9 +25,11 @@ def hot_window(
     return minutes.drop("odds_sum").orderBy(F.desc("minute"), F.desc("bets"))
 
 
-def verification_window(bets: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The report that shows after a start whether bets are landing: 15 minutes, without odds."""
-    return hot_window(bets, now, VERIFICATION_WINDOW).drop("avg_odds")
+def verification_window(
+    bets: DataFrame, now: datetime | None = None, lookback: timedelta = VERIFICATION_WINDOW
+) -> DataFrame:
+    """The report that shows after a start whether bets are landing: a hot window without odds."""
+    return hot_window(bets, now, lookback).drop("avg_odds")
 
 
 def by_country(

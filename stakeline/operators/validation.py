@@ -9,73 +9,71 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stakeline.functions import json_values
+from stakeline.functions.json_values import is_null, key_token
+from stakeline.operators.relational import fenced
 from stakeline.schemas import BET_COLUMNS, BETS, REQUIRED_BET_COLUMNS
 
-KNOWN_KEYS = f"array{BET_COLUMNS}"
+_UNKNOWN_KEYS = f"array_except(keys, array({', '.join(map(key_token, BET_COLUMNS))}))"
+
+# SQL over the output of ``read_objects``: the keys that name no bet column, in code-point order.
+UNKNOWN_KEY_NAMES = f"sort_array(transform({_UNKNOWN_KEYS}, key -> {json_values.string_of('key')}))"
 
 
 def read_objects(records: DataFrame, column: str) -> DataFrame:
     """Parse the text or bytes in ``column`` as one JSON object each.
 
-    Adds ``members``, the object's top-level keys with the kind and text of their values, and
-    ``reason``, which is bad_utf8, malformed or not_object where ``members`` is null.
+    Adds the tokens of the object's top-level ``keys`` and ``values``. They are listed last to first,
+    so the first match of a repeated key is the one that counts. Also adds ``reason``: bad_utf8,
+    malformed, not_object, or null for an object.
     """
     text = f"CAST({column} AS string)"
-    carried = records.columns
-    parsed = records.selectExpr("*", f"{json_values.sealed(text)} AS parsed").selectExpr(
-        *carried,
-        f"{json_values.unsealed('parsed', 'map<string, variant>')} AS variants",
-        f"""CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8'
-            WHEN NOT {json_values.is_whole("parsed", text)} THEN 'malformed' END AS unreadable""",
-    )
-    return parsed.selectExpr(
-        *carried,
-        f"CASE WHEN unreadable IS NULL THEN {json_values.members('variants')} END AS members",
-        "coalesce(unreadable, CASE WHEN variants IS NULL THEN 'not_object' END) AS reason",
+    parsed = records.selectExpr("*", f"{json_values.parse_object(text)} AS members")
+    objects = parsed.selectExpr(
+        *records.columns,
+        "reverse(map_keys(members)) AS keys",
+        "reverse(map_values(members)) AS values",
+        f"""CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8' WHEN members IS NOT NULL THEN NULL
+            WHEN {json_values.is_json(text)} THEN 'not_object' ELSE 'malformed' END AS reason""",
     )
+    return fenced(objects)
 
 
-def drop_unknown_keys(objects: DataFrame) -> DataFrame:
-    """Remove the keys that name no bet column from ``members``, listing them in ``dropped_keys``."""
-    return objects.selectExpr(
-        "* EXCEPT (members)",
-        f"array_sort(array_except(map_keys(members), {KNOWN_KEYS})) AS dropped_keys",
-        f"map_filter(members, (key, _) -> array_contains({KNOWN_KEYS}, key)) AS members",
-    )
+def value_of(key: str) -> str:
+    """SQL over the output of ``read_objects``: the token under a key token, or null if absent."""
+    return f"get(values, int(array_position(keys, {key})) - 1)"
 
 
 def conform(
     objects: DataFrame,
     required_keys: Sequence[str] = REQUIRED_BET_COLUMNS,
     conversions: Mapping[str, str] | None = None,
+    allow_unknown: bool = False,
 ) -> DataFrame:
     """Convert the output of ``read_objects`` to the 13 bet columns and complete ``reason``.
 
     ``reason`` stays null for a sound record. Otherwise it is the first that applies of the parse
     faults, missing_key, unknown_field, null_required and bad_value. ``given_<column>`` keeps the
-    member that each column came from.
+    token that each column came from.
 
     Args:
         required_keys: the keys that must be present.
         conversions: SQL over ``given_<column>`` for columns that don't follow their type's rule.
+        allow_unknown: ignore the keys that name no bet column.
     """
-    values = {
-        name: json_values.CONVERSIONS[sql_type](f"given_{name}")
-        for name, sql_type in BETS.columns.items()
-    } | dict(conversions or {})
-    missing = " OR ".join(f"given_{name} IS NULL" for name in required_keys)
-    known = " + ".join(f"int(given_{name} IS NOT NULL)" for name in BET_COLUMNS)
-    null = " OR ".join(f"given_{name}.kind = 'null'" for name in REQUIRED_BET_COLUMNS)
-    lost = " OR ".join(f"({name} IS NULL AND given_{name}.kind != 'null')" for name in BET_COLUMNS)
-    return (
-        objects.selectExpr("*", *(f"members['{name}'] AS given_{name}" for name in BET_COLUMNS))
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-        .selectExpr(
-            "* EXCEPT (members, reason)",
-            f"""CASE WHEN reason IS NOT NULL THEN reason
-                WHEN {missing} THEN 'missing_key'
-                WHEN size(members) > {known} THEN 'unknown_field'
-                WHEN {null} THEN 'null_required'
-                WHEN {lost} THEN 'bad_value' END AS reason""",
-        )
+    tokens = {name: f"given_{name}" for name in BET_COLUMNS}
+    values = {name: json_values.CONVERSIONS[BETS.columns[name]](tokens[name]) for name in tokens}
+    values |= conversions or {}
+    faults = {
+        "missing_key": [f"{tokens[name]} IS NULL" for name in required_keys],
+        "unknown_field": ["false" if allow_unknown else f"size({_UNKNOWN_KEYS}) > 0"],
+        "null_required": [is_null(tokens[name]) for name in REQUIRED_BET_COLUMNS],
+        "bad_value": [f"{name} IS NULL AND NOT {is_null(token)}" for name, token in tokens.items()],
+    }
+    checks = " ".join(f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items())
+
+    given = objects.selectExpr("*", *(f"{value_of(key_token(n))} AS {tokens[n]}" for n in tokens))
+    # The fences also split the generated code into methods small enough for the JVM to compile.
+    typed = fenced(given).selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
+    return fenced(typed).selectExpr(
+        "* EXCEPT (reason)", f"coalesce(reason, CASE {checks} END) AS reason"
     )

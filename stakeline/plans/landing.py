@@ -28,15 +28,22 @@ def compact(
     Ingest may go on meanwhile, and readers see the old files until the new ones are complete.
     """
     table = Table.open(spark, landing, BETS)
-    table.compact(days, rows_per_file)
+    table.cluster(days, rows_per_file)
     return table
 
 
-def describe_days(table: Table) -> DataFrame:
-    """What a landing table holds for each event day, and in how many files."""
+def rewrite_into_layout(bets: DataFrame, target: str, rows_per_file: int = ROWS_PER_FILE) -> Table:
+    """Make bets that are stored in any other way the content of a compacted landing table."""
+    table = Table.create(bets.sparkSession, target, BETS)
+    table.cluster(rows_per_file=rows_per_file, rows=bets)
+    return table
+
+
+def describe_days(stored: DataFrame) -> DataFrame:
+    """What a scan of a landing table holds for each event day, and in how many files."""
     games = (
-        table.read()
-        .groupBy("event_date", F.expr("_metadata.file_path AS file"), "game_id")
+        stored.withColumn("file", F.input_file_name())
+        .groupBy("event_date", "file", "game_id")
         .agg(
             F.expr("count(*) AS bets"),
             F.expr("sum(stake_amount) AS stake"),

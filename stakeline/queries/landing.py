@@ -14,8 +14,8 @@ from stakeline.session import scratch_folder
 
 def landing_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the bets by event day, clustered by game and user, and describe each written day."""
-    copy = working_copy(spark, data_dir, "live_bets")
-    return landing.describe_days(landing.compact(spark, copy.path))
+    written = landing.rewrite_into_layout(table(spark, data_dir, "live_bets"), scratch_folder(spark))
+    return landing.describe_days(written.read())
 
 
 def dedupe_by_ingest_id(spark: SparkSession, data_dir: str) -> DataFrame:

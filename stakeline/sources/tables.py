@@ -160,11 +160,18 @@ class Table:
             with cached(rows):
                 self.rewrite(combined, self.partitions_of(rows), key)
 
-    def compact(
-        self, partitions: Iterable | None = None, rows_per_file: int = ROWS_PER_FILE
+    def cluster(
+        self,
+        partitions: Iterable | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
+        rows: DataFrame | None = None,
     ) -> None:
-        """Rewrite partitions so that each file covers its own range of the sort order."""
-        self._swap(self._clustered, partitions, None, rows_per_file)
+        """Rewrite all or some partitions so that each file covers its own range of the sort order.
+
+        Args:
+            rows: a scan of other files, to take the place of the stored rows.
+        """
+        self._swap(lambda stored: self._clustered(rows or stored), partitions, None, rows_per_file)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, or does not use yet if a job is writing now."""
@@ -181,20 +188,21 @@ class Table:
             return rows
         return rows.withColumn(self.layout.partition, F.to_date(self.layout.day_of))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns.items())
+        return self._with_partition(rows.selectExpr(*casts))
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits the busy ones."""
-        columns = self.layout.columns.items()
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
         if self.layout.partition is None:
-            return typed
-        return self._with_partition(typed).hint("rebalance", self.layout.partition)
+            return self._typed(rows)
+        return self._typed(rows).hint("rebalance", self.layout.partition)
 
-    def _clustered(self, stored: DataFrame) -> DataFrame:
+    def _clustered(self, scanned: DataFrame) -> DataFrame:
         """Cut the sort order into even ranges. Row positions let a cut fall inside a hot key."""
         keys = [name for name in (self.layout.partition, *self.layout.order) if name]
-        position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        positioned = stored.withColumn("_position", position)
-        return positioned.repartitionByRange(*keys, "_position").drop("_position")
+        positioned = self._typed(scanned).withColumn("position", F.monotonically_increasing_id())
+        return positioned.repartitionByRange(*keys, "position").drop("position")
 
     def _swap(
         self, arrange: Change, partitions: Iterable | None, key: WriteKey | None, rows_per_file: int

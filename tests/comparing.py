@@ -24,7 +24,7 @@ def connect(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
     with connect(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.execute(sql).to_arrow_table())
+        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
