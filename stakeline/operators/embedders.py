@@ -84,7 +84,10 @@ def learn_word_vectors(
 
     rows = examples.select(_word_ids(F.col("content")).alias("words"), "embedding")
     equations = sum_matrix(rows, add_batch, (size, size + dimensions))
-    vectors = np.linalg.solve(equations[:, :size] + ridge * np.eye(size), equations[:, size:])
+    # Not np.linalg.solve: OpenBLAS's threaded LU can deadlock in a process that has forked, as
+    # this one did to start Spark.
+    scales, axes = np.linalg.eigh(equations[:, :size])
+    vectors = axes @ (axes.T @ equations[:, size:] / (scales + ridge)[:, None])
     model = pa.table({"word": known["word"], "vector": matrices.to_vectors(vectors)})
     return examples.sparkSession.createDataFrame(model)
 

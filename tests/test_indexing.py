@@ -122,6 +122,5 @@ def test_text_search_finds_the_document_on_the_competition_asked_about(spark, ex
         for row in records(matches.where("place = 1").join(requests, "request_id"))
         if any(name in row["question"].lower() for name in competition.values())
     ]
-    print("ACC", np.mean(right), len(right))
     assert len(right) > 300
     assert np.mean(right) >= 0.9
