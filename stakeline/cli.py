@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in list(signature.parameters.values())[1:]:
             subparser.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
-        if DataFrame in (signature.return_annotation, *typing.get_args(signature.return_annotation)):
+        result = signature.return_annotation
+        if DataFrame in (result, *typing.get_args(result)):
             subparser.add_argument("--output", help="write the whole result to this new folder")
     return parser
 
@@ -55,7 +56,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         kind = typing.get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
-    option = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+    required = parameter.default is parameter.empty
+    option = {"required": True} if required else {"default": parameter.default}
     if typing.get_origin(kind) is tuple:
         kind, option["nargs"] = typing.get_args(kind)[0], "+"
     if option.get("default"):

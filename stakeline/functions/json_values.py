@@ -8,7 +8,8 @@ value. So every scalar is first rewritten as a string that still shows what it w
 A string, keys included, gains a leading space and any other scalar a trailing one. The token of an
 array or object is its rewritten text, and an absent key has the token NULL.
 
-All functions take and return SQL text, for use with ``selectExpr`` or ``expr``.
+All functions take and return SQL text, for use with ``selectExpr`` or ``expr``. A stream plans
+these long expressions anew for every batch, and as text they reach the JVM in one call.
 """
 
 from collections.abc import Collection, Mapping
@@ -25,7 +26,7 @@ FIRST_EPOCH = "-62135596800"
 LAST_EPOCH = "253402300799.999999"
 
 # A JSON string, or any other scalar where a value may stand. Nothing here backtracks.
-_STRING = r'(?<!\\)"((?:[^"\\]++|\\.)*+)"'
+_STRING = r'(?<!\\)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _OTHER_SCALAR = (
     r"(?<![^\s\[:,])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null)(?!\s*+:)"
 )

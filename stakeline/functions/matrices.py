@@ -17,7 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GRID = 2.0**26
 
 _BLOCK_ENTRIES = 1 << 17
-_ITEMS_PER_BLOCK = 2048
+_MIN_BLOCK_ROWS = 64
 _WORDS_PER_BLOCK = 1 << 14
 _TEXTS_PER_BLOCK = 512
 
@@ -50,8 +50,8 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def row_blocks(rows: int, width: int) -> Iterator[slice]:
-    """Slices of ``rows`` so that a block ``width`` wide stays in the processor's cache."""
-    step = max(_BLOCK_ENTRIES // width, 16)
+    """Slices of ``rows`` whose product with ``width`` other vectors takes little memory."""
+    step = max(_BLOCK_ENTRIES // width, _MIN_BLOCK_ROWS)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -63,7 +63,7 @@ def to_millionths(cosines: np.ndarray) -> np.ndarray:
 
 
 def fold_queries(table: pa.Table) -> Queries:
-    """Prepare a table of ``query_id`` and ``embedding``, so that equal vectors are searched once."""
+    """Prepare a table of ``query_id`` and ``embedding``, so equal vectors are searched once."""
     units = unit_rows(table["embedding"])
     as_bytes = units.view(f"V{units.shape[1] * units.itemsize}").ravel()
     _, first, rows = np.unique(as_bytes, return_index=True, return_inverse=True)
@@ -74,19 +74,16 @@ def nearest(queries: Queries, items: pa.Table | pa.RecordBatch, k: int) -> pa.Ta
     """Each query's ``k`` nearest of ``item_id`` and ``embedding``; ties go to the smaller id."""
     items = items.sort_by("item_id")
     units, count = unit_rows(items["embedding"]), len(items)
+    rough_units = units.astype(np.float32)
     k = min(k, count)
 
-    # Distance and position are packed into one exact number, so one selection settles ties too.
     best = np.empty((len(queries.units), k))
-    for rows in row_blocks(len(best), min(count, _ITEMS_PER_BLOCK)):
-        kept = []
-        for start in range(0, count, _ITEMS_PER_BLOCK):
-            keys = to_millionths(queries.units[rows] @ units[start : start + _ITEMS_PER_BLOCK].T)
-            keys *= count
-            keys += np.arange(start, start + keys.shape[1], dtype=np.float64)
-            keys.partition(min(k, keys.shape[1]) - 1)
-            kept.append(keys[:, :k].copy())
-        best[rows] = np.sort(np.hstack(kept))[:, :k]
+    for rows in row_blocks(len(best), count):
+        asked = queries.units[rows]
+        contenders = _contenders(asked.astype(np.float32), rough_units, k)
+        # Distance and position are packed into one exact number, so one selection settles ties.
+        keys = to_millionths(asked @ units[contenders].T) * count + contenders
+        best[rows] = np.partition(keys, k - 1)[:, :k]
 
     millionths, positions = np.divmod(best.astype(np.int64)[queries.rows].ravel(), count)
     return pa.table(
@@ -98,6 +95,38 @@ def nearest(queries: Queries, items: pa.Table | pa.RecordBatch, k: int) -> pa.Ta
     )
 
 
+def _contenders(asked: np.ndarray, items: np.ndarray, k: int) -> np.ndarray:
+    """The items that can be among the ``k`` nearest of a query, ruling out most in low precision.
+
+    The best cosines of any ``k`` stretches of the items set a bar that the true ``k`` best reach.
+    It is lowered by the worst error of the arithmetic and by the rounding of distances.
+    """
+    cosines = asked @ items.T
+    stretches = np.arange(0, len(items), max(len(items) // (4 * k), 1))
+    peaks = np.maximum.reduceat(cosines, stretches, axis=1)
+    slack = (items.shape[1] + 4) * np.finfo(items.dtype).eps + 2e-6
+    bars = np.partition(peaks, -k)[:, [-k]] - slack
+    return np.flatnonzero((cosines >= bars).any(axis=0))
+
+
+def centre_ranks(points: np.ndarray, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each point, how many centres are at least as near as the one ``chosen`` for it."""
+    ranks = np.empty(len(points), np.int32)
+    for rows in row_blocks(len(points), len(centres)):
+        cosines = points[rows] @ centres.T
+        ranks[rows] = (cosines >= np.take_along_axis(cosines, chosen[rows, None], 1)).sum(axis=1)
+    return ranks
+
+
+def nearest_cells(cosines: np.ndarray, sizes: np.ndarray, cells: int, k: int) -> np.ndarray:
+    """Mark each query's nearest ``cells`` cells, and further ones until they hold ``k`` items."""
+    order = np.argsort(-cosines, axis=1)
+    items_before = sizes[order].cumsum(axis=1) - sizes[order]
+    marks = np.empty(cosines.shape, bool)
+    np.put_along_axis(marks, order, (np.arange(len(sizes)) < cells) | (items_before < k), 1)
+    return marks
+
+
 def closest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each point, the row of ``centres`` with which it has the greatest dot product."""
     blocks = row_blocks(len(points), len(centres))

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# When a landed row became visible. Rows without a load time are taken to have landed at once.
-ARRIVAL = "coalesce(load_ts, event_ts)"
+MICROSECOND = timedelta(microseconds=1)
+HOUR = timedelta(hours=1)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def instant(moment: datetime | None) -> datetime:
@@ -22,29 +22,33 @@ def instant(moment: datetime | None) -> datetime:
 
 def micros(value: datetime | timedelta) -> int:
     """A duration in microseconds, or a time in microseconds since the epoch."""
-    return (value if isinstance(value, timedelta) else instant(value) - _EPOCH) // _MICROSECOND
+    return (value if isinstance(value, timedelta) else instant(value) - _EPOCH) // MICROSECOND
 
 
 def from_micros(count: int) -> datetime:
     """The time ``count`` microseconds after the epoch."""
-    return _EPOCH + count * _MICROSECOND
+    return _EPOCH + count * MICROSECOND
 
 
-def literal(moment: datetime) -> str:
-    """``moment`` as a SQL constant."""
-    return f"timestamp_micros({micros(moment)})"
+def literal(moment: datetime | None) -> Column:
+    """The ``instant`` as a constant column."""
+    return F.timestamp_micros(F.lit(micros(instant(moment))))
 
 
-def interval(duration: timedelta) -> str:
-    """``duration`` as a SQL constant."""
-    return f"INTERVAL {micros(duration)} MICROSECONDS"
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def arrival() -> Column:
+    """When a landed row became visible. One without a load time is taken to have landed at once."""
+    return F.coalesce("load_ts", "event_ts")
 
 
 def since(bets: DataFrame, start: datetime) -> DataFrame:
     """Bets from ``start`` on. On a table stored by event day, only those days are read."""
-    recent_bets = bets.where(f"event_ts >= {literal(start)}")
+    recent_bets = bets.where(F.col("event_ts") >= literal(start))
     if "event_date" in bets.columns:
-        return recent_bets.where(f"event_date >= DATE '{instant(start).date()}'")
+        return recent_bets.where(F.col("event_date") >= instant(start).date())
     return recent_bets
 
 
@@ -80,26 +84,26 @@ class RunTimes:
 
     def rows(self, spark: SparkSession, name: str) -> DataFrame:
         """One row per run, with its time in the column ``name``."""
-        return spark.range(0, len(self), 1, 1).selectExpr(f"{self.time_of('id')} AS {name}")
+        return spark.range(0, len(self), 1, 1).select(self.time_of(F.col("id")).alias(name))
 
-    def time_of(self, run: str) -> str:
-        """SQL for the time of the run numbered ``run``."""
-        return f"timestamp_micros({micros(self.first)}L + {run} * {micros(self.step)}L)"
+    def time_of(self, run: Column) -> Column:
+        """The time of the run with this number."""
+        return F.timestamp_micros(run.cast("bigint") * micros(self.step) + micros(self.first))
 
-    def first_from(self, ts: str) -> str:
-        """SQL for the number of the first run at or after ``ts``; past the end if there is none."""
-        return f"greatest({self._steps_to(ts, self.step - _MICROSECOND)}, 0)"
+    def first_from(self, ts: Column) -> Column:
+        """The number of the first run at or after ``ts``; past the end if there is none."""
+        return F.greatest(self._steps_to(ts, self.step - MICROSECOND), F.lit(0))
 
-    def last_within(self, ts: str, reach: timedelta) -> str:
-        """SQL for the number of the last run at most ``reach`` after ``ts``; negative if none."""
-        return f"least({self._steps_to(ts, reach)}, {len(self) - 1})"
+    def last_within(self, ts: Column, reach: timedelta) -> Column:
+        """The number of the last run at most ``reach`` after ``ts``; -1 if there is none."""
+        return F.greatest(F.least(self._steps_to(ts, reach), F.lit(len(self) - 1)), F.lit(-1))
 
-    def between(self, first_run: str, last_run: str) -> str:
-        """SQL for the array of run times between two run numbers; null if there are none."""
-        start, end = self.time_of(first_run), self.time_of(last_run)
-        run_times = f"sequence({start}, {end}, {interval(self.step)})"
-        return f"CASE WHEN {first_run} <= {last_run} THEN {run_times} END"
+    def between(self, first_run: Column, last_run: Column) -> Column:
+        """The array of run times between two run numbers; null if there are none."""
+        run_times = F.sequence(self.time_of(first_run), self.time_of(last_run), F.lit(self.step))
+        return F.when(first_run <= last_run, run_times)
 
-    def _steps_to(self, ts: str, shift: timedelta) -> str:
-        elapsed = f"(unix_micros({ts}) - {micros(self.first - shift)}L)"
-        return f"({elapsed} - pmod({elapsed}, {micros(self.step)}L)) DIV {micros(self.step)}L"
+    def _steps_to(self, ts: Column, shift: timedelta) -> Column:
+        """Whole steps from the first run to ``ts`` plus ``shift``, rounded down, exactly."""
+        elapsed, step = F.unix_micros(ts) - micros(self.first - shift), F.lit(micros(self.step))
+        return F.call_function("div", elapsed - F.pmod(elapsed, step), step)

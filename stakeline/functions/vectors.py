@@ -11,7 +11,7 @@ DIMENSIONS = 64
 
 def embedding_fault(embedding: str = "embedding", dimensions: int = DIMENSIONS) -> Column:
     """Why a vector has no cosine distance to anything, or null if it is usable."""
-    # array_contains gives null rather than false when it meets a null entry; NaN counts as greatest.
+    # array_contains gives null rather than false when it meets a null entry. NaN is the greatest.
     return F.expr(
         f"""CASE WHEN {embedding} IS NULL THEN 'null_embedding'
             WHEN size({embedding}) != {dimensions:d} THEN 'wrong_length'
@@ -25,6 +25,12 @@ def is_usable(embedding: str = "embedding", dimensions: int = DIMENSIONS) -> Col
     return embedding_fault(embedding, dimensions).isNull()
 
 
+def fingerprint(embedding: str) -> Column:
+    """A 128-bit hash by which equal vectors can be grouped without shuffling them as keys."""
+    halves = (F.hex(F.xxhash64(F.lit(seed), embedding)) for seed in (1, 2))
+    return F.concat_ws(":", *halves)
+
+
 def cosine_distance(embedding: str, query: Sequence[float]) -> Column:
     """One minus the cosine between a usable vector and ``query``, rounded to six places."""
     peak = max(map(abs, query), default=0.0)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import times
 from stakeline.functions.times import RunTimes
-from stakeline.operators.relational import first_per_key
+from stakeline.operators.relational import SortOrder, first_per_key
 
 ALERT_TIME = time(2, 15)
 ALERT_REACH = timedelta(days=1)
 
 # The wording of an alert, and the fixed fields of its card form.
 ALERT_FORMAT = "*DQ WARNING*: status=%s, findings=[%s]"
+NULL_TEXT = "None"
 CARD_FIELDS = {
     "@type": "MessageCard",
     "@context": "http://schema.org/extensions",
@@ -28,8 +29,8 @@ def latest_result(log: DataFrame, now: datetime | None = None) -> DataFrame:
 
     Among entries with the same time one that alerts wins, so a tie cannot hide a warning.
     """
-    past_day = log.where(f"ts >= {times.literal(times.instant(now) - ALERT_REACH)}")
-    return _with_message(past_day).orderBy(F.desc("ts"), F.asc_nulls_last("message")).limit(1)
+    past_day = log.where(F.col("ts") >= times.literal(now) - ALERT_REACH)
+    return _with_message(past_day).orderBy(*_newest_first()).limit(1)
 
 
 def current_alert(log: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -39,21 +40,18 @@ def current_alert(log: DataFrame, now: datetime | None = None) -> DataFrame:
 
 def replay_alerts(log: DataFrame, runs: RunTimes) -> DataFrame:
     """For each past run of the alert job, whether it alerted, was quiet or had no result."""
-    reached = runs.between(runs.first_from("ts"), runs.last_within("ts", ALERT_REACH))
-    visible = _with_message(log.where("ts IS NOT NULL")).selectExpr(
-        f"explode({reached}) AS run_ts", "ts AS log_ts", "message"
+    reached = runs.between(runs.first_from(F.col("ts")), runs.last_within(F.col("ts"), ALERT_REACH))
+    visible = _with_message(log.where("ts IS NOT NULL")).withColumn("run_ts", F.explode(reached))
+    latest = first_per_key(visible, ["run_ts"], _newest_first())
+    outcome = (
+        F.when(F.col("ts").isNull(), "no_result")
+        .when(F.col("message").isNull(), "quiet")
+        .otherwise("alert")
     )
-    latest = first_per_key(visible, ["run_ts"], "log_ts DESC, message NULLS LAST")
     return (
         runs.rows(log.sparkSession, "run_ts")
         .join(latest, "run_ts", "left")
-        .selectExpr(
-            "run_ts",
-            "log_ts",
-            """CASE WHEN log_ts IS NULL THEN 'no_result' WHEN message IS NULL THEN 'quiet'
-                ELSE 'alert' END AS outcome""",
-            "message",
-        )
+        .select("run_ts", F.col("ts").alias("log_ts"), outcome.alias("outcome"), "message")
     )
 
 
@@ -69,8 +67,14 @@ def card_bodies(alerts: DataFrame) -> DataFrame:
     return alerts.select("ts", F.to_json(card).alias("body"))
 
 
+def _newest_first() -> SortOrder:
+    return F.desc("ts"), F.asc_nulls_last("message")
+
+
 def _with_message(log: DataFrame) -> DataFrame:
-    entries = log.selectExpr("ts", "status", "coalesce(findings, array()) AS findings")
-    listed = """array_join(transform(findings, name -> "'" || name || "'"), ', ', 'None')"""
-    message = f"format_string('{ALERT_FORMAT}', coalesce(status, 'None'), {listed})"
-    return entries.selectExpr("*", f"if(status <=> 'OK', NULL, {message}) AS message")
+    entries = log.select("ts", "status", F.coalesce("findings", F.array()).alias("findings"))
+    quoted = F.transform("findings", lambda name: F.concat(F.lit("'"), name, F.lit("'")))
+    message = F.format_string(
+        ALERT_FORMAT, F.coalesce("status", F.lit(NULL_TEXT)), F.array_join(quoted, ", ", NULL_TEXT)
+    )
+    return entries.withColumn("message", F.when(~F.col("status").eqNullSafe("OK"), message))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.functions import json_values
 from stakeline.functions.vectors import is_usable
 from stakeline.operators import neighbours, reports
-from stakeline.operators.relational import first_per_key, lookup_join, top_by
+from stakeline.operators.relational import first_per_key, lookup_join, narrowed, top_rows
 from stakeline.schemas import MONEY
 from stakeline.session import checkpointed
 
@@ -19,9 +19,8 @@ NEAR_MISS_DISTANCE = 0.05
 CONTEXT_FIELDS = {"content": "string", "source": "string", "distance": "double"}
 FACT_FIELDS = {"game_id": "string", "bets": "bigint", "stake": MONEY, "avg_odds": "double"}
 
-_FIRST_ASKED = "asked_ts, request_id"
-_NEWEST = """created_ts DESC NULLS LAST, answer NULLS LAST, context_json NULLS LAST,
-    facts_json NULLS LAST, question NULLS LAST"""
+_FIRST_ASKED = ("asked_ts", "request_id")
+_TIE_BREAK = ("answer", "context_json", "facts_json", "question")
 
 
 def keyed(requests: DataFrame) -> DataFrame:
@@ -36,9 +35,15 @@ def without_question(requests: DataFrame) -> DataFrame:
     return requests.where("question IS NULL OR question = ''")
 
 
+def entries_for(requests: DataFrame, cache: DataFrame) -> DataFrame:
+    """A part of the cache that has all entries for ``requests``: only those, for a small batch."""
+    return narrowed(cache, keyed(requests), ["q_hash"])
+
+
 def served_entries(cache: DataFrame) -> DataFrame:
     """The entry that a lookup gives for each hash: the newest, with undated ones counted oldest."""
-    return first_per_key(cache, ["q_hash"], _NEWEST)
+    order = F.desc_nulls_last("created_ts"), *map(F.asc_nulls_last, _TIE_BREAK)
+    return first_per_key(cache, ["q_hash"], order)
 
 
 def served_answers(cache: DataFrame, questions: DataFrame) -> DataFrame:
@@ -66,18 +71,18 @@ def lookup(requests: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def first_misses(requests: DataFrame, cache: DataFrame) -> DataFrame:
-    """The ``keyed`` requests that cost a model call: the first of each hash that the cache lacks."""
+    """The ``keyed`` requests that cost a model call: the first of each hash the cache lacks."""
     firsts = first_per_key(keyed(requests), ["q_hash"], _FIRST_ASKED)
     return firsts.join(_hashes(cache), "q_hash", "left_anti")
 
 
 def missed_questions(requests: DataFrame, cache: DataFrame) -> DataFrame:
-    """The distinct questions that the cache lacks, with how often and when first they were asked."""
+    """The distinct questions that the cache lacks, with how often and when first each was asked."""
     asked = keyed(requests).groupBy("q_hash", "question")
     questions = asked.agg(
-        F.expr("count(*) AS requests"),
-        F.expr(f"min(struct({_FIRST_ASKED})).request_id AS first_request_id"),
-        F.expr("min(asked_ts) AS first_asked_ts"),
+        F.count("*").alias("requests"),
+        F.min_by("request_id", F.struct(*_FIRST_ASKED)).alias("first_request_id"),
+        F.min("asked_ts").alias("first_asked_ts"),
     )
     return questions.join(_hashes(cache), "q_hash", "left_anti")
 
@@ -88,8 +93,9 @@ def hit_rates(requests: DataFrame, cache: DataFrame) -> DataFrame:
     events = requests.selectExpr(*group, "if(question != '', 'asked', 'rejected') AS event").union(
         first_misses(requests, cache).selectExpr(*group, "'generated' AS event")
     )
+    kinds = "asked", "rejected", "generated"
     counts = events.groupBy("asked_date", "front_end").agg(
-        *(F.expr(f"count_if(event = '{name}') AS {name}") for name in ("asked", "rejected", "generated"))
+        *(F.count_if(F.col("event") == kind).alias(kind) for kind in kinds)
     )
     return counts.selectExpr(
         "asked_date",
@@ -115,17 +121,17 @@ def stale_entries(cache: DataFrame, documents: DataFrame) -> DataFrame:
         .where("updated_ts IS NULL OR updated_ts > created_ts")
     )
     # Each list holds sources of a single entry, so it is no longer than that entry.
-    listed = "array_sort(collect_list(source_uri) FILTER (WHERE updated_ts IS {}))"
+    source, removed = F.col("source_uri"), F.col("updated_ts").isNull()
     return outdated.groupBy("q_hash", "created_ts").agg(
-        F.expr(listed.format("NULL")).alias("removed_sources"),
-        F.expr(listed.format("NOT NULL")).alias("changed_sources"),
+        F.sort_array(F.collect_list(F.when(removed, source))).alias("removed_sources"),
+        F.sort_array(F.collect_list(F.when(~removed, source))).alias("changed_sources"),
     )
 
 
 def facts_drift(cache: DataFrame, bets: DataFrame, now: datetime | None = None) -> DataFrame:
     """Each fact frozen in a served answer, beside that game's stake and standing now."""
     games = checkpointed(reports.recent_games(bets, now).select("game_id", "stake"))
-    leaders = top_by(games, "stake", "game_id", reports.FACT_GAMES).select("game_id", "place")
+    leaders = top_rows(games, reports.highest_stake_first(), reports.FACT_GAMES).drop("stake")
     current = games.join(F.broadcast(leaders), "game_id", "left").selectExpr(
         "game_id", "stake AS current_stake", "place IS NOT NULL AS still_top"
     )

@@ -2,10 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import text, times
+from stakeline.functions.vectors import DIMENSIONS
 from stakeline.operators import answer_cache, reports, retrieval
 from stakeline.operators.answer_cache import CONTEXT_FIELDS, FACT_FIELDS
 from stakeline.operators.prompts import MAX_SENTENCES, PromptTemplate
@@ -37,16 +38,17 @@ SOURCES_HEADING = "\n\nSources:\n"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def with_context(requests: DataFrame, passages: DataFrame) -> DataFrame:
+def with_context(
+    requests: DataFrame, passages: DataFrame, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """Add each request's nearest passages, nearest first, as ``context`` and ``chunk_ids``.
 
     Both lists are empty for a request without a usable embedding.
     """
-    matches = retrieval.top_k_batch(requests, passages)
-    passage = "struct(content, source_uri AS source, distance) AS passage"
-    ranked = matches.groupBy("request_id").agg(
-        F.expr(f"sort_array(collect_list(struct(place, chunk_id, {passage}))) AS ranked")
-    )
+    matches = retrieval.top_k_batch(requests, passages, dimensions=dimensions)
+    passage = F.struct("content", F.col("source_uri").alias("source"), "distance")
+    placed = F.struct("place", "chunk_id", passage.alias("passage"))
+    ranked = matches.groupBy("request_id").agg(F.sort_array(F.collect_list(placed)).alias("ranked"))
     return requests.join(ranked, "request_id", "left").selectExpr(
         "* EXCEPT (ranked)",
         "coalesce(ranked.chunk_id, array()) AS chunk_ids",
@@ -56,19 +58,17 @@ def with_context(requests: DataFrame, passages: DataFrame) -> DataFrame:
 
 def with_facts(requests: DataFrame, bets: DataFrame, now: datetime | None = None) -> DataFrame:
     """Add the current top games, in order and the same for every request, as ``facts``."""
-    fact = f"struct({', '.join(FACT_FIELDS)}) AS fact"
-    facts = reports.top_games(bets, now).selectExpr(
-        f"sort_array(collect_list(struct(place, {fact}))).fact"
-    )
+    placed = F.struct("place", F.struct(*FACT_FIELDS).alias("fact"))
+    facts = reports.top_games(bets, now).select(F.sort_array(F.collect_list(placed))["fact"])
     return requests.withColumn("facts", facts.scalar())
 
 
 def with_prompt(requests: DataFrame, template: PromptTemplate) -> DataFrame:
     """Add the ``prompt`` to requests that have their ``context`` and ``facts``."""
-    passages = F.expr(
-        r"""array_join(transform(context, (passage, n) ->
-            concat_ws('\n', concat('[', n + 1, '] ', passage.source), passage.content)), '\n\n')"""
+    entries = F.transform(
+        "context", lambda passage, n: F.concat_ws("\n", _citation(passage, n), passage.content)
     )
+    passages = F.array_join(entries, "\n\n")
     facts = F.to_json("facts", _KEEP_NULLS)
     prompt = template.fill(question=F.col("question"), context=passages, facts=facts)
     return requests.withColumn("prompt", prompt)
@@ -77,14 +77,12 @@ def with_prompt(requests: DataFrame, template: PromptTemplate) -> DataFrame:
 def with_answer(replies: DataFrame, max_sentences: int = MAX_SENTENCES) -> DataFrame:
     """Add the final ``answer`` to rows with a raw ``reply`` and a ``context``.
 
-    The reply is cut to ``max_sentences``, trimmed and followed by its numbered sources. ``shortened``
-    tells whether that cut more than white space.
+    The reply is cut to ``max_sentences``, trimmed and followed by its numbered sources.
+    ``shortened`` tells whether that cut more than white space.
     """
     reply = F.coalesce("reply", F.lit(""))
     kept = text.first_sentences(reply, max_sentences)
-    sources = F.expr(
-        r"array_join(transform(context.source, (source, n) -> concat('[', n + 1, '] ', source)), '\n')"
-    )
+    sources = F.array_join(F.transform("context", _citation), "\n")
     answer = F.concat(kept, F.lit(SOURCES_HEADING), sources)
     return replies.withColumns({"answer": answer, "shortened": kept != text.trimmed(reply)})
 
@@ -101,17 +99,18 @@ def responses(requests: DataFrame, cache: DataFrame, generated: DataFrame) -> Da
         known, allowMissingColumns=True
     )
     served = lookup_join(questions, answers, "q_hash", "inner")
-    parts = [
-        generated.selectExpr("request_id", *shared, "false AS cached", "question", "prompt"),
-        served.where("NOT request_id <=> generated_for").selectExpr(
-            "request_id", *shared, "true AS cached"
-        ),
-        answer_cache.without_question(requests).select(
-            "request_id", F.lit(MISSING_QUESTION).alias("error")
-        ),
-    ]
-    combined = parts[0].unionByName(parts[1], True).unionByName(parts[2], True)
-    return combined.select(*RESPONSES.columns)
+    fresh = generated.selectExpr("request_id", *shared, "false AS cached", "question", "prompt")
+    reused = served.where("NOT request_id <=> generated_for").selectExpr(
+        "request_id", *shared, "true AS cached"
+    )
+    refused = answer_cache.without_question(requests).select(
+        "request_id", F.lit(MISSING_QUESTION).alias("error")
+    )
+    return (
+        fresh.unionByName(reused, allowMissingColumns=True)
+        .unionByName(refused, allowMissingColumns=True)
+        .select(*RESPONSES.columns)
+    )
 
 
 def new_cache_entries(answered: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -122,5 +121,9 @@ def new_cache_entries(answered: DataFrame, now: datetime | None = None) -> DataF
         "answer",
         F.to_json("context", _KEEP_NULLS).alias("context_json"),
         F.to_json("facts", _KEEP_NULLS).alias("facts_json"),
-        F.expr(times.literal(times.instant(now))).alias("created_ts"),
+        times.literal(now).alias("created_ts"),
     )
+
+
+def _citation(passage: Column, position: Column) -> Column:
+    return F.format_string("[%s] %s", position + 1, passage.source)

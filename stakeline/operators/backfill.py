@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.operators import validation
-from stakeline.operators.relational import fenced, first_per_key, lookup_join, spread
+from stakeline.operators.relational import fenced, first_per_key, lookup_join, narrowed, spread
 from stakeline.schemas import BET_COLUMNS
 
-_FIRST_IN_FILES = "file_path, line_no"
+_FIRST_IN_FILES = ("file_path", "line_no")
 
 
 def folder_loads(lines: DataFrame) -> DataFrame:
@@ -29,12 +29,12 @@ def assess_lines(lines: DataFrame) -> DataFrame:
 
 def load_outcomes(assessed: DataFrame) -> DataFrame:
     """Per load, its numbers of lines and faulty lines, and one faulty file with the reason."""
-    fault = "min(struct(file_path, reason)) FILTER (WHERE reason IS NOT NULL)"
+    fault = F.min(F.when(F.col("reason").isNotNull(), F.struct("file_path", "reason")))
     return assessed.groupBy("load").agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(reason) AS faulty_lines"),
-        F.expr(f"({fault}).file_path AS faulty_file"),
-        F.expr(f"({fault}).reason AS reason"),
+        F.count("*").alias("lines"),
+        F.count("reason").alias("faulty_lines"),
+        fault["file_path"].alias("faulty_file"),
+        fault["reason"].alias("reason"),
     )
 
 
@@ -51,7 +51,7 @@ def new_rows(candidates: DataFrame, bets: DataFrame) -> DataFrame:
     """
 
     def absent(rows: DataFrame, keys: list[str]) -> DataFrame:
-        known = bets.select(*keys).distinct()
+        known = narrowed(bets.select(*keys), rows, keys).distinct()
         return first_per_key(rows, keys, _FIRST_IN_FILES).join(known, keys, "left_anti")
 
     keyed = absent(candidates.where("ingest_id IS NOT NULL"), ["ingest_id"])
@@ -64,17 +64,18 @@ def restated_totals(appended: DataFrame, bets: DataFrame) -> DataFrame:
 
     ``already_landed`` counts the appended rows whose idempotency key the table has already.
     """
-    known = bets.selectExpr("ingest_id", "true AS known").distinct()
+    landed_keys = narrowed(bets.select("ingest_id"), appended, ["ingest_id"])
+    known = landed_keys.distinct().withColumn("known", F.lit(True))
     group = "to_date(event_ts) AS event_date", "country", "stake_amount"
     added = lookup_join(appended, known, "ingest_id", "left")
     rows = added.selectExpr(*group, "true AS added", "known").unionByName(
         bets.selectExpr(*group, "false AS added", "false AS known")
     )
     totals = rows.groupBy("event_date", "country").agg(
-        F.expr("count_if(NOT added) AS bets_before"),
-        F.expr("sum(if(added, 0, stake_amount)) AS stake_before"),
-        F.expr("count(*) AS bets_after"),
-        F.expr("sum(stake_amount) AS stake_after"),
-        F.expr("count_if(known) AS already_landed"),
+        F.count_if(~F.col("added")).alias("bets_before"),
+        F.sum(F.when(F.col("added"), 0).otherwise(F.col("stake_amount"))).alias("stake_before"),
+        F.count("*").alias("bets_after"),
+        F.sum("stake_amount").alias("stake_after"),
+        F.count_if("known").alias("already_landed"),
     )
     return totals.where("bets_after > bets_before")

@@ -18,6 +18,7 @@ from stakeline.operators.matrix_sums import sum_matrix
 
 MAX_CENTRE_BYTES = 256 << 20
 MAX_PASSES = 100
+SETTLED = 0.95
 
 # A vector has settled unless another centre is nearer than its own by more than this.
 _TOLERANCE = 5e-7
@@ -37,12 +38,19 @@ class CellIndex:
     sizes: np.ndarray
     members: DataFrame
 
+    @property
+    def dimensions(self) -> int:
+        return self.centres.shape[1]
 
-def build_cells(items: DataFrame, settled: float = 0.95) -> CellIndex:
-    """Refine cells until the share ``settled`` of the vectors is in the cell with the nearest centre.
 
-    Each refinement is one pass over ``items`` (``item_id`` and a usable ``embedding``). All sums are
-    of whole numbers, so the same vectors give the same cells however they are partitioned.
+def build_cells(items: DataFrame, settled: float = SETTLED, min_mean_size: float = 1) -> CellIndex:
+    """Refine cells until the share ``settled`` of the vectors is in the cell of the nearest centre.
+
+    Each refinement is one pass over ``items`` (``item_id`` and a usable ``embedding``). All sums
+    are of whole numbers, so the same vectors give the same cells however they are partitioned.
+
+    Args:
+        min_mean_size: make fewer cells where they would otherwise be smaller than this on average.
     """
     count = items.count()
     if count == 0:
@@ -50,7 +58,7 @@ def build_cells(items: DataFrame, settled: float = 0.95) -> CellIndex:
         return CellIndex(np.empty((0, 0)), np.empty(0, np.int64), members)
 
     vectors = items.select("embedding")
-    centres = _seeds(vectors, math.isqrt(count - 1) + 1)
+    centres = _seeds(vectors, min(math.isqrt(count - 1) + 1, math.ceil(count / min_mean_size)))
     tally = _tally(vectors, centres, centres)
     for _ in range(MAX_PASSES):
         sums, sizes = tally[:, :-2], tally[:, -2]
@@ -105,7 +113,7 @@ def _tally(vectors: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> np.n
 
 
 def _assign(items: DataFrame, deciding: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Put each vector in the cell of the nearest ``deciding`` centre; measure it against its mean."""
+    """Put each vector in the cell of the nearest ``deciding`` centre; measure it from the mean."""
     shared = items.sparkSession.sparkContext.broadcast((deciding, means))
 
     def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

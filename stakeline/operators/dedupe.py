@@ -10,8 +10,6 @@ from stakeline.schemas import BET_COLUMNS
 
 # Ties are settled by all other columns in table order, so results never depend on row order.
 _TIE_BREAK = [name for name in BET_COLUMNS if name not in ("event_ts", "load_ts")]
-_FIRST_LANDED = ", ".join(f"{name} NULLS LAST" for name in ["load_ts", "event_ts", *_TIE_BREAK])
-_LATEST_STATE = ", ".join(f"{name} DESC" for name in ["event_ts", "load_ts", *_TIE_BREAK])
 
 # What a redelivery has in common with the original, and what no version of a bet may change.
 EVENT_COLUMNS = tuple(name for name in BET_COLUMNS if name not in ("ingest_id", "load_ts"))
@@ -20,14 +18,25 @@ FIXED_BET_COLUMNS = ("user_id", "game_id", "stake_amount", "odds")
 
 def first_landed(bets: DataFrame, keys: Sequence[str] = ("ingest_id",)) -> DataFrame:
     """Keep the row of each key that landed first. Rows with a null in the key all stay."""
-    keyless = " OR ".join(f"{key} IS NULL" for key in keys)
-    firsts = first_per_key(bets.where(f"NOT ({keyless})"), keys, _FIRST_LANDED)
-    return firsts.unionByName(bets.where(keyless))
+    order = [F.asc_nulls_last(name) for name in ("load_ts", "event_ts", *_TIE_BREAK)]
+    keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in keys))
+    return first_per_key(bets.where(~keyless), keys, order).unionByName(bets.where(keyless))
+
+
+def first_of_each_event(bets: DataFrame) -> DataFrame:
+    """Keep the first landed of the rows that are equal in all ``EVENT_COLUMNS``, nulls included.
+
+    The default idempotency key holds the second of delivery, so ``first_landed`` cannot catch a
+    message that is delivered again later. This does.
+    """
+    order = F.asc_nulls_last("load_ts"), F.asc_nulls_last("ingest_id")
+    return first_per_key(bets, EVENT_COLUMNS, order)
 
 
 def latest_per_bet(bets: DataFrame) -> DataFrame:
     """The newest row of each bet by event time, so a late old event never undoes a settlement."""
-    return first_per_key(bets.where("bet_id IS NOT NULL"), ["bet_id"], _LATEST_STATE)
+    order = [F.desc_nulls_last(name) for name in ("event_ts", "load_ts", *_TIE_BREAK)]
+    return first_per_key(bets.where("bet_id IS NOT NULL"), ["bet_id"], order)
 
 
 def overstatement(bets: DataFrame) -> DataFrame:
@@ -37,34 +46,34 @@ def overstatement(bets: DataFrame) -> DataFrame:
     again under a new idempotency key or without one.
     """
     keyed = bets.groupBy(*EVENT_COLUMNS, "ingest_id").agg(
-        F.expr("count(*) AS copies"), F.expr("sum(stake_amount) AS landed_stake")
+        F.count("*").alias("copies"), F.sum("stake_amount").alias("landed_stake")
     )
     events = keyed.groupBy(*EVENT_COLUMNS).agg(
-        F.expr("sum(copies) AS copies"),
-        F.expr("sum(landed_stake) AS landed_stake"),
-        F.expr("sum(if(ingest_id IS NULL, copies, 1)) AS survivors"),
+        F.sum("copies").alias("copies"),
+        F.sum("landed_stake").alias("landed_stake"),
+        F.sum(F.nvl2("ingest_id", F.lit(1), "copies")).alias("survivors"),
     )
     # With a digit of headroom, the subtraction keeps all nine decimal places.
-    surplus = "sum(landed_stake)::decimal(37,9) - sum(stake_amount)::decimal(37,9)"
-    return events.groupBy(F.expr("to_date(event_ts) AS event_date")).agg(
-        F.expr("sum(copies) AS landed_rows"),
-        F.expr("count(*) AS distinct_events"),
-        F.expr(f"{surplus} AS surplus_stake"),
-        F.expr("sum(survivors - 1) AS uncaught_rows"),
+    landed, once = (F.sum(name).cast("decimal(37,9)") for name in ("landed_stake", "stake_amount"))
+    return events.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+        F.sum("copies").alias("landed_rows"),
+        F.count("*").alias("distinct_events"),
+        (landed - once).alias("surplus_stake"),
+        F.sum(F.col("survivors") - 1).alias("uncaught_rows"),
     )
 
 
 def key_conflicts(bets: DataFrame) -> DataFrame:
     """The bet ids whose rows disagree on one of the ``FIXED_BET_COLUMNS``, and on which."""
-    disagreeing = (f"if(min({name}) != max({name}), '{name}', NULL)" for name in FIXED_BET_COLUMNS)
+    disagreeing = (F.when(F.min(name) != F.max(name), name) for name in FIXED_BET_COLUMNS)
     return (
         bets.where("bet_id IS NOT NULL")
         .groupBy("bet_id")
         .agg(
-            F.expr(f"array_compact(array({', '.join(disagreeing)})) AS conflicts"),
-            F.expr("count(*) AS landed_rows"),
-            F.expr("min(event_ts) AS first_event_ts"),
-            F.expr("max(event_ts) AS last_event_ts"),
+            F.array_compact(F.array(*disagreeing)).alias("conflicts"),
+            F.count("*").alias("landed_rows"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
         )
         .where("size(conflicts) > 0")
     )

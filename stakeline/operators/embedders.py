@@ -1,11 +1,11 @@
-"""Text embedders that need no network.
+"""Text embedders. An embedder is any function from a text column to a vector column.
 
-An embedder is any function from a text column to a vector column, so a pandas UDF that calls a
-hosted model can take the place of these. The three here all add up one vector per distinct word;
-they differ in where the word vectors come from.
+``client_embedder`` calls a hosted model. The other three need no network: they add up one vector
+per distinct word, and differ in where the word vectors come from.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ Embedder = Callable[[Column], Column]
 
 WORD_VECTORS = Layout({"word": "string", "vector": "array<double>"})
 
+TEXTS_PER_CALL = 100
+
 # These bound what fitting collects, however large the corpus.
 FREQUENCY_BUCKETS = 1 << 20
 MAX_VOCABULARY = 8192
@@ -30,8 +32,30 @@ MAX_VOCABULARY = 8192
 _ANY_TEXT = ""
 
 
+def client_embedder(
+    connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]],
+    texts_per_call: int = TEXTS_PER_CALL,
+) -> Embedder:
+    """An embedder that calls a service from the executors.
+
+    Args:
+        connect: called once per task. It returns a function from texts to their vectors.
+    """
+
+    @F.arrow_udf("array<double>")
+    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vectors_of = connect()
+        for texts in batches:
+            calls = map(list, batched(texts.to_pylist(), texts_per_call))
+            vectors = [vector for call in calls for vector in vectors_of(call)]
+            yield pa.array(vectors, pa.list_(pa.float64()))
+
+    # Otherwise the optimizer would be free to repeat the call wherever the vector is used.
+    return embed.asNondeterministic()
+
+
 def hashing_embedder(dimensions: int = DIMENSIONS) -> Embedder:
-    """Give every word a fixed random direction, so that texts are as near as their words overlap."""
+    """Give every word a fixed random direction, so texts are as near as their words overlap."""
     return _summing(lambda words: 16 * matrices.random_signs(words, dimensions), dimensions)
 
 
@@ -67,8 +91,8 @@ def learn_word_vectors(
     """
     if vocabulary > MAX_VOCABULARY:
         raise ValueError(f"The vocabulary is limited to {MAX_VOCABULARY} words")
-    counts = examples.select(F.explode(_words(F.col("content"))).alias("word")).groupBy("word").count()
-    common = counts.orderBy(F.desc("count"), "word").limit(vocabulary)
+    used = examples.select(F.explode(_words(F.col("content"))).alias("word"))
+    common = used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
     known = common.select("word", F.xxhash64("word").alias("id")).toArrow().sort_by("id")
     ids, size = known["id"].to_numpy(), len(known)
 

@@ -1,4 +1,4 @@
-"""Looks at the message feed itself: what ingest changed, what senders send, and what has landed."""
+"""Audits of the message feed: what senders send, what ingest changes or rejects, what lands."""
 
 from datetime import timedelta
 
@@ -12,6 +12,8 @@ from stakeline.schemas import BET_COLUMNS
 
 # The broker delivers a message again if it has not been acknowledged within this time.
 ACK_DEADLINE = timedelta(seconds=20)
+# How long a deduplication with bounded state would usually remember a key.
+DEDUPE_MEMORY = timedelta(minutes=10)
 
 # Times and the idempotency key are left out, as ingest may set them anew on each delivery.
 COMPARED_COLUMNS = ("bet_id", "user_id", "game_id", "stake_amount", "odds", "status")
@@ -20,15 +22,52 @@ COMPARED_COLUMNS = ("bet_id", "user_id", "game_id", "stake_amount", "odds", "sta
 def enrichment_counts(deliveries: DataFrame) -> DataFrame:
     """Per day and enrichment rule, how many landed bets it touched and how much stake."""
     landed = ingest.accepted(ingest.assess(deliveries.select("received_ts", "payload"), audit=True))
-    day = F.expr("to_date(received_ts) AS received_date")
+    day = F.to_date("received_ts").alias("received_date")
     combinations = landed.groupBy(day, *ingest.ENRICHMENT_RULES).agg(
-        F.expr("count(*) AS bets"), F.expr("sum(stake_amount) AS stake")
+        F.count("*").alias("bets"), F.sum("stake_amount").alias("stake")
     )
     rules = combinations.unpivot(["received_date", "bets", "stake"], None, "rule", "applies")
     return rules.groupBy("received_date", "rule").agg(
-        F.expr("sum(bets) AS accepted"),
-        F.expr("sum(if(applies, bets, 0)) AS affected"),
-        F.expr("sum(if(applies, stake, 0)) AS affected_stake"),
+        F.sum("bets").alias("accepted"),
+        F.sum(F.when(F.col("applies"), F.col("bets")).otherwise(0)).alias("affected"),
+        F.sum(F.when(F.col("applies"), F.col("stake")).otherwise(0)).alias("affected_stake"),
+    )
+
+
+def reject_causes(deliveries: DataFrame) -> DataFrame:
+    """How often each key is behind each reason for rejection, and when that was seen.
+
+    A delivery counts under every key at fault. One that is no JSON object has a null ``field``.
+    """
+    assessed = ingest.assess(deliveries.select("delivery_id", "received_ts", "payload"), audit=True)
+    rejects = assessed.where("reason IS NOT NULL")
+    causes = rejects.withColumn("field", F.explode_outer("faulty_keys"))
+    return causes.groupBy("reason", "field").agg(
+        F.count("*").alias("deliveries"),
+        F.min("received_ts").alias("first_seen"),
+        F.max("received_ts").alias("last_seen"),
+        F.min("delivery_id").alias("example_delivery_id"),
+    )
+
+
+def redeliveries(deliveries: DataFrame, memory: timedelta = DEDUPE_MEMORY) -> DataFrame:
+    """Per hour of first delivery, how many messages came again and how much later.
+
+    ``outlasting`` counts the messages that came again more than ``memory`` after their first
+    delivery, which a deduplication that forgets its keys after that time may let through.
+    """
+    span = times.micros_between(F.min("received_ts"), F.max("received_ts"))
+    messages = deliveries.groupBy("message_id").agg(
+        F.date_trunc("hour", F.min("received_ts")).alias("received_hour"),
+        (F.count("*") - 1).alias("repeats"),
+        span.alias("span"),
+    )
+    return messages.groupBy("received_hour").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("repeats") > 0).alias("redelivered"),
+        F.sum("repeats").alias("surplus_deliveries"),
+        F.count_if(F.col("span") > times.micros(memory)).alias("outlasting"),
+        F.max("span").alias("max_span_micros"),
     )
 
 
@@ -42,10 +81,10 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
         f"{json_values.json_type(validation.value_of('key'))} AS json_type",
     )
     return fields.groupBy("field", "json_type").agg(
-        F.expr(f"field IN {BET_COLUMNS} AS in_schema"),
-        F.expr("count(*) AS deliveries"),
-        F.expr("min(received_ts) AS first_seen"),
-        F.expr("max(received_ts) AS last_seen"),
+        F.col("field").isin(*BET_COLUMNS).alias("in_schema"),
+        F.count("*").alias("deliveries"),
+        F.min("received_ts").alias("first_seen"),
+        F.max("received_ts").alias("last_seen"),
     )
 
 
@@ -59,38 +98,40 @@ def reconcile(deliveries: DataFrame, bets: DataFrame) -> DataFrame:
         bets.where("bet_id IS NOT NULL").selectExpr(*COMPARED_COLUMNS, "false AS sent")
     )
     versions = sides.groupBy(*COMPARED_COLUMNS).agg(
-        F.expr("count_if(sent) AS deliveries"), F.expr("count_if(NOT sent) AS landed_rows")
+        F.count_if("sent").alias("deliveries"), F.count_if(~F.col("sent")).alias("landed_rows")
+    )
+    verdict = (
+        F.when(F.sum("landed_rows") == 0, "missing")
+        .when(F.min("landed_rows") > 0, "landed")
+        .otherwise("differs")
     )
     per_bet = versions.groupBy("bet_id").agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("sum(landed_rows) AS landed_rows"),
-        F.expr(
-            """CASE WHEN sum(landed_rows) = 0 THEN 'missing'
-                WHEN min(landed_rows) > 0 THEN 'landed' ELSE 'differs' END AS verdict"""
-        ),
+        F.sum("deliveries").alias("deliveries"),
+        F.sum("landed_rows").alias("landed_rows"),
+        verdict.alias("verdict"),
     )
     return per_bet.where("deliveries > 0")
 
 
 def health_per_delivery(deliveries: DataFrame) -> DataFrame:
     """Each delivery as the counts that ``add_up_health`` combines."""
-    wait = "unix_micros(received_ts) - unix_micros(publish_ts)"
-    return ingest.assess(deliveries.select("publish_ts", "received_ts", "payload")).selectExpr(
-        "date_trunc('minute', received_ts) AS minute",
-        "1 AS deliveries",
-        "int(reason IS NOT NULL) AS rejected",
-        f"int({wait} > {times.micros(ACK_DEADLINE)}) AS overdue",
-        f"{wait} AS max_wait_micros",
+    wait = times.micros_between("publish_ts", "received_ts")
+    return ingest.assess(deliveries.select("publish_ts", "received_ts", "payload")).select(
+        F.date_trunc("minute", "received_ts").alias("minute"),
+        F.lit(1).alias("deliveries"),
+        F.col("reason").isNotNull().cast("int").alias("rejected"),
+        (wait > times.micros(ACK_DEADLINE)).cast("int").alias("overdue"),
+        wait.alias("max_wait_micros"),
     )
 
 
 def add_up_health(counts: DataFrame) -> DataFrame:
     """Deliveries, rejects and waiting times per minute. Its own rows can be added up again."""
     return counts.groupBy("minute").agg(
-        F.expr("sum(deliveries) AS deliveries"),
-        F.expr("sum(deliveries - rejected) AS accepted"),
-        F.expr("sum(rejected) AS rejected"),
-        F.expr("sum(rejected) / sum(deliveries) AS reject_rate"),
-        F.expr("sum(overdue) AS overdue"),
-        F.expr("max(max_wait_micros) AS max_wait_micros"),
+        F.sum("deliveries").alias("deliveries"),
+        (F.sum("deliveries") - F.sum("rejected")).alias("accepted"),
+        F.sum("rejected").alias("rejected"),
+        (F.sum("rejected") / F.sum("deliveries")).alias("reject_rate"),
+        F.sum("overdue").alias("overdue"),
+        F.max("max_wait_micros").alias("max_wait_micros"),
     )

@@ -5,7 +5,7 @@ Grants are compared exactly, and whatever is not granted is hidden.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions.times import recent
@@ -26,7 +26,7 @@ def visible_columns(bets: DataFrame, column_grants: DataFrame, principal: str) -
     The grants are looked up at once, so that hidden columns are never even read.
     """
     own = column_grants.where(F.col("principal") == principal)
-    granted = own.selectExpr(*map(_grant_flag, RESTRICTED_COLUMNS)).first()
+    granted = own.select(*map(_grant_flag, RESTRICTED_COLUMNS)).first()
     hidden = [name for name in RESTRICTED_COLUMNS if not granted[f"sees_{name}"]]
     return bets.withColumns({name: F.lit(None).cast(bets.schema[name].dataType) for name in hidden})
 
@@ -72,13 +72,13 @@ def country_reports(
         recent(bets, lookback, now)
         .groupBy("country")
         .agg(
-            F.expr("count(*) AS bets"),
-            F.expr("count(DISTINCT user_id) AS users"),
-            F.expr("sum(stake_amount) AS stake"),
-            F.expr("sum(payout) AS payout"),
+            F.count("*").alias("bets"),
+            F.count_distinct("user_id").alias("users"),
+            F.sum("stake_amount").alias("stake"),
+            F.sum("payout").alias("payout"),
         )
     )
-    flags = (F.expr(_grant_flag(name)) for name in RESTRICTED_COLUMNS)
+    flags = map(_grant_flag, RESTRICTED_COLUMNS)
     readers = (
         row_grants.select("principal", "country")
         .distinct()
@@ -94,5 +94,5 @@ def country_reports(
     )
 
 
-def _grant_flag(column: str) -> str:
-    return f"bool_or(column_name = '{column}') AS sees_{column}"
+def _grant_flag(column: str) -> Column:
+    return F.bool_or(F.col("column_name") == column).alias(f"sees_{column}")

@@ -2,33 +2,38 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions import text, times
 from stakeline.functions.vectors import embedding_fault
-from stakeline.operators import retrieval
+from stakeline.operators import neighbours, retrieval
 from stakeline.operators.embedders import Embedder, fit_idf_embedder
-from stakeline.operators.relational import spread
-from stakeline.session import checkpointed
+from stakeline.operators.relational import lookup_join, spread
+from stakeline.session import checkpointed, shuffle_partitions
 
 CHUNK_SIZE = 800
 TEXT_SEARCH_DIMENSIONS = 256
 
+_LANES_PER_TASK = 16
+
 
 def chunk_documents(documents: DataFrame, size: int = CHUNK_SIZE, first_id: int = 1) -> DataFrame:
-    """Cut each ``body`` into pieces, as ``chunk_no`` and ``content``, and give each a ``chunk_id``.
+    """Cut each ``body`` into pieces, as ``chunk_no`` and ``content``, each with a ``chunk_id``.
 
     Blank pieces are dropped without renumbering the rest. Ids are unique and count up from about
-    ``first_id``: chunks are dealt by hash into lanes that number them in turn, so no task has to see
-    them all, and a very long document is shared out for embedding.
+    ``first_id``: chunks are dealt by hash into lanes that number them in turn, so no task has to
+    see them all, and a very long document is shared out for embedding.
     """
     pieces = F.posexplode(text.pieces(F.col("body"), size)).alias("chunk_no", "content")
     chunks = documents.select("*", pieces).drop("body").where(text.trimmed(F.col("content")) != "")
-    lanes = 16 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane = f"pmod(xxhash64(source_uri, chunk_no), {lanes})"
-    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY source_uri, chunk_no) - 1"
-    return chunks.selectExpr(f"{first_id:d}L + ({turn}) * {lanes}L + {lane} AS chunk_id", "*")
+    # Embedding is much work in few bytes, so adaptive execution must not merge these tasks.
+    tasks = shuffle_partitions(documents.sparkSession)
+    lanes = _LANES_PER_TASK * tasks
+    dealt = chunks.withColumn("lane", F.pmod(F.xxhash64("source_uri", "chunk_no"), F.lit(lanes)))
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy("source_uri", "chunk_no"))
+    chunk_id = first_id + (turn.cast("bigint") - 1) * lanes + F.col("lane")
+    return dealt.repartition(tasks, "lane").select(chunk_id.alias("chunk_id"), *chunks.columns)
 
 
 def embed_chunks(chunks: DataFrame, embedder: Embedder, now: datetime | None = None) -> DataFrame:
@@ -39,15 +44,15 @@ def embed_chunks(chunks: DataFrame, embedder: Embedder, now: datetime | None = N
         "chunk_no",
         "content",
         embedder(F.col("content")).alias("embedding"),
-        F.expr(f"greatest(updated_ts, {times.literal(times.instant(now))}) AS indexed_ts"),
+        F.greatest("updated_ts", times.literal(now)).alias("indexed_ts"),
     )
 
 
 def refresh_actions(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """For each source, whether to add, delete, replace or keep it, and its ``chunks_before``."""
     indexed = passages.groupBy("source_uri").agg(
-        F.expr("count(*) AS chunks_before"),
-        F.expr("if(count(indexed_ts) = count(*), min(indexed_ts), NULL) AS indexed_ts"),
+        F.count("*").alias("chunks_before"),
+        F.when(F.count("indexed_ts") == F.count("*"), F.min("indexed_ts")).alias("indexed_ts"),
     )
     sources = documents.select("source_uri", "updated_ts").join(indexed, "source_uri", "full")
     return sources.selectExpr(
@@ -61,11 +66,10 @@ def refresh_actions(documents: DataFrame, passages: DataFrame) -> DataFrame:
 def index_faults(passages: DataFrame, documents: DataFrame) -> DataFrame:
     """The chunks that would break or pollute retrieval, each with its first fault."""
     originals = passages.groupBy("source_uri", F.sha2("content", 256)).agg(
-        F.expr("min(chunk_id) AS chunk_id")
-    )
-    own_fault = F.coalesce(
-        embedding_fault(), F.expr("if(coalesce(content, '') = '', 'no_content', NULL)")
+        F.min("chunk_id").alias("chunk_id")
     )
+    no_content = F.col("content").isNull() | (F.col("content") == "")
+    own_fault = F.coalesce(embedding_fault(), F.when(no_content, "no_content"))
     judged = (
         passages.select("chunk_id", "source_uri", own_fault.alias("own_fault"))
         .join(documents.selectExpr("source_uri", "true AS listed"), "source_uri", "left")
@@ -88,13 +92,16 @@ def search_by_text(
     """Each question's ``k`` best passages from raw text alone, with no outside model.
 
     An embedder is fitted on the documents' chunks and applied to them and to the whole questions.
+    A question that is asked many times is embedded and searched once.
     """
     chunks = checkpointed(chunk_documents(documents.select("source_uri", "body")))
-    embedder = fit_idf_embedder(spread(chunks), "content", dimensions)
-    questions = spread(requests.where("question != ''").select("request_id", "question"))
-    queries = questions.select("request_id", embedder(F.col("question")).alias("embedding"))
-    passages = spread(chunks).withColumn("embedding", embedder(F.col("content")))
-    matches = retrieval.top_k_batch(checkpointed(queries), checkpointed(passages), k, dimensions)
-    return matches.join(chunks.select("chunk_id", "chunk_no"), "chunk_id").select(
+    embedder = fit_idf_embedder(chunks, "content", dimensions)
+    asked = requests.where("question != ''").withColumn("query_id", F.sha2("question", 256))
+    questions = spread(checkpointed(asked.select("query_id", "question").distinct()))
+    queries = questions.select("query_id", embedder(F.col("question")).alias("embedding"))
+    passages = chunks.withColumnRenamed("chunk_id", "item_id")
+    items = passages.select("item_id", embedder(F.col("content")).alias("embedding"))
+    found = neighbours.exact_top_k(checkpointed(queries), items, k).join(passages, "item_id")
+    return lookup_join(asked.select("request_id", "query_id"), found, "query_id", "inner").select(
         "request_id", "place", "source_uri", "chunk_no", "content", "distance"
     )

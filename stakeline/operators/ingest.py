@@ -1,6 +1,7 @@
 """Turn raw deliveries from the message feed into landed bets and rejects."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakeline.functions import json_values
 from stakeline.operators import validation
@@ -33,6 +34,8 @@ DEFAULTS = {
     "load_ts": "received_ts",
 }
 
+_REQUIRED_KEYS = tuple(name for name in REQUIRED_BET_COLUMNS if name not in DEFAULTS)
+
 # The feed takes any number or boolean as an event time. Senders that use milliseconds give numbers
 # past the year 9999, and their bets land at the time of delivery.
 _EVENT_TIME = f"""coalesce({json_values.as_timestamp("given_event_ts")}, CASE
@@ -53,15 +56,16 @@ def assess(deliveries: DataFrame, drop_unknown: bool = False, audit: bool = Fals
     the 13 bet columns and a ``reason``, which is null if the bet can land.
 
     Args:
-        drop_unknown: remove unknown keys instead of rejecting the message, and add ``dropped_keys``.
-        audit: add a flag for each of the ``ENRICHMENT_RULES``.
+        drop_unknown: remove unknown keys instead of rejecting the message; add ``dropped_keys``.
+        audit: add a flag for each of the ``ENRICHMENT_RULES``, and a reject's ``faulty_keys``.
     """
     extra = [f"{validation.UNKNOWN_KEY_NAMES} AS dropped_keys"] if drop_unknown else []
     if audit:
         extra += [f"{applies} AS {rule}" for rule, applies in ENRICHMENT_RULES.items()]
+        extra += [f"{validation.faulty_keys(_REQUIRED_KEYS)} AS faulty_keys"]
     typed = validation.conform(
         validation.read_objects(spread(deliveries), "payload"),
-        required_keys=[name for name in REQUIRED_BET_COLUMNS if name not in DEFAULTS],
+        required_keys=_REQUIRED_KEYS,
         conversions={"event_ts": _EVENT_TIME},
         allow_unknown=drop_unknown,
     )
@@ -69,6 +73,11 @@ def assess(deliveries: DataFrame, drop_unknown: bool = False, audit: bool = Fals
     return fenced(typed.selectExpr(*deliveries.columns, *enriched, "reason", *extra))
 
 
+def without_sound_payloads(assessed: DataFrame) -> DataFrame:
+    """Keep the raw bytes of rejects only, which halves what a job has to cache."""
+    return assessed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+
+
 def accepted(assessed: DataFrame) -> DataFrame:
     """The assessed deliveries that can land."""
     return assessed.where("reason IS NULL").drop("reason", "payload")

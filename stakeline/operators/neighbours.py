@@ -2,11 +2,12 @@
 
 ``queries`` have a unique ``query_id`` and ``items`` a unique ``item_id``, each with a usable
 ``embedding``. Results have ``query_id``, ``item_id``, ``distance`` (true, rounded to six places)
-and ``place``; ties go to the smaller ``item_id``. Pairs are never formed as rows: tasks multiply
-blocks of vectors and pass on only each query's best few.
+and ``place``; ties go to the smaller ``item_id``. This module decides which vectors have to be
+compared, and ``block_search`` compares them.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
+from stakeline.functions.vectors import fingerprint
+from stakeline.operators.block_search import TILE_ROWS, scan_items, search_cells
 from stakeline.operators.cells import CellIndex, build_cells
-from stakeline.operators.relational import spread, top_per_key
+from stakeline.operators.relational import lookup_join, spread, top_per_key
 from stakeline.session import checkpointed
 
 # Queries whose vectors take no more than this are broadcast. More are searched cell by cell.
 BROADCAST_BYTES = 64 << 20
-# A task compares at most about this many queries with this many items.
-TILE_ROWS = 20_000
 # The approximate search measures its recall on this many queries.
 CALIBRATION_QUERIES = 512
 # Cells only have to be roughly right to speed up a search.
@@ -29,6 +30,9 @@ SEARCH_SETTLED = 0.85
 
 _FARTHEST = 2.0
 _ROUNDING = 2e-6
+# Sending a query to a cell costs as much as a few thousand comparisons, and an exact search may
+# visit many cells. So its cells hold, on average, at least this share of a tile.
+_CELLS_PER_TILE = 4
 
 
 def exact_top_k(
@@ -41,15 +45,19 @@ def exact_top_k(
 ) -> DataFrame:
     """Each query's ``k`` nearest items within ``max_distance``, exactly.
 
-    A batch of queries that is measured to be small is broadcast past one scan of the items. A larger
-    one visits only the cells that the triangle inequality cannot rule out, with the same result.
+    A batch of queries that is measured to be small is broadcast past one scan of the items. A
+    larger one visits only the cells that the triangle inequality cannot rule out, with the same
+    result.
     """
     query_bytes = queries.selectExpr("coalesce(sum(size(embedding)), 0) * 8").first()[0]
     if query_bytes <= broadcast_bytes:
-        matches = _scan(queries.toArrow(), spread(items), k, _matches_schema(queries, items))
+        matches = scan_items(queries.toArrow(), spread(items), k)
     else:
-        index = build_cells(checkpointed(items), SEARCH_SETTLED)
-        matches = _search_within_bounds(checkpointed(queries), index, k, max_distance, tile_rows)
+        candidates = checkpointed(_first_copies(items, k))
+        index = build_cells(candidates, SEARCH_SETTLED, min_mean_size=tile_rows / _CELLS_PER_TILE)
+        matches = _once_per_vector(
+            queries, lambda vectors: _within_bounds(vectors, index, k, max_distance, tile_rows)
+        )
     return matches.where(F.col("distance") <= max_distance)
 
 
@@ -61,31 +69,50 @@ def approximate_top_k(
     How many cells it takes depends on how well the vectors cluster. So a sample of the queries is
     searched exactly first, to find the number that holds the share ``recall`` of true neighbours.
     """
-    return _search_nearest_cells(
-        queries, index, k, _cells_for_recall(queries, index, k, recall), tile_rows
+    cells = _cells_for_recall(queries, index, k, recall)
+    return _once_per_vector(
+        queries, lambda vectors: _in_nearest_cells(vectors, index, k, cells, tile_rows)
     )
 
 
-def _matches_schema(queries: DataFrame, items: DataFrame) -> str:
-    query_type, item_type = dict(queries.dtypes)["query_id"], dict(items.dtypes)["item_id"]
-    return f"query_id {query_type}, item_id {item_type}, distance double"
+def recall_curve(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """The share of all queries' true neighbours that lie within their nearest ``cells`` cells.
 
+    There is a row for each number of cells at which the ``recall`` rises.
+    """
+    members = checkpointed(index.members)
+    matches = exact_top_k(queries, members.select("item_id", "embedding"), k)
+    located = matches.join(members.select("item_id", "cell"), "item_id").join(queries, "query_id")
+    centres = queries.sparkSession.sparkContext.broadcast(index.centres)
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    return top_per_key(candidates, ["query_id"], "distance, item_id", k)
+    def cells_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, holding = matrices.unit_rows(batch["embedding"]), batch["cell"].to_numpy()
+            yield pa.record_batch({"cells": matrices.centre_ranks(units, centres.value, holding)})
+
+    needed = located.select("embedding", "cell").mapInArrow(cells_needed, "cells int")
+    # The windows run over one row per cell at most.
+    found = "sum(count) OVER (ORDER BY cells)"
+    return (
+        needed.groupBy("cells")
+        .count()
+        .selectExpr("cells", f"{found} AS neighbours", f"{found} / sum(count) OVER () AS recall")
+    )
 
 
-def _scan(queries: pa.Table, items: DataFrame, k: int, schema: str) -> DataFrame:
-    spark = items.sparkSession
-    if not len(queries):
-        return _best(spark.createDataFrame([], schema), k)
-    shared = spark.sparkContext.broadcast(tuple(matrices.fold_queries(queries)))
+def _first_copies(items: DataFrame, k: int) -> DataFrame:
+    """Leave out the items that can never win a tie: all but the first ``k`` of equal vectors."""
+    marked = items.withColumn("vector_id", fingerprint("embedding"))
+    return top_per_key(marked, ["vector_id"], ["item_id"], k).select(items.columns)
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from matrices.nearest(matrices.Queries(*shared.value), batch, k).to_batches()
 
-    return _best(items.mapInArrow(match, schema), k)
+def _once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Search each distinct vector once, however many queries share it."""
+    marked = queries.withColumn("vector_id", fingerprint("embedding"))
+    vectors = marked.selectExpr("vector_id AS query_id", "embedding").dropDuplicates(["query_id"])
+    matches = search(vectors).withColumnRenamed("query_id", "vector_id")
+    askers = marked.select("query_id", "vector_id")
+    return lookup_join(askers, matches, "vector_id", "inner").drop("vector_id")
 
 
 def _cells_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
@@ -94,33 +121,24 @@ def _cells_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: floa
         return 1
     numbered = pa.table({"query_id": np.arange(len(sample)), "embedding": sample["embedding"]})
     cells = index.members.selectExpr("cell AS item_id", "embedding")
-    found = _scan(numbered, cells, k, "query_id long, item_id int, distance double").toArrow()
+    found = scan_items(numbered, cells, k).toArrow()
     units = matrices.unit_rows(sample["embedding"])[found["query_id"].to_numpy()]
-    holding = found["item_id"].to_numpy()
-    needed = []
-    for rows in matrices.row_blocks(len(units), len(index.centres)):
-        cosines = units[rows] @ index.centres.T
-        needed.extend((cosines >= np.take_along_axis(cosines, holding[rows, None], 1)).sum(axis=1))
+    needed = matrices.centre_ranks(units, index.centres, found["item_id"].to_numpy())
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _search_nearest_cells(
+def _in_nearest_cells(
     queries: DataFrame, index: CellIndex, k: int, cells: int, tile_rows: int
 ) -> DataFrame:
-    """Search each query's nearest ``cells`` cells, and further ones until they hold ``k`` items."""
     sizes = index.sizes
 
     def choose(cosines: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        order = np.argsort(-cosines, axis=1)
-        items_before = sizes[order].cumsum(axis=1) - sizes[order]
-        chosen = np.empty(cosines.shape, bool)
-        np.put_along_axis(chosen, order, (np.arange(len(sizes)) < cells) | (items_before < k), 1)
-        return chosen
+        return matrices.nearest_cells(cosines, sizes, cells, k)
 
-    return _search_cells(queries, index, k, choose, tile_rows)
+    return search_cells(queries, index, k, choose, tile_rows)
 
 
-def _search_within_bounds(
+def _within_bounds(
     queries: DataFrame, index: CellIndex, k: int, max_distance: float, tile_rows: int
 ) -> DataFrame:
     """Search every cell that could hold something nearer than a first guess from the nearest one.
@@ -128,12 +146,13 @@ def _search_within_bounds(
     Angles obey the triangle inequality: no member of a cell is nearer to a query than the centre
     is, less the cell's radius.
     """
-    index = CellIndex(index.centres, index.sizes, checkpointed(index.members))
+    queries, index = checkpointed(queries), replace(index, members=checkpointed(index.members))
+    widest = index.members.groupBy("cell").agg(F.max("distance").alias("distance")).toArrow()
     radii = np.zeros(len(index.sizes))
-    for cell, widest in index.members.groupBy("cell").agg(F.max("distance")).collect():
-        radii[cell] = np.arccos(max(1 - widest - _ROUNDING, -1))
+    least_cosines = 1 - widest["distance"].to_numpy() - _ROUNDING
+    radii[widest["cell"].to_numpy()] = np.arccos(least_cosines.clip(-1))
 
-    guesses = _search_nearest_cells(queries, index, k, 1, tile_rows)
+    guesses = _in_nearest_cells(queries, index, k, 1, tile_rows)
     bound = F.least(F.max("distance"), F.lit(max_distance)) + _ROUNDING
     reach = F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
     bounded = queries.join(guesses.groupBy("query_id").agg(reach), "query_id")
@@ -141,71 +160,4 @@ def _search_within_bounds(
     def choose(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         return np.arccos(cosines.clip(-1, 1)) - radii <= batch["reach"].to_numpy()[:, None]
 
-    return _search_cells(bounded, index, k, choose, tile_rows)
-
-
-def _search_cells(
-    queries: DataFrame,
-    index: CellIndex,
-    k: int,
-    choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-    tile_rows: int,
-) -> DataFrame:
-    """Search the cells that ``choose`` marks, given the cosines of some queries to all centres.
-
-    A crowded cell is cut into shards and its visitors into lanes, so that however many vectors or
-    queries coincide, each task gets a tile of bounded size.
-    """
-    spark = queries.sparkSession
-    schema = _matches_schema(queries, index.members)
-    if not len(index.sizes):
-        return _best(spark.createDataFrame([], schema), k)
-
-    routed = checkpointed(_with_cells(queries, index.centres, choose))
-    visits = routed.selectExpr("query_id", "embedding", "explode(cells) AS cell")
-    shards = pa.table({"cell": np.arange(len(index.sizes)), "shards": -(-index.sizes // tile_rows)})
-    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("lanes"))
-    # One row per cell, so smaller than the centres.
-    tiling = F.broadcast(lanes.join(spark.createDataFrame(shards).where("shards > 0"), "cell"))
-
-    tile = "cell", "shard", "lane"
-    query_tiles = visits.join(tiling, "cell").selectExpr(
-        "cell",
-        "explode(sequence(0, shards - 1)) AS shard",
-        "pmod(xxhash64(query_id), lanes) AS lane",
-        "query_id",
-        "embedding",
-    )
-    item_tiles = index.members.join(tiling, "cell").selectExpr(
-        "cell",
-        "pmod(xxhash64(item_id), shards) AS shard",
-        "explode(sequence(0, lanes - 1)) AS lane",
-        "item_id",
-        "embedding",
-    )
-
-    def match(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        if len(visitors) and len(members):
-            return matrices.nearest(matrices.fold_queries(visitors), members, k)
-        nothing = visitors["query_id"][:0], members["item_id"][:0], pa.array([], pa.float64())
-        return pa.table(nothing, ["query_id", "item_id", "distance"])
-
-    tiles = query_tiles.groupBy(*tile).cogroup(item_tiles.groupBy(*tile))
-    return _best(tiles.applyInArrow(match, schema), k)
-
-
-def _with_cells(
-    queries: DataFrame,
-    centres: np.ndarray,
-    choose: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
-) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = matrices.unit_rows(batch["embedding"])
-            for rows in matrices.row_blocks(len(batch), len(shared.value)):
-                chosen = choose(units[rows] @ shared.value.T, batch[rows])
-                yield batch[rows].append_column("cells", matrices.marked_columns(chosen))
-
-    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>")
+    return search_cells(bounded, index, k, choose, tile_rows)

@@ -6,85 +6,87 @@ two hours at their edges. That bounds each game's stake for the whole hour, and
 whose bounds reach the top are followed minute by minute. The result is exact.
 """
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
+from stakeline.functions.times import HOUR
 from stakeline.operators.relational import lookup_join, top_per_key
-from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW
+from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW, highest_stake_first
 from stakeline.operators.totals import event_period, totals_by
 from stakeline.session import checkpointed
 
-_HOUR = times.interval(timedelta(hours=1))
-_WINDOW = times.interval(FACTS_WINDOW)
 _SUMS = ("bets", "stake", "odds_sum")
 
 
 def facts_when_asked(requests: DataFrame, bets: DataFrame, k: int = FACT_GAMES) -> DataFrame:
     """Per question, the ``k`` games with the highest stake in the six hours before its minute."""
-    asked = requests.where("question != ''").selectExpr(
-        "request_id", "date_trunc('minute', asked_ts) AS facts_ts"
+    asked = requests.where("question != ''").select(
+        "request_id", F.date_trunc("minute", "asked_ts").alias("facts_ts")
     )
     # At most sixty moments per hour.
-    moments = checkpointed(
-        asked.groupBy(F.expr("date_trunc('hour', facts_ts) AS asked_hour")).agg(
-            F.expr("collect_set(facts_ts) AS moments")
-        )
-    )
-    first_hour = moments.selectExpr("unix_micros(min(asked_hour))").first()[0] or 0
-    in_reach = times.recent(bets, FACTS_WINDOW, times.from_micros(first_hour))
-    game_minutes = totals_by(in_reach, event_period("minute", "minute"), "game_id")
-    minutes = checkpointed(
-        game_minutes.selectExpr("date_trunc('hour', minute) AS hour", "minute", "game_id", *_SUMS)
-    )
+    asked_hours = asked.groupBy(F.date_trunc("hour", "facts_ts").alias("asked_hour"))
+    moments = checkpointed(asked_hours.agg(F.collect_set("facts_ts").alias("moments")))
+    minutes = checkpointed(_game_minutes(bets, moments))
 
     parts = _window_parts(minutes, _contenders(minutes, moments, k))
+    minute, facts_ts = F.col("minute"), F.col("facts_ts")
     windows = (
         lookup_join(parts, moments, "asked_hour", "inner")
         .withColumn("facts_ts", F.explode("moments"))
-        .where(f"minute >= facts_ts - {_WINDOW} AND minute < facts_ts")
+        .where((minute >= facts_ts - FACTS_WINDOW) & (minute < facts_ts))
         .groupBy("facts_ts", "game_id")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .agg(*_sums())
     )
-    leaders = top_per_key(windows, ["facts_ts"], "stake DESC, game_id", k)
+    leaders = top_per_key(windows, ["facts_ts"], highest_stake_first(), k)
     return lookup_join(asked, leaders, "facts_ts", "inner").selectExpr(
         "request_id", "place", "facts_ts", "game_id", "bets", "stake", "odds_sum / bets AS avg_odds"
     )
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _game_minutes(bets: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each game's totals per minute, from the start of the earliest window on."""
+    first_hour = moments.select(F.unix_micros(F.min("asked_hour"))).first()[0] or 0
+    in_reach = times.recent(bets, FACTS_WINDOW, times.from_micros(first_hour))
+    minutes = totals_by(in_reach, event_period("minute", "minute"), "game_id")
+    return minutes.select(F.date_trunc("hour", "minute").alias("hour"), "minute", "game_id", *_SUMS)
+
+
 def _contenders(minutes: DataFrame, moments: DataFrame, k: int) -> DataFrame:
     """Per hour with questions, the games that may be in a top ``k``, with their shared totals."""
+    hour, asked_hour, stake = F.col("hour"), F.col("asked_hour"), F.col("stake")
     hours = minutes.groupBy("hour", "game_id").agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        F.expr("sum(least(stake, 0)) AS losses"),
-        F.expr("sum(greatest(stake, 0)) AS gains"),
+        *_sums(),
+        F.sum(F.least(stake, F.lit(0))).alias("losses"),
+        F.sum(F.greatest(stake, F.lit(0))).alias("gains"),
     )
-    reached = hours.selectExpr(
-        "*", f"explode(sequence(hour, hour + {_WINDOW}, {_HOUR})) AS asked_hour"
-    ).join(moments, "asked_hour", "left_semi")
-    shared = f"hour < asked_hour AND hour > asked_hour - {_WINDOW}"
+    later_hours = F.explode(F.sequence(hour, hour + FACTS_WINDOW, F.lit(HOUR)))
+    reached = hours.withColumn("asked_hour", later_hours).join(moments, "asked_hour", "left_semi")
+    shared = (hour < asked_hour) & (hour > asked_hour - FACTS_WINDOW)
     bounds = checkpointed(
         reached.groupBy("asked_hour", "game_id").agg(
-            *(F.expr(f"sum({name}) FILTER (WHERE {shared}) AS {name}") for name in _SUMS),
-            F.expr(f"sum(if({shared}, stake, losses)) AS at_least"),
-            F.expr(f"sum(if({shared}, stake, gains)) AS at_most"),
+            *(F.sum(F.when(shared, F.col(name))).alias(name) for name in _SUMS),
+            F.sum(F.when(shared, stake).otherwise(F.col("losses"))).alias("at_least"),
+            F.sum(F.when(shared, stake).otherwise(F.col("gains"))).alias("at_most"),
         )
     )
     # Games with bets in the shared hours are in every window, so k of them set a bar for the rest.
-    certain = top_per_key(bounds.where("bets IS NOT NULL"), ["asked_hour"], "at_least DESC", k)
-    bars = certain.where(f"place = {k:d}").selectExpr("asked_hour", "at_least AS bar")
+    certain = top_per_key(bounds.where("bets IS NOT NULL"), ["asked_hour"], [F.desc("at_least")], k)
+    bars = certain.where(F.col("place") == k).select("asked_hour", F.col("at_least").alias("bar"))
     return lookup_join(bounds, bars, "asked_hour", "left").where("bar IS NULL OR at_most >= bar")
 
 
 def _window_parts(minutes: DataFrame, contenders: DataFrame) -> DataFrame:
     """The contenders' minutes in the edge hours, and their shared hours as if a single minute."""
-    edges = contenders.selectExpr(
-        "asked_hour", "game_id", f"stack(2, asked_hour - {_WINDOW}, asked_hour) AS hour"
-    )
+    asked_hour = F.col("asked_hour")
+    edge_hours = F.explode(F.array(asked_hour - FACTS_WINDOW, asked_hour)).alias("hour")
+    edges = contenders.select("asked_hour", "game_id", edge_hours)
     edge_minutes = minutes.join(edges, ["hour", "game_id"]).drop("hour")
-    shared_hours = contenders.where("bets IS NOT NULL").selectExpr(
-        "asked_hour", "game_id", f"asked_hour - {_HOUR} AS minute", *_SUMS
+    shared_hours = contenders.where("bets IS NOT NULL").select(
+        "asked_hour", "game_id", (asked_hour - HOUR).alias("minute"), *_SUMS
     )
     return edge_minutes.unionByName(shared_hours)

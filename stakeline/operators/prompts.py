@@ -79,7 +79,8 @@ def client_model(
     def reply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         complete = connect()
         for prompts in batches:
-            yield pa.array([complete(text, **sampling) for text in prompts.to_pylist()], pa.string())
+            replies = [complete(prompt, **sampling) for prompt in prompts.to_pylist()]
+            yield pa.array(replies, pa.string())
 
     # Otherwise the optimizer would be free to repeat the call wherever the reply is used.
     return reply.asNondeterministic()

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
-from stakeline.functions.times import ARRIVAL, RunTimes
+from stakeline.functions.times import RunTimes
 
 FRESHNESS_LIMIT = timedelta(hours=2)
 NULL_KEY = "(bet_id IS NULL OR user_id IS NULL)"
@@ -30,12 +30,16 @@ class Check:
     counts: str
     rows_expected: bool = False
 
+    def failed(self) -> Column:
+        """Whether the check fails on a row that holds its evidence."""
+        return (F.col(self.evidence) > 0) != self.rows_expected
+
 
 NIGHTLY_CHECKS = (
     Check(
         "no_recent_data",
         "recent_rows",
-        f"event_ts >= checked_at - {times.interval(FRESHNESS_LIMIT)}",
+        f"event_ts >= checked_at - INTERVAL {times.micros(FRESHNESS_LIMIT)} MICROSECONDS",
         rows_expected=True,
     ),
     Check("null_keys", "null_key_rows", NULL_KEY),
@@ -44,7 +48,7 @@ NIGHTLY_CHECKS = (
 _FINITE_ODDS = "abs(odds) < double('Infinity')"
 
 # What the schema documents about single values: per rule, its column and what must hold of it.
-# The payout gap is rounded to the places that amounts have, so half a cent exactly is never a fault.
+# The payout gap is rounded to the places that amounts have, so exactly half a cent is no fault.
 SCHEMA_RULES = {
     "country_format": ("country", r"country RLIKE r'\A[A-Z]{2}\z'"),
     "channel_domain": ("channel", "channel IN ('web', 'mobile', 'retail')"),
@@ -61,25 +65,20 @@ def run_checks(
     bets: DataFrame, now: datetime | None = None, checks: Sequence[Check] = NIGHTLY_CHECKS
 ) -> DataFrame:
     """Run all checks in one scan. One row: ``ts``, ``status``, ``findings`` and the evidence."""
-    ts = times.literal(times.instant(now))
-    counts = bets.selectExpr("*", f"{ts} AS checked_at").selectExpr(
-        *(f"count_if({check.counts}) AS {check.evidence}" for check in checks)
-    )
-    return with_verdict(counts, checks).selectExpr(
-        f"{ts} AS ts", "status", "findings", *counts.columns
+    ts = times.literal(now)
+    counts = bets.withColumn("checked_at", ts).select(
+        *(F.count_if(F.expr(check.counts)).alias(check.evidence) for check in checks)
     )
+    verdict = with_verdict(counts, checks)
+    return verdict.select(ts.alias("ts"), "status", "findings", *counts.columns)
 
 
 def with_verdict(counts: DataFrame, checks: Sequence[Check] = NIGHTLY_CHECKS) -> DataFrame:
     """Add ``status`` and ``findings``, in the order of the checks, to rows of evidence."""
-    failures = ", ".join(
-        f"if({check.evidence} {'=' if check.rows_expected else '>'} 0, '{check.finding}', NULL)"
-        for check in checks
-    )
-    findings = f"array_compact(CAST(array({failures}) AS array<string>))"
-    return counts.selectExpr(
-        "*", f"if(size({findings}) = 0, 'OK', 'WARN') AS status", f"{findings} AS findings"
-    )
+    failures = F.array(*(F.when(check.failed(), check.finding) for check in checks))
+    findings = F.array_compact(failures.cast("array<string>"))
+    status = F.when(F.size(findings) == 0, "OK").otherwise("WARN")
+    return counts.withColumns({"status": status, "findings": findings})
 
 
 def replay_checks(bets: DataFrame, runs: RunTimes) -> DataFrame:
@@ -88,13 +87,18 @@ def replay_checks(bets: DataFrame, runs: RunTimes) -> DataFrame:
     Rows are first counted per span of runs, so only those few counts are spread over the runs.
     """
     spans = bets.groupBy(
-        F.expr(f"{runs.first_from(ARRIVAL)} AS first_run"),
-        F.expr(f"greatest({runs.last_within('event_ts', FRESHNESS_LIMIT)}, -1) AS last_fresh_run"),
-    ).agg(F.expr("count(*) AS landed_rows"), F.expr(f"count_if({NULL_KEY}) AS null_key_rows"))
-    seen = spans.selectExpr("*", f"explode({runs.between('first_run', str(len(runs) - 1))}) AS ts")
-    counts = seen.groupBy("ts").agg(
-        F.expr(f"sum(if(ts <= {runs.time_of('last_fresh_run')}, landed_rows, 0)) AS recent_rows"),
-        F.expr("sum(null_key_rows) AS null_key_rows"),
+        runs.first_from(times.arrival()).alias("first_run"),
+        runs.last_within(F.col("event_ts"), FRESHNESS_LIMIT).alias("last_fresh_run"),
+    ).agg(F.count("*").alias("landed_rows"), F.count_if(F.expr(NULL_KEY)).alias("null_key_rows"))
+    later_runs = runs.between(F.col("first_run"), F.lit(len(runs) - 1))
+    fresh = F.col("ts") <= runs.time_of(F.col("last_fresh_run"))
+    counts = (
+        spans.withColumn("ts", F.explode(later_runs))
+        .groupBy("ts")
+        .agg(
+            F.sum(F.when(fresh, F.col("landed_rows"))).alias("recent_rows"),
+            F.sum("null_key_rows").alias("null_key_rows"),
+        )
     )
     return with_verdict(runs.rows(bets.sparkSession, "ts").join(counts, "ts", "left").fillna(0))
 
@@ -102,22 +106,25 @@ def replay_checks(bets: DataFrame, runs: RunTimes) -> DataFrame:
 def schema_rule_counts(bets: DataFrame) -> DataFrame:
     """Per event day and rule in ``SCHEMA_RULES``, how many values were checked and failed."""
     counts = (
-        f"""struct('{rule}' AS rule, count({column}) AS checked,
-            count_if({column} IS NOT NULL AND NOT ({holds})) AS failed)"""
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count(column).alias("checked"),
+            F.count_if(F.col(column).isNotNull() & ~F.expr(holds)).alias("failed"),
+        )
         for rule, (column, holds) in SCHEMA_RULES.items()
     )
-    days = bets.groupBy(F.expr("to_date(event_ts) AS event_date"))
-    rules = days.agg(F.expr(f"array({', '.join(counts)}) AS rules"))
-    return rules.selectExpr("event_date", "inline(rules)")
+    days = bets.groupBy(F.to_date("event_ts").alias("event_date"))
+    return days.agg(F.array(*counts).alias("rules")).select("event_date", F.inline("rules"))
 
 
 def null_key_rows(bets: DataFrame) -> DataFrame:
     """The rows that fail the null-key check, with a ``reason`` that names the missing key."""
-    return bets.where(NULL_KEY).selectExpr(
-        "*",
-        """CASE WHEN user_id IS NOT NULL THEN 'null_bet_id'
-            WHEN bet_id IS NOT NULL THEN 'null_user_id' ELSE 'both_null' END AS reason""",
+    reason = (
+        F.when(F.col("user_id").isNotNull(), "null_bet_id")
+        .when(F.col("bet_id").isNotNull(), "null_user_id")
+        .otherwise("both_null")
     )
+    return bets.where(NULL_KEY).withColumn("reason", reason)
 
 
 def silences(
@@ -128,27 +135,23 @@ def silences(
     No such gap fits inside a time bucket as wide as the limit, so only the first and last event of
     each bucket matter. A series thus has a dozen rows a day, however many bets its country has.
     """
-    end = times.literal(times.instant(now))
-    bucket = F.expr(f"floor(unix_micros(event_ts) / {times.micros(limit)}) AS bucket")
-    edges = F.expr("min(first_ts) AS first_ts"), F.expr("max(last_ts) AS last_ts")
-    events = bets.where(f"event_ts <= {end}").select(
-        "country", bucket, F.expr("event_ts AS first_ts"), F.expr("event_ts AS last_ts")
-    )
-    scoped = (
-        events.groupBy("country", "bucket")
-        .agg(*edges)
-        .selectExpr(
-            "* EXCEPT (country)", "stack(2, 'all', NULL, 'country', country) AS (scope, country)"
-        )
+    end = times.literal(now)
+    bucket = F.floor(F.unix_micros("event_ts") / times.micros(limit)).alias("bucket")
+    scopes = F.expr("stack(2, 'all', NULL, 'country', country)").alias("scope", "country")
+    buckets = (
+        bets.where(F.col("event_ts") <= end)
+        .groupBy("country", bucket)
+        .agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+        .select(scopes, "bucket", "first_ts", "last_ts")
         .where("scope = 'all' OR country IS NOT NULL")
+        .groupBy("scope", "country", "bucket")
+        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("gap_start"))
     )
-    buckets = scoped.groupBy("scope", "country", "bucket").agg(*edges)
-    neighbours = buckets.selectExpr(
-        "scope",
-        "country",
-        "last_ts AS gap_start",
-        f"lead(first_ts, 1, {end}) OVER (PARTITION BY scope, country ORDER BY bucket) AS gap_end",
+    series = Window.partitionBy("scope", "country").orderBy("bucket")
+    gap_end = F.coalesce(F.lead("first_ts").over(series), end)
+    length = times.micros_between("gap_start", "gap_end")
+    return (
+        buckets.select("scope", "country", "gap_start", gap_end.alias("gap_end"))
+        .where(length > times.micros(limit))
+        .withColumn("gap_seconds", F.call_function("div", length, F.lit(1_000_000)))
     )
-    length = "(unix_micros(gap_end) - unix_micros(gap_start))"
-    gaps = neighbours.where(f"{length} > {times.micros(limit)}")
-    return gaps.selectExpr("*", f"{length} DIV 1000000 AS gap_seconds")

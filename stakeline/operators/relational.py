@@ -2,29 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+# Keys that take no more than this, with the overhead of their entries, may be broadcast.
+BROADCAST_KEY_BYTES = 32 << 20
+_ENTRY_BYTES = 32
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
-    """The first ``k`` rows of each key in the SQL sort order ``order``, numbered in ``place``.
+SortOrder = Sequence[str | Column]
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: SortOrder, k: int) -> DataFrame:
+    """The first ``k`` rows of each key in the given order, numbered in ``place``.
 
     Spark applies the limit on both sides of the shuffle, so each task passes on at most ``k`` rows
     of a key and a hot key never gathers in one place.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {k:d}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key in the SQL sort order ``order``, unchanged."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: SortOrder) -> DataFrame:
+    """The first row of each key in the given order, unchanged."""
     return top_per_key(rows, keys, order, 1).drop("place")
 
 
-def top_by(rows: DataFrame, measure: str, tie_break: str, k: int) -> DataFrame:
-    """The ``k`` rows with the greatest ``measure``, numbered in ``place``, without a full sort."""
-    leaders = rows.orderBy([measure, tie_break], ascending=[False, True]).limit(k)
-    place = f"row_number() OVER (ORDER BY {measure} DESC, {tie_break}) AS place"
-    return leaders.selectExpr("*", place)
+def top_rows(rows: DataFrame, order: SortOrder, k: int) -> DataFrame:
+    """The first ``k`` rows in the given order, numbered in ``place``, without a full sort."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).withColumn("place", place)
 
 
 def fenced(rows: DataFrame) -> DataFrame:
@@ -46,6 +52,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(fenced(lookup), on, how)
 
 
+def narrowed(
+    table: DataFrame, batch: DataFrame, keys: list[str], max_bytes: int = BROADCAST_KEY_BYTES
+) -> DataFrame:
+    """Prepare a large ``table`` for a join with ``batch`` on ``keys``, keeping every match.
+
+    If the batch's keys are measured to be few, they are broadcast and the other rows of the table
+    are dropped during its scan, so a small batch never shuffles a whole table. Otherwise the table
+    comes back as it is.
+    """
+    wanted = batch.select(*keys).dropna()
+    entry_bytes = sum((F.octet_length(F.col(key).cast("string")) for key in keys), _ENTRY_BYTES)
+    if (wanted.select(F.sum(entry_bytes)).first()[0] or 0) > max_bytes:
+        return table
+    return table.join(F.broadcast(wanted), keys, "left_semi").select(table.columns)
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core work before a costly step. A scan with enough splits is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

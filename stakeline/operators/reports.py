@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.times import recent
 from stakeline.operators.dedupe import latest_per_bet
-from stakeline.operators.relational import top_by
+from stakeline.operators.relational import SortOrder, top_rows
 from stakeline.operators.totals import event_period, totals_by
 
 HOT_WINDOW = timedelta(minutes=10)
@@ -48,6 +48,11 @@ def recent_games(
     return games.select("game_id", "bets", "stake", "avg_odds")
 
 
+def highest_stake_first() -> SortOrder:
+    """The order of every ranking of games. Equal stakes go to the smaller id."""
+    return F.desc("stake"), "game_id"
+
+
 def top_games(
     bets: DataFrame,
     now: datetime | None = None,
@@ -55,7 +60,7 @@ def top_games(
     k: int = FACT_GAMES,
 ) -> DataFrame:
     """The ``k`` games with the highest recent stake. These are the facts given to answers."""
-    leaders = top_by(recent_games(bets, now, lookback), "stake", "game_id", k)
+    leaders = top_rows(recent_games(bets, now, lookback), highest_stake_first(), k)
     return leaders.select("game_id", "place", "bets", "stake", "avg_odds")
 
 
@@ -69,9 +74,9 @@ def open_exposure(bets: DataFrame) -> DataFrame:
     """Stake and expected payout per game of the bets whose latest state is still 'placed'."""
     open_bets = latest_per_bet(bets).where("status = 'placed'")
     return open_bets.groupBy("game_id").agg(
-        F.expr("count(*) AS open_bets"),
-        F.expr("count(DISTINCT user_id) AS users"),
-        F.expr("sum(stake_amount) AS open_stake"),
-        F.expr("sum(payout) AS open_payout"),
-        F.expr("max(payout) AS largest_payout"),
+        F.count("*").alias("open_bets"),
+        F.count_distinct("user_id").alias("users"),
+        F.sum("stake_amount").alias("open_stake"),
+        F.sum("payout").alias("open_payout"),
+        F.max("payout").alias("largest_payout"),
     )

@@ -1,13 +1,18 @@
 """Find the passages nearest to questions. Rows without a usable embedding take no part."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakeline.functions import matrices
 from stakeline.functions.vectors import DIMENSIONS, cosine_distance, is_usable
 from stakeline.operators import neighbours
-from stakeline.operators.cells import CellIndex, build_cells
+from stakeline.operators.cells import SETTLED, CellIndex, build_cells
+from stakeline.operators.relational import narrowed, top_rows
+from stakeline.session import checkpointed
 
 PASSAGES_PER_QUESTION = 5
 
@@ -19,8 +24,7 @@ def top_k(passages: DataFrame, query: Sequence[float], k: int = PASSAGES_PER_QUE
     scored = passages.where(is_usable(dimensions=len(query))).select(
         "chunk_id", "source_uri", "content", cosine_distance("embedding", query).alias("distance")
     )
-    nearest = scored.orderBy("distance", "chunk_id").limit(k)
-    return nearest.selectExpr("row_number() OVER (ORDER BY distance, chunk_id) AS place", "*")
+    return _nearest(scored, k)
 
 
 def top_k_batch(
@@ -30,39 +34,73 @@ def top_k_batch(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """The ``k`` nearest passages of every request, exactly. Texts are fetched after the search."""
-    matches = neighbours.exact_top_k(
-        _queries(requests, dimensions), _items(passages, dimensions), k
-    ).withColumnsRenamed(_NAMES)
-    texts = passages.select("chunk_id", "source_uri", "content")
+    found = neighbours.exact_top_k(_queries(requests, dimensions), _items(passages, dimensions), k)
+    matches = checkpointed(found.withColumnsRenamed(_NAMES))
+    texts = narrowed(passages.select("chunk_id", "source_uri", "content"), matches, ["chunk_id"])
     return matches.join(texts, "chunk_id").select(
         "request_id", "place", "chunk_id", "source_uri", "content", "distance"
     )
 
 
-def index_cells(passages: DataFrame, settled: float = 0.95) -> CellIndex:
-    """Organise the passages into cells for ``approximate_top_k_batch``."""
-    return build_cells(_items(passages, DIMENSIONS), settled)
+def index_cells(
+    passages: DataFrame, settled: float = SETTLED, dimensions: int = DIMENSIONS
+) -> CellIndex:
+    """Organise the passages into cells for the approximate searches."""
+    return build_cells(_items(passages, dimensions), settled)
+
+
+def approximate_top_k(
+    index: CellIndex,
+    query: Sequence[float],
+    k: int = PASSAGES_PER_QUESTION,
+    cells: int | None = None,
+) -> DataFrame:
+    """``k`` passages near one vector. From a stored index, only the nearest cells are read.
+
+    Args:
+        cells: how many cells to read; by default the square root of their number.
+            ``recall_curve`` shows what each choice finds.
+    """
+    distance = cosine_distance("embedding", query).alias("distance")
+    members = index.members
+    if len(index.sizes):
+        cosines = matrices.normalised(np.array([query], float)) @ index.centres.T
+        wanted = cells or math.ceil(math.sqrt(len(index.sizes)))
+        chosen = np.flatnonzero(matrices.nearest_cells(cosines, index.sizes, wanted, k))
+        members = members.where(F.col("cell").isin(chosen.tolist()))
+    return _nearest(members.select(F.col("item_id").alias("chunk_id"), distance), k)
 
 
 def approximate_top_k_batch(
     requests: DataFrame, index: CellIndex, k: int = PASSAGES_PER_QUESTION
 ) -> DataFrame:
     """``k`` near passages of every request, about 97% of them among its true nearest."""
-    matches = neighbours.approximate_top_k(_queries(requests, DIMENSIONS), index, k)
+    matches = neighbours.approximate_top_k(_queries(requests, index.dimensions), index, k)
     return matches.withColumnsRenamed(_NAMES).select("request_id", "place", "chunk_id", "distance")
 
 
+def recall_curve(
+    requests: DataFrame, index: CellIndex, k: int = PASSAGES_PER_QUESTION
+) -> DataFrame:
+    """How many of the requests' true nearest passages a search finds, by the cells it reads."""
+    return neighbours.recall_curve(_queries(requests, index.dimensions), index, k)
+
+
 def source_usage(matches: DataFrame, documents: DataFrame) -> DataFrame:
-    """How much the rows of ``top_k_batch`` rely on each document, including those never retrieved."""
+    """How much the rows of ``top_k_batch`` rely on each document, even one never retrieved."""
     used = matches.groupBy("source_uri").agg(
-        F.expr("count(DISTINCT request_id) AS requests"),
-        F.expr("count_if(place = 1) AS first_places"),
-        F.expr("min(distance) AS best_distance"),
+        F.count_distinct("request_id").alias("requests"),
+        F.count_if(F.col("place") == 1).alias("first_places"),
+        F.min("distance").alias("best_distance"),
     )
     every_document = documents.select("source_uri").join(used, "source_uri", "left")
     return every_document.fillna(0, ["requests", "first_places"])
 
 
+def _nearest(scored: DataFrame, k: int) -> DataFrame:
+    return top_rows(scored, ["distance", "chunk_id"], k).select("place", *scored.columns)
+
+
 def _queries(requests: DataFrame, dimensions: int) -> DataFrame:
     usable = requests.where(is_usable(dimensions=dimensions))
     return usable.selectExpr("request_id AS query_id", "embedding")

@@ -1,5 +1,6 @@
-"""The semantic layer: named dimensions, time frames and measures, and explores that combine them."""
+"""The semantic layer: named dimensions, time frames and measures, and explores over them."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
-from stakeline.operators.relational import top_by
+from stakeline.operators.relational import top_rows
 from stakeline.operators.totals import add_up, event_period, totals_by
 
+log = logging.getLogger(__name__)
+
 DIMENSIONS = ("bet_id", "user_id", "game_id", "sport", "country", "channel", "status")
 
 # Weeks start on Monday.
@@ -85,7 +88,7 @@ class Explore:
         """Whether a bet passes the filters and is recent enough."""
         tests = [F.col(name).isin(list(wanted)) for name, wanted in self.filters.items()]
         if self.since:
-            tests.append(F.expr(f"event_ts >= {times.literal(self.since)}"))
+            tests.append(F.col("event_ts") >= times.literal(self.since))
         return reduce(lambda left, right: left & right, tests, F.lit(True))
 
 
@@ -105,7 +108,7 @@ def explore(bets: DataFrame, request: Explore) -> DataFrame:
 def explore_top(bets: DataFrame, request: Explore, measure: str, k: int) -> DataFrame:
     """The ``k`` groups of an explore by one dimension with the greatest ``measure``."""
     (dimension,) = request.dimensions
-    leaders = top_by(explore(bets, request), measure, dimension, k)
+    leaders = top_rows(explore(bets, request), [F.desc(measure), dimension], k)
     return leaders.select(dimension, "place", *request.measures)
 
 
@@ -132,6 +135,17 @@ def load_explores(saved: DataFrame) -> dict[int, Explore]:
     return {row.explore_id: Explore.from_saved(row) for row in rows}
 
 
+def run_saved(bets: DataFrame, saved: DataFrame) -> DataFrame:
+    """The rows of every saved explore. An invalid one is logged and doesn't stop the others."""
+    valid = {}
+    for explore_id, request in load_explores(saved).items():
+        if problems := request.problems():
+            log.warning("Explore %d is skipped: %s", explore_id, ", ".join(problems))
+        else:
+            valid[explore_id] = request
+    return explore_many(bets, valid)
+
+
 def calendar_trends(bets: DataFrame, dimension: str) -> DataFrame:
     """All measures by ``dimension`` per hour, day, week and month, added up from hourly totals."""
     hours = totals_by(bets, event_period("hour", "event_ts"), dimension)
@@ -149,10 +163,10 @@ def as_measures(totals: DataFrame) -> DataFrame:
 def drill_down(bets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Single bets with every time frame as ``event_<frame>``, followed by ``columns``."""
     frames = (
-        f"{f'to_date({cut})' if name in DAY_FRAMES else cut} AS event_{name}"
+        F.expr(cut).cast("date" if name in DAY_FRAMES else "timestamp").alias(f"event_{name}")
         for name, cut in TIME_FRAMES.items()
     )
-    return bets.selectExpr(*frames, *columns)
+    return bets.select(*frames, *columns)
 
 
 def filter_values(bets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -161,12 +175,12 @@ def filter_values(bets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return (
         values.where("dimension_value IS NOT NULL")
         .groupBy("dimension_name", "dimension_value")
-        .agg(F.expr("count(*) AS bets_count"), F.expr("max(event_ts) AS last_event_ts"))
+        .agg(F.count("*").alias("bets_count"), F.max("event_ts").alias("last_event_ts"))
     )
 
 
 def _measures() -> list[Column]:
-    return [F.expr(f"{sql} AS {name}") for name, sql in MEASURES.items()]
+    return [F.expr(sql).alias(name) for name, sql in MEASURES.items()]
 
 
 def _group_key(explore_id: int, request: Explore) -> Column:
@@ -183,18 +197,16 @@ def _explore_together(bets: DataFrame, requests: list[tuple[int, Explore]]) -> D
     keys = ["explore_id", "period", *DIMENSIONS]
     groups_of_bet = F.array(*(F.when(r.condition(), _group_key(i, r)) for i, r in requests))
     keyed = bets.select(F.inline(groups_of_bet), *_MEASURED_COLUMNS)
-    groups = keyed.where("explore_id IS NOT NULL").groupBy(*keys).agg(*_measures())
 
-    # An explore with nothing to group by has its one row even when no bet passes its filters.
+    # An explore with nothing to group by has its one row even when no bet passes its filters. A
+    # blank row sees to that, and is taken off the count again.
     ungrouped = [i for i, request in requests if not (request.dimensions or request.time_frame)]
-    if ungrouped:
-        ids = F.explode(F.lit(ungrouped).cast("array<bigint>")).alias("explore_id")
-        blanks = bets.sparkSession.range(1).select(ids, F.lit(0).alias("bets_count"))
-        groups = (
-            groups.unionByName(blanks, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*(F.max(name).alias(name) for name in MEASURES))
-        )
+    ids = F.explode(F.lit(ungrouped).cast("array<bigint>")).alias("explore_id")
+    rows = keyed.where("explore_id IS NOT NULL").unionByName(
+        bets.sparkSession.range(0, 1, 1, 1).select(ids), allowMissingColumns=True
+    )
+    bets_count = F.col("bets_count") - F.col("explore_id").isin(ungrouped).cast("int")
+    groups = rows.groupBy(*keys).agg(*_measures()).withColumn("bets_count", bets_count)
 
     def if_asked(measure: str) -> Column:
         askers = [i for i, request in requests if measure in request.measures]

@@ -1,13 +1,19 @@
-"""Estimates from summaries of bounded size, for figures whose exact form needs a large shuffle."""
+"""Estimates from summaries of bounded size, for figures whose exact form needs a large shuffle.
+
+Every scan task hands on one sketch per group, and a very large table has a million such tasks. So
+the sketches are merged in two steps, first within lanes of tasks and then across the lanes, and no
+task has to merge them all.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
+from stakeline.operators.relational import lookup_join
 from stakeline.operators.reports import HOT_WINDOW
-from stakeline.schemas import BETS, Layout
+from stakeline.schemas import BETS, MONEY, Layout
 from stakeline.session import checkpointed
 
 DAILY_USERS = Layout(
@@ -15,18 +21,29 @@ DAILY_USERS = Layout(
     order=("event_date",),
 )
 
+TASKS_PER_LANE = 1024
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
-# The rank of an estimated quantile is off by at most 1 / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 2000
+# At this size, 99% of a quantile sketch's estimates are within 0.0007 of the wanted rank.
+QUANTILE_SKETCH_SIZE = 4096
 # Counters kept per task. A count is off by at most 3.5 / TRACKED_KEYS of all rows.
 TRACKED_KEYS = 4096
 
+STAKE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+LAG_QUANTILES = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
+
+# Below this, a double holds all nine decimal places of an amount.
+_EXACT_AS_DOUBLE = 10**6
+
 
 def daily_user_sketches(bets: DataFrame) -> DataFrame:
     """Per day and country, the number of bets and a sketch of the distinct users."""
-    return bets.groupBy(F.expr("to_date(event_ts) AS event_date"), "country").agg(
-        F.expr("count(*) AS bets"), F.expr(f"{_distinct_sketch('user_id')} AS users_sketch")
+    days = bets.withColumn("event_date", F.to_date("event_ts"))
+    lanes = _by_lane(days, "event_date", "country").agg(
+        F.count("*").alias("bets"), _distinct_sketch("user_id").alias("sketch")
+    )
+    return lanes.groupBy("event_date", "country").agg(
+        F.sum("bets").alias("bets"), F.hll_union_agg("sketch").alias("users_sketch")
     )
 
 
@@ -38,32 +55,50 @@ def active_users(daily: DataFrame) -> DataFrame:
             'month', trunc(event_date, 'month')) AS (time_frame, period_start)""",
     )
     return periods.groupBy("time_frame", "period_start", "country").agg(
-        F.expr("sum(bets) AS bets"),
-        F.expr("hll_sketch_estimate(hll_union_agg(users_sketch)) AS users"),
+        F.sum("bets").alias("bets"),
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("users"),
     )
 
 
 def stake_quantiles(bets: DataFrame, keys: Sequence[str] = ("sport", "channel")) -> DataFrame:
-    """The median and high-end stakes of each group, beside its exact size and largest stake."""
-    fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    exact = ["count(*) AS bets", "max(value) AS max_stake"]
-    stakes = bets.selectExpr(*keys, "stake_amount AS value")
-    groups = _quantiles(stakes, keys, fractions, exact, fits_double_below=10**6)
-    return groups.select(*keys, "bets", *fractions, "max_stake")
+    """The median and high-end stakes of each group, beside its exact size and largest stake.
+
+    Each estimate is a stake that occurs in the group. The sketch holds doubles, so for the rare
+    group with an estimate too large for a double's digits, a second pass looks up the stake.
+    """
+    stakes = bets.select(*keys, "stake_amount", F.col("stake_amount").cast("double").alias("rough"))
+    lanes = _by_lane(stakes, *keys).agg(
+        F.count("*").alias("bets"),
+        F.max("stake_amount").alias("max_stake"),
+        F.kll_sketch_agg_double("rough", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    exact = F.sum("bets").alias("bets"), F.max("max_stake").alias("max_stake")
+    groups = checkpointed(lanes.groupBy(*keys).agg(*exact, *_quantiles("double", STAKE_QUANTILES)))
+
+    too_large = F.greatest(*map(F.abs, STAKE_QUANTILES)) >= _EXACT_AS_DOUBLE
+    amounts = {name: F.col(name).cast(MONEY) for name in STAKE_QUANTILES}
+    result = groups.where(~too_large).withColumns(amounts)
+    if not groups.where(too_large).isEmpty():
+        result = result.unionByName(_with_exact_stakes(groups.where(too_large), stakes, keys))
+    return result.select(*keys, "bets", *STAKE_QUANTILES, "max_stake")
 
 
 def ingest_lag(bets: DataFrame) -> DataFrame:
     """Per load day, how long events took to land and how many came too late for the live view."""
-    fractions = {"p50_micros": 0.5, "p95_micros": 0.95, "p99_micros": 0.99}
-    exact = [
-        "count(*) AS landed_rows",
-        f"count_if(value > {times.micros(HOT_WINDOW)}) AS late_rows",
-        "count_if(value < 0) AS early_rows",
-    ]
-    lags = bets.where("load_ts IS NOT NULL").selectExpr(
-        "to_date(load_ts) AS load_date", "unix_micros(load_ts) - unix_micros(event_ts) AS value"
+    lag = F.unix_micros("load_ts") - F.unix_micros("event_ts")
+    counts = {
+        "landed_rows": F.count("*"),
+        "late_rows": F.count_if(lag > times.micros(HOT_WINDOW)),
+        "early_rows": F.count_if(lag < 0),
+    }
+    days = bets.where("load_ts IS NOT NULL").withColumn("load_date", F.to_date("load_ts"))
+    lanes = _by_lane(days, "load_date").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.kll_sketch_agg_bigint(lag, QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    return lanes.groupBy("load_date").agg(
+        *(F.sum(name).alias(name) for name in counts), *_quantiles("bigint", LAG_QUANTILES)
     )
-    return _quantiles(lags, ["load_date"], fractions, exact, fits_double_below=2**53)
 
 
 def hot_keys(
@@ -76,61 +111,74 @@ def hot_keys(
     """
     candidates = int(2 / share) + 1
     tracked = max(TRACKED_KEYS, 20 * candidates)
-    leaders = ", ".join(
-        f"'{name}', approx_top_k({name}, {candidates}, {tracked})" for name in dimensions
-    )
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({name}, {tracked})").alias(name) for name in dimensions
+    ]
+    lanes = _by_lane(bets).agg(F.count("*").alias("total_rows"), *sketches)
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
     return (
-        bets.selectExpr("count(*) AS total_rows", f"map({leaders}) AS leaders")
-        .selectExpr("explode(leaders) AS (dimension_name, counts)", "total_rows")
-        .selectExpr("dimension_name", "inline(counts) AS (dimension_value, bets)", "total_rows")
+        lanes.unpivot("total_rows", list(dimensions), "dimension_name", "sketch")
+        .groupBy("dimension_name")
+        .agg(F.sum("total_rows").alias("total_rows"), F.expr(merged).alias("leaders"))
+        .selectExpr("dimension_name", "inline(leaders) AS (dimension_value, bets)", "total_rows")
         .where(f"dimension_value IS NOT NULL AND bets >= total_rows * {0.75 * share}D")
     )
 
 
 def column_profile(rows: DataFrame, layout: Layout = BETS) -> DataFrame:
-    """Per column, the exact numbers of nulls and empty strings and the estimated distinct values."""
-    profiles = (
-        f"""struct('{name}' AS column_name, count(*) AS total_rows,
-            count(*) - count({name}) AS null_rows,
-            {f"count_if({name} = '')" if sql_type == "string" else "0L"} AS empty_rows,
-            hll_sketch_estimate({_distinct_sketch(name)}) AS distinct_values)"""
-        for name, sql_type in layout.columns.items()
-    )
-    return rows.selectExpr(f"array({', '.join(profiles)}) AS columns").selectExpr("inline(columns)")
+    """Per column, the exact numbers of nulls and empty strings, and about how many values."""
+
+    def summary(name: str) -> Column:
+        is_empty = F.col(name) == "" if layout.columns[name] == "string" else F.lit(False)
+        return F.struct(
+            F.count("*").alias("total_rows"),
+            F.count_if(F.col(name).isNull()).alias("null_rows"),
+            F.count_if(is_empty).alias("empty_rows"),
+            _distinct_sketch(name).alias("sketch"),
+        ).alias(name)
+
+    def profile(name: str) -> Column:
+        counts = (
+            F.zeroifnull(F.sum(F.col(name)[count])).alias(count)
+            for count in ("total_rows", "null_rows", "empty_rows")
+        )
+        values = F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"]))
+        return F.struct(F.lit(name).alias("column_name"), *counts, values.alias("distinct_values"))
+
+    lanes = _by_lane(rows).agg(*map(summary, layout.columns))
+    profiles = lanes.select(F.array(*map(profile, layout.columns)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
+
 
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    lane = F.floor(F.spark_partition_id() / TASKS_PER_LANE)
+    return rows.withColumn("lane", lane).groupBy(*keys, "lane")
 
-def _distinct_sketch(column: str) -> str:
+
+def _distinct_sketch(column: str) -> Column:
     """Sketch hashes rather than values: the sketch takes few types and would skip ''."""
-    return f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {DISTINCT_PRECISION})"
+    hashes = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_agg(hashes, DISTINCT_PRECISION)
 
 
-def _quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    fractions: Mapping[str, float],
-    exact: Sequence[str],
-    fits_double_below: int,
-) -> DataFrame:
-    """Estimate quantiles of ``value`` per group, each as a value that occurs in the group.
+def _quantiles(sql_type: str, fractions: Mapping[str, float]) -> list[Column]:
+    """Aggregates that merge the quantile sketches in ``sketch`` and read off each fraction."""
+    merged = f"kll_merge_agg_{sql_type}(sketch, {QUANTILE_SKETCH_SIZE})"
+    return [
+        F.expr(f"kll_sketch_get_quantile_{sql_type}({merged}, {fraction}D)").alias(name)
+        for name, fraction in fractions.items()
+    ]
 
-    The summary works in doubles. In the rare group with an estimate too large for a double to hold
-    every digit, a second pass looks up the value that the estimate stands for.
-    """
-    wanted = ", ".join(map(str, fractions.values()))
-    summary = f"percentile_approx(value, array({wanted}), {QUANTILE_ACCURACY})"
-    estimates = [f"{summary}[{position}] AS {name}" for position, name in enumerate(fractions)]
-    groups = checkpointed(values.groupBy(*keys).agg(*map(F.expr, [*exact, *estimates])))
-    blurred = " OR ".join(f"abs({name}) >= {fits_double_below}" for name in fractions)
-    if groups.where(blurred).isEmpty():
-        return groups
-
-    group = f"struct({', '.join(keys)}) AS group"
-    members = values.selectExpr(group, "value").join(
-        groups.where(blurred).selectExpr(group, "*"), "group"
+
+def _with_exact_stakes(groups: DataFrame, stakes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each estimate by the stake that it stands for."""
+    # Unlike its fields, a struct matches itself when they are null.
+    group = F.struct(*keys).alias("group")
+    members = lookup_join(
+        stakes.select(group, "stake_amount", "rough"), groups.select(group, "*"), "group", "inner"
     )
-    nearest = (
-        F.expr(f"min_by(value, struct(abs(double(value) - double({name})), value)) AS {name}")
-        for name in fractions
+    found = (
+        F.min(F.when(F.col("rough") == F.col(name), F.col("stake_amount"))).alias(name)
+        for name in STAKE_QUANTILES
     )
-    sharpened = members.groupBy(*groups.drop(*fractions).columns).agg(*nearest)
-    return groups.where(f"NOT ({blurred})").unionByName(sharpened)
+    return members.groupBy(*keys, "bets", "max_stake").agg(*found)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
-from stakeline.functions.times import ARRIVAL, RunTimes
+from stakeline.functions.times import RunTimes
 from stakeline.schemas import BET_COLUMNS, BETS, Layout
 
 SNAPSHOTS = Layout(
@@ -23,33 +23,34 @@ SNAPSHOT_REACH = timedelta(days=1)
 def snapshot(bets: DataFrame, now: datetime) -> DataFrame:
     """The last day of bets, stamped with ``snapshot_ts``."""
     last_day = times.recent(bets, SNAPSHOT_REACH, now)
-    return last_day.selectExpr(f"{times.literal(now)} AS snapshot_ts", *BET_COLUMNS)
+    return last_day.select(times.literal(now).alias("snapshot_ts"), *BET_COLUMNS)
 
 
 def landed_by(bets: DataFrame, moment: datetime) -> DataFrame:
     """The landing table as it stood at ``moment``."""
-    return bets.where(f"{ARRIVAL} <= {times.literal(moment)}")
+    return bets.where(times.arrival() <= times.literal(moment))
 
 
 def past_snapshots(bets: DataFrame, runs: RunTimes) -> DataFrame:
     """The rows of each run's snapshot as the table stood at that run, from a single scan."""
     spans = _with_run_span(times.recent(bets, SNAPSHOT_REACH, runs.first), runs)
-    run_times = runs.between("first_run", "last_run")
-    return spans.selectExpr(f"explode({run_times}) AS snapshot_ts", *BET_COLUMNS)
+    run_times = runs.between(F.col("first_run"), F.col("last_run"))
+    return spans.select(F.explode(run_times).alias("snapshot_ts"), *BET_COLUMNS)
 
 
 def missed_rows(bets: DataFrame, runs: RunTimes) -> DataFrame:
     """The rows that were already too old for the first snapshot after they landed."""
-    missed = _with_run_span(bets, runs).where(f"first_run < {len(runs)} AND last_run < first_run")
-    return missed.selectExpr(*BET_COLUMNS, f"{runs.time_of('first_run')} AS first_run_ts")
+    first_run, last_run = F.col("first_run"), F.col("last_run")
+    missed = _with_run_span(bets, runs).where((first_run < len(runs)) & (last_run < first_run))
+    return missed.select(*BET_COLUMNS, runs.time_of(first_run).alias("first_run_ts"))
 
 
 def describe_snapshots(snapshots: DataFrame, runs: RunTimes) -> DataFrame:
     """Rows, games and stake in the snapshot of each run, with zeros for an empty one."""
     sizes = snapshots.groupBy("snapshot_ts").agg(
-        F.expr("count(*) AS snapshot_rows"),
-        F.expr("count(DISTINCT game_id) AS games"),
-        F.expr("sum(stake_amount) AS stake"),
+        F.count("*").alias("snapshot_rows"),
+        F.count_distinct("game_id").alias("games"),
+        F.sum("stake_amount").alias("stake"),
     )
     every_run = runs.rows(snapshots.sparkSession, "snapshot_ts")
     return every_run.join(sizes, "snapshot_ts", "left").fillna(0)
@@ -57,8 +58,8 @@ def describe_snapshots(snapshots: DataFrame, runs: RunTimes) -> DataFrame:
 
 def _with_run_span(bets: DataFrame, runs: RunTimes) -> DataFrame:
     """Add the first run that sees each row and the last for which it is recent enough."""
-    return bets.selectExpr(
+    return bets.select(
         "*",
-        f"{runs.first_from(ARRIVAL)} AS first_run",
-        f"{runs.last_within('event_ts', SNAPSHOT_REACH)} AS last_run",
+        runs.first_from(times.arrival()).alias("first_run"),
+        runs.last_within(F.col("event_ts"), SNAPSHOT_REACH).alias("last_run"),
     )

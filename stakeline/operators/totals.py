@@ -18,22 +18,22 @@ TOTALS = {
 def totals_by(bets: DataFrame, *keys: str | Column) -> DataFrame:
     """The ``TOTALS`` of each group of bets. Columns for totals that go unused are not read."""
     return bets.groupBy(*keys).agg(
-        F.expr("count(*) AS bets"),
-        F.expr("sum(stake_amount) AS stake"),
-        F.expr("sum(payout) AS payout"),
-        F.expr("sum(odds) AS odds_sum"),
-        F.expr("sum(odds) / count(*) AS avg_odds"),
+        F.count("*").alias("bets"),
+        F.sum("stake_amount").alias("stake"),
+        F.sum("payout").alias("payout"),
+        F.sum("odds").alias("odds_sum"),
+        (F.sum("odds") / F.count("*")).alias("avg_odds"),
     )
 
 
 def add_up(totals: DataFrame, *keys: str | Column) -> DataFrame:
     """Combine rows of ``TOTALS`` into one per group."""
     return totals.groupBy(*keys).agg(
-        F.expr("sum(bets) AS bets"),
-        F.expr("sum(stake) AS stake"),
-        F.expr("sum(payout) AS payout"),
-        F.expr("sum(odds_sum) AS odds_sum"),
-        F.expr("sum(odds_sum) / sum(bets) AS avg_odds"),
+        F.sum("bets").alias("bets"),
+        F.sum("stake").alias("stake"),
+        F.sum("payout").alias("payout"),
+        F.sum("odds_sum").alias("odds_sum"),
+        (F.sum("odds_sum") / F.sum("bets")).alias("avg_odds"),
     )
 
 

@@ -13,6 +13,8 @@ from stakeline.functions.json_values import is_null, key_token
 from stakeline.operators.relational import fenced
 from stakeline.schemas import BET_COLUMNS, BETS, REQUIRED_BET_COLUMNS
 
+_FAULT_ORDER = ("missing_key", "unknown_field", "null_required", "bad_value")
+_TOKENS = {name: f"given_{name}" for name in BET_COLUMNS}
 _UNKNOWN_KEYS = f"array_except(keys, array({', '.join(map(key_token, BET_COLUMNS))}))"
 
 # SQL over the output of ``read_objects``: the keys that name no bet column, in code-point order.
@@ -22,9 +24,9 @@ UNKNOWN_KEY_NAMES = f"sort_array(transform({_UNKNOWN_KEYS}, key -> {json_values.
 def read_objects(records: DataFrame, column: str) -> DataFrame:
     """Parse the text or bytes in ``column`` as one JSON object each.
 
-    Adds the tokens of the object's top-level ``keys`` and ``values``. They are listed last to first,
-    so the first match of a repeated key is the one that counts. Also adds ``reason``: bad_utf8,
-    malformed, not_object, or null for an object.
+    Adds the tokens of the object's top-level ``keys`` and ``values``. They are listed last to
+    first, so the first match of a repeated key is the one that counts. Also adds ``reason``:
+    bad_utf8, malformed, not_object, or null for an object.
     """
     text = f"CAST({column} AS string)"
     parsed = records.selectExpr("*", f"{json_values.parse_object(text)} AS members")
@@ -60,20 +62,37 @@ def conform(
         conversions: SQL over ``given_<column>`` for columns that don't follow their type's rule.
         allow_unknown: ignore the keys that name no bet column.
     """
-    tokens = {name: f"given_{name}" for name in BET_COLUMNS}
-    values = {name: json_values.CONVERSIONS[BETS.columns[name]](tokens[name]) for name in tokens}
-    values |= conversions or {}
-    faults = {
-        "missing_key": [f"{tokens[name]} IS NULL" for name in required_keys],
-        "unknown_field": ["false" if allow_unknown else f"size({_UNKNOWN_KEYS}) > 0"],
-        "null_required": [is_null(tokens[name]) for name in REQUIRED_BET_COLUMNS],
-        "bad_value": [f"{name} IS NULL AND NOT {is_null(token)}" for name, token in tokens.items()],
+    values = {
+        name: json_values.CONVERSIONS[BETS.columns[name]](token) for name, token in _TOKENS.items()
     }
-    checks = " ".join(f"WHEN {' OR '.join(tests)} THEN '{fault}'" for fault, tests in faults.items())
+    values |= conversions or {}
+    tests = {fault: " OR ".join(keys.values()) for fault, keys in _faults(required_keys).items()}
+    tests["unknown_field"] = "false" if allow_unknown else f"size({_UNKNOWN_KEYS}) > 0"
+    checks = " ".join(f"WHEN {tests[fault]} THEN '{fault}'" for fault in _FAULT_ORDER)
 
-    given = objects.selectExpr("*", *(f"{value_of(key_token(n))} AS {tokens[n]}" for n in tokens))
+    lookups = (f"{value_of(key_token(name))} AS {token}" for name, token in _TOKENS.items())
     # The fences also split the generated code into methods small enough for the JVM to compile.
-    typed = fenced(given).selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
-    return fenced(typed).selectExpr(
-        "* EXCEPT (reason)", f"coalesce(reason, CASE {checks} END) AS reason"
-    )
+    given = fenced(objects.selectExpr("*", *lookups))
+    typed = fenced(given.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())))
+    return typed.selectExpr("* EXCEPT (reason)", f"coalesce(reason, CASE {checks} END) AS reason")
+
+
+def faulty_keys(required_keys: Sequence[str] = REQUIRED_BET_COLUMNS) -> str:
+    """SQL over the output of ``conform``: the keys behind its ``reason``, if that is about keys."""
+    lists = {"unknown_field": UNKNOWN_KEY_NAMES}
+    for fault, tests in _faults(required_keys).items():
+        names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+        lists[fault] = f"array_compact(array({names}))"
+    cases = " ".join(f"WHEN '{fault}' THEN {keys}" for fault, keys in lists.items())
+    return f"CASE reason {cases} END"
+
+
+def _faults(required_keys: Sequence[str]) -> dict[str, dict[str, str]]:
+    """For each fault that a bet column can have, the SQL test by column."""
+    return {
+        "missing_key": {name: f"{_TOKENS[name]} IS NULL" for name in required_keys},
+        "null_required": {name: is_null(_TOKENS[name]) for name in REQUIRED_BET_COLUMNS},
+        "bad_value": {
+            name: f"{name} IS NULL AND NOT {is_null(token)}" for name, token in _TOKENS.items()
+        },
+    }

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.functions.vectors import DIMENSIONS
 from stakeline.operators import answer_cache, answers
 from stakeline.operators.answers import CONTEXT_TYPE, FACTS_TYPE, RESPONSES
 from stakeline.operators.embedders import Embedder
 from stakeline.operators.prompts import PromptTemplate, TextModel, recorded_model
-from stakeline.operators.relational import spread
+from stakeline.operators.relational import lookup_join, spread
 from stakeline.schemas import ANSWER_CACHE, BETS, PASSAGES, Layout
-from stakeline.session import checkpointed, scratch_folder
+from stakeline.session import checkpointed, scratch_folder, shuffle_partitions
 from stakeline.sources.folder import Folder
 from stakeline.sources.tables import Table, WriteKey, read_table, write_table
 
@@ -29,7 +30,9 @@ PROMPTS = Layout(
         "model_reply": "string",
     }
 )
-REPLIES = Layout({"q_hash": "string", "request_id": "bigint", "prompt": "string", "reply": "string"})
+REPLIES = Layout(
+    {"q_hash": "string", "request_id": "bigint", "prompt": "string", "reply": "string"}
+)
 
 PROMPTS_PER_COMMIT = 50_000
 
@@ -43,6 +46,7 @@ class Assistant:
         landing: the location of the bets, from which the recent facts come.
         model: turns a prompt into a reply.
         embedder: embeds the questions. With None, requests bring their own ``embedding``.
+        dimensions: the length of the embeddings of questions and passages.
         now: the time of the facts and of new cache entries. With None, the time of each batch.
     """
 
@@ -51,6 +55,7 @@ class Assistant:
     template: PromptTemplate = field(default_factory=PromptTemplate)
     model: TextModel = recorded_model
     embedder: Embedder | None = None
+    dimensions: int = DIMENSIONS
     now: datetime | None = None
 
     def prompts(self, requests: DataFrame, cache: DataFrame) -> DataFrame:
@@ -58,9 +63,9 @@ class Assistant:
         spark = requests.sparkSession
         misses = answer_cache.first_misses(requests, cache)
         if self.embedder:
-            misses = misses.withColumn("embedding", self.embedder(F.col("question")))
+            misses = _dealt(misses).withColumn("embedding", self.embedder(F.col("question")))
         passages = read_table(spark, self.passages, PASSAGES)
-        retrieved = answers.with_context(checkpointed(misses), passages)
+        retrieved = answers.with_context(checkpointed(misses), passages, self.dimensions)
         informed = answers.with_facts(retrieved, read_table(spark, self.landing, BETS), self.now)
         return answers.with_prompt(informed, self.template)
 
@@ -71,8 +76,9 @@ class Assistant:
         and is repeated under the same key therefore calls the model for nothing again.
         """
         if not responses.has_applied(key):
-            entries = cache.read()
-            replies = self.prompts(requests, entries).withColumn("reply", self.model(F.col("prompt")))
+            entries = answer_cache.entries_for(requests, cache.read())
+            prompts = _dealt(self.prompts(requests, entries))
+            replies = prompts.withColumn("reply", self.model(F.col("prompt")))
             generated = checkpointed(answers.with_answer(replies, self.template.max_sentences))
             responses.append(answers.responses(requests, entries, generated), key)
         cache.append(answers.new_cache_entries(responses.read_appended(key), self.now), key)
@@ -139,9 +145,14 @@ def evict_stale(documents: DataFrame, cache: str) -> DataFrame:
     stale = answer_cache.stale_entries(table.read(), documents)
     evicted = checkpointed(stale.join(_rows_per_hash(table, "deleted_rows"), "q_hash"))
     if not evicted.isEmpty():
-        table.rewrite(lambda entries: entries.join(evicted, "q_hash", "left_anti"))
+        table.rewrite(lambda entries: lookup_join(entries, evicted, "q_hash", "left_anti"))
     return evicted
 
 
+def _dealt(questions: DataFrame) -> DataFrame:
+    """Share out the slow model calls. Going by bytes, adaptive execution would use few tasks."""
+    return questions.repartition(shuffle_partitions(questions.sparkSession), "q_hash")
+
+
 def _rows_per_hash(cache: Table, name: str) -> DataFrame:
     return cache.read().groupBy("q_hash").agg(F.count("*").alias(name))

@@ -15,7 +15,7 @@ from stakeline.sources.tables import Table, WriteKey
 
 log = logging.getLogger(__name__)
 
-DEFAULT_PATTERN = "backfill/*.json"
+DEFAULT_PATTERNS = ("backfill/*.json",)
 
 FAULTY_LINES = Layout(
     {**FILE_LINES.columns, "load": "string", "reason": "string"}, order=("file_path", "line_no")
@@ -32,12 +32,17 @@ class LoadOutcome:
     faulty_file: str | None = None
     reason: str | None = None
 
+    @property
+    def is_sound(self) -> bool:
+        """Whether the load has lines and all of them can land."""
+        return self.lines > 0 and not self.faulty_lines
+
 
 def load_files(
     spark: SparkSession,
     base: str,
     target: str,
-    patterns: Sequence[str] = (DEFAULT_PATTERN,),
+    patterns: Sequence[str] = DEFAULT_PATTERNS,
     key: WriteKey | None = None,
 ) -> list[LoadOutcome]:
     """Append the files under ``base`` to the landing table, one load per glob pattern.
@@ -52,8 +57,7 @@ def load_files(
     lines = read_loads(spark, base, patterns)
     with cached(backfill.assess_lines(lines).drop("line_text")) as assessed:
         outcomes = _report(assessed)
-        sound = [outcome.load for outcome in outcomes.values() if not outcome.faulty_lines]
-        landing.append(assessed.where(F.col("load").isin(sound)), key)
+        landing.append(_of_sound_loads(assessed, outcomes), key)
     for pattern in sorted(set(patterns) - set(outcomes)):
         log.warning("Load %s found no lines under %s", pattern, base)
     return [outcomes.get(pattern, LoadOutcome(pattern)) for pattern in patterns]
@@ -69,8 +73,7 @@ def merge_lines(lines: DataFrame, target: str) -> DataFrame:
     """
     landing = Table.open(lines.sparkSession, target, BETS)
     with cached(backfill.assess_lines(lines).drop("line_text")) as assessed:
-        sound = [load for load, outcome in _report(assessed).items() if not outcome.faulty_lines]
-        candidates = assessed.where(F.col("load").isin(sound))
+        candidates = _of_sound_loads(assessed, _report(assessed))
         inserted = checkpointed(backfill.new_rows(candidates, landing.read()))
     landing.append(inserted)
     return inserted
@@ -87,7 +90,13 @@ def validate_lines(lines: DataFrame, report: str) -> DataFrame:
     return table.read()
 
 
+def _of_sound_loads(assessed: DataFrame, outcomes: dict[str, LoadOutcome]) -> DataFrame:
+    sound = [load for load, outcome in outcomes.items() if outcome.is_sound]
+    return assessed.where(F.col("load").isin(sound))
+
+
 def _report(assessed: DataFrame) -> dict[str, LoadOutcome]:
+    """Collect one outcome per load, and log those that are refused."""
     rows = backfill.load_outcomes(assessed).collect()
     outcomes = {row.load: LoadOutcome(**row.asDict()) for row in rows}
     for outcome in outcomes.values():

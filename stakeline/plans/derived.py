@@ -27,6 +27,11 @@ def write_deduplicated(bets: DataFrame, target: str, keys: Sequence[str] = ("ing
     return write_table(dedupe.first_landed(bets, keys), target, BETS)
 
 
+def write_distinct_events(bets: DataFrame, target: str) -> Table:
+    """Write the bets with each event once, whatever idempotency keys its copies have."""
+    return write_table(dedupe.first_of_each_event(bets), target, BETS)
+
+
 def write_current_bets(bets: DataFrame, target: str) -> Table:
     """Write the latest state of each bet, so that ``bet_id`` is the table's primary key."""
     return write_table(dedupe.latest_per_bet(bets), target, BETS)
@@ -51,10 +56,11 @@ def update_daily_totals(
     The table records the period in the same commit, so applying it again changes nothing. None
     leaves a side of the period open; rows without a load time belong to the one with no start.
     """
+    load_ts = F.col("load_ts")
     if loaded_from:
-        bets = bets.where(f"load_ts >= {times.literal(loaded_from)}")
+        bets = bets.where(load_ts >= times.literal(loaded_from))
     if loaded_before:
-        bets = bets.where(f"load_ts IS NULL OR load_ts < {times.literal(loaded_before)}")
+        bets = bets.where(load_ts.isNull() | (load_ts < times.literal(loaded_before)))
     start, end = (times.micros(edge) if edge else "open" for edge in (loaded_from, loaded_before))
     table = Table.create(bets.sparkSession, target, DAILY_TOTALS)
     table.merge(

@@ -49,7 +49,7 @@ def run_all(
     backfill_base: str,
     at: Locations,
     now: datetime,
-    patterns: Sequence[str] = (backfill.DEFAULT_PATTERN,),
+    patterns: Sequence[str] = backfill.DEFAULT_PATTERNS,
 ) -> DataFrame:
     """Run the stages in order and return the ``summary``.
 

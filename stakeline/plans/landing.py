@@ -1,6 +1,6 @@
 """Upkeep of the landing table: compaction, quarantine and the replay of dead letters."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ RECOVERED = Layout({"delivery_id": "bigint", **BETS.columns, "dropped_keys": "ar
 def compact(
     spark: SparkSession,
     landing: str,
-    days: Iterable[date] | None = None,
+    days: Collection[date] | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> Table:
     """Merge the small files that ingest leaves, clustering all or some days by game and user.
@@ -45,19 +45,19 @@ def describe_days(stored: DataFrame) -> DataFrame:
         stored.withColumn("file", F.input_file_name())
         .groupBy("event_date", "file", "game_id")
         .agg(
-            F.expr("count(*) AS bets"),
-            F.expr("sum(stake_amount) AS stake"),
-            F.expr("min(event_ts) AS first_event_ts"),
-            F.expr("max(event_ts) AS last_event_ts"),
+            F.count("*").alias("bets"),
+            F.sum("stake_amount").alias("stake"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
         )
     )
     return games.groupBy("event_date").agg(
-        F.expr("sum(bets) AS bets"),
-        F.expr("sum(stake) AS stake"),
-        F.expr("count(DISTINCT game_id) AS games"),
-        F.expr("min(first_event_ts) AS first_event_ts"),
-        F.expr("max(last_event_ts) AS last_event_ts"),
-        F.expr("count(DISTINCT file) AS files"),
+        F.sum("bets").alias("bets"),
+        F.sum("stake").alias("stake"),
+        F.count_distinct("game_id").alias("games"),
+        F.min("first_event_ts").alias("first_event_ts"),
+        F.max("last_event_ts").alias("last_event_ts"),
+        F.count_distinct("file").alias("files"),
     )
 
 
@@ -84,7 +84,7 @@ def _move_null_keys(table: Table, held: Table, days: list[date]) -> None:
         held.replace(quality.null_key_rows(bets).withColumn("move", F.lit(move)), [move])
         return bets.where(f"NOT {quality.NULL_KEY}")
 
-    table.rewrite(set_aside, days, key)
+    table.rewrite(set_aside, days, key, shuffle=False)
 
 
 def replay_dead_letters(spark: SparkSession, errors: str, landing: str, journal: str) -> DataFrame:

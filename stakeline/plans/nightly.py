@@ -21,7 +21,7 @@ def take_snapshot(bets: DataFrame, target: str, now: datetime | None = None) ->
     """Write the last day of bets as the snapshot of ``now``'s day, replacing only that day."""
     now = instant(now)
     table = Table.create(bets.sparkSession, target, SNAPSHOTS)
-    table.replace(snapshots.snapshot(bets, now), [now.date()])
+    table.replace(snapshots.snapshot(bets, now), [now.date()], shuffle=False)
     return table
 
 

@@ -49,36 +49,44 @@ def refresh_index(
 ) -> DataFrame:
     """Bring the vector table up to date, embedding only new and changed documents.
 
-    Old chunks go and new ones come in one commit, so retrieval never sees both.
+    Old chunks go and new ones come in one commit, so retrieval never sees both. Stored files are
+    only rewritten if some chunks have to go.
 
     Returns each source's action, its chunks before and after, and its characters after.
     """
     table = Table.open(documents.sparkSession, target, PASSAGES)
     actions = checkpointed(indexing.refresh_actions(documents, table.read()))
+    needed = {row.action for row in actions.select("action").distinct().collect()}
+    outdated = actions.where("action != 'keep'").select("source_uri")
 
-    def refreshed(stored: DataFrame) -> DataFrame:
-        outdated = actions.where("action != 'keep'").select("source_uri")
+    def new_passages(stored: DataFrame) -> DataFrame:
         last_id = stored.selectExpr("coalesce(max(chunk_id), 0)").first()[0]
         changed = documents.join(outdated, "source_uri", "left_semi")
         chunks = indexing.chunk_documents(changed, chunk_size, last_id + 1)
-        new = indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
-        return lookup_join(stored, outdated, "source_uri", "left_anti").unionByName(new)
+        return indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
+
+    def refreshed(stored: DataFrame) -> DataFrame:
+        kept = lookup_join(stored, outdated, "source_uri", "left_anti")
+        return kept.unionByName(new_passages(stored))
 
-    table.rewrite(refreshed)
+    if needed & {"replace", "delete"}:
+        table.rewrite(refreshed)
+    elif "add" in needed:
+        table.append(new_passages(table.read()))
     sources = table.read().groupBy("source_uri")
     after = sources.agg(
-        F.expr("count(*) AS chunks_after"), F.expr("sum(length(content)) AS chars_after")
+        F.count("*").alias("chunks_after"), F.sum(F.length("content")).alias("chars_after")
     )
     return actions.join(after, "source_uri", "left").fillna(0)
 
 
-def write_cell_index(passages: DataFrame, target: str) -> CellIndex:
+def write_cell_index(passages: DataFrame, target: str, dimensions: int = DIMENSIONS) -> CellIndex:
     """Write the vectors, stored by cell, and their centres to the new folder ``target``.
 
     The centres come last, so an index that can be read is complete.
     """
     spark = passages.sparkSession
-    index = retrieval.index_cells(passages)
+    index = retrieval.index_cells(passages, dimensions=dimensions)
     vectors = index.members.withColumnRenamed("item_id", "chunk_id").hint("rebalance", "cell")
     vectors.write.partitionBy("cell").parquet(f"{target}/vectors")
     centres = {
@@ -104,7 +112,7 @@ class EmbedderFit:
     """A learned embedder's predictions, and its mean cosine distance on the held-out passages.
 
     Attributes:
-        predictions: ``chunk_id``, its ``role`` (train, test or repair) and the ``predicted`` vector.
+        predictions: ``chunk_id``, ``role`` (train, test or repair) and the ``predicted`` vector.
         baseline_distance: the distance of always predicting the mean training vector.
     """
 

@@ -1,10 +1,12 @@
 """Question answering and its cache. The requests' recorded replies stand in for the text model."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.operators import answer_cache, answers, past_facts
+from stakeline.operators import answer_cache, answers, embedders, indexing, past_facts
 from stakeline.operators.prompts import MAX_SENTENCES, PromptTemplate
-from stakeline.plans import answering
+from stakeline.plans import answering, vector_index
 from stakeline.queries.dataset import AS_OF, NOW, location, stream, table, working_copy
 from stakeline.queries.reports import RECENT_FACTS_SQL
 from stakeline.queries.retrieval import DISTANCE_SQL, VECTOR_TOPK_BATCH_SQL, usable_sql
@@ -26,7 +28,8 @@ served AS (
     SELECT *, count(*) OVER (PARTITION BY q_hash) AS versions
     FROM qa_cache
     QUALIFY row_number() OVER (
-        PARTITION BY q_hash ORDER BY created_ts DESC, answer, context_json, facts_json, question) = 1
+        PARTITION BY q_hash
+        ORDER BY created_ts DESC, answer, context_json, facts_json, question) = 1
 )"""
 
 _TEXT, _WHOLE, _NUMBER = "'VARCHAR'", "'BIGINT', 'UBIGINT'", "'BIGINT', 'UBIGINT', 'DOUBLE'"
@@ -42,7 +45,9 @@ def _records_sql(text: str, **fields: tuple[str, str]) -> str:
         f"json_type(e, '$.{name}') NOT IN ('NULL', {allowed})"
         for name, (_, allowed) in fields.items()
     )
-    record = ", ".join(f"'{name}': (e ->> '$.{name}')::{kind}" for name, (kind, _) in fields.items())
+    record = ", ".join(
+        f"'{name}': (e ->> '$.{name}')::{kind}" for name, (kind, _) in fields.items()
+    )
     elements = _elements_sql(text)
     return f"""CASE WHEN [e FOR e IN {elements} IF json_type(e) != 'OBJECT' OR {mistyped}] = []
         THEN [{{{record}}} FOR e IN {elements}] END"""
@@ -75,6 +80,15 @@ def _written_prompts(spark: SparkSession, data_dir: str, template_file: str | No
     return answering.write_prompts(requests, assistant, cache, scratch_folder(spark)).read()
 
 
+def _answer_all(
+    spark: SparkSession, data_dir: str, assistant: answering.Assistant, cache: str
+) -> DataFrame:
+    requests = table(spark, data_dir, "ask_requests")
+    responses = answering.answer_batch(requests, assistant, cache, scratch_folder(spark))
+    outcome = "CASE WHEN cached THEN 'cached' WHEN NOT cached THEN 'generated' ELSE 'rejected' END"
+    return responses.selectExpr("*", f"{outcome} AS outcome")
+
+
 def finish_answers(
     spark: SparkSession, data_dir: str, max_sentences: int = MAX_SENTENCES
 ) -> DataFrame:
@@ -110,10 +124,8 @@ def answer_questions(
 ) -> DataFrame:
     """Answer all requests end to end, adding the new answers to a copy of the cache."""
     cache = working_copy(spark, data_dir, "qa_cache")
-    requests, assistant = table(spark, data_dir, "ask_requests"), _assistant(data_dir, template_file)
-    responses = answering.answer_batch(requests, assistant, cache.path, scratch_folder(spark))
-    outcome = "CASE WHEN cached THEN 'cached' WHEN NOT cached THEN 'generated' ELSE 'rejected' END"
-    return responses.selectExpr("request_id", "q_hash", f"{outcome} AS outcome", "answer")
+    responses = _answer_all(spark, data_dir, _assistant(data_dir, template_file), cache.path)
+    return responses.select("request_id", "q_hash", "outcome", "answer")
 
 
 ANSWER_QUESTIONS_SQL = f"""
@@ -133,6 +145,19 @@ FROM ask_requests LEFT JOIN asked USING (request_id) LEFT JOIN known USING (q_ha
 """
 
 
+def answer_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up from nothing: index the documents, then embed and answer every question."""
+    documents, dimensions = table(spark, data_dir, "help_docs"), indexing.TEXT_SEARCH_DIMENSIONS
+    chunks = indexing.chunk_documents(documents)
+    embedder = embedders.fit_idf_embedder(chunks, "content", dimensions)
+    index = vector_index.build_index(documents, scratch_folder(spark), embedder=embedder, now=AS_OF)
+    assistant = replace(
+        _assistant(data_dir), passages=index.path, embedder=embedder, dimensions=dimensions
+    )
+    responses = _answer_all(spark, data_dir, assistant, cache=scratch_folder(spark))
+    return responses.selectExpr("request_id", "outcome", "context.source AS sources", "answer")
+
+
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests as a stream that shares one growing cache."""
     cache, work = working_copy(spark, data_dir, "qa_cache"), scratch_folder(spark)

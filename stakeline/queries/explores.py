@@ -1,6 +1,5 @@
 """Requests to the semantic layer."""
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,6 @@ from stakeline.operators.semantic import MEASURES, Explore, explore
 from stakeline.queries.dataset import AS_OF, NOW, table
 from stakeline.queries.reports import RECENT_FACTS_SQL
 
-log = logging.getLogger(__name__)
-
 _MEASURES_SQL = """count(*) AS bets_count, sum(stake_amount) AS total_stake,
     sum(payout) AS total_payout, avg(odds) AS avg_odds"""
 
@@ -118,13 +115,8 @@ EXPLORE_FILTER_VALUES_SQL = " UNION ALL ".join(
 
 def run_saved_explores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every saved explore. An invalid one is logged and doesn't stop the others."""
-    valid = {}
-    for explore_id, request in semantic.load_explores(table(spark, data_dir, "saved_explores")).items():
-        if problems := request.problems():
-            log.warning("Explore %d is skipped: %s", explore_id, ", ".join(problems))
-        else:
-            valid[explore_id] = request
-    return semantic.explore_many(table(spark, data_dir, "live_bets"), valid)
+    saved = table(spark, data_dir, "saved_explores")
+    return semantic.run_saved(table(spark, data_dir, "live_bets"), saved)
 
 
 _PASSES_FILTERS_SQL = " AND ".join(
@@ -136,7 +128,11 @@ _ASKED_DIMENSIONS_SQL = ", ".join(
     f"if(list_contains(dimensions, '{name}'), b.{name}, NULL) AS {name}"
     for name in semantic.DIMENSIONS
 )
-RUN_SAVED_EXPLORES_SQL = f"""
+
+
+def saved_explores_sql(bets: str) -> str:
+    """The rows of all valid saved explores over ``bets``."""
+    return f"""
 WITH listed AS (
     SELECT explore_id, time_frame, since_ts, filters, coalesce(dimension_names, []) AS dimensions,
         coalesce(measure_names, []) AS measures,
@@ -152,7 +148,7 @@ WITH listed AS (
         CASE time_frame WHEN 'raw' THEN event_ts WHEN 'time' THEN date_trunc('second', event_ts)
             WHEN 'date' THEN date_trunc('day', event_ts)
             ELSE date_trunc(time_frame, event_ts) END AS period
-    FROM valid LEFT JOIN live_bets b
+    FROM valid LEFT JOIN {bets} b
         ON (since_ts IS NULL OR event_ts >= since_ts) AND {_PASSES_FILTERS_SQL}
     WHERE event_ts IS NOT NULL OR (time_frame IS NULL AND dimensions = [])
 )
@@ -164,3 +160,6 @@ SELECT explore_id, period, {", ".join(semantic.DIMENSIONS)},
 FROM matched
 GROUP BY ALL
 """
+
+
+RUN_SAVED_EXPLORES_SQL = saved_explores_sql("live_bets")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.operators import governance
+from stakeline.operators import governance, semantic
 from stakeline.plans import derived
 from stakeline.queries.dataset import AS_OF, NOW, table
+from stakeline.queries.explores import saved_explores_sql
 from stakeline.schemas import BET_COLUMNS
 from stakeline.session import scratch_folder
 
@@ -20,14 +21,14 @@ def row_policy(spark: SparkSession, data_dir: str, reader: str = EXAMPLE_READER)
     return view.select(*BET_COLUMNS)
 
 
-ROW_POLICY_SQL = f"""
-FROM live_bets
-WHERE country IN (SELECT country FROM row_grants WHERE principal = '{EXAMPLE_READER}')
+_GRANTED_ROWS_SQL = f"""
+country IN (SELECT country FROM row_grants WHERE principal = '{EXAMPLE_READER}')
 """
+ROW_POLICY_SQL = f"FROM live_bets WHERE {_GRANTED_ROWS_SQL}"
 
 
 def column_policy(spark: SparkSession, data_dir: str, reader: str = EXAMPLE_READER) -> DataFrame:
-    """The bets with only the columns granted to ``reader``, also as the view ``granted_columns``."""
+    """The bets with the columns granted to ``reader``, also as the view ``granted_columns``."""
     bets, grants = table(spark, data_dir, "live_bets"), table(spark, data_dir, "column_grants")
     view = governance.create_reader_view("granted_columns", bets, reader, None, grants)
     return view.select(*BET_COLUMNS)
@@ -76,3 +77,16 @@ FROM readers JOIN live_bets USING (country)
 WHERE event_ts >= {NOW} - INTERVAL 24 HOUR
 GROUP BY principal, country, granted
 """
+
+
+def governed_explores(
+    spark: SparkSession, data_dir: str, reader: str = EXAMPLE_READER
+) -> DataFrame:
+    """Every saved explore as ``reader`` sees it, under both the row and the column policy."""
+    grants = (table(spark, data_dir, name) for name in ("row_grants", "column_grants"))
+    bets = table(spark, data_dir, "live_bets")
+    view = governance.create_reader_view("granted_bets", bets, reader, *grants)
+    return semantic.run_saved(view, table(spark, data_dir, "saved_explores"))
+
+
+GOVERNED_EXPLORES_SQL = saved_explores_sql(f"({COLUMN_POLICY_SQL} WHERE {_GRANTED_ROWS_SQL})")

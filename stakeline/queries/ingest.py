@@ -6,12 +6,13 @@ from stakeline.operators import feed_audit, reports
 from stakeline.operators.ingest import REJECTS
 from stakeline.plans.landing import replay_dead_letters
 from stakeline.queries.dataset import AS_OF, NOW, stream, table, working_copy
-from stakeline.schemas import BET_COLUMNS, BETS
+from stakeline.schemas import BET_COLUMNS, BETS, REQUIRED_BET_COLUMNS
 from stakeline.session import scratch_folder
 from stakeline.sources.tables import Table
 from stakeline.streaming.ingest import start_ingest
 
 BET_COLUMNS_SQL = ", ".join(BET_COLUMNS)
+_REQUIRED_KEYS_SQL = "'bet_id', 'user_id', 'game_id', 'stake_amount', 'odds'"
 
 # Follows a table "texts" of record_id and text. Gives "shapes", which says why a text is no JSON
 # object, and "members", each top-level key with its value converted in every way.
@@ -55,7 +56,6 @@ GIVEN_VALUES_SQL = ", ".join(
 
 def _assessed_sql(members: str = "members") -> str:
     """Common tables ending in "assessed": each delivery with its reason and its enriched bet."""
-    required = "'bet_id', 'user_id', 'game_id', 'stake_amount', 'odds'"
     return f"""
 texts AS (SELECT delivery_id AS record_id, try(decode(payload)) AS text FROM bet_messages),
 {JSON_MEMBERS_SQL},
@@ -65,9 +65,10 @@ given AS (
         max(word) FILTER (key = 'event_ts' AND type = 'BOOLEAN') AS event_flag,
         bool_or(key = 'event_ts' AND is_number AND as_time IS NULL) AS out_of_range,
         CASE WHEN unreadable IS NOT NULL THEN unreadable
-            WHEN count(*) FILTER (key IN ({required})) < 5 THEN 'missing_key'
+            WHEN count(*) FILTER (key IN ({_REQUIRED_KEYS_SQL})) < 5 THEN 'missing_key'
             WHEN bool_or(key NOT IN {BET_COLUMNS}) THEN 'unknown_field'
-            WHEN bool_or(type = 'NULL' AND key IN ('event_ts', {required})) THEN 'null_required'
+            WHEN bool_or(type = 'NULL' AND key IN ('event_ts', {_REQUIRED_KEYS_SQL}))
+                THEN 'null_required'
             WHEN NOT bool_and(converts OR key = 'event_ts' AND (is_number OR type = 'BOOLEAN'))
                 THEN 'bad_value' END AS reason
     FROM shapes LEFT JOIN {members} USING (record_id)
@@ -127,7 +128,7 @@ WHERE reason IS NOT NULL
 
 
 def ingest_then_verify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed on top of the landed bets, then run the fifteen-minute verification report."""
+    """Stream the feed on top of the landed bets, then run the verification report."""
     landing = working_copy(spark, data_dir, "live_bets")
     _ingest_into(landing, data_dir)
     return reports.verification_window(landing.read(), AS_OF)
@@ -164,6 +165,56 @@ WHERE reason IS NULL
 """
 
 
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys cause the rejects, so that the senders can be told what to fix."""
+    return feed_audit.reject_causes(table(spark, data_dir, "bet_messages"))
+
+
+DEAD_LETTER_CAUSES_SQL = f"""
+WITH {ASSESSED_SQL},
+causes AS (
+    SELECT delivery_id, key AS field
+    FROM assessed JOIN members ON record_id = delivery_id
+    WHERE CASE reason WHEN 'unknown_field' THEN key NOT IN {BET_COLUMNS}
+        WHEN 'null_required' THEN type = 'NULL' AND key IN {REQUIRED_BET_COLUMNS}
+        WHEN 'bad_value' THEN NOT (converts OR key = 'event_ts' AND (is_number OR type = 'BOOLEAN'))
+        END
+    UNION ALL
+    SELECT delivery_id,
+        unnest([name FOR name IN [{_REQUIRED_KEYS_SQL}] IF NOT list_contains(keys, name)])
+    FROM assessed
+    WHERE reason = 'missing_key'
+)
+SELECT reason, field, count(*) AS deliveries, min(received_ts) AS first_seen,
+    max(received_ts) AS last_seen, min(delivery_id) AS example_delivery_id
+FROM assessed LEFT JOIN causes USING (delivery_id)
+WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def redelivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many messages the broker delivered again and how much later."""
+    return feed_audit.redeliveries(table(spark, data_dir, "bet_messages"))
+
+
+REDELIVERY_PROFILE_SQL = """
+WITH timed AS (
+    SELECT message_id, min(received_ts) OVER (PARTITION BY message_id) AS first_ts,
+        epoch_us(received_ts) - epoch_us(first_ts) AS delay,
+        row_number() OVER (PARTITION BY message_id) AS attempt
+    FROM bet_messages
+)
+SELECT date_trunc('hour', first_ts) AS received_hour, count(DISTINCT message_id) AS messages,
+    count(*) FILTER (attempt = 2) AS redelivered,
+    count(*) FILTER (attempt > 1) AS surplus_deliveries,
+    count(DISTINCT message_id) FILTER (delay > 600000000) AS outlasting,
+    max(delay) AS max_span_micros
+FROM timed
+GROUP BY ALL
+"""
+
+
 def ingest_enrichment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often ingest fills in or replaces a value, and how much stake that touches."""
     return feed_audit.enrichment_counts(table(spark, data_dir, "bet_messages"))
@@ -173,8 +224,8 @@ INGEST_ENRICHMENT_AUDIT_SQL = f"""
 WITH {ASSESSED_SQL},
 rules AS (
     SELECT received_ts, stake_amount, unnest(list_append(
-        [{{'rule': name || '_default', 'applies': name NOT IN keys}} FOR name IN
-            ['sport', 'country', 'channel', 'status', 'event_ts', 'load_ts', 'ingest_id', 'payout']],
+        [{{'rule': name || '_default', 'applies': name NOT IN keys}} FOR name IN [
+            'sport', 'country', 'channel', 'status', 'event_ts', 'load_ts', 'ingest_id', 'payout']],
         {{'rule': 'event_ts_out_of_range', 'applies': out_of_range}}), recursive := true)
     FROM assessed
     WHERE reason IS NULL

@@ -14,8 +14,8 @@ from stakeline.session import scratch_folder
 
 def landing_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the bets by event day, clustered by game and user, and describe each written day."""
-    written = landing.rewrite_into_layout(table(spark, data_dir, "live_bets"), scratch_folder(spark))
-    return landing.describe_days(written.read())
+    bets = table(spark, data_dir, "live_bets")
+    return landing.describe_days(landing.rewrite_into_layout(bets, scratch_folder(spark)).read())
 
 
 def dedupe_by_ingest_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,21 @@ QUALIFY ingest_id IS NULL OR row_number() OVER (
 """
 
 
+def dedupe_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bets with one row per event, even where a redelivery got a new idempotency key."""
+    bets = table(spark, data_dir, "live_bets")
+    return derived.write_distinct_events(bets, scratch_folder(spark)).read().select(*BET_COLUMNS)
+
+
+DEDUPE_BY_EVENT_SQL = """
+FROM live_bets
+QUALIFY row_number() OVER (
+    PARTITION BY event_ts, bet_id, user_id, game_id, sport, country, channel, stake_amount, odds,
+        payout, status
+    ORDER BY load_ts, ingest_id) = 1
+"""
+
+
 def current_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of each bet."""
     written = derived.write_current_bets(table(spark, data_dir, "live_bets"), scratch_folder(spark))

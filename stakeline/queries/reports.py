@@ -22,6 +22,21 @@ ORDER BY minute DESC, bets DESC
 """
 
 
+def verification_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The check that bets are landing: totals per minute and game over fifteen minutes."""
+    return reports.verification_window(table(spark, data_dir, "live_bets"), AS_OF)
+
+
+VERIFICATION_WINDOW_SQL = f"""
+SELECT date_trunc('minute', event_ts) AS minute, game_id, count(*) AS bets,
+    sum(stake_amount) AS stake, sum(payout) AS payout
+FROM live_bets
+WHERE event_ts >= {NOW} - INTERVAL 15 MINUTE
+GROUP BY ALL
+ORDER BY minute DESC, bets DESC
+"""
+
+
 def country_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bets and stake per country over the last day."""
     return reports.by_country(table(spark, data_dir, "live_bets"), AS_OF)

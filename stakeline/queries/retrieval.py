@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.vectors import DIMENSIONS, is_usable
 from stakeline.operators import indexing, retrieval
+from stakeline.operators.cells import CellIndex
 from stakeline.operators.neighbours import SEARCH_SETTLED
 from stakeline.plans import vector_index
 from stakeline.queries.dataset import AS_OF, table, working_copy
@@ -75,14 +76,21 @@ QUALIFY fault IS NOT NULL
 """
 
 
-def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five passages nearest to the latest question that has a usable embedding."""
+def _latest_search(spark: SparkSession, data_dir: str) -> tuple[list[float], int]:
+    """The latest usable embedding of a question, and how many passages to find for it.
+
+    Without such a question, it is a search for no passages.
+    """
     requests = table(spark, data_dir, "ask_requests").where(is_usable())
     latest = requests.orderBy(F.desc("asked_ts"), F.desc("request_id")).select("embedding").first()
-    passages = table(spark, data_dir, "docs_index")
     if latest is None:
-        return retrieval.top_k(passages, [1.0] * DIMENSIONS, k=0)
-    return retrieval.top_k(passages, latest.embedding)
+        return [1.0] * DIMENSIONS, 0
+    return latest.embedding, retrieval.PASSAGES_PER_QUESTION
+
+
+def vector_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five passages nearest to the latest question that has a usable embedding."""
+    return retrieval.top_k(table(spark, data_dir, "docs_index"), *_latest_search(spark, data_dir))
 
 
 VECTOR_TOPK_SQL = f"""
@@ -98,8 +106,8 @@ FROM q, LATERAL (
 
 def vector_topk_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest passages of every question, exactly."""
-    requests, passages = table(spark, data_dir, "ask_requests"), table(spark, data_dir, "docs_index")
-    return retrieval.top_k_batch(requests, passages).drop("content")
+    requests = table(spark, data_dir, "ask_requests")
+    return retrieval.top_k_batch(requests, table(spark, data_dir, "docs_index")).drop("content")
 
 
 VECTOR_TOPK_BATCH_SQL = f"""
@@ -119,10 +127,27 @@ def ann_topk_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.approximate_top_k_batch(table(spark, data_dir, "ask_requests"), index)
 
 
+def _stored_index(spark: SparkSession, data_dir: str) -> CellIndex:
+    passages = table(spark, data_dir, "docs_index")
+    return vector_index.write_cell_index(passages, scratch_folder(spark))
+
+
 def ann_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vector table by cell, and return each chunk's cell and distance to its centre."""
-    index = vector_index.write_cell_index(table(spark, data_dir, "docs_index"), scratch_folder(spark))
-    return index.members.selectExpr("item_id AS chunk_id", "cell", "distance")
+    members = _stored_index(spark, data_dir).members
+    return members.selectExpr("item_id AS chunk_id", "cell", "distance")
+
+
+def ann_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five passages near the latest question, reading only a few cells of the written index."""
+    index = _stored_index(spark, data_dir)
+    return retrieval.approximate_top_k(index, *_latest_search(spark, data_dir))
+
+
+def ann_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For tuning approximate search: the share of true passages found, by the cells read."""
+    index = retrieval.index_cells(table(spark, data_dir, "docs_index"))
+    return retrieval.recall_curve(table(spark, data_dir, "ask_requests"), index)
 
 
 def source_retrieval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +172,5 @@ def learn_text_embedder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_documents_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's five best passages, found from the raw texts alone."""
-    documents, requests = table(spark, data_dir, "help_docs"), table(spark, data_dir, "ask_requests")
-    return indexing.search_by_text(documents, requests)
+    documents = table(spark, data_dir, "help_docs")
+    return indexing.search_by_text(documents, table(spark, data_dir, "ask_requests"))

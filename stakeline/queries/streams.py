@@ -14,7 +14,7 @@ from stakeline.schemas import BETS, Layout
 from stakeline.session import scratch_folder
 from stakeline.sources.tables import read_table
 from stakeline.streaming import monitoring, serving
-from stakeline.streaming.closed_minutes import ClosedMinutes
+from stakeline.streaming.closed_minutes import ClosedMinutes, start_watermarked_minutes
 from stakeline.streaming.dedupe import start_dedupe
 from stakeline.streaming.ingest import start_current_bets
 
@@ -64,6 +64,21 @@ GROUP BY ALL
 """
 
 
+def stream_watermarked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of the minutes that lie ten minutes or more behind the latest event time."""
+    target, state = _target_and_state(spark)
+    bets = stream(spark, data_dir, "live_bets", in_order=True)
+    start_watermarked_minutes(bets, target, state).awaitTermination()
+    return _served(spark, target, serving.GAME_MINUTES)
+
+
+# A watermark starts at the epoch, so anything earlier is late from the first batch on.
+STREAM_WATERMARKED_MINUTES_SQL = f"""{_GAME_MINUTES_SQL}
+WHERE epoch(minute) >= 0 AND minute + INTERVAL 11 MINUTE <= (SELECT max(event_ts) FROM live_bets)
+GROUP BY ALL
+"""
+
+
 def stream_dedupe_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of bets with one row per idempotency key."""
     target, state = _target_and_state(spark)

@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 REQUIRED_SETTINGS = {
     # Days, weeks and months are cut in UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
-    # A JSON key that occurs twice keeps its last value instead of failing the record.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A hot join key is split even when the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_START_SETTINGS = {
+    "spark.app.name": "stakeline",
+    "spark.ui.enabled": "false",
+    # Streams checkpoint in every batch, so Spark must clear the checkpoints it no longer needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("stakeline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.config(map=_START_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
@@ -38,6 +43,27 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, as the deployment has sized it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

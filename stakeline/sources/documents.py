@@ -6,7 +6,7 @@ from stakeline.session import configure
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Each file under ``path`` as a row of ``schemas.DOCUMENTS``, with its address as the source."""
+    """Each file under ``path`` as a row of ``schemas.DOCUMENTS``, its address being the source."""
     files = configure(spark).read.format("binaryFile").load(str(path), recursiveFileLookup=True)
     return files.selectExpr(
         "path AS source_uri",

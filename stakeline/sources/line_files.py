@@ -19,9 +19,9 @@ def read_loads(
 ) -> DataFrame:
     """Read the lines of the files under ``base`` that each glob pattern matches.
 
-    Returns ``load`` (the pattern), ``file_path`` (relative to ``base``) and ``line_text``. As always
-    in Spark, a match that is a folder stands for one file in several parts, and names that start
-    with '_' or '.' are skipped.
+    Returns ``load`` (the pattern), ``file_path`` (relative to ``base``) and ``line_text``. As
+    always in Spark, a match that is a folder stands for one file in several parts, and names that
+    start with '_' or '.' are skipped.
 
     Args:
         numbered: add ``line_no``, from 1. This takes a second pass over the files.
@@ -49,7 +49,9 @@ def restore_files(lines: DataFrame, base: str) -> list[str]:
     ordered = lines.repartitionByRange("file_path", "line_no").sortWithinPartitions(
         "file_path", "line_no"
     )
-    ordered.select("file_path", "line_text").write.partitionBy("file_path").text(folder / "_parts")
+    # A line feed inside a line would split it. To JSON, a carriage return means just the same.
+    texts = ordered.select("file_path", F.translate("line_text", "\n", "\r").alias("line_text"))
+    texts.write.partitionBy("file_path").text(folder / "_parts")
     restored = []
     for name in folder.children("_parts"):
         path = _safe_path(unquote(name.removeprefix("file_path=")))
@@ -85,7 +87,7 @@ def _read_matches(spark: SparkSession, folder: Folder, pattern: str, numbered: b
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines by counting those in earlier splits, so no task needs a whole file."""
     splits = lines.groupBy("file_path", "part", "split").agg(
-        F.expr("count(*) AS lines"), F.expr("max(position) AS last_position")
+        F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     shifts = splits.selectExpr(
         "part",

@@ -1,8 +1,10 @@
 """Made-up bet messages, for trying out a new deployment and for load tests."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakeline.functions import times
 from stakeline.session import configure
@@ -28,50 +30,57 @@ def sample_deliveries(
     seed: int = 0,
 ) -> DataFrame:
     """``count`` deliveries at ``rate`` a second, the last one at ``now``."""
-    end = times.micros(times.instant(now))
-    sent = f"timestamp_micros({end} - ({count:d} - 1 - id) * 1000000 DIV {max(rate, 1):d})"
-    return _deliveries(configure(spark).range(count).selectExpr("id", f"{sent} AS sent_ts"), seed)
+    age = F.floor((count - 1 - F.col("id")) * 1_000_000 / max(rate, 1))
+    sent_ts = F.timestamp_micros(times.micros(times.instant(now)) - age)
+    return _deliveries(configure(spark).range(count).withColumn("sent_ts", sent_ts), seed)
 
 
-def sample_delivery_stream(spark: SparkSession, rate: int = DEFAULT_RATE, seed: int = 0) -> DataFrame:
+def sample_delivery_stream(
+    spark: SparkSession, rate: int = DEFAULT_RATE, seed: int = 0
+) -> DataFrame:
     """An endless stream of ``rate`` deliveries a second."""
     ticks = configure(spark).readStream.format("rate").load(rowsPerSecond=max(rate, 1))
     return _deliveries(ticks.selectExpr("value AS id", "timestamp AS sent_ts"), seed)
 
 
 def _deliveries(ticks: DataFrame, seed: int) -> DataFrame:
+    identity = F.xxhash64(F.lit(seed), "id", "sent_ts")
+    return ticks.select(
+        identity.alias("delivery_id"),
+        identity.alias("message_id"),
+        F.col("sent_ts").alias("publish_ts"),
+        F.col("sent_ts").alias("received_ts"),
+        F.to_json(_bet(seed)).cast("binary").alias("payload"),
+    )
+
+
+def _bet(seed: int) -> Column:
     """Every draw is a hash of the seed, the row and the field, so a retried task repeats itself."""
 
-    def chance(field: str) -> str:
-        return f"(shiftrightunsigned(xxhash64({seed:d}, id, '{field}'), 11) / pow(2, 53))"
-
-    def whole(field: str, low: int, high: int) -> str:
-        return f"({low} + floor({chance(field)} * {high - low + 1}))"
-
-    def amount(field: str, low: float, high: float) -> str:
-        return f"round({low}D + {chance(field)} * ({high}D - {low}D), 2)"
-
-    def one_of(field: str, values: tuple[str, ...]) -> str:
-        return f"array{values}[{whole(field, 0, len(values) - 1)}]"
-
-    percents = tuple(name for name, share in STATUS_SHARES.items() for _ in range(round(share * 100)))
-    bet = f"""struct(
-        CAST(sent_ts AS decimal(18,6)) AS event_ts,
-        regexp_replace(md5(concat_ws(':', {seed:d}, id, unix_micros(sent_ts))),
-            '(.{{8}})(.{{4}}).(.{{3}}).(.{{3}})(.{{12}})', '$1-$2-4$3-a$4-$5') AS bet_id,
-        concat('user_', {whole("user", *USER_NUMBERS)}) AS user_id,
-        concat('game_', {whole("game", *GAME_NUMBERS)}) AS game_id,
-        {one_of("sport", SPORTS)} AS sport,
-        {one_of("country", COUNTRIES)} AS country,
-        {one_of("channel", CHANNELS)} AS channel,
-        {amount("stake", *STAKES)} AS stake_amount,
-        {amount("odds", *ODDS)} AS odds,
-        {one_of("status", percents)} AS status)"""
-    identity = f"xxhash64({seed:d}, id, sent_ts)"
-    return ticks.selectExpr(
-        f"{identity} AS delivery_id",
-        f"{identity} AS message_id",
-        "sent_ts AS publish_ts",
-        "sent_ts AS received_ts",
-        f"CAST(to_json({bet}) AS binary) AS payload",
+    def chance(field: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", F.lit(field)), 11) / 2**53
+
+    def named(field: str, low: int, high: int) -> Column:
+        return F.concat_ws("_", F.lit(field), low + F.floor(chance(field) * (high - low + 1)))
+
+    def amount(field: str, low: float, high: float) -> Column:
+        return F.round(low + chance(field) * (high - low), 2).alias(field)
+
+    def one_of(field: str, values: Sequence[str]) -> Column:
+        return F.lit(list(values))[F.floor(chance(field) * len(values))].alias(field)
+
+    digits = F.md5(F.concat_ws(":", F.lit(seed), "id", F.unix_micros("sent_ts")))
+    uuid = F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+    statuses = [name for name, share in STATUS_SHARES.items() for _ in range(round(share * 100))]
+    return F.struct(
+        F.col("sent_ts").cast("decimal(18,6)").alias("event_ts"),
+        uuid.alias("bet_id"),
+        named("user", *USER_NUMBERS).alias("user_id"),
+        named("game", *GAME_NUMBERS).alias("game_id"),
+        one_of("sport", SPORTS),
+        one_of("country", COUNTRIES),
+        one_of("channel", CHANNELS),
+        amount("stake_amount", *STAKES),
+        amount("odds", *ODDS),
+        one_of("status", statuses),
     )

@@ -12,9 +12,10 @@ A job that stops before the version file appears has changed nothing. No file is
 table needs a file system with atomic renames.
 """
 
+import fnmatch
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple, Self
 
@@ -50,6 +51,9 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
+    def has_applied(self, key: WriteKey | None) -> bool:
+        return key is not None and self.applied.get(key.writer, -1) >= key.number
+
 
 def is_versioned(folder: Folder) -> bool:
     """Whether the folder holds a ``Table`` rather than plain Parquet."""
@@ -96,7 +100,7 @@ class Table:
         """Tells this table from every other, including an earlier one at the same path."""
         return self._current().table_id
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows, of all or some partitions, with the partition column."""
         return self._scan(self._folders_of(self._current(), partitions))
 
@@ -106,19 +110,23 @@ class Table:
 
     def read_appended_by(self, writer: str) -> DataFrame:
         """All rows that were appended under the keys of ``writer``."""
-        keys = (WriteKey(writer, number) for number in range(self.last_applied(writer) + 1))
-        names = map(_append_folder, keys)
-        return self._scan([folder for name in names for folder in self._written_folders(name)])
+        pattern = APPENDED_FOLDERS.replace("*", f"{writer}-*")
+        return self._scan([pattern] if self._folder.matches(pattern) else [])
 
     def last_applied(self, writer: str) -> int:
         """The number of the writer's latest change, or -1 if it has made none."""
         return self._current().applied.get(writer, -1)
 
     def has_applied(self, key: WriteKey | None) -> bool:
-        return key is not None and self.last_applied(key.writer) >= key.number
+        """Whether the change with this key has been made. One without a key never has."""
+        return key is not None and self._current().has_applied(key)
+
+    def has_written(self, key: WriteKey) -> bool:
+        """Whether the rows of this change are stored, so that making it would not compute them."""
+        return self.has_applied(key) or self._folder.exists(_append_folder(key))
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall into: one value per day, however many rows there are."""
+        """The partitions that ``rows`` fall into: one value per day, however many the rows."""
         values = self._with_partition(rows).select(self.layout.partition).distinct()
         return [row[0] for row in values.collect()]
 
@@ -132,21 +140,35 @@ class Table:
             draft = f"data/_draft-{uuid.uuid4().hex}"
             self._write(self._balanced(rows), draft, ROWS_PER_FILE)
             self._folder.move(draft, name)
-        self._commit([], self._written_folders(name), key)
+        self._commit((), [], self._written_folders(name), key)
 
     def rewrite(
-        self, change: Change, partitions: Iterable | None = None, key: WriteKey | None = None
+        self,
+        change: Change,
+        partitions: Collection | None = None,
+        key: WriteKey | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Replace the rows of all or some partitions with ``change(those rows)``.
 
         Rows that other jobs append in the meantime stay in the table.
+
+        Args:
+            shuffle: bring each partition's rows together first, for fewer files. Rows that are
+                only filtered, or all belong to one partition, can do without.
         """
+
+        def arranged(stored: DataFrame) -> DataFrame:
+            return (self._balanced if shuffle else self._typed)(change(stored))
+
         if not self.has_applied(key):
-            self._swap(lambda rows: self._balanced(change(rows)), partitions, key, ROWS_PER_FILE)
+            self._swap(arranged, partitions, key, ROWS_PER_FILE)
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Collection | None = None, shuffle: bool = True
+    ) -> None:
         """Make ``rows`` the content of all or some partitions."""
-        self.rewrite(lambda _: rows, partitions)
+        self.rewrite(lambda _: rows, partitions, shuffle=shuffle)
 
     def merge(self, rows: DataFrame, combine: Change, key: WriteKey | None) -> None:
         """Upsert: rewrite the partitions that ``rows`` touch as ``combine(stored plus rows)``."""
@@ -162,7 +184,7 @@ class Table:
 
     def cluster(
         self,
-        partitions: Iterable | None = None,
+        partitions: Collection | None = None,
         rows_per_file: int = ROWS_PER_FILE,
         rows: DataFrame | None = None,
     ) -> None:
@@ -171,7 +193,11 @@ class Table:
         Args:
             rows: a scan of other files, to take the place of the stored rows.
         """
-        self._swap(lambda stored: self._clustered(rows or stored), partitions, None, rows_per_file)
+
+        def arranged(stored: DataFrame) -> DataFrame:
+            return self._clustered(stored if rows is None else rows)
+
+        self._swap(arranged, partitions, None, rows_per_file)
 
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer uses, or does not use yet if a job is writing now."""
@@ -205,12 +231,16 @@ class Table:
         return positioned.repartitionByRange(*keys, "position").drop("position")
 
     def _swap(
-        self, arrange: Change, partitions: Iterable | None, key: WriteKey | None, rows_per_file: int
+        self,
+        arrange: Change,
+        partitions: Collection | None,
+        key: WriteKey | None,
+        rows_per_file: int,
     ) -> None:
         old = self._folders_of(self._current(), partitions)
         name = f"data/write=rewrite-{uuid.uuid4().hex}"
         self._write(arrange(self._scan(old)), name, rows_per_file)
-        self._commit(old, self._written_folders(name), key)
+        self._commit(partitions, old, self._written_folders(name), key)
 
     def _write(self, rows: DataFrame, name: str, rows_per_file: int) -> None:
         partition = [self.layout.partition] if self.layout.partition else []
@@ -235,7 +265,7 @@ class Table:
             return [name]
         return [f"{name}/{child}" for child in self._folder.children(name)]
 
-    def _folders_of(self, version: _Version, partitions: Iterable | None) -> list[str]:
+    def _folders_of(self, version: _Version, partitions: Collection | None) -> list[str]:
         if partitions is None:
             return version.folders
         wanted = {f"{self.layout.partition}={value}" for value in partitions}
@@ -258,10 +288,21 @@ class Table:
                 step //= 2
         return _Version(**json.loads(self._folder.read_text(_version_file(self._newest_seen))))
 
-    def _commit(self, removed: list[str], added: list[str], key: WriteKey | None) -> None:
+    def _commit(
+        self,
+        partitions: Collection | None,
+        removed: list[str],
+        added: list[str],
+        key: WriteKey | None,
+    ) -> None:
+        """Publish the next version, unless other jobs did more than append to ``partitions``."""
         while True:
             version = self._current()
-            if not set(removed) <= set(version.folders):
+            if version.has_applied(key):
+                return
+            present = set(self._folders_of(version, partitions))
+            appended = set(fnmatch.filter(present, APPENDED_FOLDERS))
+            if not present - appended <= set(removed) <= present:
                 raise ConcurrentChange(f"{self.path} was rewritten by another job")
             version.number += 1
             version.folders = sorted(set(version.folders).difference(removed).union(added))

@@ -6,21 +6,29 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.session import cached
+from stakeline.session import overriding
 from stakeline.sources.folder import Folder
-from stakeline.sources.tables import WriteKey
+from stakeline.sources.tables import Table, WriteKey
 
-# Keyed state is kept on the executors' disks and in the state folder, not on the heap.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Unless the session says otherwise, keyed state lives on the executors' disks rather than on the
+# heap, and each batch saves only its changes to the state folder.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+BatchWriter = Callable[[DataFrame, WriteKey], None]
 
 
 def start_batches(
     stream: DataFrame,
     state: str,
-    write: Callable[[DataFrame, WriteKey], None],
+    write: BatchWriter,
     every: str | None = None,
-    stateful: bool = False,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start ``stream``, passing each batch to ``write`` with the key for its table changes.
 
@@ -31,27 +39,46 @@ def start_batches(
         state: the folder from which the stream resumes.
         every: the time between batches, such as '10 seconds'. With None the stream works off what
             is waiting and then stops.
-        stateful: whether ``stream`` deduplicates or aggregates across batches.
+        mode: Spark's output mode.
     """
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        key = WriteKey(stream_writer(spark, state), number)
-        if not stateful:
-            write(batch, key)
-            return
-        # State is only saved if the batch is computed in full, even when the tables skip it.
-        with cached(batch):
-            batch.count()
-            write(batch, key)
+        write(batch, WriteKey(stream_writer(spark, state), number))
 
-    if stateful and spark.conf.get(_STATE_STORE, None) is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", str(state)).start()
 
 
+def start_stateful(
+    stream: DataFrame,
+    state: str,
+    target: Table,
+    write: BatchWriter,
+    every: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Like ``start_batches``, for a stream that deduplicates or aggregates across batches.
+
+    ``write`` must compute its batch once and in full, and change only ``target``.
+    """
+
+    def write_in_full(batch: DataFrame, key: WriteKey) -> None:
+        if target.has_written(key):
+            # State is only saved for a batch that is computed, even if the table has it already.
+            batch.write.format("noop").mode("append").save()
+        # Spark plans the stateful step without adaptive execution. The write after it needs that
+        # to size its files.
+        with overriding(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(batch, key)
+
+    spark = stream.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    with overriding(spark, settings):
+        return start_batches(stream, state, write_in_full, every, mode)
+
+
 def stream_writer(spark: SparkSession, state: str) -> str:
     """The writer name of the stream with this state folder. A fresh folder gives a new name."""
     return f"stream-{json.loads(Folder(spark, state).read_text('metadata'))['id']}"

@@ -4,21 +4,20 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.functions import times
-from stakeline.functions.times import ARRIVAL
 from stakeline.operators.totals import add_up, event_period, totals_by
 from stakeline.schemas import BETS, Layout
 from stakeline.sources.tables import Table, WriteKey
-from stakeline.streaming.batches import start_batches
+from stakeline.streaming.batches import start_batches, start_stateful
 from stakeline.streaming.serving import GAME_MINUTES
 
 GRACE = timedelta(minutes=10)
 
-_UNTIL_CLOSE = times.interval(timedelta(minutes=1) + GRACE)
+_UNTIL_CLOSE = timedelta(minutes=1) + GRACE
 _CLOCK = "clock"
 
 
@@ -32,15 +31,23 @@ def watermarked_minutes(
     """
     timed = bets.withWatermark("event_ts", watermark)
     windows = totals_by(timed, F.window("event_ts", grain), "game_id")
-    return windows.selectExpr("window.start AS minute", "* EXCEPT (window, odds_sum)")
+    return windows.selectExpr("window.start AS minute", "* EXCEPT (window)")
+
+
+def start_watermarked_minutes(
+    bets: DataFrame, target: str, state: str, every: str | None = None
+) -> StreamingQuery:
+    """Append the ``watermarked_minutes`` to the table ``target`` as they close."""
+    table = Table.create(bets.sparkSession, target, GAME_MINUTES)
+    return start_stateful(watermarked_minutes(bets), state, table, table.append, every)
 
 
 @dataclass(frozen=True)
 class ClosedMinutes:
     """Publishes each minute's totals when the landing clock passes the end of its grace period.
 
-    The clock is the latest ``load_ts`` seen. The platform sets that itself, so a sender's fast clock
-    closes nothing early.
+    The clock is the latest ``load_ts`` seen. The platform sets that itself, so a sender's fast
+    clock closes nothing early.
 
     Attributes:
         published: the closed minutes. Only ever appended to.
@@ -67,7 +74,7 @@ class ClosedMinutes:
 
         def advance(batch: DataFrame, key: WriteKey) -> None:
             self._admit(batch, key)
-            latest_load = batch.selectExpr("unix_micros(max(load_ts))").first()[0]
+            latest_load = batch.select(F.unix_micros(F.max("load_ts"))).first()[0]
             if latest_load is not None:
                 self._close_by(min(latest_load, times.micros(times.instant(now))))
 
@@ -78,20 +85,20 @@ class ClosedMinutes:
         self._close_by(times.micros(times.instant(now)))
 
     def _admit(self, batch: DataFrame, key: WriteKey) -> None:
-        closes = f"date_trunc('minute', event_ts) + {_UNTIL_CLOSE}"
-        on_time = f"{ARRIVAL} < {closes} AND {self._still_open(closes)}"
-        self.late.append(batch.where(f"NOT ({on_time})"), key)
+        closes = F.date_trunc("minute", "event_ts") + _UNTIL_CLOSE
+        on_time = (times.arrival() < closes) & self._still_open(closes)
+        self.late.append(batch.where(~on_time), key)
         minutes = totals_by(batch.where(on_time), event_period("minute", "minute"), "game_id")
         self.pending.merge(minutes, lambda totals: add_up(totals, "minute", "game_id"), key)
 
     def _close_by(self, clock: int) -> None:
         # The clock is committed together with the minutes it closes, so none is published twice
         # even if the job stops before they have left the pending table.
-        closes = f"minute + {_UNTIL_CLOSE}"
-        due = self.pending.read().where(f"unix_micros({closes}) <= {clock}")
+        closes = F.col("minute") + _UNTIL_CLOSE
+        due = self.pending.read().where(F.unix_micros(closes) <= clock)
         self.published.append(due.where(self._still_open(closes)), WriteKey(_CLOCK, clock))
         self.pending.rewrite(lambda minutes: minutes.where(self._still_open(closes)))
 
-    def _still_open(self, closes: str) -> str:
+    def _still_open(self, closes: Column) -> Column:
         clock = self.published.last_applied(_CLOCK)
-        return "true" if clock < 0 else f"unix_micros({closes}) > {clock}"
+        return F.lit(True) if clock < 0 else F.unix_micros(closes) > clock

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.schemas import BETS
 from stakeline.sources.tables import Table
-from stakeline.streaming.batches import start_batches
+from stakeline.streaming.batches import start_stateful
 
 
 def without_redeliveries(
@@ -38,7 +38,7 @@ def start_dedupe(
     """Append the stream ``without_redeliveries`` to the table ``target``."""
     table = Table.create(bets.sparkSession, target, BETS)
     survivors = without_redeliveries(bets, within=within)
-    return start_batches(survivors, state, table.append, every, stateful=True)
+    return start_stateful(survivors, state, table, table.append, every)
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -49,10 +49,11 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     order = ["received_ts", "delivery_id"]
     delivery = F.struct(*order, *deliveries.drop("message_id", *order).columns)
+    is_new = F.min("batch_ts") == F.max("batch_ts")
     messages = (
         deliveries.withColumn("batch_ts", F.current_timestamp())
         .groupBy("message_id")
-        .agg(F.min(delivery).alias("first"), F.expr("min(batch_ts) = max(batch_ts) AS is_new"))
+        .agg(F.min(delivery).alias("first"), is_new.alias("is_new"))
     )
     return messages.where("is_new").select("message_id", "first.*")
 

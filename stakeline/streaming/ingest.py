@@ -34,7 +34,7 @@ def start_ingest(
     letters = Table.create(spark, dead_letters, DELIVERIES) if dead_letters else None
 
     def land(batch: DataFrame, key: WriteKey) -> None:
-        with cached(ingest.assess(batch)) as assessed:
+        with cached(ingest.without_sound_payloads(ingest.assess(batch))) as assessed:
             bets.append(ingest.accepted(assessed), key)
             rejects.append(ingest.rejected(assessed), key)
             if letters:
@@ -51,7 +51,7 @@ def start_current_bets(
     rejects = Table.create(deliveries.sparkSession, errors, REJECTS)
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
-        with cached(ingest.assess(batch)) as assessed:
+        with cached(ingest.without_sound_payloads(ingest.assess(batch))) as assessed:
             upsert_bets(current, ingest.accepted(assessed).select(*BET_COLUMNS), key)
             rejects.append(ingest.rejected(assessed), key)
 

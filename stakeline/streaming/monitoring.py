@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.functions.times import RunTimes
+from stakeline.functions.times import MICROSECOND, RunTimes
 from stakeline.operators import feed_audit, quality
 from stakeline.schemas import Layout
 from stakeline.sources.tables import Table, WriteKey
@@ -71,14 +71,17 @@ def start_quality_monitor(
 
 
 def _rows_seen(bets: DataFrame, checks: RunTimes) -> DataFrame:
+    """Count each row for the check times after its event, up to the freshness limit."""
+    event_ts = F.col("event_ts")
     spans = bets.groupBy(
-        F.expr(f"{checks.first_from('event_ts + INTERVAL 1 MICROSECOND')} AS first_check"),
-        F.expr(f"{checks.last_within('event_ts', quality.FRESHNESS_LIMIT)} AS last_check"),
+        checks.first_from(event_ts + MICROSECOND).alias("first_check"),
+        checks.last_within(event_ts, quality.FRESHNESS_LIMIT).alias("last_check"),
     ).agg(
-        F.expr("count(*) AS recent_rows"), F.expr(f"count_if({quality.NULL_KEY}) AS null_key_rows")
+        F.count("*").alias("recent_rows"),
+        F.count_if(F.expr(quality.NULL_KEY)).alias("null_key_rows"),
     )
-    check_times = checks.between("first_check", "last_check")
-    return spans.selectExpr(f"explode({check_times}) AS ts", "recent_rows", "null_key_rows")
+    check_times = checks.between(F.col("first_check"), F.col("last_check"))
+    return spans.select(F.explode(check_times).alias("ts"), "recent_rows", "null_key_rows")
 
 
 def _verdicts(counts: DataFrame) -> DataFrame:

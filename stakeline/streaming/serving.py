@@ -4,21 +4,19 @@ Each batch is reduced to totals, which are added to those in the table. The tabl
 state: there is no watermark, no row is too late to count, and memory doesn't grow with history.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stakeline.functions import times
+from stakeline.functions.times import HOUR
 from stakeline.operators import ingest
 from stakeline.operators.relational import top_per_key
-from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW
+from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW, highest_stake_first
 from stakeline.operators.totals import TOTALS, add_up, event_period, totals_by
 from stakeline.schemas import MONEY, Layout
 from stakeline.session import cached
 from stakeline.sources.tables import Table, WriteKey
-from stakeline.streaming.batches import start_batches
+from stakeline.streaming.batches import start_batches, start_stateful
 from stakeline.streaming.dedupe import first_deliveries
 
 
@@ -41,8 +39,6 @@ GAME_RANKINGS = Layout(
     }
 )
 
-_HOUR = timedelta(hours=1)
-
 
 def start_hot_window(
     bets: DataFrame, target: str, state: str, every: str | None = None
@@ -73,7 +69,7 @@ def start_country_totals(
         hours = totals_by(ingest.accepted(batch), event_period("hour", "event_hour"), "country")
         table.merge(hours, lambda totals: add_up(totals, "event_hour", "country"), key)
 
-    return start_batches(messages, state, upsert, every, stateful=True)
+    return start_stateful(messages, state, table, upsert, every, mode="update")
 
 
 def start_top_games(
@@ -103,18 +99,18 @@ def start_top_games(
 
 def _in_windows(hours: DataFrame) -> DataFrame:
     """Each hour's rows once for every window that holds the hour."""
-    hour, window = times.interval(_HOUR), times.interval(FACTS_WINDOW)
-    ends = f"sequence(event_hour + {hour}, event_hour + {window}, {hour})"
-    return hours.withColumn("window_end", F.explode(F.expr(ends)))
+    start = F.col("event_hour")
+    ends = F.sequence(start + HOUR, start + FACTS_WINDOW, F.lit(HOUR))
+    return hours.withColumn("window_end", F.explode(ends))
 
 
 def _outer_hours(windows: DataFrame) -> DataFrame:
     """The first and last hour of each window."""
-    hour, window = times.interval(_HOUR), times.interval(FACTS_WINDOW)
-    return windows.selectExpr(f"stack(2, window_end - {window}, window_end - {hour}) AS event_hour")
+    end = F.col("window_end")
+    return windows.select(F.explode(F.array(end - FACTS_WINDOW, end - HOUR)).alias("event_hour"))
 
 
 def _ranked(windowed: DataFrame) -> DataFrame:
     games = add_up(windowed, "window_end", "game_id")
-    leaders = top_per_key(games, ["window_end"], "stake DESC, game_id", FACT_GAMES)
+    leaders = top_per_key(games, ["window_end"], highest_stake_first(), FACT_GAMES)
     return leaders.select(*GAME_RANKINGS.columns)

@@ -55,7 +55,7 @@ def _bets(rng: random.Random) -> list[dict]:
                 bet_id=rng.choice([None, "", "hot", "hot", *[f"b{rng.randrange(150)}"] * 4]),
                 user_id=rng.choice([None, "", "u1", "u1", "U1", f"u{rng.randrange(200)}"]),
                 game_id=rng.choice(GAMES),
-                sport=rng.choice([None, "", "tennis", "café", "café"]),
+                sport=rng.choice([None, "", "tennis", "café", "cafe\N{COMBINING ACUTE ACCENT}"]),
                 country=rng.choice([None, "", "PL", "PL", "pl", " DE", "PL\n", "ÅÅ"]),
                 channel=rng.choice([None, "", "web", "Web", "retail"]),
                 stake_amount=rng.choice(STAKES),
@@ -127,6 +127,7 @@ def _lines(rng: random.Random, bets: list[dict]) -> list[dict]:
         "top.json": sound(3),
         "backfill/a.json": [*sound(30), "", " \t", *sound(1) * 3, message() + "\r"],
         "backfill/_hidden [1]+é%41:.json": sound(3),
+        "backfill/wrapped.json": [message().replace(", ", ",\n")],
         "backfill/a.json.tmp": ["{"],
         "backfill/A.JSON": ["{"],
         "backfill/2025-08-01/a.json": sound(30),
@@ -230,10 +231,12 @@ def _grants(rng: random.Random, column: str, granted: list[str | None]) -> list[
 
 
 def _explores(rng: random.Random) -> list[dict]:
-    wanted = [("country", "PL"), ("country", ""), ("sport", None), ("status", "void"), ("sport", "'")]
+    wanted = [("country", "PL"), ("country", ""), ("sport", None)]
+    wanted += [("status", "void"), ("sport", "'")]
+    frames = [None, None, None, "raw", "time", "hour", "date", "week", "month"]
     rows = [
         {
-            "time_frame": rng.choice([None, None, None, "raw", "time", "hour", "date", "week", "month"]),
+            "time_frame": rng.choice(frames),
             "dimension_names": rng.choice([None, [], ["sport"], ["game_id", "bet_id", "game_id"]]),
             "measure_names": rng.choice([None, ["avg_odds"], ["bets_count", "total_payout"] * 2]),
             "filters": [

@@ -34,9 +34,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Only floats may differ, by the order of summing."""
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    for field, wanted in zip(actual.schema, expected.schema, strict=True):
+        assert _type_name(field.type) == _type_name(wanted.type), field.name
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for left, right in zip(*(sorted(table.to_pylist(), key=_order) for table in (actual, expected))):
+    ordered = (sorted(table.to_pylist(), key=_order) for table in (actual, expected))
+    for left, right in zip(*ordered, strict=True):
         assert _close(left, right), f"{left} != {right}"
 
 

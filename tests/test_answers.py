@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from stakeline.plans import answering
 from stakeline.queries import answers as queries
 from stakeline.queries.dataset import location, table, working_copy
 from stakeline.queries.reports import recent_facts
-from stakeline.queries.retrieval import vector_topk_batch
+from stakeline.queries.retrieval import search_documents_by_text, vector_topk_batch
 from stakeline.schemas import REQUESTS
 from stakeline.sources.streams import read_stream
 from stakeline.sources.tables import read_table
@@ -63,7 +64,8 @@ def missed(spark, awkward) -> list[str]:
     [
         (" One. Two! Three?", "One. Two!"),
         ("Odds of 2.5... really?!\nYes.", "Odds of 2.5... really?!"),
-        ("No end ", "No end "),
+        ("No end ", "No end"),
+        ("No end\N{NO-BREAK SPACE}", "No end\N{NO-BREAK SPACE}"),
         (". . .", ". ."),
         ("", ""),
     ],
@@ -74,7 +76,11 @@ def test_sentence_limit(spark, reply, kept):
 
 def test_templates_come_from_a_file_and_values_are_never_expanded(spark, tmp_path):
     assert PromptTemplate.load(tmp_path / "missing.json") == PromptTemplate()
-    wording = {"system": "Be {brief}.", "user": "{{question}} {{ facts }}", "postprocess": {"max_sentences": 2}}
+    wording = {
+        "system": "Be {brief}.",
+        "user": "{{question}} {{ facts }}",
+        "postprocess": {"max_sentences": 2},
+    }
     (tmp_path / "prompts.json").write_text(json.dumps({"default": wording}))
     template = PromptTemplate.load(tmp_path / "prompts.json")
     prompt = template.fill(question=F.lit("{{ facts }}"), facts=F.lit("[]"))
@@ -100,14 +106,16 @@ def test_prompts_hold_the_question_passages_and_facts_in_order(spark, request, d
     misses = records(queries.cache_misses(spark, data_dir), "q_hash")
     for row, miss in zip(prompts, misses, strict=True):
         assert (row["request_id"], row["question"]) == (miss["first_request_id"], miss["question"])
-        assert row["chunk_ids"] == [m["chunk_id"] for m in nearest if m["request_id"] == row["request_id"]]
+        own = [match["chunk_id"] for match in nearest if match["request_id"] == row["request_id"]]
+        assert row["chunk_ids"] == own
         assert row["fact_games"] == [fact["game_id"] for fact in facts]
-        cited = (chunks[n][part] or "" for n in row["chunk_ids"] for part in ("source_uri", "content"))
+        cited = (chunks[n][part] or "" for n in own for part in ("source_uri", "content"))
         position = 0
         for text in (row["question"], *cited, *row["fact_games"]):
             position = row["prompt"].index(text, position) + len(text)
         given = json.loads(row["prompt"].rpartition("\n")[2], parse_float=Decimal)
-        assert [(fact["bets"], fact["stake"]) for fact in given] == [(f["bets"], f["stake"]) for f in facts]
+        for shown, fact in zip(given, facts, strict=True):
+            assert (shown["bets"], shown["stake"]) == (fact["bets"], fact["stake"])
 
 
 @pytest.mark.parametrize(("commit", "after"), [(1, True), (2, False)])
@@ -125,17 +133,21 @@ def test_a_rerun_calls_the_model_for_nothing_and_gives_the_same_answers(
     assert second.where("NOT cached").isEmpty()
     served = "request_id", "error", "answer", "context", "facts"
     assert_same_rows(second.select(*served), first.select(*served))
-    assert set(values(second.where("answer IS NULL AND q_hash IS NULL"), "error")) == {"Missing question"}
+    refused = second.where("answer IS NULL AND q_hash IS NULL")
+    assert set(values(refused, "error")) == {"Missing question"}
 
 
-def test_a_stream_calls_the_model_once_per_question(spark, requests, assistant, cache, calls, missed, tmp_path):
+def test_a_stream_calls_the_model_once_per_question(
+    spark, requests, assistant, cache, calls, missed, tmp_path
+):
     rows = requests.toArrow()
     for start in range(0, len(rows), 40):
         drop_file(tmp_path / "inbox", rows[start : start + 40])
 
     def catch_up():
         stream = read_stream(spark, tmp_path / "inbox", REQUESTS, batch_bytes=1)
-        start_answering(stream, assistant, cache.path, tmp_path / "out", tmp_path / "state").awaitTermination()
+        places = cache.path, tmp_path / "out", tmp_path / "state"
+        start_answering(stream, assistant, *places).awaitTermination()
 
     with stopping(commit=2):
         catch_up()
@@ -160,7 +172,27 @@ def test_the_streamed_answers_are_those_of_the_batch_job(spark, exported):
     assert_same_rows(queries.stream_answer_questions(spark, exported), batch)
 
 
-def test_generation_resumes_without_repeating_calls(requests, assistant, cache, calls, missed, tmp_path):
+@pytest.mark.parametrize("dataset", ["exported", "awkward"])
+def test_answers_from_raw_documents_cite_what_text_search_finds(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    asked = table(spark, data_dir, "ask_requests")
+    answered = records(queries.answer_from_documents(spark, data_dir).join(asked, "request_id"))
+    found = defaultdict(list)
+    for match in records(search_documents_by_text(spark, data_dir), "place"):
+        found[match["request_id"]].append(match["source_uri"])
+
+    assert len(answered) == asked.count()
+    questions = {row["question"][:2000] for row in answered if row["question"]}
+    assert sum(row["outcome"] == "generated" for row in answered) == len(questions)
+    for row in answered:
+        if row["question"] in questions:
+            assert row["sources"] == found[row["request_id"]]
+            assert row["answer"].endswith(f"[5] {row['sources'][-1]}")
+
+
+def test_generation_resumes_without_repeating_calls(
+    requests, assistant, cache, calls, missed, tmp_path
+):
     prompts = answering.write_prompts(requests, assistant, cache.path, tmp_path / "prompts").read()
 
     def generate():
@@ -177,7 +209,8 @@ def test_generation_resumes_without_repeating_calls(requests, assistant, cache,
 def test_without_a_model_the_recorded_replies_are_stored(spark, awkward, requests):
     firsts = queries.cache_misses(spark, awkward).selectExpr("first_request_id AS request_id")
     recorded = firsts.join(requests, "request_id").selectExpr("request_id", "model_reply AS reply")
-    assert_same_rows(queries.generate_answers(spark, awkward).select("request_id", "reply"), recorded)
+    stored = queries.generate_answers(spark, awkward)
+    assert_same_rows(stored.select("request_id", "reply"), recorded)
 
 
 def test_compaction_changes_no_lookup(spark, requests, cache):
@@ -187,7 +220,7 @@ def test_compaction_changes_no_lookup(spark, requests, cache):
     assert_same_rows(cache.read(), before)
     answering.compact_cache(spark, cache.path)
     assert values(cache.read(), "q_hash") == sorted(set(values(before, "q_hash")))
-    assert_same_rows(answer_cache.lookup(requests, cache.read()), answer_cache.lookup(requests, before))
+    assert_same_rows(*(answer_cache.lookup(requests, rows) for rows in (cache.read(), before)))
 
 
 def test_eviction_removes_every_version_and_then_finds_nothing(spark, awkward, cache):

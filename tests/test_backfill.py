@@ -40,7 +40,8 @@ def landing(spark, tmp_path):
 def test_the_default_pattern_loads_one_folder_and_derives_nothing(spark, base, landing):
     backfill.load_files(spark, base, landing.path)
     loaded = records(landing.read().select("bet_id", "odds", "payout", "sport", "load_ts"))
-    assert loaded == [{"bet_id": "a", "odds": 2.0, "payout": None, "sport": None, "load_ts": None}] * 2
+    expected = {"bet_id": "a", "odds": 2.0, "payout": None, "sport": None, "load_ts": None}
+    assert loaded == [expected] * 2
 
 
 def test_a_faulty_line_refuses_only_its_own_load(spark, base, landing):
@@ -100,9 +101,9 @@ def test_lines_keep_their_numbers_through_files_in_many_parts_and_splits(spark,
     lines = frame(
         FILE_LINES,
         (
-            {"file_path": path, "line_no": number, "line_text": f"{path} é\r{number}" * (number % 3)}
+            {"file_path": path, "line_no": n, "line_text": f"{path} é\r{n}" * (n % 3)}
             for path, size in sizes.items()
-            for number in range(size, 0, -1)
+            for n in range(size, 0, -1)
         ),
     )
     assert restore_files(lines, tmp_path / "files") == list(sizes)

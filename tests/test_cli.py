@@ -4,8 +4,12 @@ import pytest
 
 from stakeline.cli import build_parser, main
 from stakeline.commands import COMMANDS
-from stakeline.schemas import REQUESTS
-from tests.builders import NOW, frame, message, values
+from stakeline.operators import ingest
+from stakeline.plans.derived import DAILY_TOTALS
+from stakeline.schemas import BETS, DELIVERIES, REQUESTS
+from stakeline.sources.tables import Table, read_table
+from stakeline.streaming import monitoring, serving
+from tests.builders import NOW, ago, delivery, frame, message, values
 
 
 @pytest.fixture
@@ -36,6 +40,54 @@ def test_from_sample_messages_to_the_nightly_check(run):
     assert "WARNING" not in run("alert --quality-log @log --chat-outbox @chat")
 
 
+@pytest.fixture(scope="module")
+def sources(spark, tmp_path_factory) -> str:
+    """The folder of a feed of two made-up messages, an hour apart, and of its landed bets."""
+    folder = tmp_path_factory.mktemp("sources")
+    sent = {n: ago(hours=n) for n in (1, 2)}
+    deliveries = (
+        delivery(n, message(bet_id=n, event_ts=ts.isoformat()), received_ts=ts)
+        for n, ts in sent.items()
+    )
+    feed = Table.create(spark, folder / "feed", DELIVERIES)
+    feed.append(frame(DELIVERIES, deliveries))
+    Table.create(spark, folder / "bets", BETS).append(ingest.accepted(ingest.assess(feed.read())))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("command", "layout", "rows"),
+    [
+        ("follow-bets --job hot-window --landing {}/bets", serving.GAME_MINUTES, 2),
+        ("follow-bets --job closed-minutes --landing {}/bets", serving.GAME_MINUTES, 1),
+        ("follow-bets --job watermarked-minutes --landing {}/bets", serving.GAME_MINUTES, 1),
+        ("follow-bets --job top-games --landing {}/bets", serving.GAME_RANKINGS, 7),
+        ("follow-bets --job deduplicated --landing {}/bets", BETS, 2),
+        ("follow-feed --job current-bets --source {}/feed", BETS, 2),
+        ("follow-feed --job country-totals --source {}/feed", serving.COUNTRY_HOURS, 2),
+        ("follow-feed --job health --source {}/feed", monitoring.FEED_HEALTH, 2),
+        (
+            "monitor-quality --landing {}/bets --first-check 2025-08-15 --last-check 2025-08-16",
+            monitoring.CHECK_LOG,
+            25,
+        ),
+    ],
+)
+def test_a_stream_command_fills_its_table(spark, run, sources, tmp_path, command, layout, rows):
+    run(f"{command.format(sources)} --root @job")
+    assert read_table(spark, tmp_path / "job" / "published", layout).count() == rows
+
+
+def test_derived_tables(spark, run, sources, tmp_path):
+    # The salt is made up for the test.
+    (tmp_path / "salt").write_text("not a real secret\n")
+    run(f"dedupe --landing {sources}/bets --target @events --per event")
+    run("pseudonymize --landing @events --target @shared --salt-file @salt")
+    run("update-totals --landing @shared --target @totals --loaded-before 2025-08-16")
+    assert "u" not in values(read_table(spark, tmp_path / "shared", BETS), "user_id")
+    assert values(read_table(spark, tmp_path / "totals", DAILY_TOTALS), "bets") == [2]
+
+
 def test_a_refused_backfill_fails_the_command(run, tmp_path):
     (tmp_path / "backfill").mkdir()
     (tmp_path / "backfill" / "a.json").write_text(message(odds=None))
@@ -49,13 +101,13 @@ def test_from_text_files_to_an_answer_that_cites_them(spark, run, tmp_path):
     (tmp_path / "docs").mkdir()
     (tmp_path / "docs" / "voids.md").write_text("A void leg is refunded at odds of one.")
     (tmp_path / "docs" / "deposits.md").write_text("Card deposits clear within two days.")
-    asked = {"request_id": 1, "asked_ts": NOW, "question": "Is a void leg refunded?", "model_reply": "Yes."}
-    frame(REQUESTS, [asked]).write.parquet(str(tmp_path / "requests"))
+    asked = {"request_id": 1, "asked_ts": NOW, "question": "Is a void leg refunded?"}
+    frame(REQUESTS, [asked | {"model_reply": "Yes."}]).write.parquet(str(tmp_path / "requests"))
     run("create-table --kind live_bets --target @bets")
-    run("index-documents --source @docs --passages @index")
+    run("index-documents --source @docs --passages @index --dimensions 768")
     run(
         "answer --source @requests --passages @index --landing @bets --cache @cache"
-        " --target @responses --embed-questions --output @result"
+        " --target @responses --embed-questions --dimensions 768 --output @result"
     )
     (answer,) = values(spark.read.parquet(str(tmp_path / "result")), "answer")
     assert answer.startswith(f"Yes.\n\nSources:\n[1] file:{tmp_path}/docs/voids.md\n[2]")

@@ -44,13 +44,15 @@ def test_a_folder_of_files_is_indexed_with_any_embedder_and_only_once(spark, tmp
             documents, tmp_path / "index", 5, lambda content: F.array(F.length(content))
         )
     chunks = records(written.read(), "chunk_no")
-    assert [(row["content"], row["embedding"]) for row in chunks] == [("żółć\r", [5]), ("\nabc", [4])]
+    assert [row["content"] for row in chunks] == ["żółć\r", "\nabc"]
+    assert [row["embedding"] for row in chunks] == [[5], [4]]
     assert chunks[0]["source_uri"].endswith("/docs/faq/cash out.md")
 
 
 def test_hashed_texts_are_as_near_as_their_words_overlap(spark):
     words = " ".join(f"word{number}" for number in range(40_000))
-    texts = ["Void legs are refunded", "are VOID legs refunded?", "Deposits take a day", words, "", None]
+    texts = ["Void legs are refunded", "are VOID legs refunded?", "Deposits take a day"]
+    texts += [words, "", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
     embedded = records(rows.withColumn("vector", embedders.hashing_embedder()(F.col("text"))), "n")
     vectors = np.array([row["vector"] for row in embedded])
@@ -61,11 +63,13 @@ def test_hashed_texts_are_as_near_as_their_words_overlap(spark):
 
 def test_a_refresh_swaps_a_document_at_once_and_then_has_nothing_to_do(spark, tmp_path):
     old = {"content": "old", "embedding": axis(), "indexed_ts": ago(days=2)}
-    stored = [old | {"chunk_id": n, "source_uri": uri} for n, uri in enumerate(["kept", "edited", "gone"])]
+    indexed = "kept", "edited", "gone"
+    stored = [old | {"chunk_id": n, "source_uri": uri} for n, uri in enumerate(indexed)]
     index = write_table(frame(PASSAGES, stored), tmp_path / "index", PASSAGES)
     changes = {"kept": ago(days=2), "edited": ago(days=-1), "added": ago(days=9)}
     documents = frame(
-        DOCUMENTS, ({"source_uri": uri, "updated_ts": ts, "body": "new"} for uri, ts in changes.items())
+        DOCUMENTS,
+        ({"source_uri": uri, "updated_ts": ts, "body": "new"} for uri, ts in changes.items()),
     )
 
     with stopping():
@@ -84,6 +88,27 @@ def test_a_refresh_swaps_a_document_at_once_and_then_has_nothing_to_do(spark, tm
     assert_same_rows(index.read(), refreshed)
 
 
+def test_a_refresh_that_only_adds_leaves_the_stored_files_alone(spark, tmp_path):
+    def documents(*names: str):
+        return frame(DOCUMENTS, ({"source_uri": n, "updated_ts": NOW, "body": n} for n in names))
+
+    index = vector_index.build_index(documents("old"), tmp_path / "index")
+    old_files = set(index.read().inputFiles())
+    vector_index.refresh_index(documents("old", "new"), index.path)
+    assert values(index.read(), "content") == ["new", "old"]
+    assert len(set(values(index.read(), "chunk_id"))) == 2
+    assert old_files < set(index.read().inputFiles())
+
+
+def test_a_hosted_embedder_gets_the_texts_in_calls_of_bounded_size(spark):
+    def embed(texts: list[str]) -> list[list[float]]:
+        return [[float(text), len(texts)] for text in texts]
+
+    embedder = embedders.client_embedder(lambda: embed, texts_per_call=2)
+    rows = spark.range(0, 3, 1, 1).withColumn("vector", embedder(F.col("id").cast("string")))
+    assert values(rows, "vector") == [[0, 2], [1, 2], [2, 1]]
+
+
 def test_the_learned_embedder_beats_the_mean_on_held_out_passages(spark, exported, tmp_path):
     passages = table(spark, exported, "docs_index")
     fit = vector_index.learn_embedder(passages, tmp_path / "model")
@@ -97,7 +122,8 @@ def test_the_learned_embedder_beats_the_mean_on_held_out_passages(spark, exporte
 
     mean, stored = directions("train", "embedding").mean(axis=0), directions("test", "embedding")
     assert fit.baseline_distance == pytest.approx(1 - np.mean(stored @ mean) / np.linalg.norm(mean))
-    assert fit.test_distance == pytest.approx(1 - (stored * directions("test", "predicted")).sum(1).mean())
+    cosines = (stored * directions("test", "predicted")).sum(axis=1)
+    assert fit.test_distance == pytest.approx(1 - cosines.mean())
     assert fit.test_distance <= 0.7 * fit.baseline_distance
 
 
@@ -105,15 +131,19 @@ def test_held_out_passages_have_no_say_in_the_model(spark, awkward, tmp_path):
     passages = table(spark, awkward, "docs_index")
     fit = vector_index.learn_embedder(passages, tmp_path / "all")
     assert set(values(fit.predictions, "role")) == {"train", "test", "repair"}
-    assert values(fit.predictions, "chunk_id") == values(passages.where("content != ''"), "chunk_id")
+    with_text = passages.where("content != ''")
+    assert values(fit.predictions, "chunk_id") == values(with_text, "chunk_id")
     training = passages.join(fit.predictions.where("role = 'train'"), "chunk_id", "left_semi")
     vector_index.learn_embedder(training, tmp_path / "train")
-    assert_same_rows(*(read_table(spark, tmp_path / n, embedders.WORD_VECTORS) for n in ("all", "train")))
+    models = tmp_path / "all", tmp_path / "train"
+    assert_same_rows(*(read_table(spark, model, embedders.WORD_VECTORS) for model in models))
 
 
 def test_text_search_finds_the_document_on_the_competition_asked_about(spark, exported):
     documents = records(table(spark, exported, "help_docs").where("body LIKE '# %:%'"))
-    competition = {row["source_uri"]: re.match("# (.*?):", row["body"])[1].lower() for row in documents}
+    competition = {
+        row["source_uri"]: re.match("# (.*?):", row["body"])[1].lower() for row in documents
+    }
     matches = queries.search_documents_by_text(spark, exported)
     requests = table(spark, exported, "ask_requests")
     assert matches.count() == 5 * requests.where("question != ''").count()

@@ -42,7 +42,7 @@ CASES = {
     "vanishing stake": (message(stake_amount="1e-999999999"), {"stake_amount": 0}),
     "numeric id": (message(bet_id=7, user_id=10**25), {"bet_id": "7", "user_id": str(10**25)}),
     "the last of a repeated key": (message()[:-1] + ', "bet_id": "c"}', {"bet_id": "c"}),
-    "escaped key": (message().replace("odds", r"odds"), {"odds": 2.5}),
+    "escaped key": (message().replace("odds", r"\u006fdds"), {"odds": 2.5}),
     "no event time": (message(event_ts=ABSENT), {"event_ts": NOW}),
     "milliseconds": (message(event_ts=1700000000000), {"event_ts": NOW}),
     "true": (message(event_ts=True), {"event_ts": utc(1970, 1, 1, 0, 0, 1)}),

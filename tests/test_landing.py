@@ -112,7 +112,11 @@ def test_an_increment_applies_once_and_rewrites_only_its_days(spark, tmp_path):
 
 
 def test_dedupe_by_other_keys_catches_a_redelivery_under_a_new_ingest_id(spark):
-    copies = [bet(ingest_id="b:2", load_ts=ago(seconds=1)), bet(ingest_id="b:1", load_ts=ago(seconds=2))]
+    copies = [
+        bet(ingest_id="b:2", load_ts=ago(seconds=1)),
+        bet(ingest_id="b:1", load_ts=ago(seconds=2)),
+    ]
     rows = frame(BETS, copies)
     assert dedupe.first_landed(rows).count() == 2
     assert values(dedupe.first_landed(rows, ["bet_id", "event_ts"]), "ingest_id") == ["b:1"]
+    assert values(dedupe.first_of_each_event(rows), "ingest_id") == ["b:1"]

@@ -6,14 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stakeline.functions import matrices
 from stakeline.operators import neighbours, retrieval
 from stakeline.operators.cells import build_cells
 from stakeline.plans import vector_index
 from stakeline.queries import retrieval as queries
 from stakeline.queries.dataset import table
 from stakeline.schemas import PASSAGES, REQUESTS
-from tests.builders import axis, frame, records
-from tests.comparing import assert_same_rows
+from tests.builders import axis, frame, records, values
+from tests.comparing import assert_same_rows, plan_of
 
 
 def cloud(shape: str, count: int, seed: int) -> np.ndarray:
@@ -38,7 +39,8 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def as_rows(spark, id_column: str, points: np.ndarray):
     embeddings = pa.array(points.tolist(), pa.list_(pa.float64()))
-    return spark.createDataFrame(pa.table({id_column: np.arange(len(points)), "embedding": embeddings}))
+    ids = np.arange(len(points))
+    return spark.createDataFrame(pa.table({id_column: ids, "embedding": embeddings}))
 
 
 def found(matches) -> list[tuple]:
@@ -80,16 +82,31 @@ def test_exact_search(spark, way, shape, count, k, within):
 
 def test_exact_search_over_several_blocks_of_items(spark):
     asked, items = cloud("copies", 150, seed=1)[:, :4], cloud("copies", 40_000, seed=2)[:, :4]
-    matches = neighbours.exact_top_k(as_rows(spark, "query_id", asked), as_rows(spark, "item_id", items), 5)
+    matches = neighbours.exact_top_k(
+        as_rows(spark, "query_id", asked), as_rows(spark, "item_id", items), 5
+    )
     assert found(matches) == brute_force(asked, items, 5)
 
 
+@pytest.mark.parametrize("spread", [1e-7, 1e-5, 1e-3])
+def test_near_copies_that_single_precision_cannot_tell_apart_rank_exactly(spread):
+    asked = cloud("uniform", 200, seed=1)
+    items = cloud("uniform", 1, seed=2) + spread * cloud("uniform", 3000, seed=3)
+    folded = matrices.fold_queries(
+        pa.table({"query_id": np.arange(len(asked)), "embedding": matrices.to_vectors(asked)})
+    )
+    block = pa.table({"item_id": np.arange(len(items)), "embedding": matrices.to_vectors(items)})
+    matches = {tuple(row.values()) for row in matrices.nearest(folded, block, 5).to_pylist()}
+    assert matches == set(brute_force(asked, items, 5))
+
+
 @pytest.mark.parametrize("scale", [1e-200, 1e200])
 def test_the_length_of_a_vector_does_not_matter(spark, scale):
     vectors = {1: axis(0, scale), 2: axis(3 * scale, 4 * scale), 3: axis(-scale), 4: axis()}
-    passages = frame(PASSAGES, ({"chunk_id": n, "embedding": vector} for n, vector in vectors.items()))
+    passages = frame(PASSAGES, ({"chunk_id": n, "embedding": v} for n, v in vectors.items()))
     requests = frame(REQUESTS, [{"request_id": 1, "embedding": axis(scale)}])
-    for matches in (retrieval.top_k(passages, axis(scale)), retrieval.top_k_batch(requests, passages)):
+    single = retrieval.top_k(passages, axis(scale))
+    for matches in (single, retrieval.top_k_batch(requests, passages)):
         ranked = [(row["chunk_id"], row["distance"]) for row in records(matches, "place")]
         assert ranked == [(2, 0.4), (1, 1.0), (3, 2.0)]
 
@@ -104,7 +121,8 @@ def test_an_unusable_query_vector_is_refused(spark, query):
 def test_approximate_search_keeps_its_recall_however_the_vectors_lie(spark, shape):
     asked, items = cloud(shape, 1500, seed=1), cloud(shape, 900, seed=2)
     index = build_cells(as_rows(spark, "item_id", items))
-    matches = found(neighbours.approximate_top_k(as_rows(spark, "query_id", asked), index, 5, tile_rows=200))
+    requests = as_rows(spark, "query_id", asked)
+    matches = found(neighbours.approximate_top_k(requests, index, 5, tile_rows=200))
     true = distances(asked, items)
     fifth = np.sort(true)[:, 4]
     assert len({(query, item) for query, item, _ in matches}) == 5 * len(asked)
@@ -122,7 +140,8 @@ def test_approximate_search_on_the_tables(spark, request, dataset, tmp_path):
         retrieval.approximate_top_k_batch(table(spark, data_dir, "ask_requests"), stored),
     ):
         near = matches.toArrow().to_pandas()
-        assert sorted(zip(near.request_id, near.place)) == sorted(zip(exact.request_id, exact.place))
+        places = ["request_id", "place"]
+        assert sorted(near[places].values.tolist()) == sorted(exact[places].values.tolist())
         last = near.request_id.map(exact.groupby("request_id").distance.max())
         assert (near.distance <= last).mean() >= 0.9
 
@@ -148,3 +167,46 @@ def test_cells_do_not_depend_on_partitioning(spark):
     items = as_rows(spark, "item_id", cloud("copies", 500, seed=3))
     layouts = items.coalesce(1), items.repartition(7)
     assert_same_rows(*(build_cells(rows).members.select("item_id", "cell") for rows in layouts))
+
+
+@pytest.mark.parametrize("shape", ["topics", "copies"])
+def test_the_recall_curve_counts_true_neighbours_by_the_rank_of_their_cell(spark, shape):
+    asked, items = cloud(shape, 60, seed=1), cloud(shape, 400, seed=2)
+    index = build_cells(as_rows(spark, "item_id", items))
+    cell_of = [row["cell"] for row in records(index.members, "item_id")]
+    by_nearness = np.argsort(-unit(asked) @ index.centres.T).tolist()
+    true = brute_force(asked, items, 5)
+    needed = np.array([by_nearness[query].index(cell_of[item]) + 1 for query, item, _ in true])
+
+    curve = neighbours.recall_curve(as_rows(spark, "query_id", asked), index, 5)
+    assert records(curve, "cells") == [
+        {"cells": cells, "neighbours": sum(needed <= cells), "recall": np.mean(needed <= cells)}
+        for cells in np.unique(needed)
+    ]
+
+
+@pytest.mark.parametrize("dataset", ["exported", "awkward"])
+def test_the_recall_curve_covers_every_true_neighbour(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    last = records(queries.ann_recall_curve(spark, data_dir), "cells")[-1]
+    assert last["neighbours"] == queries.vector_topk_batch(spark, data_dir).count()
+    assert last["recall"] == 1
+
+
+def test_one_question_reads_only_the_nearest_cells_of_a_stored_index(spark, tmp_path):
+    passages = as_rows(spark, "chunk_id", cloud("topics", 400, seed=2))
+    index, asked = vector_index.write_cell_index(passages, tmp_path), cloud("topics", 1, seed=1)
+    true = [item for _, item, _ in brute_force(asked, cloud("topics", 400, seed=2), 5)]
+    for cells in (None, len(index.sizes)):
+        near = retrieval.approximate_top_k(index, asked[0], cells=cells)
+        assert [row["chunk_id"] for row in records(near, "place")] == true
+        assert "PartitionFilters: [cell" in plan_of(near)
+
+
+@pytest.mark.parametrize("dataset", ["exported", "awkward"])
+def test_approximate_search_for_the_latest_question(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    fifth = values(queries.vector_topk(spark, data_dir), "distance")[-1]
+    near = values(queries.ann_topk(spark, data_dir), "distance")
+    assert len(near) == 5
+    assert sum(distance <= fifth for distance in near) >= 4

@@ -30,7 +30,10 @@ def entry(status, findings=("no_recent_data", "null_keys"), **age):
         ([], ["no_recent_data"]),
         ([bet(event_ts=ago(hours=2), bet_id="")], []),
         ([bet(user_id=None)], ["null_keys"]),
-        ([bet(event_ts=ago(hours=2, microseconds=1), bet_id=None)], ["no_recent_data", "null_keys"]),
+        (
+            [bet(event_ts=ago(hours=2, microseconds=1), bet_id=None)],
+            ["no_recent_data", "null_keys"],
+        ),
     ],
 )
 def test_checks(spark, rows, findings):
@@ -39,8 +42,9 @@ def test_checks(spark, rows, findings):
 
 
 def test_further_checks_join_the_same_scan(spark):
-    checks = [*quality.NIGHTLY_CHECKS, quality.Check("fast_clock", "early", "event_ts > checked_at")]
-    (outcome,) = records(quality.run_checks(frame(BETS, [bet(event_ts=ago(hours=-1))]), NOW, checks))
+    fast_clock = quality.Check("fast_clock", "early", "event_ts > checked_at")
+    bets = frame(BETS, [bet(event_ts=ago(hours=-1))])
+    (outcome,) = records(quality.run_checks(bets, NOW, [*quality.NIGHTLY_CHECKS, fast_clock]))
     assert (outcome["findings"], outcome["early"]) == (["fast_clock"], 1)
 
 
@@ -65,7 +69,7 @@ def test_a_failing_outbox_blocks_nothing_and_a_retry_fills_it(spark, tmp_path):
     chat, cards = tmp_path / "chat", tmp_path / "cards"
 
     def bodies(outbox):
-        return [json.loads(body) for body in values(read_table(spark, outbox, nightly.OUTBOX), "body")]
+        return list(map(json.loads, values(read_table(spark, outbox, nightly.OUTBOX), "body")))
 
     nightly.raise_alert(spark, log, NOW, chat_outbox="nowhere://outbox", card_outbox=cards)
     assert [(card["title"], card["text"]) for card in bodies(cards)] == [("DQ Alert", WARNING)]
@@ -79,7 +83,7 @@ def test_checks_wait_for_the_snapshot_and_a_retry_logs_once(spark, tmp_path):
     log = write_table(frame(QUALITY_LOG, [entry("WARN", days=1)]), tmp_path / "log", QUALITY_LOG)
 
     def run():
-        return nightly.snapshot_and_check(spark, landing.path, tmp_path / "snapshots", log.path, NOW)
+        return nightly.snapshot_and_check(spark, landing.path, tmp_path / "copies", log.path, NOW)
 
     with stopping():
         run()
@@ -97,7 +101,8 @@ def test_rebuilding_snapshots_replaces_only_the_days_in_range(spark, tmp_path):
     rebuild("old", 2, 0)
     nightly.take_snapshot(frame(BETS, [bet(bet_id="gone")]), tmp_path / "snapshots", ago(days=1))
     rebuilt = records(rebuild("new", 1, 0).read(), "snapshot_ts")
-    assert [(row["snapshot_ts"], row["bet_id"]) for row in rebuilt] == [(ago(days=2), "old"), (NOW, "new")]
+    assert [row["snapshot_ts"] for row in rebuilt] == [ago(days=2), NOW]
+    assert [row["bet_id"] for row in rebuilt] == ["old", "new"]
 
 
 def test_the_full_run_resumes_at_the_stage_that_was_stopped(spark, awkward, tmp_path):

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from stakeline.operators import dedupe
-from stakeline.operators.relational import lookup_join
+from stakeline.operators.relational import lookup_join, narrowed
 from stakeline.queries.catalog import all_queries
 from stakeline.queries.dataset import table
+from tests.builders import values
 from tests.comparing import plan_of
 
 QUERIES = all_queries()
@@ -16,7 +17,8 @@ QUERIES = all_queries()
 def test_a_report_reads_only_its_columns_and_its_period(spark, exported, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(QUERIES["country_breakdown"](spark, exported))
-    assert "ReadSchema: struct<event_ts:timestamp,country:string,stake_amount:decimal(38,9)>" in plan
+    columns = "event_ts:timestamp,country:string,stake_amount:decimal(38,9)"
+    assert f"ReadSchema: struct<{columns}>" in plan
     assert "GreaterThanOrEqual(event_ts" in plan
 
 
@@ -57,7 +59,22 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, set
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     set_conf("spark.sql.shuffle.partitions", 32)
-    rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 90_000, 1, 16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     joined = lookup_join(rows, rows.groupBy("key").count(), "key", "left")
     assert len(joined.collect()) == 90_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_batchs_keys_are_broadcast_only_while_they_are_measured_to_be_small(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    large = spark.range(1000).selectExpr("id AS n", "string(id % 10) AS key")
+    batch = spark.createDataFrame([("1",), ("1",), (None,), ("absent",)], "key string")
+
+    few = narrowed(large, batch, ["key"])
+    assert values(few, "n") == list(range(1, 1000, 10))
+    assert few.columns == large.columns
+    assert "hashpartitioning" not in plan_of(few)
+    assert narrowed(large, batch, ["key"], max_bytes=100) is large
+    assert narrowed(large, batch.limit(0), ["key"]).isEmpty()

@@ -8,8 +8,8 @@ import pytest
 from stakeline.operators import sketches
 from stakeline.queries import estimates
 from stakeline.queries.dataset import table
-from stakeline.schemas import BET_COLUMNS, BETS
-from tests.builders import NOW, bet, frame, records
+from stakeline.schemas import BET_COLUMNS, BETS, Layout
+from tests.builders import NOW, bet, frame, records, values
 
 
 @pytest.fixture(scope="module", params=["exported", "awkward"])
@@ -93,7 +93,8 @@ def test_hot_keys(spark, data_dir, bets):
 
 def test_hot_keys_among_far_more_values_than_counters(spark):
     rows = spark.range(200_000).selectExpr(
-        "CASE WHEN id % 100 = 0 THEN 'just hot' WHEN id % 201 = 1 THEN 'not hot' ELSE string(id) END AS game_id",
+        """CASE WHEN id % 100 = 0 THEN 'just hot' WHEN id % 201 = 1 THEN 'not hot'
+            ELSE string(id) END AS game_id""",
         "string(id % 100) AS user_id",
     )
     assert_hot_keys(records(sketches.hot_keys(rows)), records(rows))
@@ -108,3 +109,29 @@ def test_column_profile(spark, data_dir, bets):
         assert exact == (len(column), column.count(None), column.count(""))
         distinct = {value if value == value else "NaN" for value in column} - {None}
         assert row["distinct_values"] == pytest.approx(len(distinct), rel=0.05)
+
+
+def test_sketches_that_overflow_and_are_merged_across_lanes_keep_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "TASKS_PER_LANE", 3)
+    count = 300_000
+    rows = spark.range(0, count, 1, 10).selectExpr(
+        "timestamp_micros(1000000 - id) AS event_ts",
+        "timestamp_micros(1000000) AS load_ts",
+        "if(id % 3 = 0, 'hot', string(id)) AS game_id",
+        "string(id) AS user_id",
+        "string(NULL) AS country",
+        "CAST(id AS decimal(38,9)) AS stake_amount",
+    )
+    (stakes,) = records(sketches.stake_quantiles(rows, ["country"]))
+    (lags,) = records(sketches.ingest_lag(rows))
+    for name, fraction in (sketches.STAKE_QUANTILES | sketches.LAG_QUANTILES).items():
+        assert float((stakes | lags)[name]) / count == pytest.approx(fraction, abs=0.002)
+    assert stakes["bets"] == lags["landed_rows"] == count
+
+    (hot,) = records(sketches.hot_keys(rows))
+    assert (hot["dimension_value"], hot["total_rows"]) == ("hot", count)
+    assert hot["bets"] / count == pytest.approx(1 / 3, abs=0.005)
+
+    (profile,) = records(sketches.column_profile(rows, Layout({"user_id": "string"})))
+    users = values(sketches.active_users(sketches.daily_user_sketches(rows)), "users")
+    assert [profile["distinct_values"], *users] == pytest.approx([count] * 4, rel=0.05)

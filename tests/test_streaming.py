@@ -158,6 +158,16 @@ def test_dedupe(spark, replay, served, awkward, within, after):
     assert served(BETS).exceptAll(table(spark, awkward, "live_bets")).isEmpty()
 
 
+def test_a_stateful_stream_writes_whole_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    drop_file(tmp_path / "inbox", arrow_table(BETS, (bet(ingest_id=str(n)) for n in range(100))))
+    stream = read_stream(spark, tmp_path / "inbox", BETS)
+    before = spark.conf.getAll
+    start_dedupe(stream, tmp_path / "target", tmp_path / "state").awaitTermination()
+    assert len(read_table(spark, tmp_path / "target", BETS).inputFiles()) == 1
+    assert spark.conf.getAll == before
+    assert "RocksDB" in (tmp_path / "state" / "offsets" / "0").read_text()
+
+
 @pytest.mark.parametrize("commit", [2, 3, 4])
 def test_closed_minutes(spark, replay, served, awkward, tmp_path, commit):
     minutes = ClosedMinutes.under(spark, tmp_path)
@@ -194,6 +204,7 @@ def test_watermarked_minutes_close_behind_the_latest_event(spark, tmp_path):
         drop_file(tmp_path / "inbox", arrow_table(BETS, rows))
     windows = watermarked_minutes(read_stream(spark, tmp_path / "inbox", BETS, batch_bytes=1))
     writer = windows.writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    running = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "state"))
+    running.awaitTermination()
     closed = records(spark.read.parquet(str(tmp_path / "out")), "minute")
     assert [(row["minute"], row["bets"]) for row in closed] == [(start, 2), (ago(minutes=29), 2)]

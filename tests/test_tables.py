@@ -19,7 +19,8 @@ TODAY, YESTERDAY = NOW.date(), ago(days=1).date()
 
 
 def bets(**days_old: int):
-    return frame(BETS, (bet(bet_id=name, event_ts=ago(days=days)) for name, days in days_old.items()))
+    rows = (bet(bet_id=name, event_ts=ago(days=days)) for name, days in days_old.items())
+    return frame(BETS, rows)
 
 
 def files_of(table: Table) -> list[str]:
@@ -98,6 +99,39 @@ def test_the_second_of_two_overlapping_rewrites_fails(spark, table):
     assert values(table.read(), "bet_id") == ["b", "c"]
 
 
+def test_two_jobs_cannot_both_fill_an_empty_day(spark, table):
+    day = [ago(days=5).date()]
+
+    def change(_):
+        Table.open(spark, table.path, BETS).replace(bets(first=5), day)
+        return bets(second=5)
+
+    with pytest.raises(ConcurrentChange):
+        table.rewrite(change, day)
+    assert values(table.read(day), "bet_id") == ["first"]
+
+
+def test_rewrites_of_different_days_do_not_conflict(spark, table):
+    def change(_):
+        Table.open(spark, table.path, BETS).replace(bets(c=0), [TODAY])
+        return bets(d=1)
+
+    table.rewrite(change, [YESTERDAY])
+    assert values(table.read(), "bet_id") == ["c", "d"]
+
+
+def test_a_retry_that_overtakes_its_first_attempt_applies_the_change_once(spark, table):
+    def doubled(rows):
+        return rows.union(rows)
+
+    def overtaken(rows):
+        Table.open(spark, table.path, BETS).rewrite(doubled, key=WriteKey("job"))
+        return doubled(rows)
+
+    table.rewrite(overtaken, key=WriteKey("job"))
+    assert values(table.read(), "bet_id") == ["a", "a", "b", "b"]
+
+
 def test_a_lookback_prunes_days_and_pushes_its_bound_down(table):
     plan = plan_of(recent(table.read(), timedelta(hours=1), NOW))
     assert f">= {TODAY})]" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
