@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.commands.choices import one_of
-from stakeline.operators import reports, semantic
+from stakeline.operators import governance, reports, semantic
 from stakeline.queries.catalog import all_queries
-from stakeline.schemas import BETS
+from stakeline.schemas import BETS, COLUMN_GRANTS, ROW_GRANTS
 from stakeline.sources.tables import read_table
 
 _WINDOWED_REPORTS = {
@@ -24,10 +24,17 @@ def report(
     landing: str,
     now: datetime | None = None,
     minutes: int | None = None,
+    reader: str | None = None,
+    row_grants: str | None = None,
+    column_grants: str | None = None,
 ) -> DataFrame:
-    """Show hot-window, verification, countries or top-games, optionally over another lookback."""
+    """Show hot-window, verification, countries or top-games, optionally over another lookback.
+
+    With --reader and both tables of grants, it shows only what that reader may see.
+    """
     lookback = {} if minutes is None else {"lookback": timedelta(minutes=minutes)}
-    return one_of(_WINDOWED_REPORTS, name)(read_table(spark, landing, BETS), now, **lookback)
+    bets = _visible_bets(spark, landing, reader, row_grants, column_grants)
+    return one_of(_WINDOWED_REPORTS, name)(bets, now, **lookback)
 
 
 def explore(
@@ -38,16 +45,39 @@ def explore(
     time_frame: str | None = None,
     where: tuple[str, ...] = (),
     since: datetime | None = None,
+    reader: str | None = None,
+    row_grants: str | None = None,
+    column_grants: str | None = None,
 ) -> DataFrame:
-    """Ask the semantic layer. Each --where is DIMENSION=VALUE."""
+    """Ask the semantic layer. Each --where is DIMENSION=VALUE.
+
+    With --reader and both tables of grants, it shows only what that reader may see.
+    """
     filters = {}
     for condition in where:
         dimension, _, wanted = condition.partition("=")
         filters.setdefault(dimension, []).append(wanted)
     request = semantic.Explore(dimensions, measures, time_frame, filters, since)
-    return semantic.explore(read_table(spark, landing, BETS), request)
+    bets = _visible_bets(spark, landing, reader, row_grants, column_grants)
+    return semantic.explore(bets, request)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the ready-made queries over a folder of exported tables."""
     return one_of(all_queries(), name)(spark, data_dir)
+
+
+def _visible_bets(
+    spark: SparkSession,
+    landing: str,
+    reader: str | None,
+    row_grants: str | None,
+    column_grants: str | None,
+) -> DataFrame:
+    bets, options = read_table(spark, landing, BETS), {reader, row_grants, column_grants}
+    if options == {None}:
+        return bets
+    if None in options:
+        raise SystemExit("Give --reader, --row-grants and --column-grants together")
+    rows = governance.visible_rows(bets, read_table(spark, row_grants, ROW_GRANTS), reader)
+    return governance.visible_columns(rows, read_table(spark, column_grants, COLUMN_GRANTS), reader)

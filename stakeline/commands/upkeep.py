@@ -41,15 +41,10 @@ def dedupe(spark: SparkSession, landing: str, target: str, per: str = "ingest-id
 
 
 def update_totals(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    loaded_before: datetime,
-    loaded_from: datetime | None = None,
+    spark: SparkSession, landing: str, target: str, loaded_before: datetime | None = None
 ) -> None:
-    """Add the bets loaded in one period to the daily totals. The first period has no start."""
-    bets = read_table(spark, landing, BETS)
-    derived.update_daily_totals(bets, target, loaded_from, loaded_before)
+    """Add the bets that were loaded since the last update to the daily totals."""
+    derived.update_daily_totals(read_table(spark, landing, BETS), target, loaded_before)
 
 
 def pseudonymize(spark: SparkSession, landing: str, target: str, salt_file: str) -> None:

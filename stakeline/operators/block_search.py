@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
-from stakeline.operators.cells import CellIndex
 from stakeline.operators.relational import top_per_key
 from stakeline.session import checkpointed, shuffle_partitions
 
@@ -40,23 +39,39 @@ def scan_items(queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
     return _best(items.mapInArrow(match, schema), k)
 
 
+def with_cells(queries: DataFrame, centres: np.ndarray, choose: CellChoice) -> DataFrame:
+    """Add the list of ``cells`` that each query has to visit."""
+    shared = queries.sparkSession.sparkContext.broadcast(centres)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = matrices.unit_rows(batch["embedding"])
+            for rows in matrices.row_blocks(len(batch), len(shared.value)):
+                chosen = choose(units[rows] @ shared.value.T, batch[rows])
+                yield batch[rows].append_column("cells", matrices.marked_columns(chosen))
+
+    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>")
+
+
 def search_cells(
-    queries: DataFrame, index: CellIndex, k: int, choose: CellChoice, tile_rows: int = TILE_ROWS
+    queries: DataFrame, items: DataFrame, sizes: np.ndarray, k: int, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Send each query to the cells chosen for it, and compare it with their members.
+    """Send each query to its ``cells``, and compare it with the items of each such ``cell``.
 
     A crowded cell is cut into shards and its visitors into lanes, so that however many vectors or
     queries coincide, they meet in tiles of bounded size.
+
+    Args:
+        sizes: the number of items in each cell.
     """
     spark = queries.sparkSession
-    schema = _matches_schema(queries, index.members)
-    if not len(index.sizes):
+    schema = _matches_schema(queries, items)
+    if not len(sizes):
         return _best(spark.createDataFrame([], schema), k)
 
-    routed = checkpointed(_with_cells(queries, index.centres, choose))
-    visits = routed.selectExpr("query_id", "embedding", "explode(cells) AS cell")
+    visits = checkpointed(queries).selectExpr("query_id", "embedding", "explode(cells) AS cell")
     # One row per cell, so smaller than the centres, whose size has been checked.
-    tiling = F.broadcast(_tiling(visits, index.sizes, tile_rows))
+    tiling = F.broadcast(_tiling(visits, sizes, tile_rows))
     query_tiles = visits.join(tiling, "cell").selectExpr(
         "cell",
         "explode(sequence(0, shards - 1)) AS shard",
@@ -64,7 +79,7 @@ def search_cells(
         "query_id",
         "embedding",
     )
-    item_tiles = index.members.join(tiling, "cell").selectExpr(
+    item_tiles = items.join(tiling, "cell").selectExpr(
         "cell",
         "pmod(xxhash64(item_id), shards) AS shard",
         "explode(sequence(0, lanes - 1)) AS lane",
@@ -95,19 +110,6 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return top_per_key(candidates, ["query_id"], ["distance", "item_id"], k)
 
 
-def _with_cells(queries: DataFrame, centres: np.ndarray, choose: CellChoice) -> DataFrame:
-    shared = queries.sparkSession.sparkContext.broadcast(centres)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = matrices.unit_rows(batch["embedding"])
-            for rows in matrices.row_blocks(len(batch), len(shared.value)):
-                chosen = choose(units[rows] @ shared.value.T, batch[rows])
-                yield batch[rows].append_column("cells", matrices.marked_columns(chosen))
-
-    return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>")
-
-
 def _tiling(visits: DataFrame, sizes: np.ndarray, tile_rows: int) -> DataFrame:
     """For each cell with members and visitors, its numbers of ``shards`` and ``lanes``."""
     cells = np.flatnonzero(sizes)

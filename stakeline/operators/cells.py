@@ -43,14 +43,11 @@ class CellIndex:
         return self.centres.shape[1]
 
 
-def build_cells(items: DataFrame, settled: float = SETTLED, min_mean_size: float = 1) -> CellIndex:
+def build_cells(items: DataFrame, settled: float = SETTLED) -> CellIndex:
     """Refine cells until the share ``settled`` of the vectors is in the cell of the nearest centre.
 
     Each refinement is one pass over ``items`` (``item_id`` and a usable ``embedding``). All sums
     are of whole numbers, so the same vectors give the same cells however they are partitioned.
-
-    Args:
-        min_mean_size: make fewer cells where they would otherwise be smaller than this on average.
     """
     count = items.count()
     if count == 0:
@@ -58,7 +55,7 @@ def build_cells(items: DataFrame, settled: float = SETTLED, min_mean_size: float
         return CellIndex(np.empty((0, 0)), np.empty(0, np.int64), members)
 
     vectors = items.select("embedding")
-    centres = _seeds(vectors, min(math.isqrt(count - 1) + 1, math.ceil(count / min_mean_size)))
+    centres = _seeds(vectors, math.isqrt(count - 1) + 1)
     tally = _tally(vectors, centres, centres)
     for _ in range(MAX_PASSES):
         sums, sizes = tally[:, :-2], tally[:, -2]
@@ -71,6 +68,19 @@ def build_cells(items: DataFrame, settled: float = SETTLED, min_mean_size: float
     raise RuntimeError(f"The cells did not settle in {MAX_PASSES} passes")
 
 
+def bundle_cells(index: CellIndex, rows: int) -> np.ndarray:
+    """Number the cells so that small neighbouring ones share a number, up to ``rows`` members."""
+    leaders = np.arange(len(index.sizes))
+    waiting = np.flatnonzero(index.sizes < rows)
+    while len(waiting):
+        leader = waiting[0]
+        nearness = index.centres[waiting[1:]] @ index.centres[leader]
+        waiting = np.append(leader, waiting[1:][np.argsort(-nearness)])
+        taken = np.searchsorted(index.sizes[waiting].cumsum(), rows, side="right")
+        leaders[waiting[:taken]], waiting = leader, waiting[taken:]
+    return np.unique(leaders, return_inverse=True)[1].astype(np.int32)
+
+
 def _seeds(vectors: DataFrame, cells: int) -> np.ndarray:
     """Distinct directions to start from: those with the smallest hashes."""
 

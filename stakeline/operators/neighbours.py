@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
 from stakeline.functions.vectors import fingerprint
-from stakeline.operators.block_search import TILE_ROWS, scan_items, search_cells
-from stakeline.operators.cells import CellIndex, build_cells
+from stakeline.operators.block_search import TILE_ROWS, scan_items, search_cells, with_cells
+from stakeline.operators.cells import CellIndex, build_cells, bundle_cells
 from stakeline.operators.relational import lookup_join, spread, top_per_key
 from stakeline.session import checkpointed
 
@@ -31,8 +31,8 @@ SEARCH_SETTLED = 0.85
 _FARTHEST = 2.0
 _ROUNDING = 2e-6
 # Sending a query to a cell costs as much as a few thousand comparisons, and an exact search may
-# visit many cells. So its cells hold, on average, at least this share of a tile.
-_CELLS_PER_TILE = 4
+# visit many cells. So it visits small cells in bundles, of which this many would fill a tile.
+_BUNDLES_PER_TILE = 4
 
 
 def exact_top_k(
@@ -53,8 +53,7 @@ def exact_top_k(
     if query_bytes <= broadcast_bytes:
         matches = scan_items(queries.toArrow(), spread(items), k)
     else:
-        candidates = checkpointed(_first_copies(items, k))
-        index = build_cells(candidates, SEARCH_SETTLED, min_mean_size=tile_rows / _CELLS_PER_TILE)
+        index = build_cells(checkpointed(_first_copies(items, k)), SEARCH_SETTLED)
         matches = _once_per_vector(
             queries, lambda vectors: _within_bounds(vectors, index, k, max_distance, tile_rows)
         )
@@ -135,7 +134,8 @@ def _in_nearest_cells(
     def choose(cosines: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
         return matrices.nearest_cells(cosines, sizes, cells, k)
 
-    return search_cells(queries, index, k, choose, tile_rows)
+    routed = with_cells(queries, index.centres, choose)
+    return search_cells(routed, index.members, sizes, k, tile_rows)
 
 
 def _within_bounds(
@@ -147,17 +147,36 @@ def _within_bounds(
     is, less the cell's radius.
     """
     queries, index = checkpointed(queries), replace(index, members=checkpointed(index.members))
-    widest = index.members.groupBy("cell").agg(F.max("distance").alias("distance")).toArrow()
-    radii = np.zeros(len(index.sizes))
-    least_cosines = 1 - widest["distance"].to_numpy() - _ROUNDING
-    radii[widest["cell"].to_numpy()] = np.arccos(least_cosines.clip(-1))
-
     guesses = _in_nearest_cells(queries, index, k, 1, tile_rows)
     bound = F.least(F.max("distance"), F.lit(max_distance)) + _ROUNDING
     reach = F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
     bounded = queries.join(guesses.groupBy("query_id").agg(reach), "query_id")
 
+    radii, bundles = _radii(index), bundle_cells(index, tile_rows // _BUNDLES_PER_TILE)
+    sizes = np.bincount(bundles, index.sizes).astype(np.int64)
+
     def choose(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return np.arccos(cosines.clip(-1, 1)) - radii <= batch["reach"].to_numpy()[:, None]
+        least_angles = np.arccos(cosines.clip(-1, 1)) - radii
+        askers, cells = np.nonzero(least_angles <= batch["reach"].to_numpy()[:, None])
+        marks = np.zeros((len(batch), len(sizes)), bool)
+        marks[askers, bundles[cells]] = True
+        return marks
+
+    routed = with_cells(bounded, index.centres, choose)
+    return search_cells(routed, _renumbered(index.members, bundles), sizes, k, tile_rows)
+
+
+def _radii(index: CellIndex) -> np.ndarray:
+    """For each cell, the widest angle between its centre and a member."""
+    widest = index.members.groupBy("cell").agg(F.max("distance").alias("distance")).toArrow()
+    cosines = np.ones(len(index.sizes))
+    cosines[widest["cell"].to_numpy()] = 1 - widest["distance"].to_numpy() - _ROUNDING
+    return np.arccos(cosines.clip(-1))
+
 
-    return search_cells(bounded, index, k, choose, tile_rows)
+def _renumbered(members: DataFrame, numbers: np.ndarray) -> DataFrame:
+    """Move the members of cell ``c`` to cell ``numbers[c]``."""
+    moves = pa.table({"cell": np.arange(len(numbers), dtype=np.int32), "number": numbers})
+    # One row per cell, so smaller than the centres, whose size has been checked.
+    moved = members.join(F.broadcast(members.sparkSession.createDataFrame(moves)), "cell")
+    return moved.select("item_id", "embedding", F.col("number").alias("cell"))

@@ -21,6 +21,8 @@ DAILY_KEYS = {
 }
 DAILY_TOTALS = Layout({**DAILY_KEYS, **TOTALS}, partition="event_date")
 
+_INCREMENTS = "loaded-before"
+
 
 def write_deduplicated(bets: DataFrame, target: str, keys: Sequence[str] = ("ingest_id",)) -> Table:
     """Write the bets without their redeliveries."""
@@ -48,24 +50,31 @@ def write_user_sketches(bets: DataFrame, target: str) -> Table:
 
 
 def update_daily_totals(
-    bets: DataFrame, target: str, loaded_from: datetime | None, loaded_before: datetime | None
+    bets: DataFrame, target: str, loaded_before: datetime | None = None
 ) -> Table:
-    """Add the rows loaded in one period to the stored daily totals.
+    """Add the rows loaded since the last update, up to ``loaded_before``, to the daily totals.
 
     Late rows count on their event day, and only the days that the increment touches are rewritten.
-    The table records the period in the same commit, so applying it again changes nothing. None
-    leaves a side of the period open; rows without a load time belong to the one with no start.
+    The same commit records where the increment ends, so the next one can neither overlap it nor
+    leave a gap, and applying it again changes nothing. Rows without a load time belong to the first
+    increment.
+
+    Args:
+        loaded_before: by default, just after the latest load time. While ingest is running, give a
+            time that it has passed.
     """
-    load_ts = F.col("load_ts")
-    if loaded_from:
-        bets = bets.where(load_ts >= times.literal(loaded_from))
-    if loaded_before:
-        bets = bets.where(load_ts.isNull() | (load_ts < times.literal(loaded_before)))
-    start, end = (times.micros(edge) if edge else "open" for edge in (loaded_from, loaded_before))
-    table = Table.create(bets.sparkSession, target, DAILY_TOTALS)
+    table, load_ts = Table.create(bets.sparkSession, target, DAILY_TOTALS), F.col("load_ts")
+    start = table.last_applied(_INCREMENTS)
+    if loaded_before is None:
+        end = bets.select(F.greatest(F.unix_micros(F.max(load_ts)) + 1, F.lit(0))).first()[0]
+    else:
+        end = times.micros(loaded_before)
+    increment = bets.where(load_ts.isNull() | (load_ts < F.timestamp_micros(F.lit(end))))
+    if start >= 0:
+        increment = increment.where(load_ts >= F.timestamp_micros(F.lit(start)))
     table.merge(
-        totals_by(bets.withColumn("event_date", F.to_date("event_ts")), *DAILY_KEYS),
+        totals_by(increment.withColumn("event_date", F.to_date("event_ts")), *DAILY_KEYS),
         lambda totals: add_up(totals, *DAILY_KEYS),
-        WriteKey(f"loaded-{start}-to-{end}"),
+        WriteKey(_INCREMENTS, end),
     )
     return table

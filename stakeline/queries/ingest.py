@@ -92,12 +92,13 @@ given AS (
 ASSESSED_SQL = _assessed_sql()
 
 
-def _ingest_into(landing: Table, data_dir: str) -> Table:
+def _ingest_into(landing: Table, data_dir: str, dead_letters: str | None = None) -> Table:
     """Stream the whole feed into ``landing`` and return the errors table."""
-    spark, work = landing.spark, scratch_folder(landing.spark)
+    spark = landing.spark
+    errors, state = scratch_folder(spark), scratch_folder(spark)
     deliveries = stream(spark, data_dir, "bet_messages")
-    start_ingest(deliveries, landing.path, f"{work}/errors", f"{work}/state").awaitTermination()
-    return Table.open(spark, f"{work}/errors", REJECTS)
+    start_ingest(deliveries, landing.path, errors, state, dead_letters).awaitTermination()
+    return Table.open(spark, errors, REJECTS)
 
 
 def stream_ingest_bets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ SELECT {BET_COLUMNS_SQL} FROM assessed WHERE reason IS NULL
 
 def stream_ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the deliveries that could not land, with the reason."""
-    errors = _ingest_into(Table.create(spark, scratch_folder(spark), BETS), data_dir)
+    landing = Table.create(spark, scratch_folder(spark), BETS)
+    errors = _ingest_into(landing, data_dir, dead_letters=scratch_folder(spark))
     return errors.read().select(*REJECTS.columns)
 
 

@@ -1,7 +1,6 @@
 """Upkeep of the landing table, and what its repeated rows do to the figures."""
 
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,9 +119,8 @@ WHERE bet_id IS NULL OR user_id IS NULL
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily totals from the history, then merge in each of the last two nights' loads."""
     bets, target = table(spark, data_dir, "live_bets"), scratch_folder(spark)
-    cuts = [None, AS_OF - timedelta(days=2), AS_OF - timedelta(days=1), None]
-    for loaded_from, loaded_before in pairwise(cuts):
-        totals = derived.update_daily_totals(bets, target, loaded_from, loaded_before)
+    for loaded_before in (AS_OF - timedelta(days=2), AS_OF - timedelta(days=1), None):
+        totals = derived.update_daily_totals(bets, target, loaded_before)
     return semantic.as_measures(totals.read())
 
 

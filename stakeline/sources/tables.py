@@ -28,6 +28,8 @@ from stakeline.sources.folder import Folder
 
 ROWS_PER_FILE = 4_000_000
 APPENDED_FOLDERS = "data/write=append-*"
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -57,7 +59,7 @@ class _Version:
 
 def is_versioned(folder: Folder) -> bool:
     """Whether the folder holds a ``Table`` rather than plain Parquet."""
-    return folder.exists(_version_file(0))
+    return not folder.is_file() and folder.exists(_version_file(0))
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -268,7 +270,8 @@ class Table:
     def _folders_of(self, version: _Version, partitions: Collection | None) -> list[str]:
         if partitions is None:
             return version.folders
-        wanted = {f"{self.layout.partition}={value}" for value in partitions}
+        names = (_NULL_PARTITION if value is None else value for value in partitions)
+        wanted = {f"{self.layout.partition}={name}" for name in names}
         return [folder for folder in version.folders if folder.rpartition("/")[2] in wanted]
 
     def _checked(self) -> Self:

@@ -46,8 +46,8 @@ def start_watermarked_minutes(
 class ClosedMinutes:
     """Publishes each minute's totals when the landing clock passes the end of its grace period.
 
-    The clock is the latest ``load_ts`` seen. The platform sets that itself, so a sender's fast
-    clock closes nothing early.
+    The clock is the latest ``load_ts`` seen, but never ahead of the present, so an event that is
+    dated in the future closes nothing early.
 
     Attributes:
         published: the closed minutes. Only ever appended to.

@@ -88,6 +88,16 @@ def test_derived_tables(spark, run, sources, tmp_path):
     assert values(read_table(spark, tmp_path / "totals", DAILY_TOTALS), "bets") == [2]
 
 
+def test_a_reader_without_grants_sees_nothing(run, sources):
+    run("create-table --kind row_grants --target @rows")
+    run("create-table --kind column_grants --target @columns")
+    games = f"explore --landing {sources}/bets --dimensions game_id"
+    assert " g|" in run(games)
+    assert " g|" not in run(f"{games} --reader ana --row-grants @rows --column-grants @columns")
+    with pytest.raises(SystemExit, match="together"):
+        run(f"{games} --reader ana")
+
+
 def test_a_refused_backfill_fails_the_command(run, tmp_path):
     (tmp_path / "backfill").mkdir()
     (tmp_path / "backfill" / "a.json").write_text(message(odds=None))

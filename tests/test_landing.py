@@ -1,7 +1,5 @@
 """Jobs that move rows between tables lose none and double none, wherever they are stopped."""
 
-from itertools import pairwise
-
 import pytest
 
 from stakeline.operators import dedupe, ingest
@@ -63,6 +61,12 @@ def test_quarantine(spark, bets, tmp_path, commit):
     assert quarantine().count() == 4
 
 
+def test_quarantine_reaches_imported_rows_that_have_no_event_day(spark, bets, tmp_path):
+    bets.append(frame(BETS, [bet(event_ts=None, bet_id=None), bet(event_ts=None)]))
+    assert landing.quarantine_null_keys(spark, bets.path, tmp_path / "quarantine").count() == 1
+    assert values(bets.read(), "bet_id") == ["b"]
+
+
 @pytest.mark.parametrize("commit", [1, 2, 3])
 def test_dead_letter_replay(spark, bets, tmp_path, commit):
     errors = Table.create(spark, tmp_path / "errors", REJECTS)
@@ -99,13 +103,13 @@ def test_an_increment_applies_once_and_rewrites_only_its_days(spark, tmp_path):
             bet(event_ts=ago(days=5), country=None, load_ts=ago(days=1), odds=4.0),
         ],
     )
-    history, last_day = pairwise([None, ago(days=1), ago()])
-    totals = derived.update_daily_totals(rows, tmp_path / "totals", *history)
+    history, last_day = ago(days=1), ago()
+    totals = derived.update_daily_totals(rows, tmp_path / "totals", history)
     untouched = totals.read([ago(days=9).date()]).inputFiles()
     with stopping():
-        derived.update_daily_totals(rows, totals.path, *last_day)
-    for period in (last_day, last_day, history):
-        derived.update_daily_totals(rows, totals.path, *period)
+        derived.update_daily_totals(rows, totals.path, last_day)
+    for loaded_before in (last_day, last_day, history, ago(days=-1), None):
+        derived.update_daily_totals(rows, totals.path, loaded_before)
     days = records(totals.read(), "event_date")
     assert [(day["bets"], day["avg_odds"]) for day in days] == [(1, 2.5), (2, 3.0)]
     assert totals.read([ago(days=9).date()]).inputFiles() == untouched

@@ -57,7 +57,11 @@ def brute_force(asked: np.ndarray, items: np.ndarray, k: int, within: float = 2)
     ]
 
 
-WAYS = {"broadcast": {}, "by cells": {"broadcast_bytes": 0, "tile_rows": 25}}
+WAYS = {
+    "broadcast": {},
+    "by cells": {"broadcast_bytes": 0, "tile_rows": 25},
+    "by bundles": {"broadcast_bytes": 0, "tile_rows": 250},
+}
 
 
 @pytest.mark.parametrize("way", WAYS)
