@@ -12,7 +12,7 @@ All functions take and return SQL text, for use with ``selectExpr`` or ``expr``.
 these long expressions anew for every batch, and as text they reach the JVM in one call.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from stakeline.schemas import MONEY
 
@@ -25,11 +25,14 @@ TIME_TEXT = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z| UTC|[+-]\d\d:\d\
 FIRST_EPOCH = "-62135596800"
 LAST_EPOCH = "253402300799.999999"
 
+# What ``parse_plain`` gives for a key that is not there.
+ABSENT = "' '"
+
 # A JSON string, or any other scalar where a value may stand. Nothing here backtracks.
 _STRING = r'(?<!\\)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-_OTHER_SCALAR = (
-    r"(?<![^\s\[:,])(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null)(?!\s*+:)"
-)
+_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
+_OTHER_SCALAR = rf"(?<![^\s\[:,])({_SCALAR})(?!\s*+:)"
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]++"'
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'corrupt')"""
 
@@ -42,6 +45,19 @@ def parse_object(text: str) -> str:
     return _parse(text, "map<string, string>", '{"end": ""}', "map_contains_key({}, 'end')")
 
 
+def parse_plain(text: str, keys: Sequence[str]) -> str:
+    """A shortcut for the usual record, which a single pattern can check and take apart.
+
+    That is an object on one line, with no other keys than ``keys`` and no nested values, escapes or
+    empty strings. Gives the token of each key's last value, or ``ABSENT``; null for any other text.
+    """
+    members = "|".join(f'{key}": ?({_PLAIN_STRING}|{_SCALAR})' for key in keys)
+    record = rf'\A\{{(?:"(?:{members})(?:, ?(?=")|(?=\}})))*+\}}\z'
+    one_per_line = "".join(rf"${group + 1} \n" for group in range(len(keys)))
+    lines = f"nullif(regexp_replace({text}, r'{record}', '{one_per_line}'), {text})"
+    return rf"""split(replace(replace({lines}, '" \n', '\n'), '"', ' '), '\n')"""
+
+
 def parse_array(text: str) -> str:
     """The tokens of the elements of a JSON array; otherwise null."""
     return _parse(text, "array<string>", '["end"]', "{} = array('end')")

@@ -23,7 +23,7 @@ def folder_loads(lines: DataFrame) -> DataFrame:
 def assess_lines(lines: DataFrame) -> DataFrame:
     """Add the 13 bet columns and a ``reason``, null if sound, to each line that is not blank."""
     filled = spread(lines.where(r"line_text RLIKE r'\S'"))
-    typed = validation.conform(validation.read_objects(filled, "line_text"))
+    typed = validation.conform(filled, "line_text")
     return fenced(typed.select(*lines.columns, *BET_COLUMNS, "reason"))
 
 

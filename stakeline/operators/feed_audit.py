@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import json_values, times
 from stakeline.operators import ingest, validation
-from stakeline.operators.relational import spread
+from stakeline.operators.relational import fenced, spread
 from stakeline.schemas import BET_COLUMNS
 
 # The broker delivers a message again if it has not been acknowledged within this time.
@@ -74,7 +74,7 @@ def redeliveries(deliveries: DataFrame, memory: timedelta = DEDUPE_MEMORY) -> Da
 def field_profile(deliveries: DataFrame) -> DataFrame:
     """Which top-level keys arrive with which JSON types, how often and since when."""
     payloads = spread(deliveries.select("received_ts", "payload"))
-    objects = validation.read_objects(payloads, "payload").where("reason IS NULL")
+    objects = fenced(validation.read_objects(payloads, "payload")).where("reason IS NULL")
     fields = objects.withColumn("key", F.explode(F.array_distinct("keys"))).selectExpr(
         "received_ts",
         f"{json_values.string_of('key')} AS field",

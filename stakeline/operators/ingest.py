@@ -64,7 +64,8 @@ def assess(deliveries: DataFrame, drop_unknown: bool = False, audit: bool = Fals
         extra += [f"{applies} AS {rule}" for rule, applies in ENRICHMENT_RULES.items()]
         extra += [f"{validation.faulty_keys(_REQUIRED_KEYS)} AS faulty_keys"]
     typed = validation.conform(
-        validation.read_objects(spread(deliveries), "payload"),
+        spread(deliveries),
+        "payload",
         required_keys=_REQUIRED_KEYS,
         conversions={"event_ts": _EVENT_TIME},
         allow_unknown=drop_unknown,

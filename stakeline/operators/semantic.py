@@ -1,21 +1,17 @@
 """The semantic layer: named dimensions, time frames and measures, and explores over them."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
 from stakeline.operators.relational import top_rows
 from stakeline.operators.totals import add_up, event_period, totals_by
 
-log = logging.getLogger(__name__)
-
 DIMENSIONS = ("bet_id", "user_id", "game_id", "sport", "country", "channel", "status")
 
 # Weeks start on Monday.
@@ -29,17 +25,13 @@ TIME_FRAMES = {
 }
 DAY_FRAMES = ("date", "week", "month")
 
+# Each measure is one of the additive ``totals.TOTALS``, so it can be rolled up from finer groups.
 MEASURES = {
-    "bets_count": "count(*)",
-    "total_stake": "sum(stake_amount)",
-    "total_payout": "sum(payout)",
-    "avg_odds": "avg(odds)",
+    "bets_count": "bets",
+    "total_stake": "stake",
+    "total_payout": "payout",
+    "avg_odds": "avg_odds",
 }
-_MEASURED_COLUMNS = ("stake_amount", "payout", "odds")
-
-# Saved explores become part of the query plan. More than this many are refused rather than cut.
-MAX_SAVED_EXPLORES = 1000
-EXPLORES_PER_SCAN = 25
 
 
 @dataclass(frozen=True)
@@ -60,16 +52,6 @@ class Explore:
     filters: Mapping[str, Sequence[str | None]] = field(default_factory=dict)
     since: datetime | None = None
 
-    @classmethod
-    def from_saved(cls, saved: Row) -> Self:
-        filters = {}
-        for condition in saved.filters or ():
-            name, wanted = condition or (None, None)
-            filters.setdefault(name, []).append(wanted)
-        since = None if saved.since_micros is None else times.from_micros(saved.since_micros)
-        dimensions, measures = saved.dimension_names or (), saved.measure_names or ()
-        return cls(dimensions, measures, saved.time_frame, filters, since)
-
     def problems(self) -> list[str]:
         """The names that the semantic layer doesn't know. An explore without any is valid."""
         asked = {
@@ -98,10 +80,10 @@ def explore(bets: DataFrame, request: Explore) -> DataFrame:
         raise ValueError(", ".join(problems))
     keys = list(dict.fromkeys(request.dimensions))
     if request.time_frame:
-        keys.insert(0, F.expr(f"{TIME_FRAMES[request.time_frame]} AS period"))
+        keys.insert(0, F.expr(TIME_FRAMES[request.time_frame]).alias("period"))
     if request.since:
         bets = times.since(bets, request.since)
-    groups = bets.where(request.condition()).groupBy(*keys).agg(*_measures())
+    groups = as_measures(totals_by(bets.where(request.condition()), *keys))
     return groups.drop(*(name for name in MEASURES if name not in request.measures))
 
 
@@ -112,40 +94,6 @@ def explore_top(bets: DataFrame, request: Explore, measure: str, k: int) -> Data
     return leaders.select(dimension, "place", *request.measures)
 
 
-def explore_many(bets: DataFrame, requests: Mapping[int, Explore]) -> DataFrame:
-    """Answer valid explores together, sharing one scan and one shuffle among many of them.
-
-    The result has ``explore_id``, ``period`` and every dimension and measure, null where an explore
-    did not ask for it.
-    """
-    items = list(requests.items())
-    if not items:
-        return _explore_together(bets, [(0, Explore())]).limit(0)
-    starts = range(0, len(items), EXPLORES_PER_SCAN)
-    scans = (_explore_together(bets, items[start : start + EXPLORES_PER_SCAN]) for start in starts)
-    return reduce(DataFrame.unionByName, scans)
-
-
-def load_explores(saved: DataFrame) -> dict[int, Explore]:
-    """The definitions in a table of saved explores by id, valid or not."""
-    definitions = saved.selectExpr("* EXCEPT (since_ts)", "unix_micros(since_ts) AS since_micros")
-    rows = definitions.take(MAX_SAVED_EXPLORES + 1)
-    if len(rows) > MAX_SAVED_EXPLORES:
-        raise ValueError(f"Run at most {MAX_SAVED_EXPLORES} saved explores at a time")
-    return {row.explore_id: Explore.from_saved(row) for row in rows}
-
-
-def run_saved(bets: DataFrame, saved: DataFrame) -> DataFrame:
-    """The rows of every saved explore. An invalid one is logged and doesn't stop the others."""
-    valid = {}
-    for explore_id, request in load_explores(saved).items():
-        if problems := request.problems():
-            log.warning("Explore %d is skipped: %s", explore_id, ", ".join(problems))
-        else:
-            valid[explore_id] = request
-    return explore_many(bets, valid)
-
-
 def calendar_trends(bets: DataFrame, dimension: str) -> DataFrame:
     """All measures by ``dimension`` per hour, day, week and month, added up from hourly totals."""
     hours = totals_by(bets, event_period("hour", "event_ts"), dimension)
@@ -156,7 +104,7 @@ def calendar_trends(bets: DataFrame, dimension: str) -> DataFrame:
 
 def as_measures(totals: DataFrame) -> DataFrame:
     """Rows of additive totals under the names of the ``MEASURES``."""
-    names = {"bets": "bets_count", "stake": "total_stake", "payout": "total_payout"}
+    names = {total: measure for measure, total in MEASURES.items()}
     return totals.drop("odds_sum").withColumnsRenamed(names)
 
 
@@ -177,39 +125,3 @@ def filter_values(bets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .groupBy("dimension_name", "dimension_value")
         .agg(F.count("*").alias("bets_count"), F.max("event_ts").alias("last_event_ts"))
     )
-
-
-def _measures() -> list[Column]:
-    return [F.expr(sql).alias(name) for name, sql in MEASURES.items()]
-
-
-def _group_key(explore_id: int, request: Explore) -> Column:
-    period = TIME_FRAMES.get(request.time_frame, "timestamp(NULL)")
-    values = (
-        f"{name if name in request.dimensions else 'string(NULL)'} AS {name}" for name in DIMENSIONS
-    )
-    return F.expr(f"struct({explore_id:d}L AS explore_id, {period} AS period, {', '.join(values)})")
-
-
-def _explore_together(bets: DataFrame, requests: list[tuple[int, Explore]]) -> DataFrame:
-    if all(request.since for _, request in requests):
-        bets = times.since(bets, min(request.since for _, request in requests))
-    keys = ["explore_id", "period", *DIMENSIONS]
-    groups_of_bet = F.array(*(F.when(r.condition(), _group_key(i, r)) for i, r in requests))
-    keyed = bets.select(F.inline(groups_of_bet), *_MEASURED_COLUMNS)
-
-    # An explore with nothing to group by has its one row even when no bet passes its filters. A
-    # blank row sees to that, and is taken off the count again.
-    ungrouped = [i for i, request in requests if not (request.dimensions or request.time_frame)]
-    ids = F.explode(F.lit(ungrouped).cast("array<bigint>")).alias("explore_id")
-    rows = keyed.where("explore_id IS NOT NULL").unionByName(
-        bets.sparkSession.range(0, 1, 1, 1).select(ids), allowMissingColumns=True
-    )
-    bets_count = F.col("bets_count") - F.col("explore_id").isin(ungrouped).cast("int")
-    groups = rows.groupBy(*keys).agg(*_measures()).withColumn("bets_count", bets_count)
-
-    def if_asked(measure: str) -> Column:
-        askers = [i for i, request in requests if measure in request.measures]
-        return F.when(F.col("explore_id").isin(askers), F.col(measure)).alias(measure)
-
-    return groups.select(*keys, *map(if_asked, MEASURES))

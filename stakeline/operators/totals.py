@@ -13,6 +13,7 @@ TOTALS = {
     "odds_sum": "double",
     "avg_odds": "double",
 }
+TOTALLED_COLUMNS = ("stake_amount", "payout", "odds")
 
 
 def totals_by(bets: DataFrame, *keys: str | Column) -> DataFrame:

@@ -9,15 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stakeline.functions import json_values
-from stakeline.functions.json_values import is_null, key_token
+from stakeline.functions.json_values import ABSENT, is_null, key_token
 from stakeline.operators.relational import fenced
 from stakeline.schemas import BET_COLUMNS, BETS, REQUIRED_BET_COLUMNS
 
 _FAULT_ORDER = ("missing_key", "unknown_field", "null_required", "bad_value")
 _TOKENS = {name: f"given_{name}" for name in BET_COLUMNS}
-_UNKNOWN_KEYS = f"array_except(keys, array({', '.join(map(key_token, BET_COLUMNS))}))"
+_KNOWN_KEYS = f"array({', '.join(map(key_token, BET_COLUMNS))})"
+_UNKNOWN_KEYS = f"coalesce(array_except(keys, {_KNOWN_KEYS}), array())"
 
-# SQL over the output of ``read_objects``: the keys that name no bet column, in code-point order.
+# SQL over the output of ``conform``: the keys that name no bet column, in code-point order.
 UNKNOWN_KEY_NAMES = f"sort_array(transform({_UNKNOWN_KEYS}, key -> {json_values.string_of('key')}))"
 
 
@@ -30,14 +31,13 @@ def read_objects(records: DataFrame, column: str) -> DataFrame:
     """
     text = f"CAST({column} AS string)"
     parsed = records.selectExpr("*", f"{json_values.parse_object(text)} AS members")
-    objects = parsed.selectExpr(
+    return parsed.selectExpr(
         *records.columns,
         "reverse(map_keys(members)) AS keys",
         "reverse(map_values(members)) AS values",
         f"""CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8' WHEN members IS NOT NULL THEN NULL
             WHEN {json_values.is_json(text)} THEN 'not_object' ELSE 'malformed' END AS reason""",
     )
-    return fenced(objects)
 
 
 def value_of(key: str) -> str:
@@ -46,12 +46,13 @@ def value_of(key: str) -> str:
 
 
 def conform(
-    objects: DataFrame,
+    records: DataFrame,
+    column: str,
     required_keys: Sequence[str] = REQUIRED_BET_COLUMNS,
     conversions: Mapping[str, str] | None = None,
     allow_unknown: bool = False,
 ) -> DataFrame:
-    """Convert the output of ``read_objects`` to the 13 bet columns and complete ``reason``.
+    """Add the 13 bet columns from the JSON text or bytes in ``column``, and a ``reason``.
 
     ``reason`` stays null for a sound record. Otherwise it is the first that applies of the parse
     faults, missing_key, unknown_field, null_required and bad_value. ``given_<column>`` keeps the
@@ -70,9 +71,8 @@ def conform(
     tests["unknown_field"] = "false" if allow_unknown else f"size({_UNKNOWN_KEYS}) > 0"
     checks = " ".join(f"WHEN {tests[fault]} THEN '{fault}'" for fault in _FAULT_ORDER)
 
-    lookups = (f"{value_of(key_token(name))} AS {token}" for name, token in _TOKENS.items())
     # The fences also split the generated code into methods small enough for the JVM to compile.
-    given = fenced(objects.selectExpr("*", *lookups))
+    given = fenced(_with_tokens(records, column))
     typed = fenced(given.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())))
     return typed.selectExpr("* EXCEPT (reason)", f"coalesce(reason, CASE {checks} END) AS reason")
 
@@ -87,6 +87,23 @@ def faulty_keys(required_keys: Sequence[str] = REQUIRED_BET_COLUMNS) -> str:
     return f"CASE reason {cases} END"
 
 
+def _with_tokens(records: DataFrame, column: str) -> DataFrame:
+    """Add ``given_<column>`` for each bet column. Only unusual records need the full parser."""
+    plain = json_values.parse_plain(f"try_validate_utf8(CAST({column} AS string))", BET_COLUMNS)
+    sorted_out = fenced(records.selectExpr("*", f"{plain} AS plain"))
+    objects = read_objects(sorted_out, f"nvl2(plain, NULL, {column})").selectExpr(
+        *sorted_out.columns,
+        "keys",
+        "nvl2(plain, NULL, reason) AS reason",
+        f"nvl2(plain, NULL, transform({_KNOWN_KEYS}, key -> {value_of('key')})) AS parsed",
+    )
+    tokens = (
+        f"coalesce(nullif(plain[{position}], {ABSENT}), parsed[{position}]) AS {token}"
+        for position, token in enumerate(_TOKENS.values())
+    )
+    return fenced(objects).selectExpr("* EXCEPT (plain, parsed)", *tokens)
+
+
 def _faults(required_keys: Sequence[str]) -> dict[str, dict[str, str]]:
     """For each fault that a bet column can have, the SQL test by column."""
     return {

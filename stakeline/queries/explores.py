@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.operators import reports, semantic
+from stakeline.operators import reports, saved_explores, semantic
 from stakeline.operators.semantic import MEASURES, Explore, explore
 from stakeline.queries.dataset import AS_OF, NOW, table
 from stakeline.queries.reports import RECENT_FACTS_SQL
@@ -116,7 +116,7 @@ EXPLORE_FILTER_VALUES_SQL = " UNION ALL ".join(
 def run_saved_explores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every saved explore. An invalid one is logged and doesn't stop the others."""
     saved = table(spark, data_dir, "saved_explores")
-    return semantic.run_saved(table(spark, data_dir, "live_bets"), saved)
+    return saved_explores.run_saved(table(spark, data_dir, "live_bets"), saved)
 
 
 _PASSES_FILTERS_SQL = " AND ".join(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakeline.operators import governance, semantic
+from stakeline.operators import governance, saved_explores
 from stakeline.plans import derived
 from stakeline.queries.dataset import AS_OF, NOW, table
 from stakeline.queries.explores import saved_explores_sql
@@ -86,7 +86,7 @@ def governed_explores(
     grants = (table(spark, data_dir, name) for name in ("row_grants", "column_grants"))
     bets = table(spark, data_dir, "live_bets")
     view = governance.create_reader_view("granted_bets", bets, reader, *grants)
-    return semantic.run_saved(view, table(spark, data_dir, "saved_explores"))
+    return saved_explores.run_saved(view, table(spark, data_dir, "saved_explores"))
 
 
 GOVERNED_EXPLORES_SQL = saved_explores_sql(f"({COLUMN_POLICY_SQL} WHERE {_GRANTED_ROWS_SQL})")

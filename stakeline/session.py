@@ -23,6 +23,8 @@ _START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams checkpoint in every batch, so Spark must clear the checkpoints it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column makes each batch much slower to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

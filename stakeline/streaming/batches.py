@@ -33,7 +33,8 @@ def start_batches(
     """Start ``stream``, passing each batch to ``write`` with the key for its table changes.
 
     After a stop Spark runs the unfinished batch again, with the same rows and so the same key.
-    Tables that already have it skip it.
+    Tables that already have it skip it. Spark cannot see which columns ``write`` uses, so select
+    them in ``stream`` to keep the others from being read.
 
     Args:
         state: the folder from which the stream resumes.

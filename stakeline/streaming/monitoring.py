@@ -45,10 +45,9 @@ def start_feed_health(
     table = Table.create(deliveries.sparkSession, target, FEED_HEALTH)
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
-        minutes = feed_audit.add_up_health(feed_audit.health_per_delivery(batch))
-        table.merge(minutes, feed_audit.add_up_health, key)
+        table.merge(feed_audit.add_up_health(batch), feed_audit.add_up_health, key)
 
-    return start_batches(deliveries, state, upsert, every)
+    return start_batches(feed_audit.health_per_delivery(deliveries), state, upsert, every)
 
 
 def start_quality_monitor(
@@ -67,7 +66,7 @@ def start_quality_monitor(
     def revise(batch: DataFrame, key: WriteKey) -> None:
         table.merge(_rows_seen(batch, checks), _verdicts, key)
 
-    return start_batches(bets, state, revise, every)
+    return start_batches(bets.select("event_ts", "bet_id", "user_id"), state, revise, every)
 
 
 def _rows_seen(bets: DataFrame, checks: RunTimes) -> DataFrame:

@@ -12,7 +12,7 @@ from stakeline.functions.times import HOUR
 from stakeline.operators import ingest
 from stakeline.operators.relational import top_per_key
 from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW, highest_stake_first
-from stakeline.operators.totals import TOTALS, add_up, event_period, totals_by
+from stakeline.operators.totals import TOTALLED_COLUMNS, TOTALS, add_up, event_period, totals_by
 from stakeline.schemas import MONEY, Layout
 from stakeline.session import cached
 from stakeline.sources.tables import Table, WriteKey
@@ -39,6 +39,8 @@ GAME_RANKINGS = Layout(
     }
 )
 
+_GAME_COLUMNS = ("event_ts", "game_id", *TOTALLED_COLUMNS)
+
 
 def start_hot_window(
     bets: DataFrame, target: str, state: str, every: str | None = None
@@ -50,7 +52,7 @@ def start_hot_window(
         minutes = totals_by(batch, event_period("minute", "minute"), "game_id")
         table.merge(minutes, lambda totals: add_up(totals, "minute", "game_id"), key)
 
-    return start_batches(bets, state, upsert, every)
+    return start_batches(bets.select(*_GAME_COLUMNS), state, upsert, every)
 
 
 def start_country_totals(
@@ -62,7 +64,7 @@ def start_country_totals(
     """
     table = Table.create(deliveries.sparkSession, target, COUNTRY_HOURS)
     identity = "message_id", "received_ts", "delivery_id", "reason"
-    counted = "event_ts", "country", "stake_amount", "payout", "odds"
+    counted = "event_ts", "country", *TOTALLED_COLUMNS
     messages = first_deliveries(ingest.assess(deliveries).select(*identity, *counted))
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
@@ -94,7 +96,7 @@ def start_top_games(
                 key=key,
             )
 
-    return start_batches(bets, state, rerank, every)
+    return start_batches(bets.select(*_GAME_COLUMNS), state, rerank, every)
 
 
 def _in_windows(hours: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             # Hundreds of tiny jobs and streams can then share compiled code and Python workers.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },

@@ -4,6 +4,7 @@ import json
 import random
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -100,11 +101,27 @@ TEXTS = """ .5|5.|+1e+2|1e|.|1 2|1_000|١٢|12,50|NaN|Infinity|0x1p4|2f|1\n||é\
     |1582-10-10|9999-12-31T23:59:59.999999Z| 2025-08-13""".replace("\n    ", "").split("|")
 
 
+def assert_plain_rules(payloads: list[bytes]) -> None:
+    # A leading space changes nothing, except that it keeps a message from the parser's shortcut.
+    payloads = payloads + [b" " + payload for payload in payloads]
+    for payload, outcome in zip(payloads, outcomes(payloads), strict=True):
+        assert outcome == plain_ingest.ingest(payload, NOW), payload
+
+
 def test_every_value_in_every_column_matches_the_plain_rules(spark):
     candidates = [*map(Raw, NUMBERS), *NUMBERS, *TEXTS, None, True, False, [], {"a": 1}, ABSENT]
     payloads = [message(**{name: value}).encode() for name in BET_COLUMNS for value in candidates]
-    for payload, outcome in zip(payloads, outcomes(payloads), strict=True):
-        assert outcome == plain_ingest.ingest(payload, NOW), payload
+    assert_plain_rules(payloads)
+
+
+def test_a_repeated_key_keeps_its_last_value_whatever_the_types(spark):
+    given = '"7"', "8", "9.5", "null", '""', "[]"
+    payloads = [
+        f'{message()[:-1]}, "{key}": {first}, "{key}": {last}}}'.encode()
+        for key in ("sport", "payout")
+        for first, last in product(given, given)
+    ]
+    assert_plain_rules([*payloads, (message()[:-1] + ', "odds": 3' * 50_000 + "}").encode()])
 
 
 def test_randomly_damaged_messages_match_the_plain_rules(spark):
@@ -119,14 +136,14 @@ def test_randomly_damaged_messages_match_the_plain_rules(spark):
                 b'{}[]",:\\ \n\x00\xff019.-e/', k=rng.randrange(3)
             )
         payloads.append(bytes(damaged))
-    for payload, outcome in zip(payloads, outcomes(payloads), strict=True):
-        assert outcome == plain_ingest.ingest(payload, NOW), payload
+    assert_plain_rules(payloads)
 
 
 def test_each_message_is_parsed_once_and_without_python(spark):
     plan = plan_of(ingest.accepted(ingest.assess(sample_feed.sample_deliveries(spark, 100))))
     # The second parse runs only for a message that the first found to be no object.
     assert plan.count("from_json(") == 2
+    assert plan.count('stake_amount": ?') == 1
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
 
 

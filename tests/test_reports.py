@@ -1,10 +1,10 @@
 """Parameters of the reports, the semantic layer and the access policies."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
 
-from stakeline.operators import governance, reports, semantic
+from stakeline.operators import governance, reports, saved_explores
 from stakeline.operators.semantic import Explore, explore
 from stakeline.schemas import BETS, COLUMN_GRANTS, ROW_GRANTS, SAVED_EXPLORES
 from tests.builders import NOW, ago, bet, frame, records, values
@@ -48,10 +48,18 @@ def test_an_invalid_explore_names_all_its_problems(bets):
         explore(bets, Explore(["device"], ["profit"], "year"))
 
 
+def test_weeks_and_months_answered_together_split_a_week_between_months(spark):
+    thursday, friday = datetime(2025, 7, 31, tzinfo=UTC), datetime(2025, 8, 1, tzinfo=UTC)
+    rows = frame(BETS, [bet(event_ts=thursday), bet(event_ts=friday)])
+    requests = {1: Explore(time_frame="week"), 2: Explore(time_frame="month")}
+    groups = records(saved_explores.explore_many(rows, requests), "explore_id")
+    assert [(row["explore_id"], row["bets_count"]) for row in groups] == [(1, 2), (2, 1), (2, 1)]
+
+
 def test_too_many_saved_explores_are_refused_rather_than_cut(spark):
-    ids = range(semantic.MAX_SAVED_EXPLORES + 1)
+    ids = range(saved_explores.MAX_SAVED_EXPLORES + 1)
     with pytest.raises(ValueError, match="at most"):
-        semantic.load_explores(frame(SAVED_EXPLORES, ({"explore_id": number} for number in ids)))
+        saved_explores.load_explores(frame(SAVED_EXPLORES, ({"explore_id": n} for n in ids)))
 
 
 def test_a_report_reads_a_readers_view_in_place_of_the_table(spark, bets):
