@@ -56,12 +56,12 @@ def build_cells(items: DataFrame, settled: float = SETTLED) -> CellIndex:
 
     vectors = items.select("embedding")
     centres = _seeds(vectors, math.isqrt(count - 1) + 1)
-    tally = _tally(vectors, centres, centres)
+    tally = _tally(vectors, count, centres, centres)
     for _ in range(MAX_PASSES):
         sums, sizes = tally[:, :-2], tally[:, -2]
         means = matrices.normalised(np.where(sums.any(axis=1, keepdims=True), sums, centres))
         moved = np.rint(means * GRID)
-        tally = _tally(vectors, centres, moved)
+        tally = _tally(vectors, count, centres, moved)
         if count - tally[:, -1].sum() >= settled * count:
             return CellIndex(means, sizes, _assign(items, centres, means))
         centres = moved
@@ -100,20 +100,23 @@ def _seeds(vectors: DataFrame, cells: int) -> np.ndarray:
     return matrices.to_matrix(chosen.toArrow()["seed"])
 
 
-def _tally(vectors: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Assign each vector to its nearest centre.
+def _tally(vectors: DataFrame, count: int, earlier: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Assign each of ``count`` vectors to its nearest centre.
 
     Returns a row per cell: the sum of its vectors, their number, and how many of them were in a
     worse cell under the ``earlier`` centres.
     """
     shared = vectors.sparkSession.sparkContext.broadcast((earlier, centres))
+    # The finest grid on which the sum of all vectors still fits in 64 bits.
+    fine_grid = 2.0 ** (62 - count.bit_length())
 
     def add_batch(tally: np.ndarray, batch: pa.RecordBatch) -> None:
         old, new = shared.value
-        points = np.rint(matrices.unit_rows(batch["embedding"]) * GRID)
+        units = matrices.unit_rows(batch["embedding"])
+        points, terms = np.rint(units * GRID), np.rint(units * fine_grid)
         left, joined = matrices.closest_centre(points, old), matrices.closest_centre(points, new)
         gain = (points * (new[joined] - new[left])).sum(axis=1) / GRID**2
-        counted = np.column_stack([points, np.ones(len(points)), gain > _TOLERANCE])
+        counted = np.column_stack([terms, np.ones(len(points)), gain > _TOLERANCE])
         np.add.at(tally, joined, counted.astype(np.int64))
 
     try:

@@ -3,9 +3,9 @@
 import re
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.session import configure
@@ -13,6 +13,10 @@ from stakeline.sources.folder import Folder
 
 _NO_LINES = "load string, file_path string, line_no bigint, line_text string"
 
+# Plain names have a dot and plain folders have none, so no file can stand in a folder's way.
+_PLAIN_FOLDER = r"\A(?=.{1,64}\z)\p{Alnum}[\w-]*(/\p{Alnum}[\w-]*)*\z"
+_PLAIN_NAME = r"\A(?=.{1,100}\z)\p{Alnum}[\w-]*\.[\w.-]*\z"
+
 
 def read_loads(
     spark: SparkSession, base: str, patterns: Sequence[str], numbered: bool = False
@@ -40,29 +44,47 @@ def read_loads(
 def restore_files(lines: DataFrame, base: str) -> list[str]:
     """Write a table of ``file_path``, ``line_no`` and ``line_text`` out as files under ``base``.
 
-    Each file becomes a folder of ordered parts, so a very large one is written by many tasks. Names
-    are escaped where they would be hidden, act as a glob or lead out of ``base``.
+    Each file becomes a folder of ordered parts, so a very large one is written by many tasks. A
+    folder or name that is not plain, and so might be hidden, act as a glob or lead out of ``base``,
+    is replaced by its hash.
 
     Returns the relative paths that were written.
     """
     folder = Folder(lines.sparkSession, base)
-    ordered = lines.repartitionByRange("file_path", "line_no").sortWithinPartitions(
-        "file_path", "line_no"
-    )
-    # A line feed inside a line would split it. To JSON, a carriage return means just the same.
-    texts = ordered.select("file_path", F.translate("line_text", "\n", "\r").alias("line_text"))
-    texts.write.partitionBy("file_path").text(folder / "_parts")
+    stored = lines.select(_storable_path(), "line_no", _storable_text())
+    order = "file_path", "line_no"
+    ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
+    ordered.write.partitionBy("file_path").text(folder / "_parts")
     restored = []
     for name in folder.children("_parts"):
-        path = _safe_path(unquote(name.removeprefix("file_path=")))
+        path = unquote(name.removeprefix("file_path="))
         if not folder.move(f"_parts/{name}", path):
             raise FileExistsError(folder / path)
         restored.append(path)
     return restored
 
 
-def _safe_path(path: str) -> str:
-    return re.sub(r"(?<![^/])(?=[._/])", "%", quote(path))
+def _storable_path() -> Column:
+    parent = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
+    name = F.substring_index("file_path", "/", -1)
+    extension = F.regexp_extract(name, r"\.(\w{1,8})\z", 1)
+    hashed_parent = F.when(parent != "", F.format_string("~%s", F.md5(parent)))
+    hashed_name = F.format_string("~%s.%s", F.md5(name), extension)
+    return F.concat_ws(
+        "/",
+        F.when(parent.rlike(_PLAIN_FOLDER), parent).otherwise(hashed_parent),
+        F.when(name.rlike(_PLAIN_NAME), name).otherwise(hashed_name),
+    ).alias("file_path")
+
+
+def _storable_text() -> Column:
+    """The line in a form that a file gives back whole, and that means the same as JSON.
+
+    A line feed would split it, and a byte order mark is skipped if a part starts with it.
+    """
+    unbroken = F.replace("line_text", F.lit("\n"), F.lit("\r"))
+    starts_with_mark = unbroken.startswith("\N{BYTE ORDER MARK}")
+    return F.concat_ws("", F.when(starts_with_mark, " "), unbroken).alias("line_text")
 
 
 def _read_matches(spark: SparkSession, folder: Folder, pattern: str, numbered: bool) -> DataFrame:

@@ -135,6 +135,13 @@ def _lines(rng: random.Random, bets: list[dict]) -> list[dict]:
         "backfill/2025-08-02/b.json": [message(**fault) for fault in _FAULTS] + ["[]", "{"],
         "backfill/2025-08-03/notes.txt": ["no bets"],
         "backfill/../../outside/a.json": sound(2),
+        "backfill/a.json/inside.json": [message(bet_id="in a folder named like a file")],
+        "backfill/b.json/notes.txt": ["{"],
+        f"backfill/long/{'ż' * 300}.json": [message(bet_id="long name")],
+        "backfill/long/.json": [message(bet_id="no name")],
+        "backfill/marked/a.json": ["\N{BYTE ORDER MARK}" + message(), message(bet_id="refused")],
+        "/rooted.json": [message(bet_id="rooted")],
+        "": [message(bet_id="no path")],
     }
     return [
         {"file_path": path, "line_no": number, "line_text": text}

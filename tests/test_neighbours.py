@@ -167,6 +167,15 @@ def test_cells_have_settled_around_their_means(spark, request, dataset):
     assert chunks.groupby(chunks.embedding.map(tuple)).cell.nunique().max() == 1
 
 
+def test_distances_to_the_centres_are_right_in_the_sixth_place(spark):
+    points = unit(cloud("topics", 10_000, seed=4))
+    members = records(build_cells(as_rows(spark, "item_id", points)).members, "item_id")
+    cells = np.array([row["cell"] for row in members])
+    means = unit(np.stack([points[cells == cell].mean(axis=0) for cell in cells]))
+    expected = np.maximum(1 - (points * means).sum(axis=1), 0).round(6)
+    assert [row["distance"] for row in members] == expected.tolist()
+
+
 def test_cells_do_not_depend_on_partitioning(spark):
     items = as_rows(spark, "item_id", cloud("copies", 500, seed=3))
     layouts = items.coalesce(1), items.repartition(7)
