@@ -91,8 +91,9 @@ def _read_matches(spark: SparkSession, folder: Folder, pattern: str, numbered: b
     text = spark.read.text(folder / pattern, lineSep="\n", recursiveFileLookup=True)
     # A file is named by as many path segments after the base as the pattern has.
     skipped, kept = (len(re.split("/+", path.strip("/"))) for path in (folder.path, pattern))
-    segments = f"slice(split(_metadata.file_path, '/+'), {skipped + 1}, {kept})"
-    file_path = f"url_decode(replace(array_join({segments}, '/'), '+', '%2B')) AS file_path"
+    segments = rf"\A(?:[^/]++/++){{{skipped}}}((?:[^/]++/){{{kept - 1}}}[^/]++)"
+    escaped = f"regexp_extract(_metadata.file_path, r'{segments}')"
+    file_path = f"url_decode(replace({escaped}, '+', '%2B')) AS file_path"
     if not numbered:
         return text.selectExpr(file_path, "value AS line_text")
     return _number_lines(
