@@ -24,6 +24,10 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
+    def size(self, name: str = "") -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def children(self, name: str = "") -> list[str]:
         """Names directly inside ``name``, without those that Spark treats as hidden."""
         if not self.exists(name):
@@ -45,12 +49,16 @@ class Folder:
     def publish_text(self, name: str, text: str) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is taken."""
         draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(self._at(draft), False)
+        self.write_bytes(draft, text.encode())
+        return self.move(draft, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        return self.move(draft, name)
 
     def move(self, source: str, target: str) -> bool:
         """Rename ``source`` without replacing anything. Returns False if ``target`` is taken."""
