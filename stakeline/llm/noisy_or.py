@@ -49,31 +49,30 @@ def sigmoid(logits: np.ndarray | float) -> np.ndarray:
     return np.exp(-_softplus(-logits))
 
 
-def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, sparsity: float) -> NoisyOr:
+def fit_noisy_or(bags: Bags, labels: np.ndarray, proven: np.ndarray, sparsity: float) -> NoisyOr:
     """Maximise the likelihood of the bags' labels under an L1 penalty, with no weight below 0.
 
-    Each step sees a random share of the instances. Otherwise one positive instance would explain its
-    bag, and nothing would be learned about the others in it.
+    At first each step sees only a random share of the instances. Otherwise one positive instance
+    would explain its bag, and nothing would be learned about the others in it. That also lends
+    weight to chance features, so a second fit on whole bags takes back what they do not earn.
 
     Args:
+        proven: for each feature, whether its tie to the label is beyond chance. Such features are
+            spared the penalty in the second fit.
         sparsity: the price of a unit of weight, per square root of the number of positive bags.
     """
     price = sparsity * math.sqrt(np.count_nonzero(labels))
     random = np.random.default_rng(0)
-    parameters = np.append(np.full(features, _START_WEIGHT), _START_LEAK)
-    optimiser = Adam(parameters)
-    for step in range(_STEPS):
-        seen = random.random(len(bags.instance_bag)) < _SHARE_SEEN
-        gradient = _gradient(NoisyOr(parameters[:-1], parameters[-1]), bags, labels, seen)
-        gradient[:-1] += price
-        optimiser.step(gradient, _STEP_SIZE * (1 - step / _STEPS))
-        parameters[:-1] = parameters[:-1].clip(0)
-
-    # In training the leak also stood in for the unseen instances, so it is measured afresh.
-    model = NoisyOr(parameters[:-1], -np.inf)
-    quiet = 1 - model.bag_probabilities(bags, model.instance_logits(bags))
-    odds = (quiet[labels].sum() + math.exp(_START_LEAK)) / (quiet[~labels].sum() + 1)
-    return model._replace(leak=min(0.0, math.log(odds)))
+    parameters = np.append(np.full(len(proven), _START_WEIGHT), _START_LEAK)
+    for share_seen, prices in ((_SHARE_SEEN, price), (1.0, price * ~proven)):
+        optimiser = Adam(parameters)
+        for step in range(_STEPS):
+            seen = random.random(len(bags.instance_bag)) < share_seen
+            gradient = _gradient(NoisyOr(parameters[:-1], parameters[-1]), bags, labels, seen)
+            gradient[:-1] += prices
+            optimiser.step(gradient, _STEP_SIZE * (1 - step / _STEPS))
+            parameters[:-1] = parameters[:-1].clip(0)
+    return NoisyOr(parameters[:-1], float(parameters[-1]))
 
 
 def _softplus(logits: np.ndarray | float) -> np.ndarray:

@@ -5,6 +5,7 @@ from document labels alone, through a noisy-or (``noisy_or``), and then points a
 offend. One insult therefore counts as much in a long text as in a short one.
 """
 
+import math
 import string
 from typing import NamedTuple
 
@@ -54,7 +55,7 @@ def fit_toxicity(
     """
     sample = _sample(labels, max_examples)
     examples = stored(texts_of(docs).join(F.broadcast(sample), "doc_id").distinct())
-    terms = _telling_terms(examples, max_terms)
+    terms, proven = _telling_terms(examples, max_terms)
 
     def find_terms(batches: Batches) -> Batches:
         for batch in arrays.slices(batches):
@@ -69,7 +70,7 @@ def fit_toxicity(
     features, offsets = arrays.from_lists(pc.list_flatten(table["sentences"]))
     instance_bag = pc.list_parent_indices(table["sentences"]).to_numpy()
     bags = Bags(arrays.owners(offsets), features, instance_bag, len(table))
-    weights, leak = fit_noisy_or(bags, table["toxic"].to_numpy(), len(terms), sparsity)
+    weights, leak = fit_noisy_or(bags, table["toxic"].to_numpy(), proven, sparsity)
     return ToxicityModel(terms.filter(weights > 0), NoisyOr(weights[weights > 0], leak))
 
 
@@ -112,9 +113,10 @@ def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
     return toxic.union(settled.where("NOT toxic").orderBy(*order).limit(max_examples // 2))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words whose documents are toxic far more often than the sample as a whole."""
-    prior = examples.agg((F.count_if("toxic") + 1) / (F.count("*") + 2)).first()[0]
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+    """The words whose documents are unusually often toxic, and whether that is beyond chance."""
+    size, positives = examples.agg(F.count("*"), F.count_if("toxic")).first()
+    prior = (positives + 1) / (size + 2)
     partial = map_batches(examples, _count_terms, "term string, toxic long, n long")
     counts = partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     toxic, n = F.col("toxic"), F.col("n")
@@ -124,8 +126,12 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         & (rate / (1 - rate) > 3 * prior / (1 - prior))
         & (F.octet_length("term") <= _LONGEST_TERM_BYTES)
     )
-    best = candidates.orderBy((toxic * F.log(rate / prior)).desc(), "term").limit(max_terms)
-    return best.select("term").toArrow()["term"].combine_chunks()
+    evidence = toxic * F.log(rate / prior) + (n - toxic) * F.log((1 - rate) / (1 - prior))
+    # A larger sample has more words, and so reaches higher log-likelihood ratios by chance.
+    proven = (evidence > 1.5 * math.log1p(size)).alias("proven")
+    best = candidates.orderBy(evidence.desc(), "term").limit(max_terms)
+    table = best.select("term", proven).toArrow()
+    return table["term"].combine_chunks(), table["proven"].to_numpy()
 
 
 def _count_terms(batches: Batches) -> Batches:
