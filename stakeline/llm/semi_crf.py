@@ -1,8 +1,8 @@
 """A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
 
 A segmentation covers a token sequence with typed segments of bounded length and with single tokens
-outside any segment. Its score adds the weights of each segment's features, which describe the segment
-as a whole, and a transition weight wherever two segments touch. Outside tokens score 0.
+outside any segment. Its score adds the weights of each segment's features, which describe the
+segment as a whole, and a transition weight wherever two segments touch. Outside tokens score 0.
 """
 
 import heapq
@@ -14,7 +14,7 @@ import numpy as np
 
 from stakeline.llm.adam import Adam
 
-_STEP_SIZE = 0.3
+_LEAST_STEPS, _STEP_SIZE = 256, 0.3
 
 
 class Segment(NamedTuple):
@@ -42,7 +42,7 @@ class Examples(NamedTuple):
 
 
 class SemiCrf(NamedTuple):
-    """A row of weights, one per type, for each known feature, and a last row of 0 for all others."""
+    """Weights by known feature and type, with a last row of 0 for all other features."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -100,7 +100,9 @@ def fit_semi_crf(batches: Sequence[Examples], kinds: int, epochs: int) -> SemiCr
     A feature must occur in a true segment, or often, to get weights. A true segment that is no
     candidate is left out.
     """
-    seen, counts = np.unique(np.concatenate([b.candidates.features for b in batches]), return_counts=True)
+    seen, counts = np.unique(
+        np.concatenate([b.candidates.features for b in batches]), return_counts=True
+    )
     truths = [_truth(batch, kinds) for batch in batches]
     in_truth = (b.candidates.features[truth.any(axis=1)] for b, (truth, _) in zip(batches, truths))
     features = np.union1d(seen[counts >= len(batches)], np.concatenate(list(in_truth)))
@@ -108,7 +110,7 @@ def fit_semi_crf(batches: Sequence[Examples], kinds: int, epochs: int) -> SemiCr
     optimisers = Adam(model.weights), Adam(model.transitions)
 
     rows = [model.rows_of(batch.candidates.features) for batch in batches]
-    steps = epochs * len(batches)
+    steps = max(_LEAST_STEPS, epochs * len(batches))
     for step in range(steps):
         turn = step % len(batches)
         gradients = _gradients(model, batches[turn], rows[turn], *truths[turn])

@@ -98,7 +98,9 @@ def test_redaction_goes_beyond_the_patterns_and_spares_look_alikes(spark):
         f'set token = "{"ab12" * 10}" first': 'set token = "[SECRET]" first',
         "mail 10.0.0.1@example.org": "mail [EMAIL]",
     }
-    harmless = ["Licensed under CC BY-NC 4.0.", "the key is 12 pages, version 3.", "order 4242424242424241"]
+    harmless = [
+        "Licensed under CC BY-NC 4.0.", "the key is 12 pages, version 3.", "order 4242424242424241"
+    ]
     found = by_id(pii.redact(corpus(spark, [*cases, *harmless])))
     assert [found[n].text for n in range(len(found))] == [*cases.values(), *harmless]
 
@@ -113,7 +115,8 @@ def test_held_out_examples(spark):
 
 def test_annotations_teach_a_new_format(spark, monkeypatch):
     monkeypatch.setattr(pii, "GENERATED_EXAMPLES", 256)
-    rows = [(f"K/{700 + n}/{n:05} {prose(n, 3)}", [("national_id", 0, 11)]) for n in range(100)]
+    texts = [f"{prose(n, 2)} K/{700 + n}/{10_000 + 431 * n} {prose(n, 3)}" for n in range(100)]
+    rows = [(text, [("national_id", text.index("K"), text.index("K") + 11)]) for text in texts]
     schema = "text string, spans array<struct<kind:string,start:long,end:long>>"
     detector = pii.fit_detector(spark.createDataFrame([*rows, (None, []), ("x", None)], schema))
     redacted = pii.redact(corpus(spark, ["it is K/912/55501 now"]), detector)
