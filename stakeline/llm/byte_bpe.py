@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding for tokenizer files in the ``tokenizers`` JSON format.
 
 A task gathers the distinct pieces of its texts, a bounded slice of the partition at a time, and
-merges them all together through one index of pair occurrences (``pair_index``). Nothing is shuffled.
+merges them all together through one index of pair occurrences (``pair_index``). Nothing is
+shuffled.
 """
 
 import json

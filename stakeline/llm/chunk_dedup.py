@@ -24,8 +24,9 @@ _DIGEST_BYTES = 32
 def exact_copies(docs: DataFrame, phrases_per_chunk: int = 16, id_bytes: int = 8) -> DataFrame:
     """Group the documents whose texts are equal once each run of white space is one space.
 
-    Returns one row per input row: ``doc_id``, the group's smallest id as ``keep_id``, ``group_size``,
-    ``kept``, the ``text_sha256`` of the normalised text, its ``recipe`` and the row's ``identity``.
+    Returns one row per input row: ``doc_id``, the group's smallest id as ``keep_id``,
+    ``group_size``, ``kept``, the ``text_sha256`` of the normalised text, its ``recipe`` and the
+    row's ``identity``.
 
     A null text equals an empty one, and a long one only has a longer recipe. A null id yields to
     any other. Repeated rows each count towards the group's size and share their verdict. An empty
@@ -45,7 +46,9 @@ def exact_copies(docs: DataFrame, phrases_per_chunk: int = 16, id_bytes: int = 8
             "identity.doc_id",
             "identity",
             F.sha2("text", 256).alias("text_sha256"),
-            F.transform(chunks, lambda chunk: F.substring(_digest(chunk), 1, width)).alias("recipe"),
+            F.transform(
+                chunks, lambda chunk: F.substring(_digest(chunk), 1, width)
+            ).alias("recipe"),
         )
     )
     groups = recipes.groupBy("recipe").agg(
@@ -70,8 +73,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def content_chunks(text: Column, phrases_per_chunk: int) -> Column:
     """Cut a text into chunks that concatenate to it.
 
-    A chunk starts at each phrase whose hash is a multiple of ``phrases_per_chunk``, so an edit moves
-    no cut outside its own chunk. A stretch without such a phrase is cut at a fixed length.
+    A chunk starts at each phrase whose hash is a multiple of ``phrases_per_chunk``, so an edit
+    moves no cut outside its own chunk. A stretch without such a phrase is cut at a fixed length.
     """
     longest = _LONGEST_CHUNK_FACTOR * phrases_per_chunk
 
@@ -83,7 +86,9 @@ def content_chunks(text: Column, phrases_per_chunk: int) -> Column:
             stop = F.coalesce(following, F.size(phrases) + 1)
             return F.transform(
                 F.sequence(start, stop - 1, F.lit(longest)),
-                lambda at: F.concat_ws("", F.slice(phrases, at, F.least(stop - at, F.lit(longest)))),
+                lambda at: F.concat_ws(
+                    "", F.slice(phrases, at, F.least(stop - at, F.lit(longest)))
+                ),
             )
 
         def between(starts: Column) -> Column:

@@ -2,8 +2,8 @@
 
 A token's probability is that of its class after the class before it, times that of the token within
 its class. The classes come from exchange clustering (``exchange``). Frequent words choose their
-classes one by one; rarer words, whose own contexts say too little, choose in groups by their ending.
-Every word has its own count, in a table that grows with the corpus.
+classes one by one; rarer words, whose own contexts say too little, choose in groups by their
+ending. Every word has its own count, in a table that grows with the corpus.
 """
 
 import math
@@ -79,8 +79,8 @@ def fit_class_model(
 ) -> ClassModel:
     """Count all words and bigrams of all texts, with A to Z lower-cased, and cluster the words.
 
-    A null or empty text adds only its end token, and repeated rows count each time. Words with equal
-    counts are ranked by their spelling. An empty table gives a model that knows no word.
+    A null or empty text adds only its end token, and repeated rows count each time. Words with
+    equal counts are ranked by their spelling. An empty table gives a model that knows no word.
 
     Args:
         clustered_words: how many of the most frequent words choose a class on their own.
@@ -110,9 +110,8 @@ def fit_class_model(
     # Transitions lean on the class frequencies, and each class keeps room for one unseen word.
     frequencies = (tokens + 1) / (tokens.sum() + n_classes)
     smoothed = (transitions + n_classes * frequencies) / (tokens[:, None] + n_classes)
-    tables = ClassTables(
-        words, common["n"].to_numpy(), units, classes, np.log10(smoothed), np.log10(tokens + types + 1)
-    )
+    logs = np.log10(smoothed), np.log10(tokens + types + 1)
+    tables = ClassTables(words, common["n"].to_numpy(), units, classes, *logs)
     return ClassModel(vocabulary, int(tokens.sum()), int(types.sum()), tables)
 
 
@@ -120,9 +119,9 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per document, with the log10 probability of its words and its end token.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (under
-    add-one unigrams, for comparison), the model's ``score`` and its ``perplexity`` per token. A null
-    or empty text is its end token alone, and a long one is scored whole. Null and repeated ids pass
-    through, and an empty table gives no rows.
+    add-one unigrams, for comparison), the model's ``score`` and its ``perplexity`` per token. A
+    null or empty text is its end token alone, and a long one is scored whole. Null and repeated ids
+    pass through, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
 
@@ -199,7 +198,9 @@ def _score_parts(texts: pa.Array, tables: ClassTables) -> dict[str, np.ndarray |
     tokens = _tokens(texts)
     classes = tables.classes_of(tokens.distinct)[tokens.places]
     steps = tables.log_transitions - tables.log_class_totals
-    counts = np.append(tables.common_counts, 0)[arrays.places_in(tokens.distinct, tables.common_words)]
+    counts = np.append(tables.common_counts, 0)[
+        arrays.places_in(tokens.distinct, tables.common_words)
+    ]
     is_rare = (counts == 0)[tokens.places]
     rare_offsets = arrays.offsets_of(is_rare)[tokens.offsets]
     return {

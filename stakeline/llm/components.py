@@ -17,7 +17,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Args:
         links: two columns of nodes. Direction, repeats, loops and nulls do not matter.
     """
-    ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    ends = links.select(
+        F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
+    )
     edges = stored(ends.where("node > root").distinct())
     while not _is_forest_of_stars(edges):
         edges = stored(_small_star(_large_star(edges)))
@@ -42,5 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("n"), F.bool_or("is_leaf").alias("is_leaf"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("n"), F.bool_or("is_leaf").alias("is_leaf")
+    )
     return degrees.where("is_leaf AND n > 1").count() == 0

@@ -73,7 +73,9 @@ def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows with the same id and text, one stays. All columns pass through unchanged.
     """
-    tally = verdicts.groupBy("identity").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    tally = verdicts.groupBy("identity").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    )
     affected = stored(tally.where("NOT kept OR n > 1").select("identity", "kept"))
     rows = docs.select(identity().alias("identity"), F.struct("*").alias("content"))
     staying = rows.join(sized_for_join(affected), "identity", "left_anti")

@@ -1,9 +1,10 @@
 """Exchange clustering: the classes under which a class bigram model fits some text best.
 
-The bigram counts are kept as a table of shards. A shard holds all neighbours, on both sides, of some
-of the *units* (numbered words). In a round, each shard's task takes its units out of their classes
-one by one and puts each where the likelihood gains most, while the units of other shards stand still
-(after Uszkoreit and Brants, 2008). Only the class map and the class bigram counts are shared.
+The bigram counts are kept as a table of shards. A shard holds all neighbours, on both sides, of
+some of the *units* (numbered words). In a round, each shard's task takes its units out of their
+classes one by one and puts each where the likelihood gains most, while the units of other shards
+stand still (after Uszkoreit and Brants, 2008). Only the class map and the class bigram counts are
+shared.
 """
 
 import math
@@ -140,7 +141,9 @@ def _count_transitions(
     transitions = np.zeros((n_classes, n_classes))
     for shard, cells, counts in _read_blocks(batches):
         own = classes[shard :: sharding.shards]
-        np.add.at(transitions, own, _tally(sharding, cells, counts, classes, n_classes)[: len(own), 0])
+        np.add.at(
+            transitions, own, _tally(sharding, cells, counts, classes, n_classes)[: len(own), 0]
+        )
     pairs = np.flatnonzero(transitions)
     yield pa.record_batch({"pair": pairs, "n": transitions.ravel()[pairs]})
 

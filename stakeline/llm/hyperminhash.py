@@ -1,7 +1,7 @@
 """HyperMinHash sketches of sets of 64-bit hashes (Yu and Weber, 2017).
 
-Each hash falls into one bucket, and a bucket keeps its smallest hash as a 16-bit register: the count
-of leading zeros and the ten bits after the first one. A register of 0 marks an empty bucket.
+Each hash falls into one bucket, and a bucket keeps its smallest hash as a 16-bit register: the
+count of leading zeros and the ten bits after the first one. A register of 0 marks an empty bucket.
 """
 
 import math
@@ -53,8 +53,8 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
 def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
     """How many registers disjoint sets of these sizes share by chance.
 
-    The smallest hash of a bucket is exponentially distributed, and a register stands for an interval
-    whose width averages ``2 ** -MANTISSA_BITS / log(4)`` times its position.
+    The smallest hash of a bucket is exponentially distributed, and a register stands for an
+    interval whose width averages ``2 ** -MANTISSA_BITS / log(4)`` times its position.
     """
     total = size + other_sizes
     load = total / BUCKETS
@@ -66,7 +66,7 @@ def expected_collisions(size: int, other_sizes: np.ndarray) -> np.ndarray:
 def estimate_jaccard(
     registers: np.ndarray, size: int, others: np.ndarray, other_sizes: np.ndarray
 ) -> np.ndarray:
-    """The similarity of one non-empty set to each of ``others``, corrected for chance collisions."""
+    """The similarity of a non-empty set to each of ``others``, less the chance collisions."""
     filled = registers != 0
     equal = np.count_nonzero((others == registers) & filled, axis=1)
     either = np.count_nonzero((others != 0) | filled, axis=1)

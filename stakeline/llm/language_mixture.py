@@ -142,7 +142,7 @@ def _word_likelihoods(texts: pa.Array, profiles: LanguageProfiles) -> tuple[np.n
 def _estimate_shares(
     likelihoods: np.ndarray, offsets: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """EM over the ``allowed`` languages (rows) of each text (columns): shares and log-likelihood."""
+    """Each text's (column's) shares of its ``allowed`` languages by EM, and its log-likelihood."""
     lengths = np.diff(offsets)
     shares = allowed / allowed.sum(axis=0)
     for _ in range(_EM_STEPS):

@@ -2,9 +2,10 @@
 
 1. Every text is sketched, and texts with equal shingle sets become one *node*.
 2. Bands of registers put the nodes into buckets. The best-connected node of a bucket is its *hub*,
-   and all buckets of one hub form a *neighbourhood*, so a set travels about once, not once per band.
-3. A task links a *tile* of a neighbourhood: band match, collision-corrected estimate, then the count
-   on the full sets. It emits one link per node, never the pairs.
+   and all buckets of one hub form a *neighbourhood*, so a set travels about once, not once per
+   band.
+3. A task links a *tile* of a neighbourhood: band match, collision-corrected estimate, then the
+   count on the full sets. It emits one link per node, never the pairs.
 4. A neighbourhood that is too large for one tile is cut into blocks that each hold the hub. Members
    that fail to reach the hub there, and could still have a link, then meet every block. So a crowd
    of near copies costs linear work, and no candidate pair is lost.
@@ -42,11 +43,12 @@ def near_copies(
     """Group the documents that chains of links connect.
 
     Two documents are linked if the Jaccard similarity of their sets of word shingles, with A to Z
-    lower-cased, is ``threshold`` or more. Returns one row per input row: ``doc_id``, ``n_shingles``,
-    the group's smallest id as ``component_id``, ``kept`` and the row's ``identity``.
+    lower-cased, is ``threshold`` or more. Returns one row per input row: ``doc_id``,
+    ``n_shingles``, the group's smallest id as ``component_id``, ``kept`` and the row's
+    ``identity``.
 
-    A null or blank text has no shingles and no links; a long one is compared whole. A null id yields
-    to any other, repeated rows share their verdict, and an empty table gives no rows.
+    A null or blank text has no shingles and no links; a long one is compared whole. A null id
+    yields to any other, repeated rows share their verdict, and an empty table gives no rows.
 
     Args:
         miss_rate: the chance that banding overlooks a pair right at the threshold. It falls steeply
@@ -135,7 +137,9 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size:
     sized = stored(lookup_join(members, sizes, "hub", "inner"))
 
     is_hub, blocks = F.col("node") == F.col("hub"), F.col("blocks")
-    tiles = F.when(is_hub, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
+    tiles = F.when(
+        is_hub, F.sequence(F.lit(0), blocks - 1)
+    ).otherwise(F.array(_block_among(blocks)))
     seats = sized.select("hub", "node", is_hub.alias("anchored"), tiles.alias("tiles"))
     links = stored(_link_tiles(seats, sets, threshold))
 
@@ -156,7 +160,9 @@ def _still_linkable(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     A member's overlap with any other lacks the shingles that it alone holds.
     """
     held = members.join(sets, "node").select("hub", "node", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    holders = held.groupBy("hub", "shingle").agg(
+        F.count("*").alias("n"), F.min("node").alias("node")
+    )
     private = holders.where("n = 1").groupBy("hub", "node").agg(F.count("*").alias("private"))
     overlap = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     possible = reaches(overlap, F.col("n_shingles"), F.greatest("smallest", overlap), threshold)
@@ -175,7 +181,9 @@ def _seats_across(members: DataFrame, block_size: int) -> DataFrame:
     )
     # The loose blocks are numbered first.
     own = F.when(anchored, loose + _block_among(fixed)).otherwise(_block_among(loose))
-    met = F.array_remove(F.sequence(F.lit(0), loose + F.when(anchored, 0).otherwise(fixed) - 1), own)
+    met = F.array_remove(
+        F.sequence(F.lit(0), loose + F.when(anchored, 0).otherwise(fixed) - 1), own
+    )
     tiles = F.transform(met, lambda other: F.greatest(own, other) * loose + F.least(own, other))
     sized = lookup_join(members, sizes.where(loose > 0), "hub", "inner")
     return sized.select("hub", "node", "anchored", tiles.alias("tiles"))
@@ -186,7 +194,7 @@ def _block_among(blocks: Column) -> Column:
 
 
 def _link_tiles(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """In every tile, link each ``node`` to a ``root``: the hub, if it reaches an anchored member."""
+    """Link each ``node`` of a tile to a ``root``: the hub, if it reaches an anchored member."""
 
     def link(batches: Batches) -> Batches:
         tile = pa.concat_batches(list(batches)).sort_by([("anchored", "descending")])

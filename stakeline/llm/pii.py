@@ -1,9 +1,9 @@
 """Find and redact personal data with checked patterns and a semi-Markov CRF.
 
-Spans that a pattern and its check establish (``pii_patterns``) always stay. In the rest of the text,
-the CRF (``semi_crf``) scores whole candidate spans (``pii_features``) and picks the boundaries and
-types that fit best together. It finds what patterns cannot: names, addresses, secrets, spelled-out
-email addresses, and numbers that run into each other. Nothing is shuffled.
+Spans that a pattern and its check establish (``pii_patterns``) always stay. In the rest of the
+text, the CRF (``semi_crf``) scores whole candidate spans (``pii_features``) and picks the
+boundaries and types that fit best together. It finds what patterns cannot: names, addresses,
+secrets, spelled-out email addresses, and numbers that run into each other. Nothing is shuffled.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,9 @@ _BATCH_EXAMPLES, _EPOCHS = 32, 2
 _SLICE_BYTES = 1 << 19
 _SPANS = "array<struct<kind:string,start:long,end:long,by_pattern:boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+    )
 )
 
 Example = tuple[str, list[Span]]
@@ -59,7 +61,7 @@ def fit_detector(annotated: DataFrame, max_examples: int = 5_000) -> SemiCrf:
 
 
 def find_personal_data(docs: DataFrame, detector: SemiCrf | None = None) -> DataFrame:
-    """One row per document: ``doc_id`` and its ``spans``, by start and then in the order of ``KINDS``.
+    """One row per document: ``doc_id`` and its ``spans``, by start and then as in ``KINDS``.
 
     A span has a ``kind``, code point offsets ``start`` and ``end`` (exclusive), and ``by_pattern``.
     Only pattern spans of different kinds can overlap. A null or empty text has no spans, and a long

@@ -1,7 +1,7 @@
 """Training examples for the personal data detector, generated from the formats of such data.
 
-Real annotations of personal data can rarely be shared, so every value here is random. Entities stand
-among filler words, next to each other, and beside *decoys* that only look like them.
+Real annotations of personal data can rarely be shared, so every value here is random. Entities
+stand among filler words, next to each other, and beside *decoys* that only look like them.
 """
 
 import string
@@ -141,7 +141,9 @@ class _Values:
             elif draw < 0.65:
                 text += self._filled(DECOY_FORMATS)
             else:
-                text += self._word() if text[-2:-1].isalnum() else self._filled(("{word}", "{Word}"))
+                text += self._word() if text[-2:-1].isalnum() else self._filled(
+                    ("{word}", "{Word}")
+                )
             markup = random.choice(_MARKUP) * random.randint(1, 3) if random.random() < 0.1 else ""
             text += markup + random.choice(_SEPARATORS)
         return text.upper() if random.random() < 0.05 else text, spans
@@ -166,7 +168,9 @@ class _Values:
         return f"{body}{(error - luhn_sum(body + '0')) % 10}"
 
     def _date(self) -> str:
-        day, month, year = (self._random.randint(*ends) for ends in ((1, 28), (1, 12), (1930, 2025)))
+        day, month, year = (
+            self._random.randint(*ends) for ends in ((1, 28), (1, 12), (1930, 2025))
+        )
         return self._random.choice(
             (f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{month}/{day}/{year}")
         )

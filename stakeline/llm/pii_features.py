@@ -1,8 +1,8 @@
 """The candidate spans of texts, and the features that describe each span as a whole.
 
 A token is a run of letters and digits, or one other visible character. An entity has at most
-``LONGEST_SPAN`` tokens, and holds or closely follows a *trigger*: a digit, an at sign or a cue word.
-Text that is far from any trigger has no candidates, and is not even cut into tokens.
+``LONGEST_SPAN`` tokens, and holds or closely follows a *trigger*: a digit, an at sign or a cue
+word. Text that is far from any trigger has no candidates, and is not even cut into tokens.
 """
 
 import re
@@ -68,7 +68,9 @@ class Tokens:
     def _grow(self, starts: np.ndarray) -> Iterator[Candidates]:
         """Lengthen spans token by token, carrying along what describes them."""
         traits = self._traits
-        fields = ("start", "cue", "triggered", "shapes", "outlines", "parts", "digits", "luhn", "shifted")
+        fields = (
+            "start", "cue", "triggered", "shapes", "outlines", "parts", "digits", "luhn", "shifted"
+        )
         spans = np.zeros(len(starts), [(field, np.int64) for field in fields]).view(np.recarray)
         spans.start = starts
         for back in range(_CUE_REACH, 0, -1):

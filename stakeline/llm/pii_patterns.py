@@ -19,7 +19,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 
 class Span(NamedTuple):
-    """Code point offsets, the end exclusive, and a place in ``KINDS``. Sorts by start, then kind."""
+    """Code point offsets (end exclusive) and a place in ``KINDS``. Sorts by start, then kind."""
 
     start: int
     kind: int

@@ -28,7 +28,8 @@ def covering_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Give each probe the ``stack`` of entries whose prefix its key starts with, shortest first.
 
     Args:
-        probes: a stored table with a string ``key``, a distinct number ``row`` and any other columns.
+        probes: a stored table with a string ``key``, a distinct number ``row`` and any other
+            columns.
         prefixes: distinct strings ``prefix``, each with an ``entry`` of any type.
     """
     position = F.concat(_bytes("key"), F.lit(_KEY_END), _bytes("row"))
@@ -46,7 +47,9 @@ def covering_prefixes(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
     reads = placed.withColumns({"range": _range_of(F.col("position"), cuts), "step": F.lit(0)})
 
-    so_far = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range").orderBy("position").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     depth = F.sum("step").over(so_far).cast("int").alias("depth")
     ends = pushes.unionByName(pops, allowMissingColumns=True)
     deepest = ends.select(depth).agg(F.max("depth")).first()[0] or 1
@@ -69,7 +72,7 @@ def _bytes(name: str) -> Column:
 
 
 def _range_cuts(placed: DataFrame) -> list[bytes]:
-    """Positions that cut the probes into even ranges. They balance the work and change no result."""
+    """Positions that cut the probes into even ranges. They only balance the work."""
     wanted = _SAMPLES_PER_RANGE * _RANGES_PER_TASK * shuffle_partitions(placed.sparkSession)
     sample = placed.sample(min(1.0, wanted / max(1, placed.count())), seed=0).limit(2 * wanted)
     positions = sample.select(F.substring("position", 1, _CUT_BYTES)).collect()

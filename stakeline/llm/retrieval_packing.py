@@ -2,8 +2,8 @@
 
 Documents are dealt to shards of even size, those with the same min-hash term side by side. Each
 shard has a BM25 inverted index under the statistics of the whole corpus. A seed document opens a
-window, and its best unused neighbours fill it in turn. The one that does not fit is cut, and its rest
-seeds the next window, so only the last sequence of a shard needs padding.
+window, and its best unused neighbours fill it in turn. The one that does not fit is cut, and its
+rest seeds the next window, so only the last sequence of a shard needs padding.
 """
 
 from collections.abc import Iterator
@@ -136,7 +136,9 @@ def _sharded(encoded: DataFrame, topics: pa.Table, shard_tokens: int) -> DataFra
 def _pack_shard(
     statistics: CorpusStatistics, id_type: np.dtype, window: int, query_terms: int, batches: Batches
 ) -> Batches:
-    shard = pa.concat_batches(list(batches)).sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    shard = pa.concat_batches(list(batches)).sort_by(
+        [("doc_id", "ascending"), ("ids", "ascending")]
+    )
     ids, offsets = arrays.from_binary(shard["ids"], id_type)
     lengths = np.diff(offsets)
     index = Bm25Index(ids, offsets, statistics)

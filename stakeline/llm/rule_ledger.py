@@ -92,7 +92,8 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataF
 
     Returns ``policy_version``, ``rule``, the documents that ``failed`` it, the documents and words
     that only it rejects (``regained``, ``regained_words``), and the bits of the rules that fail
-    ``sometimes_with`` and ``always_with`` it (null if it never fails). An empty ledger gives no rows.
+    ``sometimes_with`` and ``always_with`` it (null if it never fails). An empty ledger gives no
+    rows.
     """
     patterns = ledger.groupBy("failure_bits", "judged_bits").agg(
         F.count("*").alias("documents"), F.sum("n_words").alias("words")

@@ -53,8 +53,8 @@ def reaches(overlap, size, other_size, threshold: Fraction):
 def connect(sets: SketchedSets, anchored: int, threshold: Fraction) -> np.ndarray:
     """For each set, the first set that it is connected with through confirmed links.
 
-    A pair is examined only while its two sets are not yet connected. It must share a band, then pass
-    the HyperMinHash estimate, and then the count on the full sets.
+    A pair is examined only while its two sets are not yet connected. It must share a band, then
+    pass the HyperMinHash estimate, and then the count on the full sets.
 
     Args:
         anchored: so many sets at the start are known to be connected already.

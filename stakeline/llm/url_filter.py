@@ -22,8 +22,8 @@ def judge_urls(
     """One row per page: its id, ``host``, ``path``, the ``rule`` that decides and the ``verdict``.
 
     A rule (``verdict``, ``host``, ``path``) fits its host and all subdomains if the URL's path
-    starts with the rule's. The longest rule wins, then the one with the longer host, then ``block``.
-    Where none fits, ``rule`` is null and the verdict is ``default``.
+    starts with the rule's. The longest rule wins, then the one with the longer host, then
+    ``block``. Where none fits, ``rule`` is null and the verdict is ``default``.
 
     A null or empty URL, or one without ``://``, has an empty host and path; a long one is read
     whole. Null and repeated ids pass through, and no pages give no rows. A rule's null path fits
@@ -75,7 +75,9 @@ def _ranked_rules(rules: DataFrame) -> DataFrame:
     """One row per host and path, with an ``entry`` that is greatest for the rule that wins."""
     refusal = F.raise_error(f"A rule's verdict must be one of {VERDICTS}")
     canonical = rules.where(F.col("host") != "").select(
-        F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(refusal).alias("verdict"),
+        F.when(
+            F.col("verdict").isin(*VERDICTS), F.col("verdict")
+        ).otherwise(refusal).alias("verdict"),
         ascii_lower(F.make_valid_utf8("host")).alias("host"),
         F.make_valid_utf8(F.coalesce("path", F.lit(""))).alias("path"),
     )

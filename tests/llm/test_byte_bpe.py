@@ -9,7 +9,9 @@ from stakeline.llm import queries
 from stakeline.llm.byte_bpe import ByteBpe, decode, encode
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, read_rows
 
-FRAGMENTS = [*"'stredvml  \n\t\u00a0\u2003\x85\x1c0½.=aé中😀\U00011de0", "<|endoftext|>", "<|", "'re", "'ll"]
+FRAGMENTS = [
+    *"'stredvml  \n\t\u00a0\u2003\x85\x1c0½.=aé中😀\U00011de0", "<|endoftext|>", "<|", "'re", "'ll"
+]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
 
 
@@ -59,4 +61,6 @@ def test_digests_equal_the_library(spark, exported, library):
     for doc_id, doc in read_rows(exported, "documents").items():
         ids = library.encode(doc["text"], add_special_tokens=False).ids
         texts = (",".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
-        assert found[doc_id][1:] == (len(ids), *(sha256(text.encode()).hexdigest() for text in texts))
+        assert found[doc_id][1:] == (
+            len(ids), *(sha256(text.encode()).hexdigest() for text in texts)
+        )

@@ -12,7 +12,9 @@ from stakeline.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, lower_words, read_rows, same_ids
 
 # A made-up grammar: each sentence takes one word of each part in turn.
-PARTS = [part.split() for part in ("the a one", "red old shy big", "cat dog fox owl", "ran sat hid")]
+PARTS = [
+    part.split() for part in ("the a one", "red old shy big", "cat dog fox owl", "ran sat hid")
+]
 
 
 def sentences(seed: int, count: int) -> str:
@@ -58,7 +60,9 @@ def test_odd_rows_score_as_a_plain_count_says(spark, model):
         return model.tables.classes_of(pa.array(tokens)).tolist()
 
     chain = classes([END, *(token for text in TRAINING for token in tokens_of(text))])
-    pairs, sizes, types = Counter(zip(chain, chain[1:])), Counter(chain[1:]), Counter(classes([*COUNTS]))
+    pairs, sizes, types = Counter(
+        zip(chain, chain[1:])
+    ), Counter(chain[1:]), Counter(classes([*COUNTS]))
 
     def score(text: str | None) -> float:
         tokens = tokens_of(text)

@@ -13,7 +13,9 @@ SYLLABLES = {"aa": "ba ko mi tu ren", "bb": "sch ü ein zu ber", "cc": "жи н
 @pytest.fixture(scope="module")
 def profiles(spark):
     texts = [prose(1, 800, syllables) for syllables in SYLLABLES.values()]
-    return fit_profiles(corpus(spark, [*texts, "xyz", None, "123"], lang=[*SYLLABLES, None, "dd", "ee"]))
+    return fit_profiles(
+        corpus(spark, [*texts, "xyz", None, "123"], lang=[*SYLLABLES, None, "dd", "ee"])
+    )
 
 
 def test_only_labelled_letters_make_a_language(profiles):
@@ -52,13 +54,17 @@ def test_odd_rows(spark, profiles):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = corpus(spark, ["same words", "same words"], lang=["zz", "aa"])
-    assert {row.lang_pred for row in identify_languages(docs, fit_profiles(docs)).collect()} == {"aa"}
+    assert {
+        row.lang_pred for row in identify_languages(docs, fit_profiles(docs)).collect()
+    } == {"aa"}
 
 
 def test_empty_tables(spark, profiles):
     nothing = corpus(spark, [], lang=[])
     assert identify_languages(nothing, profiles).count() == 0
-    assert identify_languages(corpus(spark, ["word"]), fit_profiles(nothing)).first().lang_pred == "und"
+    assert identify_languages(
+        corpus(spark, ["word"]), fit_profiles(nothing)
+    ).first().lang_pred == "und"
 
 
 def test_too_many_languages_are_refused(spark):

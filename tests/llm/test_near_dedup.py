@@ -22,7 +22,9 @@ def plain_groups(texts: dict[int, str], percent: int) -> dict[int, tuple]:
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             groups |= dict.fromkeys(merged := groups[a] | groups[b], merged)
     return {i: (i, len(sets[i]), min(groups[i]), i == min(groups[i])) for i in texts}

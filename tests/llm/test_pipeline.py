@@ -20,7 +20,9 @@ PERSONAL = (400, "Write to jo@example.org today")
 
 def write_corpus(folder, rows):
     docs = corpora.table_of(rows)
-    docs = docs.append_column("n_chars", pa.array([len(t or "") or None for _, t in rows], pa.int64()))
+    docs = docs.append_column(
+        "n_chars", pa.array([len(t or "") or None for _, t in rows], pa.int64())
+    )
     for name in corpora.CLASHING:
         docs = docs.append_column(name, pa.nulls(len(rows), pa.string()))
     toxic = pa.array([int(row in TOXIC) for row in rows], pa.int32())

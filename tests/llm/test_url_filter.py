@@ -33,8 +33,8 @@ def pages_of(spark, rows):
 
 
 def rules_of(spark, rules):
-    columns = {name: pa.array([rule[n] for rule in rules], pa.string()) for n, name in enumerate(("verdict", "host", "path"))}
-    return spark.createDataFrame(pa.table(columns))
+    columns = [pa.array([rule[n] for rule in rules], pa.string()) for n in range(3)]
+    return spark.createDataFrame(pa.table(columns, ["verdict", "host", "path"]))
 
 
 def plain_verdict(url, rules):
@@ -73,7 +73,7 @@ def test_ties_odd_rules_and_repeated_rows(spark):
         ("allow", None, "/"),
         ("allow", "", ""),
     ]
-    rows = [(1, "s://a.com/xyz"), (1, "s://a.com/xyz"), (None, "s://b.com/"), (2, "s://c.com"), (2, None)]
+    rows = [(1, "s://a.com/xyz")] * 2 + [(None, "s://b.com/"), (2, "s://c.com"), (2, None)]
     result = judge_urls(pages_of(spark, rows), rules_of(spark, rules), default="block")
     assert sorted(f"{row.page_id} {row.rule} {row.verdict}" for row in result.collect()) == [
         "1 a.com/x allow",
