@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go first, so that none is ever chosen to stand for its copies. Exact copies go before
-the costlier search for near ones. Personal data is redacted after both, since redaction would make
-different texts look alike. Each stage's output is written as Parquet and read back by the next, so a
-lost executor repeats at most a part of one stage.
+Toxic documents go first, so that none is ever chosen to stand for its copies. Exact copies go
+before the costlier search for near ones. Personal data is redacted after both, since redaction
+would make different texts look alike. Each stage's output is written as Parquet and read back by
+the next, so a lost executor repeats at most a part of one stage.
 
 Every stage takes null, empty and very long texts, null ids, further columns and empty tables. Rows
 with the same id and text leave each of the three filtering stages as one.
@@ -28,7 +28,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest id of each group linked at 0.8 on five-word shingles. Wordless texts all stay."""
+    """The smallest id of each group linked at 0.8 on five-word shingles. Blank texts stay."""
     return near_dedup.drop_near_copies(docs)
 
 
