@@ -3,6 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 MONEY = "decimal(38,9)"
 
 
@@ -27,6 +31,11 @@ class Layout:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def arrow_schema(self) -> pa.Schema:
+        """The same schema for Arrow. This needs an active session."""
+        return to_arrow_schema(StructType.fromDDL(self.ddl))
+
 
 BETS = Layout(
     {

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakeline.sources.folder import Folder
+
 REQUIRED_SETTINGS = {
     # Days, weeks and months are cut in UTC everywhere.
     "spark.sql.session.timeZone": "UTC",
@@ -25,8 +27,12 @@ _START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column makes each batch much slower to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a year of day folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
 }
 
+_SCRATCH_ROOTS: dict[str, str] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -84,8 +90,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused location in the shared folder."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    """A new, unused location in the shared folder. It is cleared when the application exits."""
+    shared = shared_folder(spark)
+    if shared not in _SCRATCH_ROOTS:
+        _SCRATCH_ROOTS[shared] = Folder(spark, shared).temporary_child()
+    return f"{_SCRATCH_ROOTS[shared]}/work-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,23 +1,47 @@
 """Small-file operations on whichever file system Spark is set up to reach."""
 
+import fcntl
+import os
 import posixpath
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# In the name of everything that this process writes and may later delete.
+RUN_MARK = uuid.uuid4().hex[:16]
+
+_LEASE_IS_HELD = ("AlreadyBeingCreatedException", "RecoveryInProgressException")
+
+
+def own_name() -> str:
+    """A new name for a file or folder that ``Folder.discard`` may delete."""
+    return f"{RUN_MARK}-{uuid.uuid4().hex[:16]}"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = self._hadoop_class("Path")
         root = self._hadoop_path(str(path))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._fs.makeQualified(root).toString()
+        self._is_posix = self.path.startswith("file:")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def made(self) -> Self:
+        """This folder, created if it is missing."""
+        self._fs.mkdirs(self._at(""))
+        return self
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -32,45 +56,99 @@ class Folder:
         """Names directly inside ``name``, without those that Spark treats as hidden."""
         if not self.exists(name):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+        names = map(posixpath.basename, self._names(self._fs.listStatus(self._at(name))))
+        return [child for child in names if not child.startswith(("_", "."))]
 
-    def matches(self, pattern: str) -> bool:
-        """Whether the glob ``pattern`` matches anything."""
-        return bool(self._fs.globStatus(self._at(pattern)))
+    def glob(self, pattern: str) -> list[str]:
+        """The names that a glob matches, hidden ones included."""
+        return self._names(self._fs.globStatus(self._at(pattern)))
 
     def read_text(self, name: str = "") -> str:
-        stream = self._fs.open(self._at(name))
-        try:
+        with closing(self._fs.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> bool:
-        """Make a file appear whole or not at all. Returns False if the name is taken."""
-        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
-        self.write_bytes(draft, text.encode())
-        return self.move(draft, name)
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a new file."""
-        stream = self._fs.create(self._at(name), False)
-        try:
+        """Give a file this content, whole or not at all."""
+        # A local checksum file could not change in the same step as its file.
+        fs = self._fs.getRawFileSystem() if self._is_posix else self._fs
+        draft = self._at(posixpath.join(posixpath.dirname(name), f"_{own_name()}"))
+        with closing(fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
-
-    def move(self, source: str, target: str) -> bool:
-        """Rename ``source`` without replacing anything. Returns False if ``target`` is taken."""
-        if self.exists(target):
-            return False
-        destination = self._at(target)
-        self._fs.mkdirs(destination.getParent())
-        if self._fs.rename(self._at(source), destination):
-            return True
+        if not fs.rename(draft, self._at(name)):
+            # HDFS replaces a file only when it is told to.
+            option = self._hadoop_class("Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            context = self._hadoop_class("FileContext").getFileContext(fs.getUri(), fs.getConf())
+            context.rename(draft, self._at(name), options)
+
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Date a file, which decides its turn in a stream."""
+        self._fs.setTimes(self._at(name), epoch_millis, -1)
+
+    def copy(self, name: str, target: "Folder") -> None:
+        """Copy a file or folder to the new location ``target``."""
+        self._hadoop_class("FileUtil").copy(
+            self._fs, self._at(name), target._fs, target._at(""), False, False, self._fs.getConf()
+        )
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source`` to a name that is not taken."""
         if self.exists(target):
+            raise FileExistsError(self / target)
+        if not self.exists(parent := posixpath.dirname(target)):
+            self._fs.mkdirs(self._at(parent))
+        if not self._fs.rename(self._at(source), self._at(target)):
+            raise OSError(f"Could not move {self / source} to {self / target}")
+
+    def discard(self, name: str) -> bool:
+        """Delete a file or folder if this process made it. Returns whether it did make it."""
+        if RUN_MARK not in posixpath.basename(name):
             return False
-        raise OSError(f"Could not move {self / source} to {self / target}")
+        self._fs.delete(self._at(name), True)
+        return True
+
+    def temporary_child(self) -> str:
+        """The location of a new folder inside this one that is deleted when Spark exits."""
+        name = own_name()
+        self._fs.mkdirs(self._at(name))
+        self._fs.deleteOnExit(self._at(name))
+        return self / name
+
+    @contextmanager
+    def locked(self, name: str) -> Iterator[None]:
+        """Wait for, and hold, the lock on a file. The file system frees it if its holder dies."""
+        if not self._is_posix:
+            with closing(self._lease(name)):
+                yield
+            return
+        path = (self / name).removeprefix("file:")
+        may_write = os.access(path, os.W_OK) or not os.path.exists(path)
+        with open(path, "ab" if may_write else "rb") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX if may_write else fcntl.LOCK_SH)
+            yield
+
+    def _lease(self, name: str):
+        """HDFS lets one writer at a time hold a file open."""
+        path = self._at(name)
+        while True:
+            try:
+                return self._fs.append(path) if self.exists(name) else self._fs.create(path, False)
+            except Py4JJavaError as error:
+                if not any(cause in str(error) for cause in _LEASE_IS_HELD):
+                    raise
+                time.sleep(0.2)
+
+    def _names(self, statuses) -> list[str]:
+        """The relative names in a listing, fetched from the JVM in one piece."""
+        if not statuses:
+            return []
+        paths = self._hadoop_class("FileUtil").stat2Paths(statuses)
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(self / "") for path in joined.split("\0"))
+
+    def _hadoop_class(self, name: str):
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{name}")
 
     def _at(self, name: str):
         return self._hadoop_path(self / name)

@@ -1,30 +1,47 @@
 """Streaming sources: growing tables, folders of JSON lines and broker records."""
 
 import posixpath
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.schemas import Layout
 from stakeline.session import configure
 from stakeline.sources.folder import Folder
-from stakeline.sources.tables import APPENDED_FOLDERS, Table, is_versioned
+from stakeline.sources.tables import Table, is_table
 
 # A backlog is worked off in batches of this size, so a stop repeats at most this much.
 BATCH_BYTES = 64 << 30
+BATCH_RECORDS = 100_000_000
+
+# Where in its topic a broker's record stands.
+BROKER_POSITION = {"topic_partition": "int", "topic_offset": "bigint"}
 
 
 def read_stream(
-    spark: SparkSession, path: str, layout: Layout, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    state: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
-    """Follow the appends to a table, or the files of a plain Parquet location, as a stream.
+    """A table's current rows and then its appends, or the files of any other Parquet location.
+
+    Files are taken oldest first; ``streaming.ordering`` puts the rows themselves in order.
 
-    Files are taken oldest first. With ``batch_bytes=None`` a batch takes all waiting files, which
-    is how a job that depends on arrival order reads a backlog whose files are in no such order.
+    Args:
+        state: the state folder of the job that reads the stream. A table needs it for the job's
+            inbox, as its own files may be replaced at any time.
+        batch_bytes: with None, a batch takes all waiting files.
     """
     folder = Folder(spark, path)
-    if is_versioned(folder):
-        Table.open(spark, path, layout)
-        files = folder / APPENDED_FOLDERS
+    if is_table(folder):
+        if state is None:
+            raise ValueError(f"Following the table {path} needs a state folder")
+        files = f"{state}/inbox"
+        Table.open(spark, path, layout).subscribe(files)
     elif folder.is_file():
         # The file source accepts a single file only when it is named by a glob.
         parent, name = posixpath.split(folder.path)
@@ -40,25 +57,61 @@ def read_stream(
 def read_message_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a folder of text files with one message per line, as a stream of deliveries.
 
-    A line has no id of its own, so its ids are a hash of its file and its bytes.
+    A line has no id of its own, so its ids are a hash of its file and its position there.
     """
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Streams lack row numbers. The lines of a split come in order and side by side.
+        seen = Counter()
+        for batch in batches:
+            runs = []
+            for run in batch["split"].value_counts().to_pylist():
+                runs.append(range(seen[run["values"]], seen[run["values"]] + run["counts"]))
+                seen[run["values"]] += run["counts"]
+            yield batch.append_column(
+                "line", pa.array([n for run in runs for n in run], pa.int64())
+            )
+
     reader = configure(spark).readStream.option("maxBytesPerTrigger", batch_bytes)
-    return reader.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path, value) AS delivery_id",
-        "xxhash64(_metadata.file_path, value) AS message_id",
+    lines = reader.text(str(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         "_metadata.file_modification_time AS publish_ts",
-        "current_timestamp() AS received_ts",
         "CAST(value AS binary) AS payload",
     )
+    return lines.mapInArrow(numbered, f"{lines.schema.toDDL()}, line bigint").selectExpr(
+        "xxhash64(split, line) AS delivery_id",
+        "xxhash64(split, line) AS message_id",
+        "publish_ts",
+        "current_timestamp() AS received_ts",
+        "payload",
+    )
+
+
+def read_broker(
+    spark: SparkSession, address: str, topic: str, batch_records: int = BATCH_RECORDS
+) -> DataFrame:
+    """The records of a Kafka topic from its beginning. Spark needs its Kafka connector for this."""
+    options = {
+        "kafka.bootstrap.servers": address,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": batch_records,
+    }
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def deliveries_from_broker(records: DataFrame) -> DataFrame:
-    """Shape the records of Spark's Kafka source as deliveries, identified by their log position."""
+    """Shape the records of Spark's Kafka source as deliveries with their ``BROKER_POSITION``.
+
+    A record counts as received at its own time, so reading it again gives the same bet.
+    """
     configure(records.sparkSession)
     return records.selectExpr(
         "xxhash64(topic, partition, offset) AS delivery_id",
         "xxhash64(topic, partition, offset) AS message_id",
         "timestamp AS publish_ts",
-        "current_timestamp() AS received_ts",
+        "timestamp AS received_ts",
         "coalesce(value, X'') AS payload",
+        "partition AS topic_partition",
+        "offset AS topic_offset",
     )

@@ -1,33 +1,29 @@
-"""Parquet tables whose changes become visible all at once.
+"""The platform's tables: plain partitioned Parquet that any engine can read from its location.
 
-Overwriting a Parquet folder in place deletes old files before the new ones are there, and an append
-that is retried adds its rows twice. So every change is an ordinary Spark write to a new folder,
-and a small version file then names the folders that make up the table::
-
-    TABLE/data/write=<name>/event_date=2025-08-14/part-*.parquet
-    TABLE/_versions/12.json
-
-A job that stops before the version file appears has changed nothing. No file is ever deleted here;
-``Table.unused_folders`` tells a retention job what it may remove. Like a streaming checkpoint, a
-table needs a file system with atomic renames.
+``Table`` adds what jobs need on top of Spark's writer: the declared layout, changes that take
+effect once however often they are retried, and rewrites that touch only the files they must.
+Rewrites of a table take turns, while appends go on beside them (``swaps``).
 """
 
-import fnmatch
-import json
+import hashlib
+import io
 import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.schemas import Layout
 from stakeline.session import cached, configure
-from stakeline.sources.folder import Folder
+from stakeline.sources.folder import RUN_MARK, Folder, own_name
+from stakeline.sources.swaps import NOTES_FILE, REPLACED_FOLDER, SwapFolder
 
 ROWS_PER_FILE = 4_000_000
-APPENDED_FOLDERS = "data/write=append-*"
+_DATA_FILES = "*.parquet"
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,30 +37,14 @@ class WriteKey(NamedTuple):
     number: int = 0
 
 
-class ConcurrentChange(RuntimeError):
-    """Another job replaced the rows that this one was rewriting. Running it again is safe."""
-
-
-@dataclass
-class _Version:
-    schema: str
-    table_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    applied: dict[str, int] = field(default_factory=dict)
-
-    def has_applied(self, key: WriteKey | None) -> bool:
-        return key is not None and self.applied.get(key.writer, -1) >= key.number
-
-
-def is_versioned(folder: Folder) -> bool:
-    """Whether the folder holds a ``Table`` rather than plain Parquet."""
-    return not folder.is_file() and folder.exists(_version_file(0))
+def is_table(folder: Folder) -> bool:
+    """Whether jobs write to the folder as a ``Table``."""
+    return not folder.is_file() and folder.exists(NOTES_FILE)
 
 
 def read_table(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a ``Table``, or a plain Parquet file or folder, under its declared schema."""
-    if is_versioned(Folder(spark, path)):
+    """Read a Parquet file or folder under its declared schema, waiting out a swap of its files."""
+    if is_table(Folder(spark, path)):
         return Table.open(spark, path, layout).read()
     return configure(spark).read.schema(layout.ddl).parquet(str(path))
 
@@ -76,14 +56,13 @@ class Table:
         self.spark = configure(spark)
         self.path = str(path)
         self.layout = layout
-        self._folder = Folder(spark, path)
-        self._newest_seen = 0
+        self._folder = SwapFolder(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
         """Open a table that must exist and have the declared schema."""
         table = cls(spark, path, layout)
-        if not is_versioned(table._folder):
+        if not is_table(table._folder):
             raise FileNotFoundError(f"There is no table at {path}")
         return table._checked()
 
@@ -91,41 +70,47 @@ class Table:
     def create(cls, spark: SparkSession, path: str, layout: Layout) -> Self:
         """Open a table, creating it empty if it is missing."""
         table = cls(spark, path, layout)
-        if not is_versioned(table._folder):
-            if table._folder.children():
+        folder = table._folder
+        if not is_table(folder):
+            if folder.children() and not is_table(folder):
                 raise FileExistsError(f"{path} holds other files; import them into a new table")
-            table._publish(_Version(layout.ddl))
+            # Parquet's summary file tells readers the columns while there are no rows.
+            summary = io.BytesIO()
+            pq.write_metadata(layout.arrow_schema, summary)
+            folder.write_bytes("_common_metadata", summary.getvalue())
+            folder.prepare(layout.ddl)
         return table._checked()
 
     @property
     def id(self) -> str:
         """Tells this table from every other, including an earlier one at the same path."""
-        return self._current().table_id
+        return self._folder.notes().table_id
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The current rows, of all or some partitions, with the partition column."""
-        return self._scan(self._folders_of(self._current(), partitions))
+        """The current rows, of all or some partitions, with the partition column.
+
+        As with any Parquet folder, use them before a rewrite replaces their files.
+        """
+        return self._current(partitions).drop("file")
 
     def read_appended(self, key: WriteKey) -> DataFrame:
-        """The rows that were appended under ``key``."""
-        return self._scan(self._written_folders(_append_folder(key)))
+        """The rows that were appended under ``key`` and have not been rewritten since."""
+        return self._current(names=f"{_label(key.writer)}.{key.number}.*").drop("file")
 
     def read_appended_by(self, writer: str) -> DataFrame:
-        """All rows that were appended under the keys of ``writer``."""
-        pattern = APPENDED_FOLDERS.replace("*", f"{writer}-*")
-        return self._scan([pattern] if self._folder.matches(pattern) else [])
+        """Likewise for all keys of ``writer``."""
+        return self._current(names=f"{_label(writer)}.*").drop("file")
 
     def last_applied(self, writer: str) -> int:
         """The number of the writer's latest change, or -1 if it has made none."""
-        return self._current().applied.get(writer, -1)
+        return self._folder.notes().applied.get(writer, -1)
 
     def has_applied(self, key: WriteKey | None) -> bool:
         """Whether the change with this key has been made. One without a key never has."""
-        return key is not None and self._current().has_applied(key)
-
-    def has_written(self, key: WriteKey) -> bool:
-        """Whether the rows of this change are stored, so that making it would not compute them."""
-        return self.has_applied(key) or self._folder.exists(_append_folder(key))
+        if key is None:
+            return False
+        with self._folder.settled() as notes:
+            return notes.applied.get(key.writer, -1) >= key.number
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: one value per day, however many the rows."""
@@ -136,13 +121,10 @@ class Table:
         """Add rows. Streams that follow the table see them once, when the write is complete."""
         if self.has_applied(key):
             return
-        name = _append_folder(key or WriteKey(uuid.uuid4().hex))
-        # The folder exists already if an earlier attempt stopped just before its version file.
-        if not self._folder.exists(name):
-            draft = f"data/_draft-{uuid.uuid4().hex}"
-            self._write(self._balanced(rows), draft, ROWS_PER_FILE)
-            self._folder.move(draft, name)
-        self._commit((), [], self._written_folders(name), key)
+        label = f"{_label(key.writer)}.{key.number}" if key else "part"
+        with self._staged(self._balanced(rows), label) as staged:
+            self._copy_to_inboxes(staged)
+            self._commit(staged, None, key)
 
     def rewrite(
         self,
@@ -150,6 +132,7 @@ class Table:
         partitions: Collection | None = None,
         key: WriteKey | None = None,
         shuffle: bool = True,
+        affected: Change | None = None,
     ) -> None:
         """Replace the rows of all or some partitions with ``change(those rows)``.
 
@@ -158,13 +141,13 @@ class Table:
         Args:
             shuffle: bring each partition's rows together first, for fewer files. Rows that are
                 only filtered, or all belong to one partition, can do without.
+            affected: filters the rows that may change. Only the files that hold one are rewritten.
         """
 
         def arranged(stored: DataFrame) -> DataFrame:
             return (self._balanced if shuffle else self._typed)(change(stored))
 
-        if not self.has_applied(key):
-            self._swap(arranged, partitions, key, ROWS_PER_FILE)
+        self._rewrite(arranged, partitions, key, affected)
 
     def replace(
         self, rows: DataFrame, partitions: Collection | None = None, shuffle: bool = True
@@ -172,17 +155,42 @@ class Table:
         """Make ``rows`` the content of all or some partitions."""
         self.rewrite(lambda _: rows, partitions, shuffle=shuffle)
 
-    def merge(self, rows: DataFrame, combine: Change, key: WriteKey | None) -> None:
-        """Upsert: rewrite the partitions that ``rows`` touch as ``combine(stored plus rows)``."""
+    def delete(self, condition: Column, partitions: Collection | None = None) -> None:
+        """Remove the rows for which ``condition`` is true."""
+        self.rewrite(
+            lambda stored: stored.where(~condition.eqNullSafe(True)),
+            partitions,
+            shuffle=False,
+            affected=lambda stored: stored.where(condition),
+        )
+
+    def merge(
+        self, rows: DataFrame, on: Sequence[str], combine: Change, key: WriteKey | None
+    ) -> None:
+        """Upsert: ``combine`` ``rows`` with the stored ones that match them ``on`` some columns.
+
+        Only files with such a row are rewritten. The combined rows get files of their own, so keys
+        that keep changing end up apart from those that have settled.
+        """
+        if self.has_applied(key):
+            return
+        changed = rows.select(*(F.col(name).alias(f"changed_{name}") for name in on))
+        same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in on]
+
+        def matching(stored: DataFrame) -> DataFrame:
+            return stored.join(changed, same_key, "left_semi")
 
-        def combined(stored: DataFrame) -> DataFrame:
-            return combine(stored.select(rows.columns).unionByName(rows))
+        def arranged(stored: DataFrame) -> DataFrame:
+            merged = combine(matching(stored).select(rows.columns).unionByName(rows))
+            unchanged = stored.join(changed, same_key, "left_anti")
+            return self._balanced(merged).unionByName(self._typed(unchanged))
 
-        if self.layout.partition is None or not self._current().folders:
-            self.rewrite(combined, key=key)
-        elif not self.has_applied(key):
-            with cached(rows):
-                self.rewrite(combined, self.partitions_of(rows), key)
+        # Once cached and computed, the rows have a measured size, by which Spark picks the join.
+        with cached(rows):
+            if (self.layout.day_of or self.layout.partition) in on:
+                self._rewrite(arranged, self.partitions_of(rows), key, matching)
+            elif rows.count():
+                self._rewrite(arranged, None, key, matching)
 
     def cluster(
         self,
@@ -199,17 +207,27 @@ class Table:
         def arranged(stored: DataFrame) -> DataFrame:
             return self._clustered(stored if rows is None else rows)
 
-        self._swap(arranged, partitions, None, rows_per_file)
+        self._rewrite(arranged, partitions, rows_per_file=rows_per_file)
+
+    def subscribe(self, inbox: str) -> None:
+        """Copy the current rows to the folder ``inbox``, and from now on every append.
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer uses, or does not use yet if a job is writing now."""
-        used = set(self._current().folders)
-        return [
-            self._folder / folder
-            for name in self._folder.children("data")
-            for folder in self._written_folders(f"data/{name}")
-            if folder not in used
-        ]
+        Rewrites never touch an inbox, so a stream over it sees each row once whatever becomes of
+        the table's files. Subscribing again does nothing, and deleting the folder unsubscribes.
+        """
+        folder = Folder(self.spark, inbox)
+        with self._folder.settled() as notes:
+            if folder.path in notes.inboxes and folder.exists():
+                return
+            staged = f"_{own_name()}"
+            self._scan([""]).select(*self.layout.columns).write.parquet(folder / staged)
+            notes.inboxes = sorted({*notes.inboxes, folder.path})
+            self._folder.swap(notes, staged, [])
+
+    def outside_copies(self) -> list[str]:
+        """The folders that may still hold rows that were removed from the table."""
+        folders = [self._folder / REPLACED_FOLDER, *self._folder.notes().inboxes]
+        return [path for path in folders if Folder(self.spark, path).children()]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.layout.day_of is None:
@@ -232,91 +250,93 @@ class Table:
         positioned = self._typed(scanned).withColumn("position", F.monotonically_increasing_id())
         return positioned.repartitionByRange(*keys, "position").drop("position")
 
-    def _swap(
+    def _rewrite(
         self,
         arrange: Change,
         partitions: Collection | None,
-        key: WriteKey | None,
-        rows_per_file: int,
+        key: WriteKey | None = None,
+        affected: Change | None = None,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
-        old = self._folders_of(self._current(), partitions)
-        name = f"data/write=rewrite-{uuid.uuid4().hex}"
-        self._write(arrange(self._scan(old)), name, rows_per_file)
-        self._commit(partitions, old, self._written_folders(name), key)
-
-    def _write(self, rows: DataFrame, name: str, rows_per_file: int) -> None:
+        with self._folder.locked("_rewrite.lock"):
+            if self.has_applied(key):
+                return
+            stored = self._current(partitions)
+            old = self._relative(stored.inputFiles())
+            if affected and old:
+                files = affected(stored).select("file").distinct().collect()
+                old = self._relative(row.file for row in files)
+                stored = self._scan(old)
+            with self._staged(arrange(stored.drop("file")), "part", rows_per_file) as staged:
+                self._commit(staged, old, key)
+
+    @contextmanager
+    def _staged(
+        self, rows: DataFrame, label: str, rows_per_file: int = ROWS_PER_FILE
+    ) -> Iterator[str]:
+        """Write rows to a hidden folder, which is deleted again unless a swap has claimed it."""
+        staged = f"_{own_name()}"
         partition = [self.layout.partition] if self.layout.partition else []
         if self.layout.order:
             rows = rows.sortWithinPartitions(*partition, *self.layout.order)
         writer = rows.write.partitionBy(partition).option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(self._folder / name)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
+        named = writer.option("mapreduce.output.basename", f"{label}.{RUN_MARK}")
+        try:
+            named.parquet(self._folder / staged)
+            yield staged
+        finally:
+            if self._folder.exists(staged) and self._folder.notes().staged != staged:
+                self._folder.discard(staged)
+
+    def _commit(self, staged: str, replaced: list[str] | None, key: WriteKey | None) -> None:
+        """Swap the staged files in. An append has None for ``replaced``."""
+        with self._folder.settled() as notes:
+            if key:
+                if notes.applied.get(key.writer, -1) >= key.number:
+                    return
+                notes.applied[key.writer] = key.number
+            if replaced is None and notes.inboxes:
+                # For the streams that subscribed while the rows were being staged.
+                self._copy_to_inboxes(staged)
+            self._folder.swap(notes, staged, replaced or [])
+
+    def _copy_to_inboxes(self, staged: str) -> None:
+        for inbox in (Folder(self.spark, path) for path in self._folder.notes().inboxes):
+            if inbox.exists() and not inbox.exists(staged):
+                rows = self._scan(self._folder.children(staged), under=staged)
+                rows.select(*self.layout.columns).write.parquet(inbox / staged)
+
+    def _current(self, partitions: Collection | None = None, names: str = _DATA_FILES) -> DataFrame:
+        with self._folder.settled():
+            if partitions is None:
+                return self._scan([""] if self._folder.children() else [], names)
+            values = {_NULL_PARTITION if value is None else value for value in partitions}
+            folders = (f"{self.layout.partition}={value}" for value in values)
+            return self._scan(sorted(filter(self._folder.exists, folders)), names)
+
+    def _scan(self, places: list[str], names: str = _DATA_FILES, under: str = "") -> DataFrame:
+        """The rows of some files or folders, each with its ``file``."""
         columns = dict(self.layout.columns)
         if self.layout.day_of:
             columns[self.layout.partition] = "date"
-        if not folders:
+        if not places:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.range(1).selectExpr(*nulls).where("false")
-        reader = self.spark.read.schema(Layout(columns).ddl)
-        paths = (self._folder / folder for folder in folders)
-        return reader.option("basePath", self._folder / "data").parquet(*paths).select(*columns)
-
-    def _written_folders(self, name: str) -> list[str]:
-        if self.layout.partition is None:
-            return [name]
-        return [f"{name}/{child}" for child in self._folder.children(name)]
+            return self.spark.range(1).selectExpr(*nulls, "'' AS file").where("false")
+        base = (self._folder / under).rstrip("/")
+        reader = self.spark.read.schema(Layout(columns).ddl).option("basePath", base)
+        rows = reader.parquet(*(f"{base}/{place}" for place in places), pathGlobFilter=names)
+        return rows.selectExpr(*columns, "_metadata.file_path AS file")
 
-    def _folders_of(self, version: _Version, partitions: Collection | None) -> list[str]:
-        if partitions is None:
-            return version.folders
-        names = (_NULL_PARTITION if value is None else value for value in partitions)
-        wanted = {f"{self.layout.partition}={name}" for name in names}
-        return [folder for folder in version.folders if folder.rpartition("/")[2] in wanted]
+    def _relative(self, addresses) -> list[str]:
+        depth = 2 if self.layout.partition else 1
+        return [unquote("/".join(address.split("/")[-depth:])) for address in addresses]
 
     def _checked(self) -> Self:
-        found = self._current().schema
+        found = self._folder.notes().schema
         if found != self.layout.ddl:
             raise ValueError(f"{self.path} has the schema ({found}), not ({self.layout.ddl})")
         return self
 
-    def _current(self) -> _Version:
-        # Versions have no gaps, so growing and shrinking steps find the last without a listing.
-        step = 1
-        while step:
-            if self._folder.exists(_version_file(self._newest_seen + step)):
-                self._newest_seen += step
-                step *= 2
-            else:
-                step //= 2
-        return _Version(**json.loads(self._folder.read_text(_version_file(self._newest_seen))))
-
-    def _commit(
-        self,
-        partitions: Collection | None,
-        removed: list[str],
-        added: list[str],
-        key: WriteKey | None,
-    ) -> None:
-        """Publish the next version, unless other jobs did more than append to ``partitions``."""
-        while True:
-            version = self._current()
-            if version.has_applied(key):
-                return
-            present = set(self._folders_of(version, partitions))
-            appended = set(fnmatch.filter(present, APPENDED_FOLDERS))
-            if not present - appended <= set(removed) <= present:
-                raise ConcurrentChange(f"{self.path} was rewritten by another job")
-            version.number += 1
-            version.folders = sorted(set(version.folders).difference(removed).union(added))
-            if key:
-                version.applied[key.writer] = key.number
-            if self._publish(version):
-                return
-
-    def _publish(self, version: _Version) -> bool:
-        return self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
-
 
 def write_table(rows: DataFrame, target: str, layout: Layout) -> Table:
     """Make ``rows`` the whole content of the table at ``target``, creating it if need be."""
@@ -333,9 +353,18 @@ def import_table(spark: SparkSession, source: str, target: str, layout: Layout)
     return table
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number}.json"
+def publish(spark: SparkSession, name: str, location: str) -> None:
+    """Make a table readable in plain SQL under ``name``, through a view in the session's catalog.
+
+    The view lists the files anew for every query, so it never needs a refresh or a repair.
+    """
+    path = Folder(spark, location).path.replace("`", "``")
+    quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+    configure(spark).sql(
+        f"CREATE OR REPLACE VIEW {quoted} WITH SCHEMA EVOLUTION AS SELECT * FROM parquet.`{path}`"
+    )
 
 
-def _append_folder(key: WriteKey) -> str:
-    return APPENDED_FOLDERS.replace("*", f"{key.writer}-{key.number}")
+def _label(writer: str) -> str:
+    """How the names of a writer's appended files begin."""
+    return hashlib.sha256(writer.encode()).hexdigest()[:16]

@@ -10,8 +10,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stakeline.queries.dataset import AS_OF, LAYOUTS, location
 from stakeline.schemas import Layout
@@ -82,7 +80,7 @@ def axis(*weights: float) -> list[float]:
 
 
 def arrow_table(layout: Layout, rows: Iterable[dict]) -> pa.Table:
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(layout.ddl)))
+    return pa.Table.from_pylist(list(rows), layout.arrow_schema)
 
 
 def frame(layout: Layout, rows: Iterable[dict]) -> DataFrame:

@@ -46,6 +46,8 @@ def set_conf(spark):
 @pytest.fixture(scope="session")
 def exported() -> str:
     """The export at scale 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,16 +1,23 @@
-"""Tables change all at once, apply each keyed write once, and keep their declared layout."""
+"""Tables are plain Parquet, apply each keyed write once, and keep their declared layout."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stakeline.functions.times import recent
 from stakeline.schemas import BETS, QUALITY_LOG
+from stakeline.sources import folder
 from stakeline.sources.streams import read_stream
-from stakeline.sources.tables import ConcurrentChange, Table, WriteKey, import_table, read_table
+from stakeline.sources.swaps import SwapFolder
+from stakeline.sources.tables import Table, WriteKey, import_table, publish, read_table
 from stakeline.streaming.batches import start_batches
+from stakeline.streaming.ingest import upsert_bets
 from tests.builders import NOW, ago, bet, frame, values
 from tests.comparing import plan_of
 from tests.stops import stopping
@@ -62,16 +69,55 @@ def test_a_keyed_append_lands_once_across_a_stop(table, after):
     assert values(table.read_appended_by("job"), "bet_id") == ["c"]
 
 
-def test_replacing_a_day_leaves_the_others_and_earlier_readers_alone(table):
-    before = table.read()
+def test_replacing_a_day_leaves_the_others_alone_and_no_old_file_behind(table):
+    yesterday = table.read([YESTERDAY]).inputFiles()
     table.replace(bets(c=0), [TODAY])
     assert values(table.read(), "bet_id") == ["b", "c"]
-    assert values(before, "bet_id") == ["a", "b"]
-    (unused,) = table.unused_folders()
-    assert unused.endswith(f"event_date={TODAY}")
+    assert table.read([YESTERDAY]).inputFiles() == yesterday
 
     table.replace(bets(), [YESTERDAY])
     assert values(table.read(), "bet_id") == ["c"]
+    assert list(map(str, Path(table.path).rglob("*.parquet"))) == files_of(table)
+
+
+def test_plain_readers_see_exactly_the_rows_after_every_change(spark, tmp_path):
+    table = Table.create(spark, tmp_path / "my bets", BETS)
+    publish(spark, "plain_bets", table.path)
+    changes = {
+        "": lambda: None,
+        "ab": lambda: table.append(bets(a=0, b=1)),
+        "abc": lambda: (table.append(bets(c=2)), table.cluster()),
+        "ac": lambda: table.delete(F.col("bet_id") == "b"),
+    }
+    for expected, change in changes.items():
+        change()
+        for rows in (spark.newSession().read.parquet(table.path), spark.table("plain_bets")):
+            assert values(rows, "bet_id") == list(expected)
+            assert rows.drop("event_date").dtypes == bets().dtypes
+
+
+def test_files_of_another_run_are_set_aside_instead_of_deleted(spark, table, monkeypatch):
+    monkeypatch.setattr(folder, "RUN_MARK", "a-later-run")
+    table.replace(bets(c=0), [TODAY])
+    assert values(spark.read.parquet(table.path), "bet_id") == ["b", "c"]
+    (replaced,) = table.outside_copies()
+    assert values(spark.read.parquet(f"{replaced}/event_date={TODAY}"), "bet_id") == ["a"]
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_swap_that_stops_half_way_is_finished_by_the_next_job(spark, table, moves):
+    real_move, allowed = folder.Folder.move, iter(range(moves))
+
+    def move(*arguments):
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped on purpose")
+        real_move(*arguments)
+
+    with mock.patch.object(folder.Folder, "move", move), pytest.raises(RuntimeError):
+        table.rewrite(lambda rows: rows.union(rows), key=WriteKey("job"))
+    reopened = Table.open(spark, table.path, BETS)
+    reopened.rewrite(lambda rows: rows.union(rows), key=WriteKey("job"))
+    assert values(spark.read.parquet(table.path), "bet_id") == ["a", "a", "b", "b"]
 
 
 def test_an_interrupted_rewrite_changes_nothing(table):
@@ -89,47 +135,42 @@ def test_a_rewrite_keeps_rows_appended_meanwhile(spark, table):
     assert values(table.read(), "bet_id") == ["b", "c"]
 
 
-def test_the_second_of_two_overlapping_rewrites_fails(spark, table):
-    def change(rows):
-        Table.open(spark, table.path, BETS).replace(bets(c=0), [TODAY])
-        return rows
-
-    with pytest.raises(ConcurrentChange):
-        table.rewrite(change)
-    assert values(table.read(), "bet_id") == ["b", "c"]
+def test_the_lock_lets_no_thread_overwrite_anothers_notes(spark, table):
+    def note(number: int) -> None:
+        swaps = SwapFolder(spark, table.path)
+        with swaps.settled() as notes:
+            notes.applied[f"writer-{number}"] = 0
+            swaps.swap(notes, "_nothing", [])
 
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(note, range(120)))
+    assert len(SwapFolder(spark, table.path).notes().applied) == 120
 
-def test_two_jobs_cannot_both_fill_an_empty_day(spark, table):
-    day = [ago(days=5).date()]
 
-    def change(_):
-        Table.open(spark, table.path, BETS).replace(bets(first=5), day)
-        return bets(second=5)
+def test_appends_and_rewrites_in_threads_lose_and_double_nothing(spark, table):
+    def opened() -> Table:
+        return Table.open(spark, table.path, BETS)
 
-    with pytest.raises(ConcurrentChange):
-        table.rewrite(change, day)
-    assert values(table.read(day), "bet_id") == ["first"]
+    def double_a(rows):
+        return rows.union(rows.where("bet_id = 'a'"))
 
+    jobs = [lambda: opened().append(bets(c=0)), lambda: opened().cluster()] * 3
+    jobs += [lambda: opened().rewrite(double_a, key=WriteKey("once"))] * 2
+    jobs += [lambda: opened().append(bets(d=1), WriteKey("once more"))] * 2
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(lambda job: job(), jobs))
+    assert values(spark.read.parquet(table.path), "bet_id") == list("aabcccd")
 
-def test_rewrites_of_different_days_do_not_conflict(spark, table):
-    def change(_):
-        Table.open(spark, table.path, BETS).replace(bets(c=0), [TODAY])
-        return bets(d=1)
 
-    table.rewrite(change, [YESTERDAY])
-    assert values(table.read(), "bet_id") == ["c", "d"]
-
-
-def test_a_retry_that_overtakes_its_first_attempt_applies_the_change_once(spark, table):
-    def doubled(rows):
-        return rows.union(rows)
-
-    def overtaken(rows):
-        Table.open(spark, table.path, BETS).rewrite(doubled, key=WriteKey("job"))
-        return doubled(rows)
-
-    table.rewrite(overtaken, key=WriteKey("job"))
-    assert values(table.read(), "bet_id") == ["a", "a", "b", "b"]
+def test_an_upsert_rewrites_only_the_files_of_its_bets(table):
+    table.append(bets(c=0))
+    before = set(files_of(table))
+    upsert_bets(table, bets(new=0), WriteKey("feed", 0))
+    assert before < set(files_of(table))
+    upsert_bets(table, bets(b=0), WriteKey("feed", 1))
+    assert len(before - set(files_of(table))) == 1
+    assert values(table.read([TODAY]), "bet_id") == ["a", "b", "c", "new"]
+    assert table.read().count() == 4
 
 
 def test_a_lookback_prunes_days_and_pushes_its_bound_down(table):
@@ -153,17 +194,20 @@ def test_clustering_sorts_files_and_splits_a_hot_game(table, set_conf):
     assert max(pq.read_metadata(name).num_rows for name in files_of(table)) == 50
 
 
-def test_a_stream_sees_each_append_once_and_no_rewrite(spark, table, tmp_path):
+def test_a_stream_sees_the_current_rows_and_then_each_append_once(spark, table, tmp_path):
     seen = Table.create(spark, tmp_path / "seen", BETS)
 
     def follow():
-        stream = read_stream(spark, table.path, BETS)
+        stream = read_stream(spark, table.path, BETS, tmp_path / "state")
         start_batches(stream, tmp_path / "state", seen.append).awaitTermination()
 
-    follow()
+    table.append(bets(removed=0))
+    table.delete(F.col("bet_id") == "removed")
     table.cluster()
+    follow()
     with stopping():
         table.append(bets(c=2), WriteKey("job"))
     table.append(bets(c=2), WriteKey("job"))
+    table.cluster()
     follow()
     assert values(seen.read(), "bet_id") == ["a", "b", "c"]
