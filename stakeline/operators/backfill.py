@@ -62,14 +62,17 @@ def new_rows(candidates: DataFrame, bets: DataFrame) -> DataFrame:
 def restated_totals(appended: DataFrame, bets: DataFrame) -> DataFrame:
     """The daily country totals that appending rows changes, before and after.
 
-    ``already_landed`` counts the appended rows whose idempotency key the table has already.
+    ``already_landed`` counts the appended rows whose idempotency key the table has already. Only
+    the days that receive rows are totalled.
     """
     landed_keys = narrowed(bets.select("ingest_id"), appended, ["ingest_id"])
     known = landed_keys.distinct().withColumn("known", F.lit(True))
     group = "to_date(event_ts) AS event_date", "country", "stake_amount"
     added = lookup_join(appended, known, "ingest_id", "left")
+    days = [day for (day,) in appended.select(F.to_date("event_ts")).distinct().collect()]
+    event_date = F.col("event_date") if "event_date" in bets.columns else F.to_date("event_ts")
     rows = added.selectExpr(*group, "true AS added", "known").unionByName(
-        bets.selectExpr(*group, "false AS added", "false AS known")
+        bets.where(event_date.isin(days)).selectExpr(*group, "false AS added", "false AS known")
     )
     totals = rows.groupBy("event_date", "country").agg(
         F.count_if(~F.col("added")).alias("bets_before"),

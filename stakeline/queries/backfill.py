@@ -1,7 +1,5 @@
 """Backfills from the files whose lines are kept in ``backfill_lines``. Each folder is one load."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.operators.backfill import assess_lines, folder_loads, restated_totals, sound_loads
@@ -37,8 +35,8 @@ judged AS (
 
 def restore_backfill(spark: SparkSession, data_dir: str, base: str) -> list[str]:
     """Write the backfill files out under ``base`` and return the pattern of each folder's load."""
-    paths = restore_files(table(spark, data_dir, "backfill_lines"), base)
-    return sorted({posixpath.join(posixpath.dirname(path), "*.json") for path in paths})
+    folders = restore_files(table(spark, data_dir, "backfill_lines"), base)
+    return [f"{folder}/*.json" for folder in folders]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

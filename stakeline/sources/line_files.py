@@ -1,80 +1,99 @@
 """Newline-delimited files: reading them by pattern, and restoring them from a table of lines."""
 
+import posixpath
 import re
-from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote, unquote_plus
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.session import configure
+from stakeline.session import configure, scratch_folder
 from stakeline.sources.folder import Folder
 
 _NO_LINES = "load string, file_path string, line_no bigint, line_text string"
-
-# Plain names have a dot and plain folders have none, so no file can stand in a folder's way.
-_PLAIN_FOLDER = r"\A(?=.{1,64}\z)\p{Alnum}[\w-]*(/\p{Alnum}[\w-]*)*\z"
-_PLAIN_NAME = r"\A(?=.{1,100}\z)\p{Alnum}[\w-]*\.[\w.-]*\z"
+_PARTS = pa.schema(dict.fromkeys(("part", "file_path", "load"), pa.string()))
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+_RESTORED = re.compile(r"folder=in-([^/]*)/file=as-([^/]*)")
+_LONGEST_STORED_NAME = 240
 
 
 def read_loads(
     spark: SparkSession, base: str, patterns: Sequence[str], numbered: bool = False
 ) -> DataFrame:
-    """Read the lines of the files under ``base`` that each glob pattern matches.
+    """Read, in one scan, the lines of every file under ``base`` that a glob pattern matches.
 
     Returns ``load`` (the pattern), ``file_path`` (relative to ``base``) and ``line_text``. As
-    always in Spark, a match that is a folder stands for one file in several parts, and names that
-    start with '_' or '.' are skipped.
+    always in Spark, a match that is a folder stands for one file in several parts.
 
     Args:
         numbered: add ``line_no``, from 1. This takes a second pass over the files.
     """
     folder = Folder(configure(spark), base)
-    loads = [
-        _read_matches(spark, folder, pattern, numbered).withColumn("load", F.lit(pattern))
-        for pattern in dict.fromkeys(patterns)
-        if folder.matches(pattern)
-    ]
-    if not loads:
+    loads_of: dict[str, list[str]] = {}
+    for pattern in dict.fromkeys(patterns):
+        for name in folder.glob(pattern):
+            loads_of.setdefault(name, []).append(pattern)
+    name_at = {_readable(spark, folder, name): name for name in loads_of}
+    if not name_at:
         return spark.createDataFrame([], _NO_LINES).drop(*([] if numbered else ["line_no"]))
-    return reduce(DataFrame.unionByName, loads)
+
+    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in name_at]
+    text = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
+    # The scan's metadata column writes an address without a host with one slash.
+    addresses = (address.replace(":///", ":/", 1) for address in text.inputFiles())
+    parts = [
+        {"part": part, "file_path": _original_name(name), "load": load}
+        for part in addresses
+        for name in _matches_holding(part, name_at)
+        for load in loads_of[name]
+    ]
+    listing = spark.createDataFrame(pa.Table.from_pylist(parts, _PARTS))
+    lines = text.selectExpr(
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
+    )
+    unlisted = F.raise_error(F.concat(F.lit("No pattern accounts for "), "part"))
+    named = lines.join(listing, "part", "left").withColumn("load", F.coalesce("load", unlisted))
+    return _number_lines(named) if numbered else named.select("load", "file_path", "line_text")
 
 
 def restore_files(lines: DataFrame, base: str) -> list[str]:
     """Write a table of ``file_path``, ``line_no`` and ``line_text`` out as files under ``base``.
 
-    Each file becomes a folder of ordered parts, so a very large one is written by many tasks. A
-    folder or name that is not plain, and so might be hidden, act as a glob or lead out of ``base``,
-    is replaced by its hash.
+    Each file becomes a folder of ordered parts, so a very large one is written by many tasks. Names
+    are escaped but keep their extension, and ``read_loads`` gives them back as they were, unless
+    one is too long for a file system.
 
-    Returns the relative paths that were written.
+    Returns the folders under ``base`` that stand for the original folders.
     """
-    folder = Folder(lines.sparkSession, base)
-    stored = lines.select(_storable_path(), "line_no", _storable_text())
-    order = "file_path", "line_no"
+    stored = lines.select(
+        _escaped("in", F.regexp_extract("file_path", r"(?s)\A(.*/)", 1)).alias("folder"),
+        _escaped("as", F.substring_index("file_path", "/", -1)).alias("file"),
+        "line_no",
+        _storable_text(),
+    )
+    order = "folder", "file", "line_no"
     ordered = stored.repartitionByRange(*order).sortWithinPartitions(*order).drop("line_no")
-    ordered.write.partitionBy("file_path").text(folder / "_parts")
-    restored = []
-    for name in folder.children("_parts"):
-        path = unquote(name.removeprefix("file_path="))
-        if not folder.move(f"_parts/{name}", path):
-            raise FileExistsError(folder / path)
-        restored.append(path)
-    return restored
-
-
-def _storable_path() -> Column:
-    parent = F.regexp_extract("file_path", r"(?s)\A(.*)/", 1)
-    name = F.substring_index("file_path", "/", -1)
-    extension = F.regexp_extract(name, r"\.(\w{1,8})\z", 1)
-    hashed_parent = F.when(parent != "", F.format_string("~%s", F.md5(parent)))
-    hashed_name = F.format_string("~%s.%s", F.md5(name), extension)
-    return F.concat_ws(
-        "/",
-        F.when(parent.rlike(_PLAIN_FOLDER), parent).otherwise(hashed_parent),
-        F.when(name.rlike(_PLAIN_NAME), name).otherwise(hashed_name),
-    ).alias("file_path")
+    ordered.write.partitionBy("folder", "file").text(str(base))
+    return Folder(lines.sparkSession, base).children()
+
+
+def _escaped(prefix: str, name: Column) -> Column:
+    escaped = F.replace(F.translate(F.url_encode(name), "%", "~"), F.lit("*"), F.lit("~2A"))
+    shortened = F.concat_ws(
+        "...", F.left(escaped, F.lit(99)), F.md5(name), F.right(escaped, F.lit(99))
+    )
+    fitting = F.when(F.length(escaped) <= _LONGEST_STORED_NAME, escaped).otherwise(shortened)
+    return F.concat(F.lit(f"{prefix}-"), fitting)
+
+
+def _original_name(name: str) -> str:
+    restored = _RESTORED.fullmatch(name)
+    return unquote_plus("".join(restored.groups()).replace("~", "%")) if restored else name
 
 
 def _storable_text() -> Column:
@@ -87,36 +106,32 @@ def _storable_text() -> Column:
     return F.concat_ws("", F.when(starts_with_mark, " "), unbroken).alias("line_text")
 
 
-def _read_matches(spark: SparkSession, folder: Folder, pattern: str, numbered: bool) -> DataFrame:
-    text = spark.read.text(folder / pattern, lineSep="\n", recursiveFileLookup=True)
-    # A file is named by as many path segments after the base as the pattern has.
-    skipped, kept = (len(re.split("/+", path.strip("/"))) for path in (folder.path, pattern))
-    segments = rf"\A(?:[^/]++/++){{{skipped}}}((?:[^/]++/){{{kept - 1}}}[^/]++)"
-    escaped = f"regexp_extract(_metadata.file_path, r'{segments}')"
-    file_path = f"url_decode(replace({escaped}, '+', '%2B')) AS file_path"
-    if not numbered:
-        return text.selectExpr(file_path, "value AS line_text")
-    return _number_lines(
-        text.selectExpr(
-            file_path,
-            "value AS line_text",
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-        )
-    )
+def _readable(spark: SparkSession, folder: Folder, name: str) -> str:
+    """Where to read a match. Spark passes over some names in silence, so those files are copied."""
+    if not posixpath.basename(name).startswith(("_", ".")) and not name.endswith("._COPYING_"):
+        return folder / name
+    copy = Folder(spark, scratch_folder(spark))
+    folder.copy(name, copy)
+    return copy.path
+
+
+def _matches_holding(part: str, name_at: dict[str, str]) -> Iterator[str]:
+    """The names of the matches that are this file, or a folder around it."""
+    path = unquote(part)
+    while path:
+        if path in name_at:
+            yield name_at[path]
+        path = path.rpartition("/")[0]
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines by counting those in earlier splits, so no task needs a whole file."""
-    splits = lines.groupBy("file_path", "part", "split").agg(
+    split = ["load", "part", "file_block_start"]
+    splits = lines.groupBy("file_path", *split).agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    shifts = splits.selectExpr(
-        "part",
-        "split",
-        "sum(lines) OVER (PARTITION BY file_path ORDER BY part, split) - last_position AS shift",
-    )
-    return lines.join(shifts, ["part", "split"]).selectExpr(
-        "file_path", "position + shift AS line_no", "line_text"
+    before = "sum(lines) OVER (PARTITION BY load, file_path ORDER BY part, file_block_start)"
+    shifts = splits.selectExpr(*split, f"{before} - last_position AS shift")
+    return lines.join(shifts, split).selectExpr(
+        "load", "file_path", "position + shift AS line_no", "line_text"
     )

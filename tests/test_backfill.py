@@ -10,7 +10,7 @@ from stakeline.schemas import BETS, FILE_LINES
 from stakeline.sources.line_files import read_loads, restore_files
 from stakeline.sources.tables import Table, WriteKey
 from tests.builders import ABSENT, ago, bet, frame, message, records, values
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.stops import stopping
 
 FILES = {
@@ -97,7 +97,7 @@ def test_merging_again_inserts_nothing_and_old_files_stay(spark, base, landing):
 
 
 def test_lines_keep_their_numbers_through_files_in_many_parts_and_splits(spark, tmp_path, set_conf):
-    sizes = {"big.json": 900, "small.json": 3}
+    sizes = {"big.json": 900, "late bets.json": 3, "_~é [1]+%41*.json": 1}
     lines = frame(
         FILE_LINES,
         (
@@ -106,7 +106,21 @@ def test_lines_keep_their_numbers_through_files_in_many_parts_and_splits(spark,
             for n in range(size, 0, -1)
         ),
     )
-    assert restore_files(lines, tmp_path / "files") == list(sizes)
+    (folder,) = restore_files(lines, tmp_path / "files")
     set_conf("spark.sql.files.maxPartitionBytes", 700)
-    read_back = read_loads(spark, tmp_path / "files", ["*.json"], numbered=True)
+    read_back = read_loads(spark, tmp_path / "files", [f"{folder}/*.json"], numbered=True)
     assert_same_rows(read_back.select(*FILE_LINES.columns), lines)
+
+
+def test_files_that_spark_would_pass_over_are_loaded_and_judged(spark, base, landing):
+    (base / "backfill" / ".a [1].json").write_text(message(bet_id="hidden"))
+    (base / "backfill" / "c [1]%.json").write_text(message(bet_id="like a glob"))
+    backfill.load_files(spark, base, landing.path)
+    (base / "backfill" / "_b.json").write_text("{")
+    (outcome,) = backfill.load_files(spark, base, landing.path)
+    assert (outcome.faulty_file, outcome.reason) == ("backfill/_b.json", "malformed")
+    assert values(landing.read(), "bet_id") == ["a", "a", "hidden", "like a glob"]
+
+
+def test_all_loads_share_one_scan(spark, base):
+    assert plan_of(read_loads(spark, base, PATTERNS)).count("FileScan") == 1
