@@ -32,15 +32,18 @@ ABSENT = "' '"
 _STRING = r'(?<!\\)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null"
 _OTHER_SCALAR = rf"(?<![^\s\[:,])({_SCALAR})(?!\s*+:)"
+_VALID_STRING = r'(?<!\\)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _PLAIN_STRING = r'"[^"\\\x00-\x1f]++"'
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', 'corrupt')"""
+    'columnNameOfCorruptRecord', 'corrupt',
+    'maxNestingDepth', '2147483647', 'maxStringLen', '2147483647')"""
 
 
 def parse_object(text: str) -> str:
     """The members of a JSON object as a map from key token to value token; otherwise null.
 
-    The members keep their order, and a key that occurs twice is in the map twice.
+    The members keep their order, and a key that occurs twice is in the map twice. Keys of
+    50,000 characters and values 1,000 levels deep give null too; see ``parse_oversized``.
     """
     return _parse(text, "map<string, string>", '{"end": ""}', "map_contains_key({}, 'end')")
 
@@ -64,8 +67,31 @@ def parse_array(text: str) -> str:
 
 
 def is_json(text: str) -> str:
-    """Whether ``text`` is exactly one strict JSON value."""
-    return f"""{_parse(text, "string", '"end"', "{} = 'end'")} IS NOT NULL"""
+    """Whether ``text`` is exactly one strict JSON value, of any depth and key length."""
+    blanked = f"""regexp_replace({text}, r'{_VALID_STRING}|{_OTHER_SCALAR}', '""')"""
+    # Only a single value can stand both after a key and in an array. The parser skips over both.
+    wrapped = """concat('{"a": ', blanked, ', "b": [', blanked, '], "end": true}')"""
+    parsed = f"from_json({wrapped}, 'end boolean, corrupt string', {_STRICT})"
+    whole = _let("parsed", parsed, "parsed.corrupt IS NULL AND parsed.end IS TRUE")
+    return _let("blanked", blanked, whole)
+
+
+def parse_oversized(text: str) -> str:
+    """The key and value tokens, in turn, of a valid object that ``parse_object`` cannot take.
+
+    Spark's parser limits the length of keys and the depth of the values it returns. So nested
+    values are emptied, and the members are read as the elements of an array.
+    """
+    pieces = rf"""regexp_extract_all({text}, r'(?:{_STRING}|[^"\[\]{{}}])++|[\[\]{{}}]', 0)"""
+    members = f"""aggregate({pieces}, named_struct('depth', 0, 'kept', ''),
+        (so_far, piece) -> named_struct(
+            'depth', so_far.depth + int(piece IN ('[', '{{')) - int(piece IN (']', '}}')),
+            'kept', if(so_far.depth != 1, so_far.kept, concat(so_far.kept, CASE piece
+                WHEN '[' THEN '[]' WHEN '{{' THEN '{{}}' WHEN '}}' THEN ',0' ELSE piece END))),
+        so_far -> so_far.kept)"""
+    # The added 0 puts a colon or a comma after every string, and is dropped again.
+    elements = rf"""concat('[', regexp_replace({members}, r'({_STRING})\s*+[:,]', '$1,'), ']')"""
+    return _let("tokens", parse_array(elements), "slice(tokens, 1, size(tokens) - 1)")
 
 
 def key_token(key: str) -> str:

@@ -31,12 +31,18 @@ def read_objects(records: DataFrame, column: str) -> DataFrame:
     """
     text = f"CAST({column} AS string)"
     parsed = records.selectExpr("*", f"{json_values.parse_object(text)} AS members")
-    return parsed.selectExpr(
+    verdict = rf"""CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8'
+        WHEN members IS NOT NULL OR {text} IS NULL THEN NULL
+        WHEN NOT {json_values.is_json(text)} THEN 'malformed'
+        WHEN {text} NOT RLIKE r'\A\s*+\{{' THEN 'not_object' END"""
+    oversized = f"""CASE WHEN members IS NULL AND reason IS NULL AND {text} IS NOT NULL
+        THEN {json_values.parse_oversized(text)} END"""
+    judged = parsed.selectExpr("*", f"{verdict} AS reason").selectExpr("*", f"{oversized} AS flat")
+    return judged.selectExpr(
         *records.columns,
-        "reverse(map_keys(members)) AS keys",
-        "reverse(map_values(members)) AS values",
-        f"""CASE WHEN NOT is_valid_utf8({text}) THEN 'bad_utf8' WHEN members IS NOT NULL THEN NULL
-            WHEN {json_values.is_json(text)} THEN 'not_object' ELSE 'malformed' END AS reason""",
+        "reverse(coalesce(map_keys(members), filter(flat, (token, n) -> n % 2 = 0))) AS keys",
+        "reverse(coalesce(map_values(members), filter(flat, (token, n) -> n % 2 = 1))) AS values",
+        f"if({text} IS NULL, 'malformed', reason) AS reason",
     )
 
 

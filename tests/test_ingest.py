@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from stakeline.operators import ingest
+from stakeline.operators import feed_audit, ingest
 from stakeline.schemas import BET_COLUMNS, DELIVERIES
 from stakeline.sources import sample_feed
 from stakeline.sources.streams import deliveries_from_broker
@@ -21,6 +21,8 @@ def utc(*parts: int) -> datetime:
     return datetime(*parts, tzinfo=UTC)
 
 
+LONG_KEY = "k" * 60_000
+DEEP = Raw('[{"a]": ' * 1100 + "1" + "}]" * 1100)
 DEFAULTED = {
     "event_ts": utc(2023, 11, 14, 22, 13, 20),
     "sport": "football",
@@ -71,6 +73,12 @@ CASES = {
     "quoted epoch": (message(event_ts="1e-999999999"), "bad_value"),
     "milliseconds as load time": (message(load_ts=1700000000000), "bad_value"),
     "deep value": (message(sport=Raw("[" * 900 + "]" * 900)), "bad_value"),
+    "very deep value": (message(sport=DEEP), "bad_value"),
+    "very deep unknown value": (message(promo=DEEP), "unknown_field"),
+    "very deep array": (DEEP, "not_object"),
+    "very deep and unbalanced": (message(promo=Raw(DEEP[:-1] + "}")), "malformed"),
+    "very long key": (message(**{LONG_KEY: 1}), "unknown_field"),
+    "very long key with a bad escape": (message(**{LONG_KEY: 1}).replace("kk", r"\k"), "malformed"),
     "broken escapes": (message(sport=Raw(r'{"\ud800": 1, "\ud801": 2}')), "bad_value"),
 }
 
@@ -139,10 +147,20 @@ def test_randomly_damaged_messages_match_the_plain_rules(spark):
     assert_plain_rules(payloads)
 
 
+def test_long_keys_and_deep_values_are_profiled_and_can_be_dropped(spark):
+    payload = message(**{LONG_KEY: "a: [b"}, promo=DEEP, sport='say "x": {1}, ')
+    deliveries = frame(DELIVERIES, [delivery(1, f" {payload}\n")])
+    (row,) = records(ingest.assess(deliveries, drop_unknown=True))
+    assert (row["reason"], row["dropped_keys"]) == (None, [LONG_KEY, "promo"])
+    assert (row["sport"], row["odds"]) == ('say "x": {1}, ', 2.5)
+    unknown = feed_audit.field_profile(deliveries).where("NOT in_schema")
+    assert [row["json_type"] for row in records(unknown, "field")] == ["string", "array"]
+
+
 def test_each_message_is_parsed_once_and_without_python(spark):
     plan = plan_of(ingest.accepted(ingest.assess(sample_feed.sample_deliveries(spark, 100))))
-    # The second parse runs only for a message that the first found to be no object.
-    assert plan.count("from_json(") == 2
+    # The other two parses run only for a message that the first could not read as an object.
+    assert plan.count("from_json(") == 3
     assert plan.count('stake_amount": ?') == 1
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
 
