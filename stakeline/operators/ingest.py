@@ -84,10 +84,10 @@ def accepted(assessed: DataFrame) -> DataFrame:
     return assessed.where("reason IS NULL").drop("reason", "payload")
 
 
-def rejected(assessed: DataFrame) -> DataFrame:
-    """The assessed deliveries that cannot land, as rows of the errors table."""
+def rejected(assessed: DataFrame, *more: str) -> DataFrame:
+    """The assessed deliveries that cannot land, as rows of the errors table and ``more``."""
     return assessed.where("reason IS NOT NULL").selectExpr(
-        "delivery_id", "message_id", "reason", "payload", "received_ts AS load_ts"
+        "delivery_id", "message_id", "reason", "payload", "received_ts AS load_ts", *more
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline import schemas
 from stakeline.session import scratch_folder
-from stakeline.sources.streams import BATCH_BYTES, read_stream
+from stakeline.sources.streams import read_stream
 from stakeline.sources.tables import Table, import_table, read_table
 
 # The runs take this as their ``now``, so that they give the same result on any day.
@@ -38,15 +38,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, location(data_dir, name), LAYOUTS[name])
 
 
-def stream(spark: SparkSession, data_dir: str, name: str, in_order: bool = False) -> DataFrame:
-    """A table as a stream.
-
-    Args:
-        in_order: no row may come in a later batch than a row that arrived after it. An export's
-            files are in no particular order, so they are then all taken as one batch.
-    """
-    batch_bytes = None if in_order else BATCH_BYTES
-    return read_stream(spark, location(data_dir, name), LAYOUTS[name], batch_bytes)
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, location(data_dir, name), LAYOUTS[name], scratch_folder(spark))
 
 
 def working_copy(spark: SparkSession, data_dir: str, name: str, target: str | None = None) -> Table:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.functions.times import RunTimes
 from stakeline.plans import derived
-from stakeline.queries.dataset import AS_OF, FIRST_BET_DAY, NOW, stream, table
+from stakeline.queries.dataset import AS_OF, FIRST_BET_DAY, NOW, location, stream, table
 from stakeline.queries.ingest import ASSESSED_SQL, STREAM_INGEST_BETS_SQL
 from stakeline.queries.landing import LATEST_PER_BET_SQL
 from stakeline.queries.nightly import VERDICT_SQL, run_times_sql
@@ -51,8 +51,7 @@ def stream_closed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final totals of the minutes that have closed, from the rows that came in time."""
     root, state = _target_and_state(spark)
     minutes = ClosedMinutes.under(spark, root)
-    bets = stream(spark, data_dir, "live_bets", in_order=True)
-    minutes.start(bets, state, AS_OF).awaitTermination()
+    minutes.start(location(data_dir, "live_bets"), state, AS_OF).awaitTermination()
     minutes.close(AS_OF)
     return _served(spark, minutes.published.path, serving.GAME_MINUTES)
 
@@ -65,16 +64,19 @@ GROUP BY ALL
 
 
 def stream_watermarked_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals of the minutes that lie ten minutes or more behind the latest event time."""
+    """The totals of the minutes that lie ten minutes or more behind the latest timely event."""
     target, state = _target_and_state(spark)
-    bets = stream(spark, data_dir, "live_bets", in_order=True)
-    start_watermarked_minutes(bets, target, state).awaitTermination()
+    bets, set_aside = location(data_dir, "live_bets"), scratch_folder(spark)
+    start_watermarked_minutes(spark, bets, target, set_aside, state, AS_OF).awaitTermination()
     return _served(spark, target, serving.GAME_MINUTES)
 
 
 # A watermark starts at the epoch, so anything earlier is late from the first batch on.
+_TIMELY_SQL = f"""epoch(event_ts) >= 0 AND event_ts <= least(load_ts, {NOW})
+    AND coalesce(load_ts, event_ts) < date_trunc('minute', event_ts) + INTERVAL 11 MINUTE"""
 STREAM_WATERMARKED_MINUTES_SQL = f"""{_GAME_MINUTES_SQL}
-WHERE epoch(minute) >= 0 AND minute + INTERVAL 11 MINUTE <= (SELECT max(event_ts) FROM live_bets)
+WHERE {_TIMELY_SQL}
+    AND minute + INTERVAL 11 MINUTE <= (SELECT max(event_ts) FROM live_bets WHERE {_TIMELY_SQL})
 GROUP BY ALL
 """
 
@@ -103,8 +105,8 @@ FROM (FROM live_bets UNION ALL ({STREAM_INGEST_BETS_SQL})) {LATEST_PER_BET_SQL}
 def stream_messages_to_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly country totals straight from the raw feed, counting each message once."""
     target, state = _target_and_state(spark)
-    deliveries = stream(spark, data_dir, "bet_messages", in_order=True)
-    serving.start_country_totals(deliveries, target, state).awaitTermination()
+    feed = location(data_dir, "bet_messages")
+    serving.start_country_totals(spark, feed, target, state).awaitTermination()
     return _served(spark, target, serving.COUNTRY_HOURS).drop("avg_odds")
 
 

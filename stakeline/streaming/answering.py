@@ -1,5 +1,7 @@
 """Answer questions as they stream in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +23,10 @@ def start_answering(
     """Append a response to ``target`` for each request.
 
     Each batch sees what the earlier ones added to the cache, so no question costs two model calls.
+    Unless the assistant has an index of its own, one is kept with the state, so all batches share
+    it.
     """
+    assistant = replace(assistant, index=assistant.index or f"{state}/index")
     entries = Table.create(requests.sparkSession, cache, ANSWER_CACHE)
     responses = Table.create(requests.sparkSession, target, RESPONSES)
 

@@ -66,7 +66,7 @@ def start_stateful(
     """
 
     def write_in_full(batch: DataFrame, key: WriteKey) -> None:
-        if target.has_written(key):
+        if target.has_applied(key):
             # State is only saved for a batch that is computed, even if the table has it already.
             batch.write.format("noop").mode("append").save()
         # Spark plans the stateful step without adaptive execution. The write after it needs that

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.functions import times
-from stakeline.operators.totals import add_up, event_period, totals_by
+from stakeline.operators.totals import event_period, totals_by
 from stakeline.schemas import BETS, Layout
+from stakeline.sources.folder import Folder
+from stakeline.sources.streams import BATCH_BYTES
 from stakeline.sources.tables import Table, WriteKey
 from stakeline.streaming.batches import start_batches, start_stateful
-from stakeline.streaming.serving import GAME_MINUTES
+from stakeline.streaming.ordering import read_in_order
+from stakeline.streaming.serving import GAME_MINUTES, merge_totals
 
 GRACE = timedelta(minutes=10)
+SET_ASIDE = Layout({**BETS.columns, "reason": "string"})
 
 _UNTIL_CLOSE = timedelta(minutes=1) + GRACE
 _CLOCK = "clock"
@@ -26,8 +30,8 @@ def watermarked_minutes(
 ) -> DataFrame:
     """Tumbling totals per game under an event-time watermark, for any append-mode sink.
 
-    This suits feeds whose clocks can be trusted. One event dated in the future moves the watermark
-    and makes Spark discard the rows after it; ``ClosedMinutes`` is immune to that.
+    One event dated in the future moves the watermark and makes Spark discard the rows after it, so
+    screen the stream first, as ``start_watermarked_minutes`` does.
     """
     timed = bets.withWatermark("event_ts", watermark)
     windows = totals_by(timed, F.window("event_ts", grain), "game_id")
@@ -35,10 +39,40 @@ def watermarked_minutes(
 
 
 def start_watermarked_minutes(
-    bets: DataFrame, target: str, state: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    set_aside: str,
+    state: str,
+    now: datetime | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Append the ``watermarked_minutes`` to the table ``target`` as they close."""
-    table = Table.create(bets.sparkSession, target, GAME_MINUTES)
+    """Append the ``watermarked_minutes`` to the table ``target`` as they close.
+
+    Rows that would mislead the watermark, or fall behind it, go to the table ``set_aside`` with the
+    ``reason`` 'early' (dated after their arrival or after ``now``) or 'late'. So Spark discards
+    none.
+    """
+    table, aside = Table.create(
+        spark, target, GAME_MINUTES
+    ), Table.create(spark, set_aside, SET_ASIDE)
+    # For each backlog, the latest event time passed on so far. Like a watermark it starts at 0.
+    fronts = Folder(spark, f"{state}/fronts")
+
+    def screen(backlog: DataFrame, key: WriteKey) -> DataFrame:
+        front = int(fronts.read_text(str(key.number - 1))) if key.number else times.micros(GRACE)
+        closes = F.date_trunc("minute", "event_ts") + _UNTIL_CLOSE
+        early = F.col("event_ts") > F.least(times.arrival(), times.literal(now))
+        late = (times.arrival() >= closes) | (F.unix_micros(closes) <= front)
+        judged = backlog.withColumn("reason", F.when(early, "early").when(late, "late"))
+        aside.append(judged.where("reason IS NOT NULL"), key)
+        passed = judged.where("reason IS NULL").drop("reason")
+        reached = passed.select(F.greatest(F.unix_micros(F.max("event_ts")), F.lit(front)))
+        fronts.write_bytes(str(key.number), str(reached.first()[0]).encode())
+        return passed
+
+    bets = read_in_order(spark, landing, BETS, [times.arrival()], state, every, batch_bytes, screen)
     return start_stateful(watermarked_minutes(bets), state, table, table.append, every)
 
 
@@ -68,9 +102,16 @@ class ClosedMinutes:
         )
 
     def start(
-        self, bets: DataFrame, state: str, now: datetime | None = None, every: str | None = None
+        self,
+        landing: str,
+        state: str,
+        now: datetime | None = None,
+        every: str | None = None,
+        batch_bytes: int = BATCH_BYTES,
     ) -> StreamingQuery:
-        """Follow a stream whose batches come in arrival order. The clock never passes ``now``."""
+        """Follow the bets at ``landing`` in arrival order. The clock never passes ``now``."""
+        spark = self.published.spark
+        bets = read_in_order(spark, landing, BETS, [times.arrival()], state, every, batch_bytes)
 
         def advance(batch: DataFrame, key: WriteKey) -> None:
             self._admit(batch, key)
@@ -89,7 +130,7 @@ class ClosedMinutes:
         on_time = (times.arrival() < closes) & self._still_open(closes)
         self.late.append(batch.where(~on_time), key)
         minutes = totals_by(batch.where(on_time), event_period("minute", "minute"), "game_id")
-        self.pending.merge(minutes, lambda totals: add_up(totals, "minute", "game_id"), key)
+        merge_totals(self.pending, minutes, key)
 
     def _close_by(self, clock: int) -> None:
         # The clock is committed together with the minutes it closes, so none is published twice

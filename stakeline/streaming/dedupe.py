@@ -12,6 +12,8 @@ from stakeline.schemas import BETS
 from stakeline.sources.tables import Table
 from stakeline.streaming.batches import start_stateful
 
+DELIVERY_ORDER = ("received_ts", "delivery_id")
+
 
 def without_redeliveries(
     bets: DataFrame, key: str = "ingest_id", within: str | None = None
@@ -47,8 +49,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     ``dropDuplicates`` would keep an arbitrary delivery among those of one batch. The aggregate
     keeps the earliest, and passes it on only while the message has been seen in no other batch.
     """
-    order = ["received_ts", "delivery_id"]
-    delivery = F.struct(*order, *deliveries.drop("message_id", *order).columns)
+    delivery = F.struct(*DELIVERY_ORDER, *deliveries.drop("message_id", *DELIVERY_ORDER).columns)
     is_new = F.min("batch_ts") == F.max("batch_ts")
     messages = (
         deliveries.withColumn("batch_ts", F.current_timestamp())

@@ -1,15 +1,31 @@
 """Land the message feed: as event rows, or as one current row per bet."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.operators import dedupe, ingest
 from stakeline.operators.ingest import REJECTS
-from stakeline.schemas import BET_COLUMNS, BETS, DELIVERIES
+from stakeline.schemas import BET_COLUMNS, BETS, DELIVERIES, MONEY, Layout
 from stakeline.session import cached
+from stakeline.sources.streams import BROKER_POSITION, deliveries_from_broker
 from stakeline.sources.tables import Table, WriteKey
 from stakeline.streaming.batches import start_batches
 
+BROKER_REJECTS = replace(REJECTS, columns={**REJECTS.columns, **BROKER_POSITION})
+BROKER_PROGRESS = Layout(
+    {
+        "topic_partition": "int",
+        "first_offset": "bigint",
+        "last_offset": "bigint",
+        "landed": "bigint",
+        "rejected": "bigint",
+        "stake": MONEY,
+    }
+)
+
 
 def start_ingest(
     deliveries: DataFrame,
@@ -43,6 +59,41 @@ def start_ingest(
     return start_batches(deliveries, state, land, every)
 
 
+def start_broker_ingest(
+    records: DataFrame,
+    landing: str,
+    errors: str,
+    progress: str,
+    state: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Like ``start_ingest`` for a broker's records, each taken once by partition and offset.
+
+    Rejects keep their position in the topic, and the table ``progress`` tells for each partition
+    how far it has been read and what became of its records.
+    """
+    spark = records.sparkSession
+    bets = Table.open(spark, landing, BETS)
+    rejects = Table.create(spark, errors, BROKER_REJECTS)
+    partitions = Table.create(spark, progress, BROKER_PROGRESS)
+
+    def land(batch: DataFrame, key: WriteKey) -> None:
+        with cached(ingest.without_sound_payloads(ingest.assess(batch))) as assessed:
+            bets.append(ingest.accepted(assessed), key)
+            rejects.append(ingest.rejected(assessed, *BROKER_POSITION), key)
+            read = assessed.selectExpr(
+                "topic_partition",
+                "topic_offset AS first_offset",
+                "topic_offset AS last_offset",
+                "bigint(reason IS NULL) AS landed",
+                "bigint(reason IS NOT NULL) AS rejected",
+                "if(reason IS NULL, stake_amount, 0) AS stake",
+            )
+            partitions.merge(_add_up_progress(read), ["topic_partition"], _add_up_progress, key)
+
+    return start_batches(deliveries_from_broker(records), state, land, every)
+
+
 def start_current_bets(
     deliveries: DataFrame, target: str, errors: str, state: str, every: str | None = None
 ) -> StreamingQuery:
@@ -52,24 +103,25 @@ def start_current_bets(
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
         with cached(ingest.without_sound_payloads(ingest.assess(batch))) as assessed:
-            upsert_bets(current, ingest.accepted(assessed).select(*BET_COLUMNS), key)
+            upsert_bets(current, ingest.accepted(assessed), key)
             rejects.append(ingest.rejected(assessed), key)
 
     return start_batches(deliveries, state, upsert, every)
 
 
 def upsert_bets(current: Table, bets: DataFrame, key: WriteKey) -> None:
-    """Merge ``bets`` into a table of current bets, rewriting only the days that this can change.
+    """Merge ``bets`` into a table of current bets.
 
-    Those are the days of the new rows and of the stored rows of the same bets. A bet that moves to
-    another day does so within one commit, so readers never see it twice.
+    New bets only add files. Known ones are found by a scan of the id column, and only their files
+    are rewritten. An old row leaves before its successor comes, so readers never see a bet twice.
     """
-    if current.has_applied(key):
-        return
-    known = current.read().join(bets.select("bet_id").distinct(), "bet_id", "left_semi")
-    days = current.partitions_of(known.select("event_ts").union(bets.select("event_ts")))
-    current.rewrite(
-        lambda stored: dedupe.latest_per_bet(stored.select(*BET_COLUMNS).unionByName(bets)),
-        days,
-        key,
+    latest = dedupe.latest_per_bet(bets.select(*BET_COLUMNS))
+    current.merge(latest, ["bet_id"], dedupe.latest_per_bet, key)
+
+
+def _add_up_progress(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("topic_partition").agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        *(F.sum(name).alias(name) for name in ("landed", "rejected", "stake")),
     )

@@ -45,7 +45,7 @@ def start_feed_health(
     table = Table.create(deliveries.sparkSession, target, FEED_HEALTH)
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
-        table.merge(feed_audit.add_up_health(batch), feed_audit.add_up_health, key)
+        table.merge(feed_audit.add_up_health(batch), ["minute"], feed_audit.add_up_health, key)
 
     return start_batches(feed_audit.health_per_delivery(deliveries), state, upsert, every)
 
@@ -61,10 +61,10 @@ def start_quality_monitor(
     spark = bets.sparkSession
     table = Table.create(spark, target, CHECK_LOG)
     silent = checks.rows(spark, "ts").selectExpr("ts", "0L AS recent_rows", "0L AS null_key_rows")
-    table.merge(silent, _verdicts, key=None)
+    table.merge(silent, ["ts"], _verdicts, key=None)
 
     def revise(batch: DataFrame, key: WriteKey) -> None:
-        table.merge(_rows_seen(batch, checks), _verdicts, key)
+        table.merge(_rows_seen(batch, checks), ["ts"], _verdicts, key)
 
     return start_batches(bets.select("event_ts", "bet_id", "user_id"), state, revise, every)
 

@@ -4,7 +4,7 @@ Each batch is reduced to totals, which are added to those in the table. The tabl
 state: there is no watermark, no row is too late to count, and memory doesn't grow with history.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,11 +13,13 @@ from stakeline.operators import ingest
 from stakeline.operators.relational import top_per_key
 from stakeline.operators.reports import FACT_GAMES, FACTS_WINDOW, highest_stake_first
 from stakeline.operators.totals import TOTALLED_COLUMNS, TOTALS, add_up, event_period, totals_by
-from stakeline.schemas import MONEY, Layout
+from stakeline.schemas import DELIVERIES, MONEY, Layout
 from stakeline.session import cached
+from stakeline.sources.streams import BATCH_BYTES
 from stakeline.sources.tables import Table, WriteKey
 from stakeline.streaming.batches import start_batches, start_stateful
-from stakeline.streaming.dedupe import first_deliveries
+from stakeline.streaming.dedupe import DELIVERY_ORDER, first_deliveries
+from stakeline.streaming.ordering import read_in_order
 
 
 def _totals_layout(period: str, dimension: str) -> Layout:
@@ -40,6 +42,13 @@ GAME_RANKINGS = Layout(
 )
 
 _GAME_COLUMNS = ("event_ts", "game_id", *TOTALLED_COLUMNS)
+_COUNTRY_COLUMNS = ("event_ts", "country", *TOTALLED_COLUMNS)
+
+
+def merge_totals(table: Table, totals: DataFrame, key: WriteKey) -> None:
+    """Add ``totals`` to the stored totals of the same groups."""
+    groups = [name for name in totals.columns if name not in TOTALS]
+    table.merge(totals, groups, lambda both: add_up(both, *groups), key)
 
 
 def start_hot_window(
@@ -49,27 +58,39 @@ def start_hot_window(
     table = Table.create(bets.sparkSession, target, GAME_MINUTES)
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
-        minutes = totals_by(batch, event_period("minute", "minute"), "game_id")
-        table.merge(minutes, lambda totals: add_up(totals, "minute", "game_id"), key)
+        merge_totals(table, totals_by(batch, event_period("minute", "minute"), "game_id"), key)
 
     return start_batches(bets.select(*_GAME_COLUMNS), state, upsert, every)
 
 
-def start_country_totals(
-    deliveries: DataFrame, target: str, state: str, every: str | None = None
+def start_country_dashboard(
+    bets: DataFrame, target: str, state: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep hourly country totals from the raw feed, counting only each message's first delivery.
+    """Keep the hourly country totals of all landed rows current."""
+    table = Table.create(bets.sparkSession, target, COUNTRY_HOURS)
 
-    Batches must follow the order of delivery; within a batch the order does not matter.
-    """
-    table = Table.create(deliveries.sparkSession, target, COUNTRY_HOURS)
-    identity = "message_id", "received_ts", "delivery_id", "reason"
-    counted = "event_ts", "country", *TOTALLED_COLUMNS
-    messages = first_deliveries(ingest.assess(deliveries).select(*identity, *counted))
+    def upsert(batch: DataFrame, key: WriteKey) -> None:
+        merge_totals(table, _country_hours(batch), key)
+
+    return start_batches(bets.select(*_COUNTRY_COLUMNS), state, upsert, every)
+
+
+def start_country_totals(
+    spark: SparkSession,
+    feed: str,
+    target: str,
+    state: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+) -> StreamingQuery:
+    """Keep hourly country totals from the raw feed, counting only each message's first delivery."""
+    table = Table.create(spark, target, COUNTRY_HOURS)
+    deliveries = read_in_order(spark, feed, DELIVERIES, DELIVERY_ORDER, state, every, batch_bytes)
+    needed = "message_id", *DELIVERY_ORDER, "reason", *_COUNTRY_COLUMNS
+    messages = first_deliveries(ingest.assess(deliveries).select(*needed))
 
     def upsert(batch: DataFrame, key: WriteKey) -> None:
-        hours = totals_by(ingest.accepted(batch), event_period("hour", "event_hour"), "country")
-        table.merge(hours, lambda totals: add_up(totals, "event_hour", "country"), key)
+        merge_totals(table, _country_hours(ingest.accepted(batch)), key)
 
     return start_stateful(messages, state, table, upsert, every, mode="update")
 
@@ -87,7 +108,7 @@ def start_top_games(
 
     def rerank(batch: DataFrame, key: WriteKey) -> None:
         with cached(totals_by(batch, event_period("hour", "event_hour"), "game_id")) as added:
-            hours.merge(added, lambda totals: add_up(totals, "event_hour", "game_id"), key)
+            merge_totals(hours, added, key)
             changed = _in_windows(added.select("event_hour").distinct()).select("window_end")
             days = hours.partitions_of(_outer_hours(changed))
             ranked = _ranked(_in_windows(hours.read(days)).join(changed, "window_end", "left_semi"))
@@ -99,6 +120,10 @@ def start_top_games(
     return start_batches(bets.select(*_GAME_COLUMNS), state, rerank, every)
 
 
+def _country_hours(bets: DataFrame) -> DataFrame:
+    return totals_by(bets, event_period("hour", "event_hour"), "country")
+
+
 def _in_windows(hours: DataFrame) -> DataFrame:
     """Each hour's rows once for every window that holds the hour."""
     start = F.col("event_hour")

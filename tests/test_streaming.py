@@ -7,19 +7,21 @@ from datetime import timedelta
 import pytest
 
 from stakeline.operators.ingest import REJECTS
-from stakeline.plans import derived
+from stakeline.plans import derived, maintenance
+from stakeline.plans.full_run import Locations
 from stakeline.queries import ingest as ingest_queries
-from stakeline.queries import streams
-from stakeline.queries.dataset import LAYOUTS, table
+from stakeline.queries import operations, streams
+from stakeline.queries.backfill import restore_backfill
+from stakeline.queries.dataset import LAYOUTS, location, table, working_copy
 from stakeline.schemas import BETS, DELIVERIES, QUALITY_LOG
 from stakeline.sources.sample_feed import sample_delivery_stream
 from stakeline.sources.streams import read_message_lines, read_stream
 from stakeline.sources.tables import Table, read_table
-from stakeline.streaming import monitoring, serving
+from stakeline.streaming import closed_minutes, monitoring, serving
 from stakeline.streaming.closed_minutes import ClosedMinutes, watermarked_minutes
 from stakeline.streaming.dedupe import start_dedupe
 from stakeline.streaming.ingest import start_current_bets, start_ingest
-from tests.builders import NOW, ago, arrow_table, bet, drop_file, message, records, values
+from tests.builders import NOW, ago, arrow_table, bet, drop_file, frame, message, records, values
 from tests.comparing import assert_matches_sql, connect
 from tests.stops import stopping
 
@@ -80,12 +82,13 @@ def test_ingest_needs_a_landing_table_with_the_bets_schema(spark, tmp_path):
 
 def test_ingest_of_json_lines_keeps_the_raw_bytes_of_rejects(spark, served, tmp_path):
     (tmp_path / "lines").mkdir()
-    (tmp_path / "lines" / "a.json").write_bytes(message().encode() + b'\n{"bet_id": "\xff"}\n')
+    (tmp_path / "lines" / "a.json").write_bytes(message().encode() + b'\n{"bet_id": "\xff"}' * 2)
     target = Table.create(spark, tmp_path / "target", BETS).path
     lines = read_message_lines(spark, tmp_path / "lines")
     start_ingest(lines, target, tmp_path / "errors", tmp_path / "state").awaitTermination()
     assert values(served(BETS), "bet_id") == ["b"]
-    assert values(served(REJECTS, "errors"), "payload") == [b'{"bet_id": "\xff"}']
+    assert values(served(REJECTS, "errors"), "payload") == [b'{"bet_id": "\xff"}'] * 2
+    assert len(set(values(served(REJECTS, "errors"), "delivery_id"))) == 2
 
 
 def test_a_running_stream_lands_sample_bets(spark, served, tmp_path):
@@ -127,8 +130,11 @@ def test_top_games(replay, served, awkward, tmp_path, order):
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_country_totals(replay, served, awkward, after):
-    replay("bet_messages", serving.start_country_totals, 1, after, "received_ts, delivery_id")
+def test_country_totals(spark, replay, served, awkward, tmp_path, after):
+    def start(_, target, state):
+        return serving.start_country_totals(spark, tmp_path / "inbox", target, state)
+
+    replay("bet_messages", start, 1, after, "received_ts, delivery_id")
     totals = served(serving.COUNTRY_HOURS).drop("avg_odds")
     assert_matches_sql(totals, streams.STREAM_MESSAGES_TO_COUNTRY_TOTALS_SQL, awkward)
 
@@ -173,7 +179,7 @@ def test_closed_minutes(spark, replay, served, awkward, tmp_path, commit):
     minutes = ClosedMinutes.under(spark, tmp_path)
 
     def start(stream, _, state):
-        return minutes.start(stream, state, NOW)
+        return minutes.start(tmp_path / "inbox", state, NOW)
 
     replay("live_bets", start, commit, after=False, order="coalesce(load_ts, event_ts)")
     assert not minutes.published.read().isEmpty()
@@ -190,8 +196,7 @@ def test_a_published_minute_is_not_revised_by_a_row_out_of_order(spark, tmp_path
     for bet_id in ("first", "straggler"):
         row = bet(bet_id=bet_id, event_ts=ago(hours=1), load_ts=ago(hours=1))
         drop_file(tmp_path / "inbox", arrow_table(BETS, [row]))
-        stream = read_stream(spark, tmp_path / "inbox", BETS)
-        minutes.start(stream, tmp_path / "state", NOW).awaitTermination()
+        minutes.start(tmp_path / "inbox", tmp_path / "state", NOW).awaitTermination()
         minutes.close(NOW)
     assert values(minutes.published.read(), "bets") == [1]
     assert values(minutes.late.read(), "bet_id") == ["straggler"]
@@ -208,3 +213,59 @@ def test_watermarked_minutes_close_behind_the_latest_event(spark, tmp_path):
     running.awaitTermination()
     closed = records(spark.read.parquet(str(tmp_path / "out")), "minute")
     assert [(row["minute"], row["bets"]) for row in closed] == [(start, 2), (ago(minutes=29), 2)]
+
+
+@pytest.fixture
+def unsorted(spark, awkward, tmp_path, set_conf):
+    """Import a table, which leaves it in no arrival order, for a job of three batches or more."""
+    set_conf("spark.sql.shuffle.partitions", 3)
+    yield lambda name: working_copy(spark, awkward, name)
+    assert (tmp_path / "state" / "commits" / "2").exists()
+
+
+def test_closed_minutes_of_an_unsorted_backlog(spark, unsorted, served, awkward, tmp_path):
+    minutes = ClosedMinutes.under(spark, tmp_path)
+    landing = unsorted("live_bets").path
+    minutes.start(landing, tmp_path / "state", NOW, batch_bytes=1).awaitTermination()
+    minutes.close(NOW)
+    published = served(serving.GAME_MINUTES, "published")
+    assert_matches_sql(published, streams.STREAM_CLOSED_MINUTES_SQL, awkward)
+
+
+def test_country_totals_of_an_unsorted_backlog(spark, unsorted, served, awkward, tmp_path):
+    places = unsorted("bet_messages").path, tmp_path / "target", tmp_path / "state"
+    serving.start_country_totals(spark, *places, batch_bytes=1).awaitTermination()
+    totals = served(serving.COUNTRY_HOURS).drop("avg_odds")
+    assert_matches_sql(totals, streams.STREAM_MESSAGES_TO_COUNTRY_TOTALS_SQL, awkward)
+
+
+def test_a_watermark_neither_runs_ahead_nor_drops_rows(spark, unsorted, served, awkward, tmp_path):
+    landing = unsorted("live_bets")
+
+    def catch_up():
+        places = landing.path, tmp_path / "target", tmp_path / "aside", tmp_path / "state"
+        closed_minutes.start_watermarked_minutes(spark, *places, NOW, None, 1).awaitTermination()
+
+    landing.append(frame(BETS, [bet(bet_id="added", event_ts=ago(days=-1), load_ts=ago(days=9))]))
+    catch_up()
+    landing.append(frame(BETS, [bet(bet_id="added", event_ts=ago(days=9), load_ts=ago(days=9))]))
+    catch_up()
+    published, aside = served(serving.GAME_MINUTES), served(closed_minutes.SET_ASIDE, "aside")
+    assert_matches_sql(published, streams.STREAM_WATERMARKED_MINUTES_SQL, awkward)
+    assert values(aside.where("bet_id = 'added'"), "reason") == ["early", "late"]
+    counted = landing.read().drop("event_date").exceptAll(aside.drop("reason"))
+    pending = counted.where(
+        counted.event_ts >= values(published, "minute")[-1] + timedelta(minutes=1)
+    )
+    assert sum(values(published, "bets")) + pending.count() == counted.count()
+
+
+def test_jobs_that_run_side_by_side_resume_after_a_stop(spark, awkward, tmp_path):
+    at, base = Locations.under(tmp_path), tmp_path / "files"
+    working_copy(spark, awkward, "live_bets", at.landing)
+    feed, patterns = location(awkward, "bet_messages"), restore_backfill(spark, awkward, base)
+    with stopping(commit=3):
+        maintenance.run_side_by_side(spark, feed, base, at, "august", patterns)
+    totals = maintenance.run_side_by_side(spark, feed, base, at, "august", patterns).read()
+    shown = totals.select("event_hour", "country", "bets", "stake", "payout")
+    assert_matches_sql(shown, operations.INGEST_DURING_MAINTENANCE_SQL, awkward)
