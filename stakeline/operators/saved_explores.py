@@ -1,34 +1,45 @@
-"""Answer many explores at once, with one scan of the bets.
+"""Answer any number of explores with one scan of the bets.
 
-Most explores are coarse: they group by hours or longer and by dimensions with few values. Those
-share one set of totals, from which each is rolled up. So a bet is added up once for all of them,
-and once for each finer explore whose filters it passes.
+Explores that need about the same detail form a *family*, and there are at most 24 of those. Most
+are in the coarsest, which needs only hours or longer and the dimensions with few values. The bets
+are added up once per family, and each explore is rolled up from its family's totals. The explores
+enter that step as rows of a join, so the plan does not grow with their number.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import reduce
-from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stakeline.functions import times
-from stakeline.operators.semantic import DAY_FRAMES, DIMENSIONS, MEASURES, TIME_FRAMES, Explore
+from stakeline.operators.relational import top_per_key
+from stakeline.operators.semantic import DIMENSIONS, MEASURES, TIME_FRAMES, Explore, sort_value
 from stakeline.operators.totals import TOTALLED_COLUMNS, TOTALS, add_up, totals_by
 
 log = logging.getLogger(__name__)
 
-# Saved explores become part of the query plan. More than this many are refused rather than cut.
-MAX_SAVED_EXPLORES = 1000
-EXPLORES_PER_SCAN = 25
-
-_COARSE_DIMENSIONS = {"sport", "country", "channel", "status"}
-_COARSE_FRAMES = (None, "hour", *DAY_FRAMES)
+_FINE = frozenset(("bet_id", "user_id", "game_id", "raw", "time"))
 _GROUP = ("period", *DIMENSIONS)
-
-
-def run_saved(bets: DataFrame, saved: DataFrame) -> DataFrame:
+# A family of up to this many explores has their filters tested already before it is added up.
+_PREFILTERED = 16
+_DEFINITIONS = pa.schema(
+    {
+        "explore_id": pa.int64(),
+        "family": pa.int32(),
+        "time_frame": pa.string(),
+        "dimensions": pa.list_(pa.string()),
+        "measures": pa.list_(pa.string()),
+        "since": pa.int64(),
+        **{f"wanted_{name}": pa.list_(pa.string()) for name in DIMENSIONS},
+    }
+)
+
+
+def run_saved(bets: DataFrame, saved: DataFrame, leading: int | None = None) -> DataFrame:
     """The rows of every saved explore. An invalid one is logged and doesn't stop the others."""
     valid = {}
     for explore_id, request in load_explores(saved).items():
@@ -36,28 +47,67 @@ def run_saved(bets: DataFrame, saved: DataFrame) -> DataFrame:
             log.warning("Explore %d is skipped: %s", explore_id, ", ".join(problems))
         else:
             valid[explore_id] = request
-    return explore_many(bets, valid)
+    return explore_many(bets, valid, leading)
 
 
 def load_explores(saved: DataFrame) -> dict[int, Explore]:
     """The definitions in a table of saved explores by id, valid or not."""
     definitions = saved.withColumn("since_micros", F.unix_micros("since_ts")).drop("since_ts")
-    rows = definitions.take(MAX_SAVED_EXPLORES + 1)
-    if len(rows) > MAX_SAVED_EXPLORES:
-        raise ValueError(f"Run at most {MAX_SAVED_EXPLORES} saved explores at a time")
-    return {row.explore_id: _as_explore(row) for row in rows}
+    return {row.explore_id: _as_explore(row) for row in definitions.collect()}
 
 
-def explore_many(bets: DataFrame, requests: Mapping[int, Explore]) -> DataFrame:
+def explore_many(
+    bets: DataFrame, requests: Mapping[int, Explore], leading: int | None = None
+) -> DataFrame:
     """Answer valid explores together.
 
     The result has ``explore_id``, ``period`` and every dimension and measure, null where an explore
     did not ask for it.
+
+    Args:
+        leading: keep only so many rows of each explore, numbered in ``place``: those greatest in
+            its first measure, then first in period and dimensions. Nulls come last.
     """
     if not requests:
-        return _in_one_scan(bets, {0: Explore()}).limit(0)
-    portions = map(dict, batched(requests.items(), EXPLORES_PER_SCAN))
-    return reduce(DataFrame.unionByName, (_in_one_scan(bets, portion) for portion in portions))
+        return explore_many(bets, {0: Explore()}, leading).limit(0)
+    families: dict[frozenset, list[Explore]] = {}
+    for request in requests.values():
+        families.setdefault(_detail(request), []).append(request)
+    listed = [
+        _definition(i, asked, [*families].index(_detail(asked))) for i, asked in requests.items()
+    ]
+    definitions = bets.sparkSession.createDataFrame(pa.Table.from_pylist(listed, _DEFINITIONS))
+
+    passes = (f"nvl2(wanted_{n}, array_contains(wanted_{n}, {n}), true)" for n in DIMENSIONS)
+    periods = " ".join(f"WHEN '{name}' THEN {cut}" for name, cut in TIME_FRAMES.items())
+    parts = (
+        _family_totals(bets, list(families.values()))
+        .join(definitions, "family")
+        .where(" AND ".join(("(since IS NULL OR unix_micros(event_ts) >= since)", *passes)))
+        .selectExpr(
+            "explore_id",
+            "concat_ws(' ', measures) AS measures",
+            f"CASE time_frame {periods} END AS period",
+            *(f"if(array_contains(dimensions, '{n}'), {n}, NULL) AS {n}" for n in DIMENSIONS),
+            *TOTALS,
+        )
+    )
+    # An explore with nothing to group by has its one row even when no bet passes its filters.
+    blanks = definitions.where("time_frame IS NULL AND size(dimensions) = 0").selectExpr(
+        "explore_id", "concat_ws(' ', measures) AS measures", "0 AS bets"
+    )
+    both = parts.unionByName(blanks, allowMissingColumns=True)
+    asked = (
+        f"if(contains(measures, '{m}'), {total}, NULL) AS {m}" for m, total in MEASURES.items()
+    )
+    groups = add_up(both, "explore_id", "measures", *_GROUP).selectExpr(
+        "explore_id", "measures", *_GROUP, *asked
+    )
+    if leading is None:
+        return groups.drop("measures")
+    first = (F.when(F.col("measures").startswith(m), sort_value(m)).desc() for m in MEASURES)
+    placed = top_per_key(groups, ["explore_id"], [*first, *map(F.asc_nulls_last, _GROUP)], leading)
+    return placed.select("explore_id", "place", *_GROUP, *MEASURES)
 
 
 def _as_explore(saved: Row) -> Explore:
@@ -70,66 +120,59 @@ def _as_explore(saved: Row) -> Explore:
     return Explore(dimensions, measures, saved.time_frame, filters, since)
 
 
-def _in_one_scan(bets: DataFrame, requests: Mapping[int, Explore]) -> DataFrame:
-    flags = {explore_id: 1 << position for position, explore_id in enumerate(requests)}
-    own_groups = (
-        F.when(
-            F.col("explores").bitwiseAND(flags[explore_id]) != 0,
-            _group_of(request).withField("explore_id", F.lit(explore_id).cast("bigint")),
-        )
-        for explore_id, request in requests.items()
-    )
-    shared = _shared_totals(bets, {flags[i]: request for i, request in requests.items()})
-    parts = shared.select(F.inline(F.array(*own_groups)), *TOTALS).where("explore_id IS NOT NULL")
-
-    # An explore with nothing to group by has its one row even when no bet passes its filters.
-    ungrouped = [i for i, asked in requests.items() if not (asked.dimensions or asked.time_frame)]
-    ids = F.explode(F.lit(ungrouped).cast("array<bigint>")).alias("explore_id")
-    blanks = bets.sparkSession.range(0, 1, 1, 1).select(ids, F.lit(0).alias("bets"))
-    groups = add_up(parts.unionByName(blanks, allowMissingColumns=True), "explore_id", *_GROUP)
-
-    def if_asked(measure: str) -> Column:
-        askers = [i for i, request in requests.items() if measure in request.measures]
-        return F.when(F.col("explore_id").isin(askers), F.col(MEASURES[measure])).alias(measure)
+def _detail(request: Explore) -> frozenset:
+    return _FINE & {*request.dimensions, *request.filters, request.time_frame}
 
-    return groups.select("explore_id", *_GROUP, *map(if_asked, MEASURES))
 
+def _definition(explore_id: int, request: Explore, family: int) -> dict:
+    return {
+        "explore_id": explore_id,
+        "family": family,
+        "time_frame": request.time_frame,
+        "dimensions": request.dimensions,
+        "measures": request.measures,
+        "since": request.since and times.micros(request.since),
+        **{f"wanted_{name}": wanted for name, wanted in request.filters.items()},
+    }
 
-def _shared_totals(bets: DataFrame, requests: Mapping[int, Explore]) -> DataFrame:
-    """Totals for explores given by their bit flags. ``explores`` says which ones a row is for."""
 
-    def shared_group(flags: Collection[int]) -> Column:
-        passed = sum(F.when(requests[flag].condition(), flag).otherwise(0) for flag in flags)
-        grain = _common_grain(requests[flag] for flag in flags)
-        return F.when(passed != 0, _group_of(grain).withField("explores", passed))
-
-    coarse = [flag for flag, request in requests.items() if _is_coarse(request)]
-    families = filter(None, [coarse, *([flag] for flag in requests if flag not in coarse)])
-    if all(request.since for request in requests.values()):
-        bets = times.since(bets, min(request.since for request in requests.values()))
-    groups = F.inline(F.array(*map(shared_group, families)))
-    grouped = bets.select(groups, *TOTALLED_COLUMNS).where("explores IS NOT NULL")
-    return totals_by(grouped, "explores", *_GROUP).withColumnRenamed("period", "event_ts")
-
-
-def _is_coarse(request: Explore) -> bool:
-    return request.time_frame in _COARSE_FRAMES and set(request.dimensions) <= _COARSE_DIMENSIONS
+def _family_totals(bets: DataFrame, families: Sequence[Sequence[Explore]]) -> DataFrame:
+    """Each family's totals. All bets of a row fare in every explore as its ``event_ts`` does."""
+    starts = [request.since for members in families for request in members]
+    if all(starts):
+        bets = times.since(bets, min(map(times.instant, starts)))
+    groups = (
+        _group_of(members).withField("family", F.lit(n)) for n, members in enumerate(families)
+    )
+    grouped = bets.select(F.inline(F.array(*groups)), *TOTALLED_COLUMNS).where("family IS NOT NULL")
+    return totals_by(grouped, "family", "event_ts", *DIMENSIONS)
+
+
+def _group_of(members: Sequence[Explore]) -> Column:
+    """A bet's group within a family, or null if none of the members needs the bet."""
+    used = {name for request in members for name in (*request.dimensions, *request.filters)}
+    frames = {request.time_frame for request in members} - {None}
+    # Weeks and months do not nest, so together they need days.
+    frames |= {"date"} if len(frames) > 1 else set()
+    finest = next((cut for name, cut in TIME_FRAMES.items() if name in frames), "timestamp(NULL)")
+    starts = sorted({times.instant(request.since) for request in members if request.since})
+    group = F.struct(
+        F.greatest(F.expr(finest), _latest_passed(starts)).alias("event_ts"),
+        *(F.expr(f"{name if name in used else 'string(NULL)'} AS {name}") for name in DIMENSIONS),
+    )
+    if len(members) > _PREFILTERED:
+        return group
+    return F.when(reduce(lambda a, b: a | b, (request.condition() for request in members)), group)
 
 
-def _common_grain(requests: Iterable[Explore]) -> Explore:
-    """A grouping from which a single explore, or each of several coarse ones, can be rolled up."""
-    dimensions, frames = set(), set()
-    for request in requests:
-        dimensions.update(request.dimensions)
-        frames.add(request.time_frame)
-    frames.discard(None)
-    if len(frames) > 1:
-        frames = {"hour" if "hour" in frames else "date"}
-    return Explore(tuple(dimensions), time_frame=min(frames, default=None))
+def _latest_passed(starts: Sequence[datetime]) -> Column:
+    """The last of some ascending times that is not after the event, by binary search; else null."""
 
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return f"timestamp_micros({times.micros(starts[low - 1]) if low else 'NULL'})"
+        middle = (low + high + 1) // 2
+        later, earlier = search(middle, high), search(low, middle - 1)
+        return f"if(event_ts >= {search(middle, middle)}, {later}, {earlier})"
 
-def _group_of(request: Explore) -> Column:
-    """A struct of ``period`` and every dimension, null where ``request`` does not group by it."""
-    values = {name: name if name in request.dimensions else "string(NULL)" for name in DIMENSIONS}
-    values["period"] = TIME_FRAMES.get(request.time_frame, "timestamp(NULL)")
-    return F.expr(f"struct({', '.join(f'{values[name]} AS {name}' for name in _GROUP)})")
+    return F.expr(search(0, len(starts)))

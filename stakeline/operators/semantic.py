@@ -74,8 +74,16 @@ class Explore:
         return reduce(lambda left, right: left & right, tests, F.lit(True))
 
 
-def explore(bets: DataFrame, request: Explore) -> DataFrame:
-    """Answer one explore: ``period`` if asked for, then its dimensions, then its measures."""
+def explore(
+    bets: DataFrame, request: Explore, order: Sequence[str] = (), limit: int | None = None
+) -> DataFrame:
+    """Answer one explore: ``period`` if asked for, then its dimensions, then its measures.
+
+    Args:
+        order: fields of the result to sort by, as in 'period' or 'total_stake:desc'. Nulls come
+            last, and ties are settled by the period and the dimensions.
+        limit: keep only the first rows, numbered in ``place``.
+    """
     if problems := request.problems():
         raise ValueError(", ".join(problems))
     keys = list(dict.fromkeys(request.dimensions))
@@ -84,14 +92,18 @@ def explore(bets: DataFrame, request: Explore) -> DataFrame:
     if request.since:
         bets = times.since(bets, request.since)
     groups = as_measures(totals_by(bets.where(request.condition()), *keys))
-    return groups.drop(*(name for name in MEASURES if name not in request.measures))
+    groups = groups.drop(*(name for name in MEASURES if name not in request.measures))
+
+    ties = (name for name in groups.columns if name not in MEASURES)
+    ranking = [_sort_order(by, groups.columns) for by in (*order, *ties)] or [F.lit(True)]
+    if limit is not None:
+        return top_rows(groups, ranking, limit)
+    return groups.orderBy(*ranking) if order else groups
 
 
-def explore_top(bets: DataFrame, request: Explore, measure: str, k: int) -> DataFrame:
-    """The ``k`` groups of an explore by one dimension with the greatest ``measure``."""
-    (dimension,) = request.dimensions
-    leaders = top_rows(explore(bets, request), [F.desc(measure), dimension], k)
-    return leaders.select(dimension, "place", *request.measures)
+def sort_value(name: str) -> Column:
+    """What a field sorts by. The last digits of a mean depend on the order of summing."""
+    return F.round(name, 6) if name == "avg_odds" else F.col(name)
 
 
 def calendar_trends(bets: DataFrame, dimension: str) -> DataFrame:
@@ -125,3 +137,11 @@ def filter_values(bets: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .groupBy("dimension_name", "dimension_value")
         .agg(F.count("*").alias("bets_count"), F.max("event_ts").alias("last_event_ts"))
     )
+
+
+def _sort_order(by: str, columns: Sequence[str]) -> Column:
+    name, _, direction = by.partition(":")
+    if name not in columns or direction not in ("", "asc", "desc"):
+        raise ValueError(f"Cannot sort by {by!r}; the explore has {', '.join(columns)}")
+    value = sort_value(name)
+    return value.desc_nulls_last() if direction == "desc" else value.asc_nulls_last()

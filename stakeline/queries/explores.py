@@ -67,7 +67,8 @@ def explore_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred users who placed the highest stake in the last week."""
     request = Explore(["user_id"], filters={"status": ["placed"]}, since=AS_OF - timedelta(days=7))
     known_users = table(spark, data_dir, "live_bets").where("user_id IS NOT NULL")
-    return semantic.explore_top(known_users, request, "total_stake", 100)
+    leaders = explore(known_users, request, order=["total_stake:desc"], limit=100)
+    return leaders.select("user_id", "place", *MEASURES)
 
 
 EXPLORE_TOP_USERS_SQL = f"""
@@ -163,3 +164,22 @@ GROUP BY ALL
 
 
 RUN_SAVED_EXPLORES_SQL = saved_explores_sql("live_bets")
+
+
+def explore_order_and_limit(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The leading rows of every saved explore by its first measure."""
+    saved = table(spark, data_dir, "saved_explores")
+    return saved_explores.run_saved(table(spark, data_dir, "live_bets"), saved, limit)
+
+
+EXPLORE_ORDER_AND_LIMIT_SQL = f"""
+SELECT explore_id, row_number() OVER (
+    PARTITION BY explore_id
+    ORDER BY CASE measure_names[1] WHEN 'bets_count' THEN bets_count
+            WHEN 'total_stake' THEN total_stake WHEN 'total_payout' THEN total_payout END DESC,
+        CASE measure_names[1] WHEN 'avg_odds' THEN round(avg_odds, 6) END DESC,
+        period, {", ".join(semantic.DIMENSIONS)})::INT AS place,
+    answered.* EXCLUDE (explore_id)
+FROM ({RUN_SAVED_EXPLORES_SQL}) answered JOIN saved_explores USING (explore_id)
+QUALIFY place <= 20
+"""

@@ -56,10 +56,27 @@ def test_weeks_and_months_answered_together_split_a_week_between_months(spark):
     assert [(row["explore_id"], row["bets_count"]) for row in groups] == [(1, 2), (2, 1), (2, 1)]
 
 
-def test_too_many_saved_explores_are_refused_rather_than_cut(spark):
-    ids = range(saved_explores.MAX_SAVED_EXPLORES + 1)
-    with pytest.raises(ValueError, match="at most"):
-        saved_explores.load_explores(frame(SAVED_EXPLORES, ({"explore_id": n} for n in ids)))
+def test_a_thousand_and_one_saved_explores_run(bets):
+    saved = (
+        {"explore_id": n, "measure_names": ["bets_count"], "since_ts": ago(seconds=n)}
+        for n in range(1001)
+    )
+    answered = saved_explores.run_saved(bets, frame(SAVED_EXPLORES, saved))
+    counts = [row["bets_count"] for row in records(answered, "explore_id")]
+    assert counts == [1] * 600 + [2] + [3] * 400
+
+
+def test_any_explore_can_be_ordered_and_limited(bets):
+    request = Explore(["country", "game_id"], ["avg_odds"], "date")
+
+    def games(*order: str, limit: int | None = None) -> list[str]:
+        return [row["game_id"] for row in records(explore(bets, request, order, limit))]
+
+    assert games("country:desc") == ["on the bound", "future", "too old"]
+    assert games("avg_odds", "period:desc", limit=2) == ["future", "on the bound"]
+    assert values(explore(bets, Explore(), limit=5), "place") == [1]
+    with pytest.raises(ValueError, match="Cannot sort by 'total_stake'"):
+        games("total_stake")
 
 
 def test_a_report_reads_a_readers_view_in_place_of_the_table(spark, bets):
