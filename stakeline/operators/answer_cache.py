@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stakeline.functions import json_values
 from stakeline.functions.vectors import is_usable
 from stakeline.operators import neighbours, reports
+from stakeline.operators.cells import cells_for_search
 from stakeline.operators.relational import first_per_key, lookup_join, narrowed, top_rows
 from stakeline.schemas import MONEY
 from stakeline.session import checkpointed
@@ -160,7 +161,7 @@ def near_misses(
     questions = checkpointed(firsts.select("q_hash", "embedding").join(known, "q_hash", "left"))
     matches = neighbours.exact_top_k(
         questions.where("is_cached IS NULL").selectExpr("q_hash AS query_id", "embedding"),
-        questions.where("is_cached").selectExpr("q_hash AS item_id", "embedding"),
+        cells_for_search(questions.where("is_cached").selectExpr("q_hash AS item_id", "embedding")),
         k=1,
         max_distance=max_distance,
     )

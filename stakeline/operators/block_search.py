@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
 from stakeline.operators.relational import top_per_key
-from stakeline.session import checkpointed, shuffle_partitions
+from stakeline.session import shuffle_partitions
 
 # A task compares at most about this many queries with this many items at a time.
 TILE_ROWS = 20_000
@@ -24,21 +24,6 @@ CellChoice = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
 _TILE = ("cell", "shard", "lane")
 
 
-def scan_items(queries: pa.Table, items: DataFrame, k: int) -> DataFrame:
-    """Broadcast a small table of queries and compare it with all items where they lie."""
-    spark = items.sparkSession
-    schema = _matches_schema(spark.createDataFrame(queries.schema.empty_table()), items)
-    if not len(queries):
-        return _best(spark.createDataFrame([], schema), k)
-    shared = spark.sparkContext.broadcast(tuple(matrices.fold_queries(queries)))
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from matrices.nearest(matrices.Queries(*shared.value), batch, k).to_batches()
-
-    return _best(items.mapInArrow(match, schema), k)
-
-
 def with_cells(queries: DataFrame, centres: np.ndarray, choose: CellChoice) -> DataFrame:
     """Add the list of ``cells`` that each query has to visit."""
     shared = queries.sparkSession.sparkContext.broadcast(centres)
@@ -59,19 +44,23 @@ def search_cells(
     """Send each query to its ``cells``, and compare it with the items of each such ``cell``.
 
     A crowded cell is cut into shards and its visitors into lanes, so that however many vectors or
-    queries coincide, they meet in tiles of bounded size.
+    queries coincide, they meet in tiles of bounded size. ``queries`` is read twice.
 
     Args:
         sizes: the number of items in each cell.
     """
     spark = queries.sparkSession
     schema = _matches_schema(queries, items)
-    if not len(sizes):
-        return _best(spark.createDataFrame([], schema), k)
+    visits = queries.selectExpr("query_id", "embedding", "explode(cells) AS cell")
+    tiles = _tiling(visits, sizes, tile_rows)
+    if not len(tiles):
+        return best_matches(spark.createDataFrame([], schema), k)
+    if len(tiles) < len(sizes):
+        # Of a stored index, only the folders of the visited cells are read.
+        items = items.where(f"cell IN ({', '.join(map(str, tiles['cell'].to_pylist()))})")
 
-    visits = checkpointed(queries).selectExpr("query_id", "embedding", "explode(cells) AS cell")
     # One row per cell, so smaller than the centres, whose size has been checked.
-    tiling = F.broadcast(_tiling(visits, sizes, tile_rows))
+    tiling = F.broadcast(spark.createDataFrame(tiles))
     query_tiles = visits.join(tiling, "cell").selectExpr(
         "cell",
         "explode(sequence(0, shards - 1)) AS shard",
@@ -95,10 +84,15 @@ def search_cells(
 
     # A tile is much work in few bytes. A stated count keeps adaptive execution from merging tasks.
     visitors, members = (
-        tiles.repartition(shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
-        for tiles in (query_tiles, item_tiles)
+        side.repartition(shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
+        for side in (query_tiles, item_tiles)
     )
-    return _best(visitors.cogroup(members).applyInArrow(match, schema), k)
+    return best_matches(visitors.cogroup(members).applyInArrow(match, schema), k)
+
+
+def best_matches(candidates: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest candidates, numbered in ``place``."""
+    return top_per_key(candidates, ["query_id"], ["distance", "item_id"], k)
 
 
 def _matches_schema(queries: DataFrame, items: DataFrame) -> str:
@@ -106,13 +100,10 @@ def _matches_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"query_id {query_type}, item_id {item_type}, distance double"
 
 
-def _best(candidates: DataFrame, k: int) -> DataFrame:
-    return top_per_key(candidates, ["query_id"], ["distance", "item_id"], k)
-
-
-def _tiling(visits: DataFrame, sizes: np.ndarray, tile_rows: int) -> DataFrame:
+def _tiling(visits: DataFrame, sizes: np.ndarray, tile_rows: int) -> pa.Table:
     """For each cell with members and visitors, its numbers of ``shards`` and ``lanes``."""
-    cells = np.flatnonzero(sizes)
-    shards = pa.table({"cell": cells, "shards": -(-sizes[cells] // tile_rows)})
-    lanes = visits.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("lanes"))
-    return lanes.join(visits.sparkSession.createDataFrame(shards), "cell")
+    counts = visits.groupBy("cell").count().toArrow()
+    visitors = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(sizes))
+    cells = np.flatnonzero(sizes * visitors[: len(sizes)])
+    shards, lanes = (np.ceil(rows[cells] / tile_rows).astype(int) for rows in (sizes, visitors))
+    return pa.table({"cell": cells, "shards": shards, "lanes": lanes})

@@ -5,20 +5,26 @@ ten billion vectors of 64 numbers they take 51 MB.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
 from stakeline.functions.matrices import GRID
 from stakeline.operators.matrix_sums import sum_matrix
+from stakeline.session import checkpointed
 
-MAX_CENTRE_BYTES = 256 << 20
-MAX_PASSES = 100
 SETTLED = 0.95
+# Cells only have to be roughly right to speed up a search.
+SEARCH_SETTLED = 0.85
+# Sending a query to a cell costs as much as a few thousand comparisons, so an exact search, which
+# may visit many cells, gains nothing from smaller ones.
+SEARCH_CELL_ROWS = 5000
 
 # A vector has settled unless another centre is nearer than its own by more than this.
 _TOLERANCE = 5e-7
@@ -31,11 +37,13 @@ class CellIndex:
     Attributes:
         centres: row ``c`` is the mean direction of the members of cell ``c``, at unit length.
         sizes: the number of members of each cell.
+        spreads: for each cell, a distance from the centre that no member exceeds.
         members: ``item_id``, ``embedding``, ``cell`` and the ``distance`` to the cell's centre.
     """
 
     centres: np.ndarray
     sizes: np.ndarray
+    spreads: np.ndarray
     members: DataFrame
 
     @property
@@ -43,61 +51,80 @@ class CellIndex:
         return self.centres.shape[1]
 
 
-def build_cells(items: DataFrame, settled: float = SETTLED) -> CellIndex:
+def build_cells(
+    items: DataFrame,
+    settled: float = SETTLED,
+    cell_rows: int = 1,
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
+    max_passes: int = 100,
+    max_centre_bytes: int = 256 << 20,
+) -> CellIndex:
     """Refine cells until the share ``settled`` of the vectors is in the cell of the nearest centre.
 
     Each refinement is one pass over ``items`` (``item_id`` and a usable ``embedding``). All sums
     are of whole numbers, so the same vectors give the same cells however they are partitioned.
+
+    Args:
+        cell_rows: make fewer cells if they would hold fewer vectors than this on average.
+        keep: stores the members and returns them as stored.
+        max_passes: it is an error if the cells have not settled by then.
+        max_centre_bytes: the centres are broadcast, so it is an error if they would take more.
     """
-    count = items.count()
-    if count == 0:
-        members = items.selectExpr("*", "0 AS cell", "0D AS distance")
-        return CellIndex(np.empty((0, 0)), np.empty(0, np.int64), members)
+    count, dimensions = items.selectExpr("count(*)", "coalesce(max(size(embedding)), 0)").first()
+    cells = min(math.ceil(math.sqrt(count)), math.ceil(count / cell_rows))
+    if cells * dimensions * 8 > max_centre_bytes:
+        raise ValueError(f"{cells} centres are too many to broadcast; raise cell_rows")
+    if cells <= 1 and count != 1:
+        # With no other cell to tell it from, a cell needs no fitting: it spans all directions.
+        members = items.selectExpr("*", "0 AS cell", "double(NULL) AS distance")
+        return CellIndex(
+            np.eye(cells, dimensions), np.full(cells, count), np.full(cells, 2), members
+        )
 
     vectors = items.select("embedding")
-    centres = _seeds(vectors, math.isqrt(count - 1) + 1)
+    centres = _seeds(vectors, count, cells)
     tally = _tally(vectors, count, centres, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         sums, sizes = tally[:, :-2], tally[:, -2]
         means = matrices.normalised(np.where(sums.any(axis=1, keepdims=True), sums, centres))
         moved = np.rint(means * GRID)
         tally = _tally(vectors, count, centres, moved)
         if count - tally[:, -1].sum() >= settled * count:
-            return CellIndex(means, sizes, _assign(items, centres, means))
+            members = keep(_assign(items, centres, means))
+            widest = members.groupBy("cell").agg(F.max("distance")).toArrow()
+            spreads = np.bincount(widest[0].to_numpy(), widest[1].to_numpy(), len(sizes))
+            return CellIndex(means, sizes, spreads, members)
         centres = moved
-    raise RuntimeError(f"The cells did not settle in {MAX_PASSES} passes")
+    raise RuntimeError(f"The cells did not settle in {max_passes} passes")
+
 
+def cells_for_search(items: DataFrame) -> CellIndex:
+    """The index that is quickest to build and to search exactly."""
+    return build_cells(items, SEARCH_SETTLED, SEARCH_CELL_ROWS)
 
-def bundle_cells(index: CellIndex, rows: int) -> np.ndarray:
-    """Number the cells so that small neighbouring ones share a number, up to ``rows`` members."""
-    leaders = np.arange(len(index.sizes))
-    waiting = np.flatnonzero(index.sizes < rows)
-    while len(waiting):
-        leader = waiting[0]
-        nearness = index.centres[waiting[1:]] @ index.centres[leader]
-        waiting = np.append(leader, waiting[1:][np.argsort(-nearness)])
-        taken = np.searchsorted(index.sizes[waiting].cumsum(), rows, side="right")
-        leaders[waiting[:taken]], waiting = leader, waiting[taken:]
-    return np.unique(leaders, return_inverse=True)[1].astype(np.int32)
 
+def _seeds(vectors: DataFrame, count: int, cells: int) -> np.ndarray:
+    """Distinct directions to start from: those with the smallest hashes.
 
-def _seeds(vectors: DataFrame, cells: int) -> np.ndarray:
-    """Distinct directions to start from: those with the smallest hashes."""
+    Tasks pass on only the lowest share of the hashes. It is raised if copies leave too few.
+    """
 
-    def smallest_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def below(ceiling: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = np.rint(matrices.unit_rows(batch["embedding"]) * GRID)
-            if cells * points[0].nbytes > MAX_CENTRE_BYTES:
-                raise ValueError(f"{cells} centres are too many to broadcast; split the table")
             positioned = points.astype(np.int64) + (np.arange(points.shape[1]) << 32)
             hashes = matrices.scrambled(positioned).sum(axis=1).view(np.int64)
-            hashes, rows = np.unique(hashes, return_index=True)
-            seeds = matrices.to_vectors(points[rows[:cells]])
-            yield pa.record_batch({"hash": hashes[:cells], "seed": seeds})
-
-    candidates = vectors.mapInArrow(smallest_hashes, "hash long, seed array<double>")
-    chosen = candidates.dropDuplicates(["hash"]).orderBy("hash").limit(cells)
-    return matrices.to_matrix(chosen.toArrow()["seed"])
+            low = hashes <= ceiling
+            yield pa.record_batch({"hash": hashes[low], "seed": matrices.to_vectors(points[low])})
+
+    share = (2 * cells + 1000) / count
+    while True:
+        lowest = partial(below, int(min(share, 1) * 2**64) - 2**63 - 1)
+        candidates = vectors.mapInArrow(lowest, "hash long, seed array<double>")
+        chosen = candidates.dropDuplicates(["hash"]).orderBy("hash").limit(cells).toArrow()
+        if len(chosen) == cells or share >= 1:
+            return matrices.to_matrix(chosen["seed"])
+        share *= 16
 
 
 def _tally(vectors: DataFrame, count: int, earlier: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Text embedders. An embedder is any function from a text column to a vector column.
 
-``client_embedder`` calls a hosted model. The other three need no network: they add up one vector
+``client_embedder`` calls a hosted model. The other two need no network: they add up one vector
 per distinct word, and differ in where the word vectors come from.
 """
 
@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 from stakeline.functions import matrices
 from stakeline.functions.text import distinct_words
 from stakeline.functions.vectors import DIMENSIONS
-from stakeline.operators.matrix_sums import sum_matrix
-from stakeline.schemas import Layout
 
 Embedder = Callable[[Column], Column]
 
-WORD_VECTORS = Layout({"word": "string", "vector": "array<double>"})
-
 TEXTS_PER_CALL = 100
 
-# These bound what fitting collects, however large the corpus.
+# This bounds what fitting collects, however large the corpus.
 FREQUENCY_BUCKETS = 1 << 20
-MAX_VOCABULARY = 8192
 
-# A word that every text is taken to contain. Its learned vector is the intercept.
+# A word that every text is taken to contain, so that none is without words.
 _ANY_TEXT = ""
 
 
@@ -81,62 +76,6 @@ def fit_idf_embedder(texts: DataFrame, column: str, dimensions: int) -> Embedder
     return _summing(word_vectors, dimensions)
 
 
-def learn_word_vectors(
-    examples: DataFrame, vocabulary: int = 1024, ridge: float = 0.05, dimensions: int = DIMENSIONS
-) -> DataFrame:
-    """Fit ``WORD_VECTORS`` whose sums point like the embeddings of ``examples``.
-
-    This is ridge regression on the commonest words of ``content``. Its normal equations are summed
-    over the cluster in one pass, and their size depends on ``vocabulary`` alone.
-    """
-    if vocabulary > MAX_VOCABULARY:
-        raise ValueError(f"The vocabulary is limited to {MAX_VOCABULARY} words")
-    used = examples.select(F.explode(_words(F.col("content"))).alias("word"))
-    common = used.groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary)
-    known = common.select("word", F.xxhash64("word").alias("id")).toArrow().sort_by("id")
-    ids, size = known["id"].to_numpy(), len(known)
-
-    def add_batch(equations: np.ndarray, batch: pa.RecordBatch) -> None:
-        targets = matrices.unit_rows(batch["embedding"])
-        features = np.zeros((len(batch), size))
-        for rows, words, presence in matrices.word_blocks(batch["words"]):
-            _, in_model, in_block = np.intersect1d(ids, words, True, return_indices=True)
-            features[rows, in_model] = presence[:, in_block]
-        features /= np.sqrt(features.sum(axis=1, keepdims=True))
-        equations[:, :size] += features.T @ features
-        equations[:, size:] += features.T @ targets
-
-    rows = examples.select(_word_ids(F.col("content")).alias("words"), "embedding")
-    equations = sum_matrix(rows, add_batch, (size, size + dimensions))
-    # Not np.linalg.solve: OpenBLAS's threaded LU can deadlock in a process that has forked, as
-    # this one did to start Spark.
-    scales, axes = np.linalg.eigh(equations[:, :size])
-    vectors = axes @ (axes.T @ equations[:, size:] / (scales + ridge)[:, None])
-    model = pa.table({"word": known["word"], "vector": matrices.to_vectors(vectors)})
-    return examples.sparkSession.createDataFrame(model)
-
-
-def learned_embedder(model: DataFrame, dimensions: int = DIMENSIONS) -> Embedder:
-    """The embedder that sums the ``WORD_VECTORS`` in ``model``, ignoring all other words."""
-    rows = model.select(F.xxhash64("word").alias("id"), "vector").limit(MAX_VOCABULARY + 1)
-    known = rows.toArrow().sort_by("id")
-    if len(known) > MAX_VOCABULARY:
-        raise ValueError(f"The model has more than {MAX_VOCABULARY} words")
-    vectors = matrices.to_matrix(known["vector"]) if len(known) else np.empty((0, dimensions))
-    shared = model.sparkSession.sparkContext.broadcast(
-        (known["id"].to_numpy(), np.rint(vectors * matrices.GRID))
-    )
-
-    def word_vectors(words: np.ndarray) -> np.ndarray:
-        ids, learned = shared.value
-        _, in_model, in_block = np.intersect1d(ids, words, True, return_indices=True)
-        found = np.zeros((len(words), dimensions))
-        found[in_block] = learned[in_model]
-        return found
-
-    return _summing(word_vectors, dimensions)
-
-
 def _words(text: Column) -> Column:
     return F.array_append(distinct_words(F.coalesce(text, F.lit(""))), _ANY_TEXT)
 

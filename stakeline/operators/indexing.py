@@ -1,5 +1,6 @@
 """From documents to the vector table: chunking, embedding, refreshing and checking it."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stakeline.functions import text, times
 from stakeline.functions.vectors import embedding_fault
 from stakeline.operators import neighbours, retrieval
+from stakeline.operators.cells import cells_for_search
 from stakeline.operators.embedders import Embedder, fit_idf_embedder
 from stakeline.operators.relational import lookup_join, spread
 from stakeline.session import checkpointed, shuffle_partitions
@@ -83,11 +85,16 @@ def index_faults(passages: DataFrame, documents: DataFrame) -> DataFrame:
     ).where("fault IS NOT NULL")
 
 
+def fit_chunk_embedder(chunks: DataFrame) -> Embedder:
+    """The built-in embedder for text search, which weighs words by their rarity."""
+    return fit_idf_embedder(chunks, "content", TEXT_SEARCH_DIMENSIONS)
+
+
 def search_by_text(
     documents: DataFrame,
     requests: DataFrame,
     k: int = retrieval.PASSAGES_PER_QUESTION,
-    dimensions: int = TEXT_SEARCH_DIMENSIONS,
+    fit_embedder: Callable[[DataFrame], Embedder] = fit_chunk_embedder,
 ) -> DataFrame:
     """Each question's ``k`` best passages from raw text alone, with no outside model.
 
@@ -95,13 +102,30 @@ def search_by_text(
     A question that is asked many times is embedded and searched once.
     """
     chunks = checkpointed(chunk_documents(documents.select("source_uri", "body")))
-    embedder = fit_idf_embedder(chunks, "content", dimensions)
+    embedder = fit_embedder(chunks)
     asked = requests.where("question != ''").withColumn("query_id", F.sha2("question", 256))
     questions = spread(checkpointed(asked.select("query_id", "question").distinct()))
     queries = questions.select("query_id", embedder(F.col("question")).alias("embedding"))
     passages = chunks.withColumnRenamed("chunk_id", "item_id")
     items = passages.select("item_id", embedder(F.col("content")).alias("embedding"))
-    found = neighbours.exact_top_k(checkpointed(queries), items, k).join(passages, "item_id")
+    index = cells_for_search(checkpointed(items))
+    found = neighbours.exact_top_k(checkpointed(queries), index, k).join(passages, "item_id")
     return lookup_join(asked.select("request_id", "query_id"), found, "query_id", "inner").select(
         "request_id", "place", "source_uri", "chunk_no", "content", "distance"
     )
+
+
+def search_agreement(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Where each request's ``expected_source`` stands among the sources that a search ``found``.
+
+    Adds ``found_sources`` (best first), the ``hit_place`` (null for a miss) and its reciprocal.
+    """
+    ranked = F.sort_array(F.collect_list(F.struct("place", "source_uri")))["source_uri"]
+    lists = found.groupBy("request_id").agg(ranked.alias("sources"))
+    return expected.join(lists, "request_id", "left").selectExpr(
+        "request_id",
+        "expected_source",
+        "coalesce(sources, array()) AS found_sources",
+        "int(nullif(array_position(sources, expected_source), 0)) AS hit_place",
+        "coalesce(1D / hit_place, 0) AS reciprocal_rank",
+    )

@@ -5,8 +5,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stakeline.session import shuffle_partitions
 
 _ENTRIES_PER_STRIP = 1 << 16
+_TASKS_PER_LANE = 16
 _STRIPS = "start long, entries binary"
 
 
@@ -19,6 +23,7 @@ def sum_matrix(
     """Let each task add its batches to a matrix of zeros, and return the sum of those matrices.
 
     The tasks' matrices are summed on the cluster, strip by strip, so only the result is collected.
+    With many tasks that takes two levels, so that no task receives a strip from all the others.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,8 +41,11 @@ def sum_matrix(
             strip += sum(np.frombuffer(part.as_buffer(), dtype) for part in batch["entries"])
         yield pa.record_batch({"start": batch["start"][:1], "entries": [strip.tobytes()]})
 
-    strips = rows.mapInArrow(sum_partition, _STRIPS).groupBy("start")
+    strips = rows.mapInArrow(sum_partition, _STRIPS)
+    if (lanes := shuffle_partitions(rows.sparkSession) // _TASKS_PER_LANE) > 1:
+        laned = strips.withColumn("lane", F.spark_partition_id() % lanes)
+        strips = laned.groupBy("start", "lane").applyInArrow(sum_strip, _STRIPS)
     result = np.zeros(shape, dtype)
-    for start, entries in strips.applyInArrow(sum_strip, _STRIPS).collect():
+    for start, entries in strips.groupBy("start").applyInArrow(sum_strip, _STRIPS).collect():
         result.ravel()[start : start + _ENTRIES_PER_STRIP] = np.frombuffer(entries, dtype)
     return result

@@ -1,77 +1,63 @@
-"""Nearest neighbours by cosine distance for many queries at once.
+"""Nearest neighbours by cosine distance for many queries at once, over a cell index.
 
-``queries`` have a unique ``query_id`` and ``items`` a unique ``item_id``, each with a usable
-``embedding``. Results have ``query_id``, ``item_id``, ``distance`` (true, rounded to six places)
-and ``place``; ties go to the smaller ``item_id``. This module decides which vectors have to be
-compared, and ``block_search`` compares them.
+``queries`` have a unique ``query_id`` and a usable ``embedding``. Results have ``query_id``,
+``item_id``, ``distance`` (true, rounded to six places) and ``place``; ties go to the smaller
+``item_id``. This module decides which vectors have to be compared, and ``block_search`` compares
+them.
+
+Every search takes a first guess from each query's nearest cells. It then widens, query by query, to
+the cells that could hold something nearer: angles obey the triangle inequality, so no member of a
+cell is nearer to a query than the centre is, less the cell's radius.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
-from stakeline.functions.vectors import fingerprint
-from stakeline.operators.block_search import TILE_ROWS, scan_items, search_cells, with_cells
-from stakeline.operators.cells import CellIndex, build_cells, bundle_cells
-from stakeline.operators.relational import lookup_join, spread, top_per_key
+from stakeline.operators.block_search import TILE_ROWS, best_matches, search_cells, with_cells
+from stakeline.operators.cells import CellIndex
 from stakeline.session import checkpointed
 
-# Queries whose vectors take no more than this are broadcast. More are searched cell by cell.
-BROADCAST_BYTES = 64 << 20
-# The approximate search measures its recall on this many queries.
-CALIBRATION_QUERIES = 512
-# Cells only have to be roughly right to speed up a search.
-SEARCH_SETTLED = 0.85
-
 _FARTHEST = 2.0
 _ROUNDING = 2e-6
-# Sending a query to a cell costs as much as a few thousand comparisons, and an exact search may
-# visit many cells. So it visits small cells in bundles, of which this many would fill a tile.
-_BUNDLES_PER_TILE = 4
 
 
 def exact_top_k(
     queries: DataFrame,
-    items: DataFrame,
+    index: CellIndex,
     k: int,
     max_distance: float = _FARTHEST,
-    broadcast_bytes: int = BROADCAST_BYTES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Each query's ``k`` nearest items within ``max_distance``, exactly.
-
-    A batch of queries that is measured to be small is broadcast past one scan of the items. A
-    larger one visits only the cells that the triangle inequality cannot rule out, with the same
-    result.
-    """
-    query_bytes = queries.selectExpr("coalesce(sum(size(embedding)), 0) * 8").first()[0]
-    if query_bytes <= broadcast_bytes:
-        matches = scan_items(queries.toArrow(), spread(items), k)
-    else:
-        index = build_cells(checkpointed(_first_copies(items, k)), SEARCH_SETTLED)
-        matches = _once_per_vector(
-            queries, lambda vectors: _within_bounds(vectors, index, k, max_distance, tile_rows)
-        )
+    """Each query's ``k`` nearest items within ``max_distance``, exactly."""
+    matches = _search(queries, index, k, 1, 1.0, max_distance, tile_rows)
     return matches.where(F.col("distance") <= max_distance)
 
 
 def approximate_top_k(
-    queries: DataFrame, index: CellIndex, k: int, recall: float = 0.97, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    index: CellIndex,
+    k: int,
+    cells: int | None = None,
+    caution: float = 0.35,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """``k`` near items for each query, from its nearest few cells only.
+    """``k`` near items for each query, from fewer cells than the exact search needs.
 
-    How many cells it takes depends on how well the vectors cluster. So a sample of the queries is
-    searched exactly first, to find the number that holds the share ``recall`` of true neighbours.
+    Args:
+        cells: how many cells give the first guess; by default the square root of their number.
+            ``recall_curve`` shows what each choice finds.
+        caution: the share of a cell's radius that the widening allows for. In many dimensions
+            hardly any member lies straight towards the query. With 1 the search is exact.
     """
-    cells = _cells_for_recall(queries, index, k, recall)
-    return _once_per_vector(
-        queries, lambda vectors: _in_nearest_cells(vectors, index, k, cells, tile_rows)
-    )
+    cells = cells or math.ceil(math.sqrt(len(index.sizes)))
+    return _search(queries, index, k, cells, caution, _FARTHEST, tile_rows)
 
 
 def recall_curve(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
@@ -79,9 +65,8 @@ def recall_curve(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
 
     There is a row for each number of cells at which the ``recall`` rises.
     """
-    members = checkpointed(index.members)
-    matches = exact_top_k(queries, members.select("item_id", "embedding"), k)
-    located = matches.join(members.select("item_id", "cell"), "item_id").join(queries, "query_id")
+    cells = index.members.select("item_id", "cell")
+    located = exact_top_k(queries, index, k).join(cells, "item_id").join(queries, "query_id")
     centres = queries.sparkSession.sparkContext.broadcast(index.centres)
 
     def cells_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,84 +84,40 @@ def recall_curve(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
     )
 
 
-def _first_copies(items: DataFrame, k: int) -> DataFrame:
-    """Leave out the items that can never win a tie: all but the first ``k`` of equal vectors."""
-    marked = items.withColumn("vector_id", fingerprint("embedding"))
-    return top_per_key(marked, ["vector_id"], ["item_id"], k).select(items.columns)
-
-
-def _once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Search each distinct vector once, however many queries share it."""
-    marked = queries.withColumn("vector_id", fingerprint("embedding"))
-    vectors = marked.selectExpr("vector_id AS query_id", "embedding").dropDuplicates(["query_id"])
-    matches = search(vectors).withColumnRenamed("query_id", "vector_id")
-    askers = marked.select("query_id", "vector_id")
-    return lookup_join(askers, matches, "vector_id", "inner").drop("vector_id")
-
-
-def _cells_for_recall(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
-    sample = queries.orderBy(F.xxhash64("query_id")).limit(CALIBRATION_QUERIES).toArrow()
-    if not len(sample) or not len(index.sizes):
-        return 1
-    numbered = pa.table({"query_id": np.arange(len(sample)), "embedding": sample["embedding"]})
-    cells = index.members.selectExpr("cell AS item_id", "embedding")
-    found = scan_items(numbered, cells, k).toArrow()
-    units = matrices.unit_rows(sample["embedding"])[found["query_id"].to_numpy()]
-    needed = matrices.centre_ranks(units, index.centres, found["item_id"].to_numpy())
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _in_nearest_cells(
-    queries: DataFrame, index: CellIndex, k: int, cells: int, tile_rows: int
+def _search(
+    queries: DataFrame,
+    index: CellIndex,
+    k: int,
+    first_cells: int,
+    caution: float,
+    max_distance: float,
+    tile_rows: int,
 ) -> DataFrame:
     sizes = index.sizes
 
-    def choose(cosines: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        return matrices.nearest_cells(cosines, sizes, cells, k)
+    def visit(routed: DataFrame) -> DataFrame:
+        return search_cells(routed, index.members, sizes, k, tile_rows)
 
-    routed = with_cells(queries, index.centres, choose)
-    return search_cells(routed, index.members, sizes, k, tile_rows)
+    if first_cells >= len(sizes):
+        # The first guess leaves no cell to widen to.
+        return visit(queries.withColumn("cells", F.sequence(F.lit(0), F.lit(first_cells))))
 
+    def nearest(cosines: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+        return matrices.nearest_cells(cosines, sizes, first_cells, k)
 
-def _within_bounds(
-    queries: DataFrame, index: CellIndex, k: int, max_distance: float, tile_rows: int
-) -> DataFrame:
-    """Search every cell that could hold something nearer than a first guess from the nearest one.
-
-    Angles obey the triangle inequality: no member of a cell is nearer to a query than the centre
-    is, less the cell's radius.
-    """
-    queries, index = checkpointed(queries), replace(index, members=checkpointed(index.members))
-    guesses = _in_nearest_cells(queries, index, k, 1, tile_rows)
+    routed = checkpointed(with_cells(queries, index.centres, nearest))
+    guesses = checkpointed(visit(routed))
     bound = F.least(F.max("distance"), F.lit(max_distance)) + _ROUNDING
-    reach = F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
-    bounded = queries.join(guesses.groupBy("query_id").agg(reach), "query_id")
-
-    radii, bundles = _radii(index), bundle_cells(index, tile_rows // _BUNDLES_PER_TILE)
-    sizes = np.bincount(bundles, index.sizes).astype(np.int64)
+    reaches = guesses.groupBy("query_id").agg(
+        F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
+    )
+    bounded = routed.withColumnRenamed("cells", "visited").join(reaches, "query_id")
+    radii = caution * np.arccos((1 - index.spreads - _ROUNDING).clip(-1))
 
-    def choose(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        least_angles = np.arccos(cosines.clip(-1, 1)) - radii
-        askers, cells = np.nonzero(least_angles <= batch["reach"].to_numpy()[:, None])
-        marks = np.zeros((len(batch), len(sizes)), bool)
-        marks[askers, bundles[cells]] = True
+    def within_reach(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        marks = np.arccos(cosines.clip(-1, 1)) - radii <= batch["reach"].to_numpy()[:, None]
+        marks[pc.list_parent_indices(batch["visited"]), pc.list_flatten(batch["visited"])] = False
         return marks
 
-    routed = with_cells(bounded, index.centres, choose)
-    return search_cells(routed, _renumbered(index.members, bundles), sizes, k, tile_rows)
-
-
-def _radii(index: CellIndex) -> np.ndarray:
-    """For each cell, the widest angle between its centre and a member."""
-    widest = index.members.groupBy("cell").agg(F.max("distance").alias("distance")).toArrow()
-    cosines = np.ones(len(index.sizes))
-    cosines[widest["cell"].to_numpy()] = 1 - widest["distance"].to_numpy() - _ROUNDING
-    return np.arccos(cosines.clip(-1))
-
-
-def _renumbered(members: DataFrame, numbers: np.ndarray) -> DataFrame:
-    """Move the members of cell ``c`` to cell ``numbers[c]``."""
-    moves = pa.table({"cell": np.arange(len(numbers), dtype=np.int32), "number": numbers})
-    # One row per cell, so smaller than the centres, whose size has been checked.
-    moved = members.join(F.broadcast(members.sparkSession.createDataFrame(moves)), "cell")
-    return moved.select("item_id", "embedding", F.col("number").alias("cell"))
+    further = visit(checkpointed(with_cells(bounded, index.centres, within_reach)))
+    return best_matches(guesses.unionByName(further).drop("place"), k)

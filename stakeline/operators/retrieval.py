@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stakeline.functions import matrices
 from stakeline.functions.vectors import DIMENSIONS, cosine_distance, is_usable
 from stakeline.operators import neighbours
-from stakeline.operators.cells import SETTLED, CellIndex, build_cells
+from stakeline.operators.cells import CellIndex, cells_for_search
 from stakeline.operators.relational import narrowed, top_rows
 from stakeline.session import checkpointed
 
@@ -31,22 +31,31 @@ def top_k_batch(
     requests: DataFrame,
     passages: DataFrame,
     k: int = PASSAGES_PER_QUESTION,
-    dimensions: int = DIMENSIONS,
+    index: CellIndex | None = None,
 ) -> DataFrame:
-    """The ``k`` nearest passages of every request, exactly. Texts are fetched after the search."""
-    found = neighbours.exact_top_k(_queries(requests, dimensions), _items(passages, dimensions), k)
-    matches = checkpointed(found.withColumnsRenamed(_NAMES))
-    texts = narrowed(passages.select("chunk_id", "source_uri", "content"), matches, ["chunk_id"])
-    return matches.join(texts, "chunk_id").select(
+    """The ``k`` nearest passages of every request, exactly. Texts are fetched after the search.
+
+    Args:
+        index: the cells of ``passages``. Without it they are fitted for this one search.
+    """
+    index = index or cells_for_search(indexed_items(passages))
+    found = neighbours.exact_top_k(_queries(requests, index.dimensions), index, k)
+    return with_texts(found.withColumnsRenamed(_NAMES), passages).select(
         "request_id", "place", "chunk_id", "source_uri", "content", "distance"
     )
 
 
-def index_cells(
-    passages: DataFrame, settled: float = SETTLED, dimensions: int = DIMENSIONS
-) -> CellIndex:
-    """Organise the passages into cells for the approximate searches."""
-    return build_cells(_items(passages, dimensions), settled)
+def with_texts(matches: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the ``source_uri`` and ``content`` of each match's ``chunk_id``."""
+    matches = checkpointed(matches)
+    texts = narrowed(passages.select("chunk_id", "source_uri", "content"), matches, ["chunk_id"])
+    return matches.join(texts, "chunk_id")
+
+
+def indexed_items(passages: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The passages with a usable embedding, as the items of a cell index."""
+    usable = passages.where(is_usable(dimensions=dimensions))
+    return usable.selectExpr("chunk_id AS item_id", "embedding")
 
 
 def approximate_top_k(
@@ -72,10 +81,10 @@ def approximate_top_k(
 
 
 def approximate_top_k_batch(
-    requests: DataFrame, index: CellIndex, k: int = PASSAGES_PER_QUESTION
+    requests: DataFrame, index: CellIndex, k: int = PASSAGES_PER_QUESTION, cells: int | None = None
 ) -> DataFrame:
-    """``k`` near passages of every request, about 97% of them among its true nearest."""
-    matches = neighbours.approximate_top_k(_queries(requests, index.dimensions), index, k)
+    """``k`` near passages of every request, from its nearest ``cells`` and any others in reach."""
+    matches = neighbours.approximate_top_k(_queries(requests, index.dimensions), index, k, cells)
     return matches.withColumnsRenamed(_NAMES).select("request_id", "place", "chunk_id", "distance")
 
 
@@ -104,8 +113,3 @@ def _nearest(scored: DataFrame, k: int) -> DataFrame:
 def _queries(requests: DataFrame, dimensions: int) -> DataFrame:
     usable = requests.where(is_usable(dimensions=dimensions))
     return usable.selectExpr("request_id AS query_id", "embedding")
-
-
-def _items(passages: DataFrame, dimensions: int) -> DataFrame:
-    usable = passages.where(is_usable(dimensions=dimensions))
-    return usable.selectExpr("chunk_id AS item_id", "embedding")

@@ -1,6 +1,8 @@
 """Build and maintain the vector table, its cell index and the stand-in embedding model."""
 
+import hashlib
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -11,20 +13,21 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
 from stakeline.functions.vectors import DIMENSIONS, is_usable
-from stakeline.operators import embedders, indexing, retrieval
-from stakeline.operators.cells import CellIndex
+from stakeline.operators import embedders, indexing, retrieval, word_vectors
+from stakeline.operators.cells import SETTLED, CellIndex, build_cells
 from stakeline.operators.embedders import Embedder
 from stakeline.operators.indexing import CHUNK_SIZE
 from stakeline.operators.matrix_sums import sum_matrix
 from stakeline.operators.relational import lookup_join
 from stakeline.schemas import PASSAGES
 from stakeline.session import checkpointed
+from stakeline.sources.folder import Folder, own_name
 from stakeline.sources.tables import Table, write_table
 
 log = logging.getLogger(__name__)
 
-_CENTRES = "cell int, members bigint, centre array<double>"
-_CELL_VECTORS = "chunk_id bigint, embedding array<double>, distance double, cell int"
+_CELLS = "cell int, size bigint, spread double, centre array<double>"
+_MEMBERS = "item_id bigint, embedding array<double>, distance double, cell int"
 
 
 def build_index(
@@ -37,7 +40,7 @@ def build_index(
     """Chunk and embed all documents, replacing whatever the vector table held."""
     chunks = indexing.chunk_documents(documents, chunk_size)
     passages = indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
-    return write_table(passages, target, PASSAGES)
+    return write_table(_by_source(passages), target, PASSAGES)
 
 
 def refresh_index(
@@ -49,8 +52,8 @@ def refresh_index(
 ) -> DataFrame:
     """Bring the vector table up to date, embedding only new and changed documents.
 
-    Old chunks go and new ones come in one commit, so retrieval never sees both. Stored files are
-    only rewritten if some chunks have to go.
+    Old chunks go and new ones come in one commit, so retrieval never sees both. Only the files
+    that hold chunks which have to go are rewritten.
 
     Returns each source's action, its chunks before and after, and its characters after.
     """
@@ -59,20 +62,21 @@ def refresh_index(
     needed = {row.action for row in actions.select("action").distinct().collect()}
     outdated = actions.where("action != 'keep'").select("source_uri")
 
-    def new_passages(stored: DataFrame) -> DataFrame:
-        last_id = stored.selectExpr("coalesce(max(chunk_id), 0)").first()[0]
+    def new_passages() -> DataFrame:
+        last_id = table.read().selectExpr("coalesce(max(chunk_id), 0)").first()[0]
         changed = documents.join(outdated, "source_uri", "left_semi")
         chunks = indexing.chunk_documents(changed, chunk_size, last_id + 1)
-        return indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
+        return _by_source(
+            indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
+        )
 
     def refreshed(stored: DataFrame) -> DataFrame:
-        kept = lookup_join(stored, outdated, "source_uri", "left_anti")
-        return kept.unionByName(new_passages(stored))
+        return lookup_join(stored, outdated, "source_uri", "left_anti").unionByName(new_passages())
 
-    if needed & {"replace", "delete"}:
-        table.rewrite(refreshed)
-    elif "add" in needed:
-        table.append(new_passages(table.read()))
+    if needed - {"keep"}:
+        table.rewrite(
+            refreshed, affected=lambda rows: rows.join(outdated, "source_uri", "left_semi")
+        )
     sources = table.read().groupBy("source_uri")
     after = sources.agg(
         F.count("*").alias("chunks_after"), F.sum(F.length("content")).alias("chars_after")
@@ -80,31 +84,82 @@ def refresh_index(
     return actions.join(after, "source_uri", "left").fillna(0)
 
 
-def write_cell_index(passages: DataFrame, target: str, dimensions: int = DIMENSIONS) -> CellIndex:
-    """Write the vectors, stored by cell, and their centres to the new folder ``target``.
+def _by_source(passages: DataFrame) -> DataFrame:
+    """Keep a document's chunks in one file, so that replacing it rewrites no other."""
+    return passages.hint("rebalance", "source_uri")
 
-    The centres come last, so an index that can be read is complete.
+
+def open_cell_index(
+    passages: DataFrame,
+    location: str,
+    dimensions: int = DIMENSIONS,
+    settled: float = SETTLED,
+    cell_rows: int = 1,
+) -> CellIndex:
+    """The cells of a scanned vector table as stored under ``location``, built only if absent.
+
+    Each state of the table's files has a folder of its own there, so a search never meets an index
+    that is out of date. The folder appears only once it is complete.
     """
     spark = passages.sparkSession
-    index = retrieval.index_cells(passages, dimensions=dimensions)
-    vectors = index.members.withColumnRenamed("item_id", "chunk_id").hint("rebalance", "cell")
-    vectors.write.partitionBy("cell").parquet(f"{target}/vectors")
-    centres = {
-        "cell": np.arange(len(index.sizes), dtype=np.int32),
-        "members": index.sizes,
-        "centre": matrices.to_vectors(index.centres),
-    }
-    spark.createDataFrame(pa.table(centres)).coalesce(1).write.parquet(f"{target}/centres")
-    return read_cell_index(spark, target)
-
-
-def read_cell_index(spark: SparkSession, path: str) -> CellIndex:
-    """Open an index that ``write_cell_index`` wrote."""
-    cells = spark.read.schema(_CENTRES).parquet(f"{path}/centres").toArrow().sort_by("cell")
+    files = sorted(passages.inputFiles()) or [own_name()]
+    state = hashlib.sha256(f"{dimensions} {files}".encode()).hexdigest()[:32]
+    folder, draft = Folder(spark, location), f"_{own_name()}"
+
+    def write_members(members: DataFrame) -> DataFrame:
+        members.hint("rebalance", "cell").write.partitionBy("cell").parquet(
+            folder / f"{draft}/members"
+        )
+        return spark.read.schema(_MEMBERS).parquet(folder / f"{draft}/members")
+
+    with folder.made().locked("_build.lock"):
+        if not folder.exists(state):
+            items = retrieval.indexed_items(passages, dimensions)
+            index = build_cells(items, settled, cell_rows, keep=write_members)
+            if not folder.exists(draft):
+                write_members(index.members)
+            cells = {
+                "cell": np.arange(len(index.sizes), dtype=np.int32),
+                "size": index.sizes,
+                "spread": index.spreads.astype(float),
+                "centre": matrices.to_vectors(index.centres),
+            }
+            spark.createDataFrame(pa.table(cells)).coalesce(1).write.parquet(
+                folder / f"{draft}/cells"
+            )
+            folder.move(draft, state)
+    return _read_cell_index(spark, folder / state)
+
+
+def _read_cell_index(spark: SparkSession, path: str) -> CellIndex:
+    cells = spark.read.schema(_CELLS).parquet(f"{path}/cells").toArrow().sort_by("cell")
     centres = matrices.to_matrix(cells["centre"]) if len(cells) else np.empty((0, 0))
-    vectors = spark.read.schema(_CELL_VECTORS).parquet(f"{path}/vectors")
-    members = vectors.withColumnRenamed("chunk_id", "item_id")
-    return CellIndex(centres, cells["members"].to_numpy(), members)
+    members = spark.read.schema(_MEMBERS).parquet(f"{path}/members")
+    return CellIndex(centres, cells["size"].to_numpy(), cells["spread"].to_numpy(), members)
+
+
+def score_text_search(
+    documents: DataFrame,
+    passages: DataFrame,
+    requests: DataFrame,
+    fit_embedder: Callable[[DataFrame], Embedder] = indexing.fit_chunk_embedder,
+) -> DataFrame:
+    """How well search by raw text finds the document that the stored embeddings rank first.
+
+    The embedder is fitted on the documents' chunks and sees only text. Returns the
+    ``indexing.search_agreement`` of each question whose first document still exists, and logs the
+    share of hits and the mean reciprocal rank.
+    """
+    asked = requests.where("question != ''")
+    firsts = retrieval.top_k_batch(asked, passages, k=1).join(documents, "source_uri", "left_semi")
+    found = indexing.search_by_text(
+        documents, asked.select("request_id", "question"), fit_embedder=fit_embedder
+    )
+    expected = firsts.selectExpr("request_id", "source_uri AS expected_source")
+    scores = checkpointed(indexing.search_agreement(expected, found))
+    figures = scores.selectExpr("avg(int(hit_place IS NOT NULL))", "avg(reciprocal_rank)").first()
+    log.info("Share of hits %s, mean reciprocal rank %s", *figures)
+    return scores
 
 
 @dataclass(frozen=True)
@@ -131,12 +186,10 @@ def learn_embedder(passages: DataFrame, model: str) -> EmbedderFit:
         F.when(~is_usable(), "repair").when(F.col("chunk_id") % 5 == 0, "test").otherwise("train")
     )
     texts = passages.where("content != ''").withColumn("role", role)
-    word_vectors = embedders.learn_word_vectors(texts.where("role = 'train'"))
-    saved = write_table(word_vectors.coalesce(1), model, embedders.WORD_VECTORS)
-    predict = embedders.learned_embedder(saved.read())
-    predicted = checkpointed(
-        texts.select("chunk_id", "role", "embedding", predict(F.col("content")).alias("predicted"))
-    )
+    learned = word_vectors.learn_word_vectors(texts.where("role = 'train'"))
+    saved = write_table(learned, model, word_vectors.WORD_VECTORS).read()
+    embedded = word_vectors.with_predictions(texts, "chunk_id", saved)
+    predicted = checkpointed(embedded.select("chunk_id", "role", "embedding", "predicted"))
     fit = EmbedderFit(predicted.drop("embedding"), *_held_out_distances(predicted))
     log.info("Held-out distance %s, baseline %s", fit.test_distance, fit.baseline_distance)
     return fit

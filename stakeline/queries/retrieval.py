@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stakeline.functions.vectors import DIMENSIONS, is_usable
 from stakeline.operators import indexing, retrieval
-from stakeline.operators.cells import CellIndex
-from stakeline.operators.neighbours import SEARCH_SETTLED
+from stakeline.operators.cells import SEARCH_SETTLED, SETTLED, CellIndex
 from stakeline.plans import vector_index
 from stakeline.queries.dataset import AS_OF, table, working_copy
 from stakeline.session import scratch_folder
@@ -121,33 +120,40 @@ FROM {usable_sql("ask_requests")} q, LATERAL (
 """
 
 
-def ann_topk_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near passages of every question, from a few cells of the vector table."""
-    index = retrieval.index_cells(table(spark, data_dir, "docs_index"), SEARCH_SETTLED)
-    return retrieval.approximate_top_k_batch(table(spark, data_dir, "ask_requests"), index)
-
-
-def _stored_index(spark: SparkSession, data_dir: str) -> CellIndex:
+def _stored_index(
+    spark: SparkSession, data_dir: str, location: str | None, settled: float = SEARCH_SETTLED
+) -> CellIndex:
+    """The cell index at ``location``, built if it is absent. By default that is a new folder."""
     passages = table(spark, data_dir, "docs_index")
-    return vector_index.write_cell_index(passages, scratch_folder(spark))
+    return vector_index.open_cell_index(
+        passages, location or scratch_folder(spark), settled=settled
+    )
 
 
-def ann_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def ann_index_build(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """Write the vector table by cell, and return each chunk's cell and distance to its centre."""
-    members = _stored_index(spark, data_dir).members
+    members = _stored_index(spark, data_dir, index, SETTLED).members
     return members.selectExpr("item_id AS chunk_id", "cell", "distance")
 
 
-def ann_topk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five passages near the latest question, reading only a few cells of the written index."""
-    index = _stored_index(spark, data_dir)
-    return retrieval.approximate_top_k(index, *_latest_search(spark, data_dir))
+def ann_topk_batch(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Five near passages of every question, from a few cells of the stored index."""
+    requests = table(spark, data_dir, "ask_requests")
+    return retrieval.approximate_top_k_batch(requests, _stored_index(spark, data_dir, index))
+
+
+def ann_topk(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
+    """Five passages near the latest question, reading only a few cells of the stored index."""
+    cells = _stored_index(spark, data_dir, index)
+    near = retrieval.approximate_top_k(cells, *_latest_search(spark, data_dir))
+    found = retrieval.with_texts(near, table(spark, data_dir, "docs_index"))
+    return found.select("place", "chunk_id", "source_uri", "content", "distance").orderBy("place")
 
 
-def ann_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ann_recall_curve(spark: SparkSession, data_dir: str, index: str | None = None) -> DataFrame:
     """For tuning approximate search: the share of true passages found, by the cells read."""
-    index = retrieval.index_cells(table(spark, data_dir, "docs_index"))
-    return retrieval.recall_curve(table(spark, data_dir, "ask_requests"), index)
+    requests = table(spark, data_dir, "ask_requests")
+    return retrieval.recall_curve(requests, _stored_index(spark, data_dir, index))
 
 
 def source_retrieval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +180,9 @@ def search_documents_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's five best passages, found from the raw texts alone."""
     documents = table(spark, data_dir, "help_docs")
     return indexing.search_by_text(documents, table(spark, data_dir, "ask_requests"))
+
+
+def score_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, where text search ranks the document that the hosted model puts first."""
+    names = "help_docs", "docs_index", "ask_requests"
+    return vector_index.score_text_search(*(table(spark, data_dir, name) for name in names))

@@ -3,10 +3,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stakeline.operators import embedders
+from stakeline.operators import embedders, word_vectors
 from stakeline.plans import vector_index
 from stakeline.queries import retrieval as queries
 from stakeline.queries.dataset import table
@@ -88,7 +89,7 @@ def test_a_refresh_swaps_a_document_at_once_and_then_has_nothing_to_do(spark, tm
     assert_same_rows(index.read(), refreshed)
 
 
-def test_a_refresh_that_only_adds_leaves_the_stored_files_alone(spark, tmp_path):
+def test_a_refresh_leaves_the_files_of_other_documents_alone(spark, tmp_path):
     def documents(*names: str):
         return frame(DOCUMENTS, ({"source_uri": n, "updated_ts": NOW, "body": n} for n in names))
 
@@ -97,6 +98,8 @@ def test_a_refresh_that_only_adds_leaves_the_stored_files_alone(spark, tmp_path)
     vector_index.refresh_index(documents("old", "new"), index.path)
     assert values(index.read(), "content") == ["new", "old"]
     assert len(set(values(index.read(), "chunk_id"))) == 2
+    vector_index.refresh_index(documents("old", "newer"), index.path)
+    assert values(index.read(), "content") == ["newer", "old"]
     assert old_files < set(index.read().inputFiles())
 
 
@@ -127,6 +130,16 @@ def test_the_learned_embedder_beats_the_mean_on_held_out_passages(spark, exporte
     assert fit.test_distance <= 0.7 * fit.baseline_distance
 
 
+def test_the_learned_embedder_knows_thousands_of_topic_words(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    topics = rng.integers(5000, size=20_000)
+    vectors = rng.normal(size=(5000, 64))[topics] + rng.normal(size=(len(topics), 64)) / 10
+    contents = [f"the rule {n % 7} on topic{topic}" for n, topic in enumerate(topics)]
+    passages = {"chunk_id": range(len(topics)), "content": contents, "embedding": vectors.tolist()}
+    fit = vector_index.learn_embedder(spark.createDataFrame(pa.table(passages)), tmp_path / "model")
+    assert fit.test_distance <= 0.2 * fit.baseline_distance
+
+
 def test_held_out_passages_have_no_say_in_the_model(spark, awkward, tmp_path):
     passages = table(spark, awkward, "docs_index")
     fit = vector_index.learn_embedder(passages, tmp_path / "all")
@@ -136,7 +149,7 @@ def test_held_out_passages_have_no_say_in_the_model(spark, awkward, tmp_path):
     training = passages.join(fit.predictions.where("role = 'train'"), "chunk_id", "left_semi")
     vector_index.learn_embedder(training, tmp_path / "train")
     models = tmp_path / "all", tmp_path / "train"
-    assert_same_rows(*(read_table(spark, model, embedders.WORD_VECTORS) for model in models))
+    assert_same_rows(*(read_table(spark, model, word_vectors.WORD_VECTORS) for model in models))
 
 
 def test_text_search_finds_the_document_on_the_competition_asked_about(spark, exported):

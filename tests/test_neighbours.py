@@ -8,7 +8,7 @@ import pytest
 
 from stakeline.functions import matrices
 from stakeline.operators import neighbours, retrieval
-from stakeline.operators.cells import build_cells
+from stakeline.operators.cells import SEARCH_SETTLED, build_cells, cells_for_search
 from stakeline.plans import vector_index
 from stakeline.queries import retrieval as queries
 from stakeline.queries.dataset import table
@@ -57,14 +57,7 @@ def brute_force(asked: np.ndarray, items: np.ndarray, k: int, within: float = 2)
     ]
 
 
-WAYS = {
-    "broadcast": {},
-    "by cells": {"broadcast_bytes": 0, "tile_rows": 25},
-    "by bundles": {"broadcast_bytes": 0, "tile_rows": 250},
-}
-
-
-@pytest.mark.parametrize("way", WAYS)
+@pytest.mark.parametrize(("cell_rows", "tile_rows"), [(5000, 20_000), (1, 25), (60, 250)])
 @pytest.mark.parametrize(
     ("shape", "count", "k", "within"),
     [
@@ -76,19 +69,17 @@ WAYS = {
         ("uniform", 0, 5, 2),
     ],
 )
-def test_exact_search(spark, way, shape, count, k, within):
+def test_exact_search(spark, cell_rows, tile_rows, shape, count, k, within):
     asked, items = cloud(shape, 90, seed=1), cloud(shape, count, seed=2)
-    matches = neighbours.exact_top_k(
-        as_rows(spark, "query_id", asked), as_rows(spark, "item_id", items), k, within, **WAYS[way]
-    )
+    index = build_cells(as_rows(spark, "item_id", items), SEARCH_SETTLED, cell_rows)
+    matches = neighbours.exact_top_k(as_rows(spark, "query_id", asked), index, k, within, tile_rows)
     assert found(matches) == brute_force(asked, items, k, within)
 
 
 def test_exact_search_over_several_blocks_of_items(spark):
     asked, items = cloud("copies", 150, seed=1)[:, :4], cloud("copies", 40_000, seed=2)[:, :4]
-    matches = neighbours.exact_top_k(
-        as_rows(spark, "query_id", asked), as_rows(spark, "item_id", items), 5
-    )
+    index = cells_for_search(as_rows(spark, "item_id", items))
+    matches = neighbours.exact_top_k(as_rows(spark, "query_id", asked), index, 5)
     assert found(matches) == brute_force(asked, items, 5)
 
 
@@ -138,7 +129,7 @@ def test_approximate_search_keeps_its_recall_however_the_vectors_lie(spark, shap
 def test_approximate_search_on_the_tables(spark, request, dataset, tmp_path):
     data_dir = request.getfixturevalue(dataset)
     exact = queries.vector_topk_batch(spark, data_dir).toArrow().to_pandas()
-    stored = vector_index.write_cell_index(table(spark, data_dir, "docs_index"), tmp_path)
+    stored = vector_index.open_cell_index(table(spark, data_dir, "docs_index"), tmp_path)
     for matches in (
         queries.ann_topk_batch(spark, data_dir),
         retrieval.approximate_top_k_batch(table(spark, data_dir, "ask_requests"), stored),
@@ -176,10 +167,12 @@ def test_distances_to_the_centres_are_right_in_the_sixth_place(spark):
     assert [row["distance"] for row in members] == expected.tolist()
 
 
-def test_cells_do_not_depend_on_partitioning(spark):
+def test_cells_do_not_depend_on_partitioning(spark, set_conf):
     items = as_rows(spark, "item_id", cloud("copies", 500, seed=3))
-    layouts = items.coalesce(1), items.repartition(7)
-    assert_same_rows(*(build_cells(rows).members.select("item_id", "cell") for rows in layouts))
+    in_one_task = build_cells(items.coalesce(1))
+    set_conf("spark.sql.shuffle.partitions", 48)
+    indexes = in_one_task, build_cells(items.repartition(7))
+    assert_same_rows(*(index.members.select("item_id", "cell") for index in indexes))
 
 
 @pytest.mark.parametrize("shape", ["topics", "copies"])
@@ -208,7 +201,7 @@ def test_the_recall_curve_covers_every_true_neighbour(spark, request, dataset):
 
 def test_one_question_reads_only_the_nearest_cells_of_a_stored_index(spark, tmp_path):
     passages = as_rows(spark, "chunk_id", cloud("topics", 400, seed=2))
-    index, asked = vector_index.write_cell_index(passages, tmp_path), cloud("topics", 1, seed=1)
+    index, asked = vector_index.open_cell_index(passages, tmp_path), cloud("topics", 1, seed=1)
     true = [item for _, item, _ in brute_force(asked, cloud("topics", 400, seed=2), 5)]
     for cells in (None, len(index.sizes)):
         near = retrieval.approximate_top_k(index, asked[0], cells=cells)
@@ -217,9 +210,13 @@ def test_one_question_reads_only_the_nearest_cells_of_a_stored_index(spark, tmp_
 
 
 @pytest.mark.parametrize("dataset", ["exported", "awkward"])
-def test_approximate_search_for_the_latest_question(spark, request, dataset):
+def test_approximate_search_for_the_latest_question(spark, request, dataset, tmp_path, monkeypatch):
     data_dir = request.getfixturevalue(dataset)
     fifth = values(queries.vector_topk(spark, data_dir), "distance")[-1]
-    near = values(queries.ann_topk(spark, data_dir), "distance")
+    queries.ann_index_build(spark, data_dir, tmp_path)
+    monkeypatch.delattr(vector_index, "build_cells")
+    passages = queries.ann_topk(spark, data_dir, tmp_path)
+    assert all(values(passages, "source_uri"))
+    near = values(passages, "distance")
     assert len(near) == 5
     assert sum(distance <= fifth for distance in near) >= 4
