@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import text, times
-from stakeline.functions.vectors import DIMENSIONS
 from stakeline.operators import answer_cache, reports, retrieval
 from stakeline.operators.answer_cache import CONTEXT_FIELDS, FACT_FIELDS
+from stakeline.operators.cells import CellIndex
 from stakeline.operators.prompts import MAX_SENTENCES, PromptTemplate
 from stakeline.operators.relational import lookup_join
 from stakeline.schemas import Layout
@@ -39,13 +39,16 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def with_context(
-    requests: DataFrame, passages: DataFrame, dimensions: int = DIMENSIONS
+    requests: DataFrame,
+    passages: DataFrame,
+    k: int = retrieval.PASSAGES_PER_QUESTION,
+    index: CellIndex | None = None,
 ) -> DataFrame:
     """Add each request's nearest passages, nearest first, as ``context`` and ``chunk_ids``.
 
     Both lists are empty for a request without a usable embedding.
     """
-    matches = retrieval.top_k_batch(requests, passages, dimensions=dimensions)
+    matches = retrieval.top_k_batch(requests, passages, k, index)
     passage = F.struct("content", F.col("source_uri").alias("source"), "distance")
     placed = F.struct("place", "chunk_id", passage.alias("passage"))
     ranked = matches.groupBy("request_id").agg(F.sort_array(F.collect_list(placed)).alias("ranked"))

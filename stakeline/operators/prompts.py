@@ -1,16 +1,20 @@
 """Prompt templates, and the text models that prompts are sent to."""
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stakeline.sources.folder import Folder
+
+log = logging.getLogger(__name__)
+
 MAX_SENTENCES = 10
 
 # How the text model is asked to sample.
@@ -41,11 +45,15 @@ class PromptTemplate:
     def load(cls, path: str | None, name: str = "default") -> Self:
         """Read a template from a JSON or YAML file, or take the built-in one if there is no file.
 
-        The file maps names to ``system``, ``user`` and ``postprocess.max_sentences``.
+        The file may lie wherever Spark can read. It maps names to ``system``, ``user`` and
+        ``postprocess.max_sentences``.
         """
-        if path is None or not Path(path).exists():
+        if path is None:
+            return cls()
+        if not (file := Folder(SparkSession.active(), path)).exists():
+            log.warning("There is no template at %s, so the built-in one is used", file.path)
             return cls()
-        entry = _parse_file(Path(path))[name]
+        entry = _parse_file(file)[name]
         limit = entry.get("postprocess", {}).get("max_sentences", MAX_SENTENCES)
         return cls(entry.get("system", cls.system), entry.get("user", cls.user), limit)
 
@@ -86,12 +94,12 @@ def client_model(
     return reply.asNondeterministic()
 
 
-def _parse_file(path: Path) -> dict:
-    text = path.read_text(encoding="utf-8")
-    if path.suffix not in (".yaml", ".yml"):
+def _parse_file(file: Folder) -> dict:
+    text = file.read_text()
+    if not file.path.endswith((".yaml", ".yml")):
         return json.loads(text)
     try:
         import yaml
     except ImportError as error:
-        raise ImportError(f"Install PyYAML to read {path}, or write it as JSON") from error
+        raise ImportError(f"Install PyYAML to read {file.path}, or write it as JSON") from error
     return yaml.safe_load(text)

@@ -4,16 +4,20 @@ import math
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.functions.vectors import DIMENSIONS
 from stakeline.operators import answer_cache, answers
 from stakeline.operators.answers import CONTEXT_TYPE, FACTS_TYPE, RESPONSES
+from stakeline.operators.cells import SEARCH_CELL_ROWS, SEARCH_SETTLED, CellIndex, cells_for_search
 from stakeline.operators.embedders import Embedder
 from stakeline.operators.prompts import PromptTemplate, TextModel, recorded_model
-from stakeline.operators.relational import lookup_join, spread
-from stakeline.schemas import ANSWER_CACHE, BETS, PASSAGES, Layout
+from stakeline.operators.relational import lookup_join
+from stakeline.operators.retrieval import PASSAGES_PER_QUESTION, indexed_items
+from stakeline.plans.vector_index import open_cell_index
+from stakeline.schemas import ANSWER_CACHE, BETS, PASSAGES, REQUESTS, Layout
 from stakeline.session import checkpointed, scratch_folder, shuffle_partitions
 from stakeline.sources.folder import Folder
 from stakeline.sources.tables import Table, WriteKey, read_table, write_table
@@ -30,9 +34,7 @@ PROMPTS = Layout(
         "model_reply": "string",
     }
 )
-REPLIES = Layout(
-    {"q_hash": "string", "request_id": "bigint", "prompt": "string", "reply": "string"}
-)
+REPLIES = Layout({**PROMPTS.columns, "reply": "string"})
 
 PROMPTS_PER_COMMIT = 50_000
 
@@ -48,6 +50,9 @@ class Assistant:
         embedder: embeds the questions. With None, requests bring their own ``embedding``.
         dimensions: the length of the embeddings of questions and passages.
         now: the time of the facts and of new cache entries. With None, the time of each batch.
+        k: how many passages an answer draws on.
+        index: the location of the passages' cell index, which is built there if it is absent. With
+            None, the cells are fitted for each call.
     """
 
     passages: str
@@ -57,6 +62,16 @@ class Assistant:
     embedder: Embedder | None = None
     dimensions: int = DIMENSIONS
     now: datetime | None = None
+    k: int = PASSAGES_PER_QUESTION
+    index: str | None = None
+
+    def cells(self, passages: DataFrame) -> CellIndex:
+        """The index by which the ``passages``, as read from their location, are searched."""
+        if self.index is None:
+            return cells_for_search(indexed_items(passages, self.dimensions))
+        return open_cell_index(
+            passages, self.index, self.dimensions, SEARCH_SETTLED, SEARCH_CELL_ROWS
+        )
 
     def prompts(self, requests: DataFrame, cache: DataFrame) -> DataFrame:
         """One row of ``PROMPTS`` per question that the cache lacks. Hits cost no retrieval."""
@@ -65,27 +80,54 @@ class Assistant:
         if self.embedder:
             misses = _dealt(misses).withColumn("embedding", self.embedder(F.col("question")))
         passages = read_table(spark, self.passages, PASSAGES)
-        retrieved = answers.with_context(checkpointed(misses), passages, self.dimensions)
+        retrieved = answers.with_context(
+            checkpointed(misses), passages, self.k, self.cells(passages)
+        )
         informed = answers.with_facts(retrieved, read_table(spark, self.landing, BETS), self.now)
-        return answers.with_prompt(informed, self.template)
+        return answers.with_prompt(informed, self.template).select(*PROMPTS.columns)
 
     def respond(self, requests: DataFrame, cache: Table, responses: Table, key: WriteKey) -> None:
         """Append a response to every request, and a cache entry for every new question.
 
-        The entries are made from the written responses. A run that stops between the two writes
-        and is repeated under the same key therefore calls the model for nothing again.
+        The model's replies are stored first, in a hidden folder of the responses; the responses are
+        made from those, and the entries from the responses. A run that stops anywhere and is
+        repeated under the same key therefore repeats no call whose reply was stored.
         """
         if not responses.has_applied(key):
             entries = answer_cache.entries_for(requests, cache.read())
-            prompts = _dealt(self.prompts(requests, entries))
-            replies = prompts.withColumn("reply", self.model(F.col("prompt")))
-            generated = checkpointed(answers.with_answer(replies, self.template.max_sentences))
+            journal = f"{responses.path}/_replies/{key.writer}-{key.number}"
+            replies = generate_replies(self.prompts(requests, entries), journal, self.model)
+            generated = answers.with_answer(replies.read(), self.template.max_sentences)
             responses.append(answers.responses(requests, entries, generated), key)
         cache.append(answers.new_cache_entries(responses.read_appended(key), self.now), key)
 
 
+def ask(spark: SparkSession, question: str, assistant: Assistant, cache: str) -> DataFrame:
+    """Answer one question, given as text, through the cache. The assistant needs an embedder.
+
+    Returns one row: ``error``, ``cached``, ``answer``, the passages as ``context``, and ``facts``.
+    """
+    if assistant.embedder is None:
+        raise ValueError("Asking by text needs an assistant with an embedder")
+    row = {"request_id": 0, "question": question}
+    request = spark.createDataFrame(pa.Table.from_pylist([row], REQUESTS.arrow_schema))
+    table = Table.create(spark, cache, ANSWER_CACHE)
+    entries = checkpointed(answer_cache.entries_for(request, table.read()))
+    replies = Table.create(spark, scratch_folder(spark), REPLIES)
+    if is_new := bool(question) and entries.isEmpty():
+        generate_replies(assistant.prompts(request, entries), replies.path, assistant.model)
+    generated = answers.with_answer(replies.read(), assistant.template.max_sentences)
+    response = checkpointed(answers.responses(request, entries, generated))
+    if is_new:
+        table.append(answers.new_cache_entries(response, assistant.now).coalesce(1))
+    return response.select("error", "cached", "answer", "context", "facts")
+
+
 def answer_batch(requests: DataFrame, assistant: Assistant, cache: str, target: str) -> DataFrame:
-    """Answer the requests, append the responses to ``target`` and return them."""
+    """Answer the requests, append the responses to ``target`` and return them.
+
+    After a stop, call it with the same requests before any others.
+    """
     spark = requests.sparkSession
     entries = Table.create(spark, cache, ANSWER_CACHE)
     responses = Table.create(spark, target, RESPONSES)
@@ -115,23 +157,17 @@ def generate_replies(
 
     They are committed portion by portion, so a rerun repeats only the calls that were under way.
     """
-    spark = prompts.sparkSession
-    replies = Table.create(spark, target, REPLIES)
-    waiting = prompts.join(replies.read(), "q_hash", "left_anti")
-    if count := math.ceil(waiting.count() / prompts_per_commit):
-        portions = Folder(spark, scratch_folder(spark))
-        dealt = waiting.withColumn("portion", F.pmod(F.xxhash64("q_hash"), F.lit(count)))
-        dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(portions.path)
-        for name in portions.children():
-            portion = spread(spark.read.schema(waiting.schema).parquet(portions / name))
-            replies.append(portion.withColumn("reply", model(F.col("prompt"))))
+    replies = Table.create(prompts.sparkSession, target, REPLIES)
+    waiting = checkpointed(prompts.join(replies.read(), "q_hash", "left_anti"))
+    for portion in _portions(waiting, math.ceil(waiting.count() / prompts_per_commit)):
+        replies.append(_dealt(portion).withColumn("reply", model(F.col("prompt"))))
     return replies
 
 
 def compact_cache(spark: SparkSession, cache: str) -> DataFrame:
     """Shrink the cache to the entries that lookups serve. Returns them with their ``versions``."""
     table = Table.open(spark, cache, ANSWER_CACHE)
-    versions = _rows_per_hash(table, "versions")
+    versions = checkpointed(_rows_per_hash(table, "versions"))
     table.rewrite(answer_cache.served_entries)
     return table.read().join(versions, "q_hash")
 
@@ -139,16 +175,31 @@ def compact_cache(spark: SparkSession, cache: str) -> DataFrame:
 def evict_stale(documents: DataFrame, cache: str) -> DataFrame:
     """Delete the answers that cite a changed or removed document, and return what was deleted.
 
-    All rows of such a question go, or an even older answer would be served in its place.
+    All rows of such a question go, or an even older answer would be served in its place. Files
+    without such a row are left as they are.
     """
     table = Table.open(documents.sparkSession, cache, ANSWER_CACHE)
     stale = answer_cache.stale_entries(table.read(), documents)
     evicted = checkpointed(stale.join(_rows_per_hash(table, "deleted_rows"), "q_hash"))
     if not evicted.isEmpty():
-        table.rewrite(lambda entries: lookup_join(entries, evicted, "q_hash", "left_anti"))
+        table.rewrite(
+            lambda entries: lookup_join(entries, evicted, "q_hash", "left_anti"),
+            affected=lambda entries: lookup_join(entries, evicted, "q_hash", "left_semi"),
+        )
     return evicted
 
 
+def _portions(prompts: DataFrame, count: int) -> list[DataFrame]:
+    """The prompts in so many parts, each of which can be read without the others."""
+    if count <= 1:
+        return [prompts] * count
+    folder = Folder(prompts.sparkSession, scratch_folder(prompts.sparkSession))
+    dealt = prompts.withColumn("portion", F.pmod(F.xxhash64("q_hash"), F.lit(count)))
+    dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder.path)
+    reader = prompts.sparkSession.read.schema(prompts.schema)
+    return [reader.parquet(folder / name) for name in folder.children()]
+
+
 def _dealt(questions: DataFrame) -> DataFrame:
     """Share out the slow model calls. Going by bytes, adaptive execution would use few tasks."""
     return questions.repartition(shuffle_partitions(questions.sparkSession), "q_hash")

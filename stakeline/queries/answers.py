@@ -1,11 +1,15 @@
 """Question answering and its cache. The requests' recorded replies stand in for the text model."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stakeline.functions.vectors import is_usable
 from stakeline.operators import answer_cache, answers, embedders, indexing, past_facts
 from stakeline.operators.prompts import MAX_SENTENCES, PromptTemplate
+from stakeline.operators.retrieval import PASSAGES_PER_QUESTION
 from stakeline.plans import answering, vector_index
 from stakeline.queries.dataset import AS_OF, NOW, location, stream, table, working_copy
 from stakeline.queries.reports import RECENT_FACTS_SQL
@@ -145,6 +149,48 @@ FROM ask_requests LEFT JOIN asked USING (request_id) LEFT JOIN known USING (q_ha
 """
 
 
+def ask_question(spark: SparkSession, data_dir: str, k: int = PASSAGES_PER_QUESTION) -> DataFrame:
+    """Ask nothing, then the latest uncached question, then that question again, each as text.
+
+    The request's recorded embedding and reply stand in for the two models.
+    """
+    requests, cache = table(
+        spark, data_dir, "ask_requests"
+    ), working_copy(spark, data_dir, "qa_cache")
+    missed = answer_cache.keyed(requests).where(is_usable()).join(
+        cache.read(), "q_hash", "left_anti"
+    )
+    latest = missed.orderBy(F.desc("asked_ts"), F.desc("request_id")).drop("asked_ts").first()
+    assistant = replace(
+        _assistant(data_dir),
+        model=lambda prompt: F.lit(latest.model_reply),
+        embedder=lambda question: F.lit(latest.embedding),
+        k=k,
+        index=scratch_folder(spark),
+    )
+    assistant.cells(table(spark, data_dir, "docs_index"))
+    calls = [
+        answering.ask(spark, text, assistant, cache.path).select(F.lit(n).alias("call_no"), "*")
+        for n, text in enumerate(["", latest.question, latest.question] if latest else [""], 1)
+    ]
+    return reduce(DataFrame.unionByName, calls)
+
+
+ASK_QUESTION_SQL = f"""
+WITH {_ASKED_SQL},
+q AS (FROM {usable_sql("asked")} WHERE missed ORDER BY asked_ts DESC, request_id DESC LIMIT 1)
+SELECT unnest([2, 3]) AS call_no, NULL AS error, unnest([false, true]) AS cached, answer,
+    (SELECT coalesce(list(struct_pack(content, source := source_uri, distance) ORDER BY place), [])
+        FROM ({VECTOR_TOPK_BATCH_SQL}) SEMI JOIN q USING (request_id)
+        JOIN docs_index USING (chunk_id, source_uri)) AS context,
+    (SELECT coalesce(list(struct_pack(game_id, bets, stake, avg_odds) ORDER BY place), [])
+        FROM ({RECENT_FACTS_SQL})) AS facts
+FROM ({FINISH_ANSWERS_SQL}) SEMI JOIN q USING (request_id)
+UNION ALL
+SELECT 1, 'Missing question', NULL, NULL, NULL, NULL
+"""
+
+
 def answer_from_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up from nothing: index the documents, then embed and answer every question."""
     documents, dimensions = table(spark, data_dir, "help_docs"), indexing.TEXT_SEARCH_DIMENSIONS
@@ -183,7 +229,8 @@ def generate_answers(
 ) -> DataFrame:
     """The text model's stored reply to the prompt of every uncached question."""
     prompts = _written_prompts(spark, data_dir, template_file)
-    return answering.generate_replies(prompts, scratch_folder(spark)).read()
+    replies = answering.generate_replies(prompts, scratch_folder(spark))
+    return replies.read().select("q_hash", "request_id", "prompt", "reply")
 
 
 def facts_at_question_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import uuid
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,16 +14,17 @@ from stakeline.functions.text import first_sentences
 from stakeline.operators import answer_cache
 from stakeline.operators.answers import RESPONSES
 from stakeline.operators.prompts import PromptTemplate, client_model
-from stakeline.plans import answering
+from stakeline.plans import answering, vector_index
 from stakeline.queries import answers as queries
 from stakeline.queries.dataset import location, table, working_copy
 from stakeline.queries.reports import recent_facts
 from stakeline.queries.retrieval import search_documents_by_text, vector_topk_batch
-from stakeline.schemas import REQUESTS
+from stakeline.schemas import ANSWER_CACHE, REQUESTS
+from stakeline.session import checkpointed
 from stakeline.sources.streams import read_stream
-from stakeline.sources.tables import read_table
+from stakeline.sources.tables import WriteKey, read_table
 from stakeline.streaming.answering import start_answering
-from tests.builders import NOW, drop_file, records, values
+from tests.builders import NOW, drop_file, frame, records, values
 from tests.comparing import assert_same_rows
 from tests.stops import stopping
 
@@ -82,7 +84,7 @@ def test_templates_come_from_a_file_and_values_are_never_expanded(spark, tmp_pat
         "postprocess": {"max_sentences": 2},
     }
     (tmp_path / "prompts.json").write_text(json.dumps({"default": wording}))
-    template = PromptTemplate.load(tmp_path / "prompts.json")
+    template = PromptTemplate.load(f"file:{tmp_path}/prompts.json")
     prompt = template.fill(question=F.lit("{{ facts }}"), facts=F.lit("[]"))
     assert spark.range(1).select(prompt).first()[0] == "Be {brief}.\n\n{{ facts }} []"
     assert template.max_sentences == 2
@@ -90,7 +92,7 @@ def test_templates_come_from_a_file_and_values_are_never_expanded(spark, tmp_pat
         template.fill(question=F.lit(""))
 
 
-def test_templates_may_be_yaml(tmp_path):
+def test_templates_may_be_yaml(spark, tmp_path):
     pytest.importorskip("yaml")
     (tmp_path / "prompts.yaml").write_text("default:\n  system: Be brief.\n")
     assert PromptTemplate.load(tmp_path / "prompts.yaml") == PromptTemplate(system="Be brief.")
@@ -118,7 +120,17 @@ def test_prompts_hold_the_question_passages_and_facts_in_order(spark, request, d
             assert (shown["bets"], shown["stake"]) == (fact["bets"], fact["stake"])
 
 
-@pytest.mark.parametrize(("commit", "after"), [(1, True), (2, False)])
+def test_a_stop_before_the_responses_repeats_no_call(
+    requests, assistant, cache, calls, missed, tmp_path
+):
+    with stopping(commit=2):
+        answering.answer_batch(requests, assistant, cache.path, tmp_path / "responses")
+    responses = answering.answer_batch(requests, assistant, cache.path, tmp_path / "responses")
+    assert values(responses.where("NOT cached"), "q_hash") == missed
+    assert len(list(calls.iterdir())) == len(missed)
+
+
+@pytest.mark.parametrize(("commit", "after"), [(2, True), (3, False)])
 def test_a_rerun_calls_the_model_for_nothing_and_gives_the_same_answers(
     spark, requests, assistant, cache, calls, missed, tmp_path, commit, after
 ):
@@ -137,8 +149,9 @@ def test_a_rerun_calls_the_model_for_nothing_and_gives_the_same_answers(
     assert set(values(refused, "error")) == {"Missing question"}
 
 
-def test_a_stream_calls_the_model_once_per_question(
-    spark, requests, assistant, cache, calls, missed, tmp_path
+@pytest.mark.parametrize("commit", [2, 3])
+def test_a_stream_calls_the_model_once_per_question_and_builds_one_index(
+    spark, requests, assistant, cache, calls, missed, tmp_path, commit
 ):
     rows = requests.toArrow()
     for start in range(0, len(rows), 40):
@@ -149,9 +162,11 @@ def test_a_stream_calls_the_model_once_per_question(
         places = cache.path, tmp_path / "out", tmp_path / "state"
         start_answering(stream, assistant, *places).awaitTermination()
 
-    with stopping(commit=2):
+    with mock.patch.object(vector_index, "build_cells", wraps=vector_index.build_cells) as build:
+        with stopping(commit):
+            catch_up()
         catch_up()
-    catch_up()
+    assert build.call_count == 1
     responses = read_table(spark, tmp_path / "out", RESPONSES)
     assert values(responses, "request_id") == values(requests, "request_id")
     assert values(responses.where("NOT cached"), "q_hash") == missed
@@ -214,7 +229,7 @@ def test_without_a_model_the_recorded_replies_are_stored(spark, awkward, request
 
 
 def test_compaction_changes_no_lookup(spark, requests, cache):
-    before = cache.read()
+    before = checkpointed(cache.read())
     with stopping():
         answering.compact_cache(spark, cache.path)
     assert_same_rows(cache.read(), before)
@@ -224,8 +239,11 @@ def test_compaction_changes_no_lookup(spark, requests, cache):
 
 
 def test_eviction_removes_every_version_and_then_finds_nothing(spark, awkward, cache):
-    documents, before = table(spark, awkward, "help_docs"), cache.read()
+    cache.append(frame(ANSWER_CACHE, [{"q_hash": "apart", "question": "?"}]), WriteKey("apart"))
+    unrelated = set(cache.read_appended_by("apart").inputFiles())
+    documents, before = table(spark, awkward, "help_docs"), checkpointed(cache.read())
     evicted = values(answering.evict_stale(documents, cache.path), "q_hash")
     assert evicted
+    assert unrelated < set(cache.read().inputFiles())
     assert_same_rows(cache.read(), before.where(~F.col("q_hash").isin(evicted)))
     assert answering.evict_stale(documents, cache.path).isEmpty()
