@@ -24,9 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("stakeline").setLevel(logging.INFO)
 
-    result = command(build_session(), **options)
+    spark = build_session()
+    spark.streams.resetTerminated()
+    result = command(spark, **options)
     if isinstance(result, StreamingQuery):
-        result.awaitTermination()
+        while not result.awaitTermination(10):
+            # Raises if a helper stream that feeds this one has failed.
+            spark.streams.awaitAnyTermination(1)
     elif isinstance(result, DataFrame) and output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):

@@ -10,6 +10,7 @@ from stakeline.functions.vectors import DIMENSIONS
 from stakeline.operators.embedders import Embedder, client_embedder, hashing_embedder
 from stakeline.operators.indexing import CHUNK_SIZE
 from stakeline.operators.prompts import PromptTemplate, client_model, recorded_model
+from stakeline.operators.retrieval import PASSAGES_PER_QUESTION
 from stakeline.plans import answering, vector_index
 from stakeline.schemas import PASSAGES, REQUESTS
 from stakeline.sources.documents import read_documents
@@ -39,8 +40,8 @@ def index_documents(
 def index_cells(
     spark: SparkSession, passages: str, target: str, dimensions: int = DIMENSIONS
 ) -> None:
-    """Write the vector table by cell to a new folder, for approximate search."""
-    vector_index.write_cell_index(read_table(spark, passages, PASSAGES), target, dimensions)
+    """Store the vector table by cell, for the --index of answer and ask."""
+    vector_index.open_cell_index(read_table(spark, passages, PASSAGES), target, dimensions)
 
 
 def answer(
@@ -56,6 +57,8 @@ def answer(
     embedder: str | None = None,
     dimensions: int = DIMENSIONS,
     now: datetime | None = None,
+    k: int = PASSAGES_PER_QUESTION,
+    index: str | None = None,
     state: str | None = None,
     every: str | None = None,
 ) -> DataFrame | StreamingQuery:
@@ -73,13 +76,41 @@ def answer(
         embedder=_embedder(embedder, dimensions) if embed_questions or embedder else None,
         dimensions=dimensions,
         now=now,
+        k=k,
+        index=index,
     )
     if state:
-        requests = read_stream(spark, source, REQUESTS)
+        requests = read_stream(spark, source, REQUESTS, state)
         return start_answering(requests, assistant, cache, target, state, every)
     return answering.answer_batch(read_table(spark, source, REQUESTS), assistant, cache, target)
 
 
+def ask(
+    spark: SparkSession,
+    question: str,
+    passages: str,
+    index: str,
+    landing: str,
+    cache: str,
+    k: int = PASSAGES_PER_QUESTION,
+    template: str | None = None,
+    model: str | None = None,
+    embedder: str | None = None,
+    dimensions: int = DIMENSIONS,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Answer one question, with its passages and the recent facts.
+
+    The options are those of answer. Without --model, the answer only lists its sources.
+    """
+    text_model = client_model(resolve_name(model)) if model else recorded_model
+    wording, embed = PromptTemplate.load(template), _embedder(embedder, dimensions)
+    assistant = answering.Assistant(
+        passages, landing, wording, text_model, embed, dimensions, now, k, index
+    )
+    return answering.ask(spark, question, assistant, cache)
+
+
 def evict_stale_answers(spark: SparkSession, source: str, cache: str) -> DataFrame:
     """Delete the cached answers that cite a text file which has since changed or been removed."""
     return answering.evict_stale(read_documents(spark, source), cache)

@@ -11,10 +11,10 @@ from stakeline.schemas import DELIVERIES
 from stakeline.session import scratch_folder
 from stakeline.sources import sample_feed
 from stakeline.sources.line_files import read_loads
-from stakeline.sources.streams import read_message_lines, read_stream
+from stakeline.sources.streams import read_broker, read_message_lines, read_stream
 from stakeline.sources.tables import Table, import_table
 from stakeline.streaming.batches import start_batches
-from stakeline.streaming.ingest import start_ingest
+from stakeline.streaming.ingest import start_broker_ingest, start_ingest
 
 
 def create_table(spark: SparkSession, kind: str, target: str, source: str | None = None) -> None:
@@ -50,13 +50,24 @@ def ingest(
     state: str,
     dead_letters: str | None = None,
     json_lines: bool = False,
+    broker: str | None = None,
+    progress: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Stream a table of deliveries, or a folder of JSON lines, into the landing table."""
+    """Stream a table of deliveries, or a folder of JSON lines, into the landing table.
+
+    With --broker, as HOST:PORT, the source is a Kafka topic. The table --progress, by default
+    inside the state folder, then tells how far each partition has been read.
+    """
+    if broker:
+        if dead_letters or json_lines:
+            raise SystemExit("--broker goes with neither --dead-letters nor --json-lines")
+        records, progress = read_broker(spark, broker, source), progress or f"{state}/progress"
+        return start_broker_ingest(records, landing, errors, progress, state, every)
     if json_lines:
         deliveries = read_message_lines(spark, source)
     else:
-        deliveries = read_stream(spark, source, DELIVERIES)
+        deliveries = read_stream(spark, source, DELIVERIES, state)
     return start_ingest(deliveries, landing, errors, state, dead_letters, every)
 
 

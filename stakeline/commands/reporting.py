@@ -45,11 +45,13 @@ def explore(
     time_frame: str | None = None,
     where: tuple[str, ...] = (),
     since: datetime | None = None,
+    order: tuple[str, ...] = (),
+    limit: int | None = None,
     reader: str | None = None,
     row_grants: str | None = None,
     column_grants: str | None = None,
 ) -> DataFrame:
-    """Ask the semantic layer. Each --where is DIMENSION=VALUE.
+    """Ask the semantic layer. Each --where is DIMENSION=VALUE, each --order FIELD or FIELD:desc.
 
     With --reader and both tables of grants, it shows only what that reader may see.
     """
@@ -59,7 +61,7 @@ def explore(
         filters.setdefault(dimension, []).append(wanted)
     request = semantic.Explore(dimensions, measures, time_frame, filters, since)
     bets = _visible_bets(spark, landing, reader, row_grants, column_grants)
-    return semantic.explore(bets, request)
+    return semantic.explore(bets, request, order, limit)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ the stream's state and any tables that only the job needs.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stakeline.commands.choices import one_of
 from stakeline.functions.times import RunTimes
 from stakeline.schemas import BETS, DELIVERIES
-from stakeline.sources.streams import read_stream
+from stakeline.sources.streams import BATCH_BYTES, read_stream
 from stakeline.streaming import monitoring, serving
 from stakeline.streaming.closed_minutes import ClosedMinutes, start_watermarked_minutes
 from stakeline.streaming.dedupe import start_dedupe
@@ -20,29 +20,58 @@ from stakeline.streaming.ingest import start_current_bets
 
 
 def follow_bets(
-    spark: SparkSession, job: str, landing: str, root: str, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    root: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Serve hot-window, closed-minutes, watermarked-minutes, top-games or deduplicated bets."""
-    bets, (target, state) = read_stream(spark, landing, BETS), _places(root)
+    """Keep a serving table current from the landed bets.
+
+    --job is hot-window, closed-minutes, watermarked-minutes, top-games, countries or deduplicated.
+    """
+    target, state = _places(root)
+    pace = {"every": every, "batch_bytes": batch_bytes}
+
+    def bets() -> DataFrame:
+        return read_stream(spark, landing, BETS, state, batch_bytes)
+
     jobs = {
-        "hot-window": lambda: serving.start_hot_window(bets, target, state, every),
-        "closed-minutes": lambda: ClosedMinutes.under(spark, root).start(bets, state, every=every),
-        "watermarked-minutes": lambda: start_watermarked_minutes(bets, target, state, every),
-        "top-games": lambda: serving.start_top_games(bets, target, f"{root}/hourly", state, every),
-        "deduplicated": lambda: start_dedupe(bets, target, state, every=every),
+        "hot-window": lambda: serving.start_hot_window(bets(), target, state, every),
+        "closed-minutes": lambda: ClosedMinutes.under(spark, root).start(landing, state, **pace),
+        "watermarked-minutes": lambda: start_watermarked_minutes(
+            spark, landing, target, f"{root}/set_aside", state, **pace
+        ),
+        "top-games": lambda: serving.start_top_games(
+            bets(), target, f"{root}/hourly", state, every
+        ),
+        "countries": lambda: serving.start_country_dashboard(bets(), target, state, every),
+        "deduplicated": lambda: start_dedupe(bets(), target, state, every=every),
     }
     return one_of(jobs, job)()
 
 
 def follow_feed(
-    spark: SparkSession, job: str, source: str, root: str, every: str | None = None
+    spark: SparkSession,
+    job: str,
+    source: str,
+    root: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Serve current-bets, country-totals or health straight from a table of deliveries."""
-    feed, (target, state) = read_stream(spark, source, DELIVERIES), _places(root)
+    target, state = _places(root)
+
+    def feed() -> DataFrame:
+        return read_stream(spark, source, DELIVERIES, state, batch_bytes)
+
     jobs = {
-        "current-bets": lambda: start_current_bets(feed, target, f"{root}/errors", state, every),
-        "country-totals": lambda: serving.start_country_totals(feed, target, state, every),
-        "health": lambda: monitoring.start_feed_health(feed, target, state, every),
+        "current-bets": lambda: start_current_bets(feed(), target, f"{root}/errors", state, every),
+        "country-totals": lambda: serving.start_country_totals(
+            spark, source, target, state, every, batch_bytes
+        ),
+        "health": lambda: monitoring.start_feed_health(feed(), target, state, every),
     }
     return one_of(jobs, job)()
 
@@ -57,8 +86,9 @@ def monitor_quality(
 ) -> StreamingQuery:
     """Log the freshness and null-key checks for every hour from the first check to the last."""
     checks = RunTimes(first_check, last_check, timedelta(hours=1))
-    bets = read_stream(spark, landing, BETS)
-    return monitoring.start_quality_monitor(bets, *_places(root), checks, every)
+    target, state = _places(root)
+    bets = read_stream(spark, landing, BETS, state)
+    return monitoring.start_quality_monitor(bets, target, state, checks, every)
 
 
 def _places(root: str) -> tuple[str, str]:

@@ -40,11 +40,14 @@ def dedupe(spark: SparkSession, landing: str, target: str, per: str = "ingest-id
     one_of(_ONE_ROW_PER, per)(read_table(spark, landing, BETS), target)
 
 
-def update_totals(
-    spark: SparkSession, landing: str, target: str, loaded_before: datetime | None = None
-) -> None:
-    """Add the bets that were loaded since the last update to the daily totals."""
-    derived.update_daily_totals(read_table(spark, landing, BETS), target, loaded_before)
+def status_history(spark: SparkSession, landing: str, target: str) -> None:
+    """Write each bet's spells of one status with their periods of validity."""
+    derived.write_status_history(read_table(spark, landing, BETS), target)
+
+
+def update_totals(spark: SparkSession, landing: str, target: str, state: str) -> None:
+    """Add the bets that have landed since the last update, backfills too, to the daily totals."""
+    derived.catch_up_daily_totals(spark, landing, target, state)
 
 
 def pseudonymize(spark: SparkSession, landing: str, target: str, salt_file: str) -> None:

@@ -33,10 +33,14 @@ def first_of_each_event(bets: DataFrame) -> DataFrame:
     return first_per_key(bets, EVENT_COLUMNS, order)
 
 
-def latest_per_bet(bets: DataFrame) -> DataFrame:
-    """The newest row of each bet by event time, so a late old event never undoes a settlement."""
+def latest_per_bet(bets: DataFrame, *per: str) -> DataFrame:
+    """The newest row of each bet by event time, so a late old event never undoes a settlement.
+
+    Args:
+        per: columns for each of whose values the bet keeps a row.
+    """
     order = [F.desc_nulls_last(name) for name in ("event_ts", "load_ts", *_TIE_BREAK)]
-    return first_per_key(bets.where("bet_id IS NOT NULL"), ["bet_id"], order)
+    return first_per_key(bets.where("bet_id IS NOT NULL"), ["bet_id", *per], order)
 
 
 def overstatement(bets: DataFrame) -> DataFrame:

@@ -45,6 +45,17 @@ def missed_rows(bets: DataFrame, runs: RunTimes) -> DataFrame:
     return missed.select(*BET_COLUMNS, runs.time_of(first_run).alias("first_run_ts"))
 
 
+def restored_rows(snapshots: DataFrame) -> DataFrame:
+    """Each distinct bet row as many times as the snapshot that holds it most often has it."""
+    nightly = snapshots.groupBy("snapshot_ts", *BET_COLUMNS).count()
+    distinct = nightly.groupBy(*BET_COLUMNS).agg(F.max("count").alias("copies"))
+    # In two steps, so that no list grows with the copies of one row.
+    portions = distinct.selectExpr("*", "explode(sequence(copies, 1, -10000)) AS remaining")
+    return portions.selectExpr(
+        "*", "explode(sequence(1, least(remaining, 10000)))"
+    ).select(*BET_COLUMNS)
+
+
 def describe_snapshots(snapshots: DataFrame, runs: RunTimes) -> DataFrame:
     """Rows, games and stake in the snapshot of each run, with zeros for an empty one."""
     sizes = snapshots.groupBy("snapshot_ts").agg(

@@ -1,16 +1,17 @@
 """Tables derived from the landing table for analysts and dashboards."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.functions import times
-from stakeline.operators import dedupe, governance, sketches
-from stakeline.operators.totals import TOTALS, add_up, totals_by
+from stakeline.operators import dedupe, governance, history, sketches
+from stakeline.operators.totals import TOTALS, totals_by
 from stakeline.schemas import BETS, Layout
+from stakeline.sources.streams import read_stream
 from stakeline.sources.tables import Table, WriteKey, write_table
+from stakeline.streaming.batches import start_batches
+from stakeline.streaming.serving import merge_totals
 
 DAILY_KEYS = {
     "event_date": "date",
@@ -21,8 +22,6 @@ DAILY_KEYS = {
 }
 DAILY_TOTALS = Layout({**DAILY_KEYS, **TOTALS}, partition="event_date")
 
-_INCREMENTS = "loaded-before"
-
 
 def write_deduplicated(bets: DataFrame, target: str, keys: Sequence[str] = ("ingest_id",)) -> Table:
     """Write the bets without their redeliveries."""
@@ -49,32 +48,27 @@ def write_user_sketches(bets: DataFrame, target: str) -> Table:
     return write_table(sketches.daily_user_sketches(bets), target, sketches.DAILY_USERS)
 
 
-def update_daily_totals(
-    bets: DataFrame, target: str, loaded_before: datetime | None = None
-) -> Table:
-    """Add the rows loaded since the last update, up to ``loaded_before``, to the daily totals.
+def write_status_history(bets: DataFrame, target: str) -> Table:
+    """Write each bet's spells of one status, with the time from and to which each held."""
+    return write_table(history.status_spells(bets), target, history.SPELLS)
+
 
-    Late rows count on their event day, and only the days that the increment touches are rewritten.
-    The same commit records where the increment ends, so the next one can neither overlap it nor
-    leave a gap, and applying it again changes nothing. Rows without a load time belong to the first
-    increment.
+def update_daily_totals(increment: DataFrame, target: str, key: WriteKey) -> Table:
+    """Add newly landed bets to the daily totals. Late rows count on their event day.
 
-    Args:
-        loaded_before: by default, just after the latest load time. While ingest is running, give a
-            time that it has passed.
+    The table records ``key`` together with the change, so applying an increment again does nothing.
     """
-    table, load_ts = Table.create(bets.sparkSession, target, DAILY_TOTALS), F.col("load_ts")
-    start = table.last_applied(_INCREMENTS)
-    if loaded_before is None:
-        end = bets.select(F.greatest(F.unix_micros(F.max(load_ts)) + 1, F.lit(0))).first()[0]
-    else:
-        end = times.micros(loaded_before)
-    increment = bets.where(load_ts.isNull() | (load_ts < F.timestamp_micros(F.lit(end))))
-    if start >= 0:
-        increment = increment.where(load_ts >= F.timestamp_micros(F.lit(start)))
-    table.merge(
-        totals_by(increment.withColumn("event_date", F.to_date("event_ts")), *DAILY_KEYS),
-        lambda totals: add_up(totals, *DAILY_KEYS),
-        WriteKey(_INCREMENTS, end),
-    )
+    table = Table.create(increment.sparkSession, target, DAILY_TOTALS)
+    dated = increment.withColumn("event_date", F.to_date("event_ts"))
+    merge_totals(table, totals_by(dated, *DAILY_KEYS), key)
     return table
+
+
+def catch_up_daily_totals(spark: SparkSession, landing: str, target: str, state: str) -> Table:
+    """Add every row landed since the last call with this ``state``, whatever its load time."""
+
+    def add(increment: DataFrame, key: WriteKey) -> None:
+        update_daily_totals(increment, target, key)
+
+    start_batches(read_stream(spark, landing, BETS, state), state, add).awaitTermination()
+    return Table.create(spark, target, DAILY_TOTALS)

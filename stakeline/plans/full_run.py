@@ -37,6 +37,8 @@ class Locations:
     card_outbox: str
     ingest_state: str
     progress: str
+    dashboard: str
+    dashboard_state: str
 
     @classmethod
     def under(cls, root: str) -> Self:
@@ -63,7 +65,7 @@ def run_all(
         return read_table(spark, at.landing, BETS)
 
     def ingest_backlog() -> None:
-        deliveries = read_stream(spark, messages, DELIVERIES)
+        deliveries = read_stream(spark, messages, DELIVERIES, at.ingest_state)
         start_ingest(deliveries, at.landing, at.errors, at.ingest_state).awaitTermination()
 
     stages = {
@@ -81,14 +83,15 @@ def run_all(
             log.info("Stage %s has finished before", name)
         else:
             stage()
-            progress.publish_text(name, "finished\n")
+            progress.write_bytes(name, b"finished\n")
     return summary(spark, at, now)
 
 
 def summary(spark: SparkSession, at: Locations, now: datetime) -> DataFrame:
     """One row on the run at ``now``, read from the written tables.
 
-    The stream's counts cover everything that it has landed or rejected so far.
+    The stream's counts cover everything that it has landed or rejected so far. Like that of the
+    backfill, they leave out rows that a compaction has moved since.
     """
     key = nightly.run_key(now)
     landing = Table.open(spark, at.landing, BETS)

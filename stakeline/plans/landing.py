@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakeline.operators import ingest, quality
+from stakeline.operators import dedupe, ingest, quality
 from stakeline.operators.ingest import REJECTS
 from stakeline.schemas import BETS, Layout
 from stakeline.session import checkpointed
@@ -39,6 +39,11 @@ def rewrite_into_layout(bets: DataFrame, target: str, rows_per_file: int = ROWS_
     return table
 
 
+def drop_redeliveries(spark: SparkSession, landing: str) -> None:
+    """Leave one row per idempotency key in the landing table itself."""
+    Table.open(spark, landing, BETS).rewrite(dedupe.first_landed)
+
+
 def describe_days(stored: DataFrame) -> DataFrame:
     """What a scan of a landing table holds for each event day, and in how many files."""
     games = (
@@ -84,7 +89,10 @@ def _move_null_keys(table: Table, held: Table, days: list[date]) -> None:
         held.replace(quality.null_key_rows(bets).withColumn("move", F.lit(move)), [move])
         return bets.where(f"NOT {quality.NULL_KEY}")
 
-    table.rewrite(set_aside, days, key, shuffle=False)
+    def offenders(bets: DataFrame) -> DataFrame:
+        return bets.where(quality.NULL_KEY)
+
+    table.rewrite(set_aside, days, key, shuffle=False, affected=offenders)
 
 
 def replay_dead_letters(spark: SparkSession, errors: str, landing: str, journal: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stakeline.functions.times import RunTimes, instant, micros
 from stakeline.operators import alerts, quality, snapshots
 from stakeline.operators.snapshots import SNAPSHOTS
 from stakeline.schemas import BETS, QUALITY_LOG, Layout
-from stakeline.sources.tables import Table, WriteKey, read_table
+from stakeline.sources.tables import Table, WriteKey, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,12 @@ def rebuild_snapshots(bets: DataFrame, target: str, runs: RunTimes) -> Table:
     return table
 
 
+def restore_landing(spark: SparkSession, snapshot_table: str, target: str) -> Table:
+    """Rebuild a lost landing table from the snapshots alone. Rows that none caught stay lost."""
+    rows = snapshots.restored_rows(read_table(spark, snapshot_table, SNAPSHOTS))
+    return write_table(rows, target, BETS)
+
+
 def log_checks(bets: DataFrame, quality_log: str, now: datetime | None = None) -> DataFrame:
     """Run the nightly checks, log the outcome once per ``now``, and return it with its evidence."""
     now = instant(now)

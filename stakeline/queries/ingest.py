@@ -92,10 +92,12 @@ given AS (
 ASSESSED_SQL = _assessed_sql()
 
 
-def _ingest_into(landing: Table, data_dir: str, dead_letters: str | None = None) -> Table:
+def ingest_into(
+    landing: Table, data_dir: str, errors: str | None = None, dead_letters: str | None = None
+) -> Table:
     """Stream the whole feed into ``landing`` and return the errors table."""
     spark = landing.spark
-    errors, state = scratch_folder(spark), scratch_folder(spark)
+    errors, state = errors or scratch_folder(spark), scratch_folder(spark)
     deliveries = stream(spark, data_dir, "bet_messages")
     start_ingest(deliveries, landing.path, errors, state, dead_letters).awaitTermination()
     return Table.open(spark, errors, REJECTS)
@@ -104,7 +106,7 @@ def _ingest_into(landing: Table, data_dir: str, dead_letters: str | None = None)
 def stream_ingest_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an empty landing table and return that table."""
     landing = Table.create(spark, scratch_folder(spark), BETS)
-    _ingest_into(landing, data_dir)
+    ingest_into(landing, data_dir)
     return landing.read().select(*BET_COLUMNS)
 
 
@@ -117,7 +119,7 @@ SELECT {BET_COLUMNS_SQL} FROM assessed WHERE reason IS NULL
 def stream_ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed and return the deliveries that could not land, with the reason."""
     landing = Table.create(spark, scratch_folder(spark), BETS)
-    errors = _ingest_into(landing, data_dir, dead_letters=scratch_folder(spark))
+    errors = ingest_into(landing, data_dir, dead_letters=scratch_folder(spark))
     return errors.read().select(*REJECTS.columns)
 
 
@@ -132,7 +134,7 @@ WHERE reason IS NOT NULL
 def ingest_then_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed on top of the landed bets, then run the verification report."""
     landing = working_copy(spark, data_dir, "live_bets")
-    _ingest_into(landing, data_dir)
+    ingest_into(landing, data_dir)
     return reports.verification_window(landing.read(), AS_OF)
 
 
@@ -149,7 +151,7 @@ ORDER BY minute DESC, bets DESC
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed, then recover the messages that were rejected for unknown keys."""
     landing = Table.create(spark, scratch_folder(spark), BETS)
-    errors = _ingest_into(landing, data_dir)
+    errors = ingest_into(landing, data_dir)
     return replay_dead_letters(spark, errors.path, landing.path, scratch_folder(spark))
 
 

@@ -3,12 +3,15 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stakeline.functions import times
 from stakeline.operators import dedupe, semantic
 from stakeline.plans import derived, landing
 from stakeline.queries.dataset import AS_OF, table, working_copy
 from stakeline.schemas import BET_COLUMNS
 from stakeline.session import scratch_folder
+from stakeline.sources.tables import WriteKey
 
 
 def landing_table_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,13 +26,13 @@ def dedupe_by_ingest_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.read().select(*BET_COLUMNS)
 
 
-DEDUPE_BY_INGEST_ID_SQL = """
-FROM live_bets
+FIRST_LANDED_SQL = """
 QUALIFY ingest_id IS NULL OR row_number() OVER (
     PARTITION BY ingest_id
     ORDER BY load_ts, event_ts, bet_id, user_id, game_id, sport, country, channel, stake_amount,
         odds, payout, status) = 1
 """
+DEDUPE_BY_INGEST_ID_SQL = f"FROM live_bets {FIRST_LANDED_SQL}"
 
 
 def dedupe_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,32 @@ QUALIFY row_number() OVER (
 CURRENT_BETS_SQL = f"FROM live_bets {LATEST_PER_BET_SQL}"
 
 
+def bet_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bet's spells of one status, with the time from and to which each held."""
+    bets = table(spark, data_dir, "live_bets")
+    return derived.write_status_history(bets, scratch_folder(spark)).read()
+
+
+BET_STATUS_HISTORY_SQL = f"""
+WITH counted AS (
+    FROM live_bets {LATEST_PER_BET_SQL.replace("BY bet_id", "BY bet_id, event_ts")}
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY bet_id ORDER BY event_ts)
+        - row_number() OVER (PARTITION BY bet_id, status ORDER BY event_ts) AS run
+    FROM counted
+), spells AS (
+    SELECT bet_id, status, min(event_ts) AS valid_from,
+        arg_max(struct_pack(game_id, stake_amount, payout), event_ts) AS latest
+    FROM runs
+    GROUP BY bet_id, status, run
+)
+SELECT bet_id, (row_number() OVER own)::INT AS spell_no, status, valid_from,
+    lead(valid_from) OVER own AS valid_to, latest.*
+FROM spells
+WINDOW own AS (PARTITION BY bet_id ORDER BY valid_from)
+"""
+
+
 def duplicate_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far redeliveries inflate the reports."""
     return dedupe.overstatement(table(spark, data_dir, "live_bets"))
@@ -119,8 +148,15 @@ WHERE bet_id IS NULL OR user_id IS NULL
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily totals from the history, then merge in each of the last two nights' loads."""
     bets, target = table(spark, data_dir, "live_bets"), scratch_folder(spark)
-    for loaded_before in (AS_OF - timedelta(days=2), AS_OF - timedelta(days=1), None):
-        totals = derived.update_daily_totals(bets, target, loaded_before)
+    load_ts = F.col("load_ts")
+    first_cut, second_cut = (times.literal(AS_OF - timedelta(days=days)) for days in (2, 1))
+    increments = (
+        load_ts.isNull() | (load_ts < first_cut),
+        (load_ts >= first_cut) & (load_ts < second_cut),
+        load_ts >= second_cut,
+    )
+    for number, loaded in enumerate(increments):
+        totals = derived.update_daily_totals(bets.where(loaded), target, WriteKey("loads", number))
     return semantic.as_measures(totals.read())
 
 

@@ -41,7 +41,7 @@ _MESSAGE_SQL = """if(status = 'OK', NULL,
         array_to_string([coalesce('''' || f || '''', 'None') FOR f IN findings], ', '), '') || ']'
     ) AS message"""
 
-_IN_SNAPSHOT_SQL = "coalesce(load_ts, event_ts) <= run_ts AND event_ts >= run_ts - INTERVAL 24 HOUR"
+IN_SNAPSHOT_SQL = "coalesce(load_ts, event_ts) <= run_ts AND event_ts >= run_ts - INTERVAL 24 HOUR"
 
 
 def _checks_sql(bets: str) -> str:
@@ -116,7 +116,7 @@ def snapshot_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_CATCH_UP_SQL = f"""
 SELECT run_ts AS snapshot_ts, count(event_ts) AS snapshot_rows, count(DISTINCT game_id) AS games,
     coalesce(sum(stake_amount), 0) AS stake
-FROM {run_times_sql(NIGHTS)} LEFT JOIN live_bets ON {_IN_SNAPSHOT_SQL}
+FROM {run_times_sql(NIGHTS)} LEFT JOIN live_bets ON {IN_SNAPSHOT_SQL}
 GROUP BY ALL
 """
 
@@ -131,7 +131,7 @@ WITH nights AS (FROM {run_times_sql(NIGHTS)})
 SELECT *,
     (SELECT min(run_ts) FROM nights WHERE run_ts >= coalesce(load_ts, event_ts)) AS first_run_ts
 FROM live_bets
-WHERE coalesce(load_ts, event_ts) <= {NOW} AND NOT EXISTS (FROM nights WHERE {_IN_SNAPSHOT_SQL})
+WHERE coalesce(load_ts, event_ts) <= {NOW} AND NOT EXISTS (FROM nights WHERE {IN_SNAPSHOT_SQL})
 """
 
 

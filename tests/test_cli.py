@@ -3,10 +3,11 @@
 import pytest
 
 from stakeline.cli import build_parser, main
-from stakeline.commands import COMMANDS
+from stakeline.commands import COMMANDS, loading
 from stakeline.operators import ingest
 from stakeline.plans.derived import DAILY_TOTALS
 from stakeline.schemas import BETS, DELIVERIES, REQUESTS
+from stakeline.sources.streams import read_stream
 from stakeline.sources.tables import Table, read_table
 from stakeline.streaming import monitoring, serving
 from tests.builders import NOW, ago, delivery, frame, message, values
@@ -62,6 +63,7 @@ def sources(spark, tmp_path_factory) -> str:
         ("follow-bets --job closed-minutes --landing {}/bets", serving.GAME_MINUTES, 1),
         ("follow-bets --job watermarked-minutes --landing {}/bets", serving.GAME_MINUTES, 1),
         ("follow-bets --job top-games --landing {}/bets", serving.GAME_RANKINGS, 7),
+        ("follow-bets --job countries --landing {}/bets", serving.COUNTRY_HOURS, 2),
         ("follow-bets --job deduplicated --landing {}/bets", BETS, 2),
         ("follow-feed --job current-bets --source {}/feed", BETS, 2),
         ("follow-feed --job country-totals --source {}/feed", serving.COUNTRY_HOURS, 2),
@@ -83,7 +85,7 @@ def test_derived_tables(spark, run, sources, tmp_path):
     (tmp_path / "salt").write_text("not a real secret\n")
     run(f"dedupe --landing {sources}/bets --target @events --per event")
     run("pseudonymize --landing @events --target @shared --salt-file @salt")
-    run("update-totals --landing @shared --target @totals --loaded-before 2025-08-16")
+    run("update-totals --landing @shared --target @totals --state @state")
     assert "u" not in values(read_table(spark, tmp_path / "shared", BETS), "user_id")
     assert values(read_table(spark, tmp_path / "totals", DAILY_TOTALS), "bets") == [2]
 
@@ -121,3 +123,34 @@ def test_from_text_files_to_an_answer_that_cites_them(spark, run, tmp_path):
     )
     (answer,) = values(spark.read.parquet(str(tmp_path / "result")), "answer")
     assert answer.startswith(f"Yes.\n\nSources:\n[1] file:{tmp_path}/docs/voids.md\n[2]")
+
+    ask = "ask --question deposits --k 1 --passages @index --index @cells --dimensions 768"
+    assert "false|" in run(f"{ask} --landing @bets --cache @cache")
+    run(f"{ask} --landing @bets --cache @cache --output @again")
+    again = spark.read.parquet(str(tmp_path / "again")).first()
+    assert again.cached
+    assert [
+        passage.content for passage in again.context
+    ] == ["Card deposits clear within two days."]
+
+
+def test_ingest_from_a_broker_keeps_each_rejects_position(spark, run, tmp_path, monkeypatch):
+    def read_broker(spark, address, topic):
+        """Stands in for the Kafka connector, with made-up records."""
+        return read_stream(spark, tmp_path / topic, DELIVERIES).selectExpr(
+            f"'{topic}' AS topic",
+            "3 AS partition",
+            "delivery_id AS offset",
+            "received_ts AS timestamp",
+            "payload AS value",
+        )
+
+    monkeypatch.setattr(loading, "read_broker", read_broker)
+    sent = [delivery(5, message()), delivery(9, "{")]
+    frame(DELIVERIES, sent).write.parquet(str(tmp_path / "topic"))
+    run("create-table --kind live_bets --target @bets")
+    run(
+        "ingest --broker broker:9092 --source topic --landing @bets --errors @errors --state @state"
+    )
+    assert spark.read.parquet(f"{tmp_path}/state/progress").collect() == [(3, 5, 9, 1, 1, 10)]
+    assert values(spark.read.parquet(f"{tmp_path}/errors"), "topic_offset") == [9]

@@ -1,10 +1,11 @@
 """Jobs that move rows between tables lose none and double none, wherever they are stopped."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from stakeline.operators import dedupe, ingest
 from stakeline.operators.ingest import REJECTS
-from stakeline.plans import derived, landing
+from stakeline.plans import derived, erasure, landing, nightly
 from stakeline.queries.landing import landing_table_rewrite
 from stakeline.schemas import BETS, DELIVERIES
 from stakeline.sources.tables import Table
@@ -95,26 +96,72 @@ def test_dead_letter_replay(spark, bets, tmp_path, commit):
 
 
 def test_an_increment_applies_once_and_rewrites_only_its_days(spark, tmp_path):
-    rows = frame(
-        BETS,
-        [
-            bet(event_ts=ago(days=9), country=None),
-            bet(event_ts=ago(days=5), country=None, load_ts=ago(days=5), odds=2.0),
-            bet(event_ts=ago(days=5), country=None, load_ts=ago(days=1), odds=4.0),
-        ],
-    )
-    history, last_day = ago(days=1), ago()
-    totals = derived.update_daily_totals(rows, tmp_path / "totals", history)
+    history = [bet(event_ts=ago(days=9), country=None), bet(event_ts=ago(days=5), country=None)]
+    late = frame(BETS, [bet(event_ts=ago(days=5), country=None, odds=3.5)])
+    totals = derived.update_daily_totals(frame(BETS, history), tmp_path / "totals", WriteKey("old"))
     untouched = totals.read([ago(days=9).date()]).inputFiles()
     with stopping():
-        derived.update_daily_totals(rows, totals.path, last_day)
-    for loaded_before in (last_day, last_day, history, ago(days=-1), None):
-        derived.update_daily_totals(rows, totals.path, loaded_before)
+        derived.update_daily_totals(late, totals.path, WriteKey("late"))
+    for name in ("late", "late", "old"):
+        derived.update_daily_totals(late, totals.path, WriteKey(name))
     days = records(totals.read(), "event_date")
     assert [(day["bets"], day["avg_odds"]) for day in days] == [(1, 2.5), (2, 3.0)]
     assert totals.read([ago(days=9).date()]).inputFiles() == untouched
 
 
+def test_the_totals_count_backfilled_rows_whatever_their_load_time(spark, bets, tmp_path):
+    def update():
+        return derived.catch_up_daily_totals(
+            spark, bets.path, tmp_path / "totals", tmp_path / "state"
+        )
+
+    bets.append(frame(BETS, [bet(load_ts=ago())]))
+    update()
+    bets.append(frame(BETS, [bet(load_ts=None), bet(load_ts=ago(days=30))]))
+    landing.compact(spark, bets.path)
+    assert values(update().read(), "bets") == [3]
+
+
+def test_erasure_resumes_and_spares_look_alikes(spark, bets, tmp_path):
+    users = "ann", "é.b"
+    bets.append(frame(BETS, (bet(user_id=user) for user in (*users, "Ann", "anna", None))))
+    bets.append(frame(BETS, [bet(event_ts=ago(days=3))]))
+    other_day = bets.read([ago(days=3).date()]).inputFiles()
+    snapshots = nightly.take_snapshot(bets.read(), tmp_path / "snapshots", ago())
+    # Made-up payloads, some of them broken on purpose.
+    doomed = [b"ann", b'\xff"ann"', b"\xc3\xa9ann", '{"u": "é.b"'.encode()]
+    spared = [b"ann1", b"jo_ann", "é-b é.bc".encode()]
+    errors = Table.create(spark, tmp_path / "errors", REJECTS)
+    errors.append(frame(REJECTS, ({"payload": p, "load_ts": ago()} for p in doomed + spared)))
+
+    def erase():
+        return erasure.erase_users(spark, users, bets.path, snapshots.path, errors.path)
+
+    with stopping(commit=2):
+        erase()
+    assert [tuple(row.values())[2:] for row in records(erase(), "table_name", "day")] == [
+        (7, 4, 3),
+        (1, 0, 1),
+        (3, 0, 3),
+        (5, 2, 3),
+    ]
+    assert set(values(erase(), "erased_rows")) == {0}
+    assert values(errors.read(), "payload") == spared
+    assert bets.read([ago(days=3).date()]).inputFiles() == other_day
+    files = [pq.ParquetFile(path).read() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, files)) == 3 + 4 + 3
+
+
+def test_a_restore_keeps_copies_but_not_the_repeats_of_several_nights(spark, tmp_path):
+    for days, copies in ((1, 10_001), (0, 3)):
+        nightly.take_snapshot(
+            frame(BETS, [bet(bet_id=None)] * copies), tmp_path / "s", ago(days=days)
+        )
+    for _ in range(2):
+        restored = nightly.restore_landing(spark, tmp_path / "s", tmp_path / "restored")
+    assert restored.read().count() == 10_001
+
+
 def test_dedupe_by_other_keys_catches_a_redelivery_under_a_new_ingest_id(spark):
     copies = [
         bet(ingest_id="b:2", load_ts=ago(seconds=1)),
