@@ -1,6 +1,7 @@
 """Token ids from the ``tokenizers`` library, for many texts at a time."""
 
-from itertools import chain
+import re
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,8 @@ from tokenizers import Tokenizer
 from stakeline.llm import arrays
 
 _MEMORY_BYTES = 24 << 20
-_WORDS_PER_CALL = 256
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
 
 class TextEncoder:
@@ -29,11 +31,14 @@ class TextEncoder:
         self._by_word = self._ids(probe) == [i for word in probe.split() for i in self._ids(word)]
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._learn_spelling()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of each text's ids."""
         if not self._by_word:
-            return arrays.from_lists(pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type))
+            return arrays.from_lists(
+                pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type)
+            )
         words = arrays.split_words(texts.cast(pa.string()))
         ids, offsets = arrays.from_lists(self._ids_of_words(words.distinct).take(words.places))
         return ids, offsets[words.offsets]
@@ -57,12 +62,30 @@ class TextEncoder:
         return self._word_ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, lengths = [], np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            owners = np.array(encoding.word_ids, np.int64)
-            lengths[start : start + len(some)] = np.bincount(owners, minlength=len(some))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return arrays.to_lists(flat, arrays.offsets_of(lengths))
+        return pa.array(self._each_word(words.to_numpy(zero_copy_only=False)), self._word_ids.type)
+
+    def _each_word(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """Plain words go straight to the tokenizer's model, past its costlier first steps."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        marks = {mark: self._ids(mark) for mark in ("", ".", ",")}
+        for word in words:
+            if spelling and (plain := _PLAIN_WORD.fullmatch(word)):
+                yield [
+                    token.id for token in tokenize(plain[1].translate(spelling))
+                ] + marks[plain[2]]
+            else:
+                yield self._ids(word)
+
+    def _learn_spelling(self) -> None:
+        """Ask how the model gets each letter, and use that only if it gives the tokenizer's ids."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._spelling = {}
+        if not normalizer or not splitter or any(set(text) <= {*_LETTERS, *".,"} for text in added):
+            return
+        for letter in _LETTERS:
+            pieces = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            self._spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
+        probes = [_LETTERS, "The", "tokenizing,", "McCoy.", "Straße.", "déjà", "I"]
+        if list(self._each_word(probes)) != list(map(self._ids, probes)):
+            self._spelling = {}

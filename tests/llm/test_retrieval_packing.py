@@ -14,7 +14,7 @@ from stakeline.llm.retrieval_packing import ID_FORMAT, assemble_sequences, pack_
 from stakeline.session import stored
 from tests.llm.corpora import ODD_ROWS, corpus, prose, read_rows
 
-FRAGMENTS = [*"'sAΣİ \n\x0b\u00a0\u0301e1.😀", "<|endoftext|>"]
+FRAGMENTS = [*"'sAΣİÉßµ,  \n\x0b\u00a0\u0301e1.😀", "<|endoftext|>"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 # Made-up topics, each a set of syllables.
 TOPICS = ["ba ko mi", "xen quy zor", "fish ship wave", "yam jig huv"]
@@ -76,7 +76,9 @@ def test_scores_follow_the_bm25_formula():
 
 def test_related_documents_share_sequences_however_the_input_is_split(spark, encoder):
     docs = corpus(spark, [prose(number, 12, TOPICS[number % 4]) for number in range(400)])
-    pieces, again = (pack_documents(rows, encoder, 1, 256).collect() for rows in (docs, docs.repartition(3)))
+    pieces, again = (
+        pack_documents(rows, encoder, 1, 256).collect() for rows in (docs, docs.repartition(3))
+    )
     assert sorted(pieces) == sorted(again)
     topics = [{piece.doc_id % 4 for piece in sequence} for sequence in sequences_of(pieces, 256)]
     assert sum(len(found) == 1 for found in topics) >= 0.9 * len(topics)
