@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm import arrays
-from stakeline.llm.corpus import IDENTITY_TYPE, identified_texts, keep_once, texts_of
+from stakeline.llm.corpus import texts_of, whole_text
 from stakeline.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, sigmoid
-from stakeline.llm.tasks import Batches, map_batches
+from stakeline.llm.tasks import Batches, map_batches, map_values
 from stakeline.session import stored
 
 THRESHOLD = 0.7
@@ -77,7 +77,7 @@ def fit_toxicity(
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``identity``, ``score``, ``offending`` and ``predicted``.
+    """One row per document: ``doc_id``, ``score``, ``offending`` and ``predicted``.
 
     ``offending`` lists the sentences more likely toxic than not, by their code point offsets (end
     exclusive). ``predicted`` is 1 from ``threshold`` upwards. A null or empty text has no sentence
@@ -90,19 +90,24 @@ def score_toxicity(
         for batch in arrays.slices(batches):
             scores, offending = _score(batch["text"], shared.value)
             yield pa.record_batch(
-                {"identity": batch["identity"], "score": scores, "offending": offending}
+                {"doc_id": batch["doc_id"], "score": scores, "offending": offending}
             )
 
-    schema = f"identity {IDENTITY_TYPE}, score double, offending {_SENTENCES}"
-    return map_batches(identified_texts(docs), score, schema).select(
-        "identity.doc_id", "*", (F.col("score") >= threshold).cast("int").alias("predicted")
+    scored = map_batches(
+        texts_of(docs), score, f"doc_id long, score double, offending {_SENTENCES}"
     )
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged. A repeated row stays once."""
-    scored = score_toxicity(docs, model, threshold)
-    return keep_once(docs, scored.select("identity", (F.col("predicted") == 0).alias("kept")))
+    """The rows that score below ``threshold``, unchanged and without a shuffle. Repeats all stay."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> pa.Array:
+        parts = arrays.slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([[], *(_score(p["text"], shared.value)[0] for p in parts)]))
+
+    return docs.where(map_values(docs.sparkSession, score, "double")(whole_text()) < threshold)
 
 
 def _sample(labels: DataFrame, max_examples: int) -> DataFrame:

@@ -48,7 +48,7 @@ def test_odd_rows(spark, model):
     assert all(0 < row.score <= 1 for row in result)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
-    assert sorted(str(row[:2]) for row in kept.collect()) == sorted(map(str, set(ODD_ROWS)))
+    assert sorted(str(row[:2]) for row in kept.collect()) == sorted(map(str, ODD_ROWS))
 
 
 def test_without_toxic_examples_nothing_is_toxic(spark, model):
