@@ -12,8 +12,8 @@ from stakeline.sources.folder import Folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 IDENTITY_TYPE = "struct<doc_id:long,text_hash:long>"
-# Row identities take 24 bytes each, so this many stay far below any broadcast limit.
-BROADCAST_IDENTITIES = 1_000_000
+# Row identities have a fixed width, and this many take about 100 MB as a hash table.
+BROADCAST_IDENTITIES = 500_000
 _BYTES_PER_CORE = 4 << 20
 
 
