@@ -6,7 +6,7 @@ would make different texts look alike. Each stage's output is written as Parquet
 the next, so a lost executor repeats at most a part of one stage.
 
 Every stage takes null, empty and very long texts, null ids, further columns and empty tables. Rows
-with the same id and text leave each of the three filtering stages as one.
+with the same id and text leave either deduplication as one, and pass the other stages alike.
 """
 
 from pyspark.sql import DataFrame, SparkSession
