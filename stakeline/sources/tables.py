@@ -226,7 +226,9 @@ class Table:
 
     def outside_copies(self) -> list[str]:
         """The folders that may still hold rows that were removed from the table."""
-        folders = [self._folder / REPLACED_FOLDER, *self._folder.notes().inboxes]
+        # A run that was killed may also have left the folder in which it staged a change.
+        hidden = REPLACED_FOLDER, *self._folder.glob("_*-*")
+        folders = [*(self._folder / name for name in hidden), *self._folder.notes().inboxes]
         return [path for path in folders if Folder(self.spark, path).children()]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
