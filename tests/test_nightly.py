@@ -120,5 +120,5 @@ def test_the_full_run_resumes_at_the_stage_that_was_stopped(spark, awkward, tmp_
         with stopping(commit, after=True):
             run()
     assert_matches_sql(run(), INGEST_TO_ALERT_RUN_SQL, awkward)
-    with mock.patch.object(Table, "_write", side_effect=AssertionError("a stage ran again")):
+    with mock.patch.object(Table, "_staged", side_effect=AssertionError("a stage ran again")):
         assert_matches_sql(run(), INGEST_TO_ALERT_RUN_SQL, awkward)
