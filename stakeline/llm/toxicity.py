@@ -100,7 +100,7 @@ def score_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged and without a shuffle. Repeats all stay."""
+    """The rows that score below ``threshold``, unchanged and unshuffled. Repeats all stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
