@@ -67,6 +67,7 @@ WITH parts AS (
            coalesce(length(array_to_string(list_distinct(lines), '')), 0) AS new_line_chars,
            len(regexp_extract_all(body, '[\p{L}\p{M}]')) AS n_letters,
            len(regexp_extract_all(body, '\p{Lu}')) AS n_capitals,
+           len([pair FOR pair IN list_zip(words, words[2:]) IF pair[1] = pair[2]]) AS n_stutters,
            CAST(
                (n_words < 20)::INT
                + 2 * (100 * n_repeat_words > 30 * n_words)::INT
@@ -74,7 +75,8 @@ WITH parts AS (
                + 8 * (100 * new_line_chars < 70 * line_chars)::INT
                + 16 * (word_chars < 2 * n_words OR word_chars > 15 * n_words)::INT
                + 32 * (2 * n_letters < word_chars)::INT
-               + 64 * (2 * n_capitals > n_letters)::INT AS BIGINT
+               + 64 * (2 * n_capitals > n_letters)::INT
+               + 512 * (100 * n_stutters > 30 * n_words)::INT AS BIGINT
            ) AS failure_bits
     FROM parts LEFT JOIN repeats USING (doc_id)
 )

@@ -48,9 +48,10 @@ RULES = (
     Rule(6, "mostly_capitals", "100 * n_capitals > 50 * n_letters"),
     Rule(7, "unfinished_lines", "100 * n_finished_lines < 50 * n_lines"),
     Rule(8, "too_many_words", "n_words > 100000"),
+    Rule(9, "stuttering", "100 * n_stutters > 30 * n_words"),
 )
 BASE_POLICY = Policy(1, RULES[:2])
-STANDARD_POLICY = Policy(2, RULES[:7])
+STANDARD_POLICY = Policy(2, (*RULES[:7], RULES[9]))
 STRICT_POLICY = Policy(3, RULES)
 POLICIES = (BASE_POLICY, STANDARD_POLICY, STRICT_POLICY)
 
@@ -153,6 +154,7 @@ def _measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
+        "n_stutters": F.size(F.filter(words, lambda word, n: word == F.get(words, n - 1))),
         "n_lines": F.size(lines),
         "n_finished_lines": F.size(finished),
         "line_chars": _chars(lines),

@@ -22,6 +22,7 @@ SPOILED = {
     "few_letters": PLAIN.replace("word", "1234"),
     "mostly_capitals": PLAIN.upper(),
     "unfinished_lines": PLAIN.replace(" ", "\n"),
+    "stuttering": " ".join(f"{word} {word}" for word in PLAIN.split()),
 }
 
 
@@ -37,7 +38,7 @@ def test_each_rule_catches_its_own_fault(ledger):
 
 
 def test_later_policies_keep_less(ledger):
-    assert [apply_policy(ledger, policy).where("kept").count() for policy in POLICIES] == [7, 2, 1]
+    assert [apply_policy(ledger, policy).where("kept").count() for policy in POLICIES] == [8, 2, 1]
 
 
 def test_ablations_equal_leaving_each_rule_out(ledger):
@@ -65,7 +66,7 @@ def test_odd_rows_and_empty_tables(spark):
     judged = apply_policy(build_ledger(corpus(spark, ODD_ROWS)))
     result = judged.collect()
     assert corpora.same_ids(result, ODD_ROWS)
-    assert all(sum(row[1:12]) == 0 and not row.kept for row in result if row.doc_id in (1, 2, 3))
+    assert all(sum(row[1:13]) == 0 and not row.kept for row in result if row.doc_id in (1, 2, 3))
     assert "Python" not in plan_of(judged) and "InArrow" not in plan_of(judged)
     assert ablations(build_ledger(corpus(spark, []))).count() == 0
 
