@@ -19,7 +19,7 @@ from stakeline.llm.bm25 import Bm25Index, CorpusStatistics, corpus_statistics, t
 from stakeline.llm.corpus import texts_of
 from stakeline.llm.tasks import Batches, map_batches, map_groups
 from stakeline.llm.tokenizing import TextEncoder
-from stakeline.session import stored
+from stakeline.session import shuffle_partitions, stored
 
 ID_FORMAT = np.dtype("<u4")
 PIECE_SCHEMA = (
@@ -129,8 +129,10 @@ def _sharded(encoded: DataFrame, topics: pa.Table, shard_tokens: int) -> DataFra
     )
     ids_differ = encoded.groupBy("doc_id").count().where("count > 1").isEmpty()
     place = F.col("first") + F.pmod(F.xxhash64("doc_id" if ids_differ else "row"), "width")
-    shard = F.floor(place / shard_tokens).alias("shard")
-    return encoded.join(F.broadcast(stretches), "topic").select(shard, "doc_id", "ids")
+    shard = F.floor(place / shard_tokens).cast("int").alias("shard")
+    sharded = encoded.join(F.broadcast(stretches), "topic").select(shard, "doc_id", "ids")
+    # The shards are even, so dealing them in turn balances the tasks better than hashing would.
+    return sharded.repartitionById(shuffle_partitions(encoded.sparkSession), "shard")
 
 
 def _pack_shard(
