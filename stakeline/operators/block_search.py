@@ -73,7 +73,8 @@ def search_cells(
         "pmod(xxhash64(item_id), shards) AS shard",
         "explode(sequence(0, lanes - 1)) AS lane",
         "item_id",
-        "embedding",
+        # As a column of its own, since queries and items may come from the same table.
+        "embedding AS embedding",
     )
 
     def match(visitors: pa.Table, members: pa.Table) -> pa.Table:

@@ -110,7 +110,8 @@ def _readable(spark: SparkSession, folder: Folder, name: str) -> str:
     """Where to read a match. Spark passes over some names in silence, so those files are copied."""
     if not posixpath.basename(name).startswith(("_", ".")) and not name.endswith("._COPYING_"):
         return folder / name
-    copy = Folder(spark, scratch_folder(spark))
+    # The extension tells Spark how the file is compressed.
+    copy = Folder(spark, scratch_folder(spark) + re.search(r"(\.[a-z0-9]+)?\Z", name)[0])
     folder.copy(name, copy)
     return copy.path
 

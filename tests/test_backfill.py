@@ -68,9 +68,10 @@ def test_an_interrupted_load_changes_nothing_and_its_retry_lands_once(spark, bas
 
 
 def test_compressed_files_load(spark, tmp_path, landing):
-    (tmp_path / "a.json.gz").write_bytes(gzip.compress(message().encode()))
+    for name in ("a.json.gz", "_b.json.gz"):
+        (tmp_path / name).write_bytes(gzip.compress(message().encode()))
     backfill.load_files(spark, tmp_path, landing.path, ["*.json.gz"])
-    assert landing.read().count() == 1
+    assert landing.read().count() == 2
 
 
 def test_validation_names_the_line_and_keeps_its_text(spark, base, tmp_path):
