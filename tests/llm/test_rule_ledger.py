@@ -9,7 +9,7 @@ from stakeline.llm.rule_ledger import POLICIES, RULES, ablations, apply_policy,
 from stakeline.session import stored
 from tests.comparing import plan_of
 from tests.llm import corpora
-from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose
+from tests.llm.corpora import ODD_ROWS, by_id, corpus
 
 PLAIN = " ".join(f"word{chr(97 + n % 26)}{chr(97 + n // 26)}" for n in range(40)) + "."
 # Texts that are spoiled on purpose, each in one way.
