@@ -66,7 +66,7 @@ def build_cells(
 
     Args:
         cell_rows: make fewer cells if they would hold fewer vectors than this on average.
-        keep: stores the members and returns them as stored.
+        keep: stores the members of fitted cells and returns them as stored.
         max_passes: it is an error if the cells have not settled by then.
         max_centre_bytes: the centres are broadcast, so it is an error if they would take more.
     """

@@ -96,8 +96,13 @@ class Assistant:
         if not responses.has_applied(key):
             entries = answer_cache.entries_for(requests, cache.read())
             journal = f"{responses.path}/_replies/{key.writer}-{key.number}"
-            replies = generate_replies(self.prompts(requests, entries), journal, self.model)
-            generated = answers.with_answer(replies.read(), self.template.max_sentences)
+            resumed = Folder(requests.sparkSession, journal).exists()
+            replies = generate_replies(self.prompts(requests, entries), journal, self.model).read()
+            if resumed:
+                # The stopped run may have had other requests for these or other questions.
+                askers = answer_cache.first_misses(requests, entries).select("q_hash", "request_id")
+                replies = replies.drop("request_id").join(askers, "q_hash")
+            generated = answers.with_answer(replies, self.template.max_sentences)
             responses.append(answers.responses(requests, entries, generated), key)
         cache.append(answers.new_cache_entries(responses.read_appended(key), self.now), key)
 
@@ -124,10 +129,7 @@ def ask(spark: SparkSession, question: str, assistant: Assistant, cache: str) ->
 
 
 def answer_batch(requests: DataFrame, assistant: Assistant, cache: str, target: str) -> DataFrame:
-    """Answer the requests, append the responses to ``target`` and return them.
-
-    After a stop, call it with the same requests before any others.
-    """
+    """Answer the requests, append the responses to ``target`` and return them."""
     spark = requests.sparkSession
     entries = Table.create(spark, cache, ANSWER_CACHE)
     responses = Table.create(spark, target, RESPONSES)

@@ -101,34 +101,39 @@ def open_cell_index(
     Each state of the table's files has a folder of its own there, so a search never meets an index
     that is out of date. The folder appears only once it is complete.
     """
-    spark = passages.sparkSession
-    files = sorted(passages.inputFiles()) or [own_name()]
-    state = hashlib.sha256(f"{dimensions} {files}".encode()).hexdigest()[:32]
-    folder, draft = Folder(spark, location), f"_{own_name()}"
-
-    def write_members(members: DataFrame) -> DataFrame:
-        members.hint("rebalance", "cell").write.partitionBy("cell").parquet(
-            folder / f"{draft}/members"
-        )
-        return spark.read.schema(_MEMBERS).parquet(folder / f"{draft}/members")
-
+    folder, state = Folder(passages.sparkSession, location), _state_of(passages, dimensions)
     with folder.made().locked("_build.lock"):
         if not folder.exists(state):
-            items = retrieval.indexed_items(passages, dimensions)
-            index = build_cells(items, settled, cell_rows, keep=write_members)
-            if not folder.exists(draft):
-                write_members(index.members)
-            cells = {
-                "cell": np.arange(len(index.sizes), dtype=np.int32),
-                "size": index.sizes,
-                "spread": index.spreads.astype(float),
-                "centre": matrices.to_vectors(index.centres),
-            }
-            spark.createDataFrame(pa.table(cells)).coalesce(1).write.parquet(
-                folder / f"{draft}/cells"
-            )
+            items, draft = retrieval.indexed_items(passages, dimensions), f"_{own_name()}"
+            _write_cell_index(items, Folder(items.sparkSession, folder / draft), settled, cell_rows)
             folder.move(draft, state)
-    return _read_cell_index(spark, folder / state)
+    return _read_cell_index(passages.sparkSession, folder / state)
+
+
+def _state_of(scanned: DataFrame, dimensions: int) -> str:
+    """A digest of the names and the total size of a scan's files. Other rows get a new one."""
+    files = sorted(scanned.inputFiles()) or [own_name()]
+    size = scanned._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return hashlib.sha256(f"{dimensions} {size} {files}".encode()).hexdigest()[:32]
+
+
+def _write_cell_index(items: DataFrame, target: Folder, settled: float, cell_rows: int) -> None:
+    spark = items.sparkSession
+
+    def write_members(members: DataFrame) -> DataFrame:
+        members.hint("rebalance", "cell").write.partitionBy("cell").parquet(target / "members")
+        return spark.read.schema(_MEMBERS).parquet(target / "members")
+
+    index = build_cells(items, settled, cell_rows, keep=write_members)
+    if not target.exists("members"):
+        write_members(index.members)
+    cells = {
+        "cell": np.arange(len(index.sizes), dtype=np.int32),
+        "size": index.sizes,
+        "spread": index.spreads.astype(float),
+        "centre": matrices.to_vectors(index.centres),
+    }
+    spark.createDataFrame(pa.table(cells)).coalesce(1).write.parquet(target / "cells")
 
 
 def _read_cell_index(spark: SparkSession, path: str) -> CellIndex:

@@ -125,7 +125,9 @@ def test_a_stop_before_the_responses_repeats_no_call(
 ):
     with stopping(commit=2):
         answering.answer_batch(requests, assistant, cache.path, tmp_path / "responses")
-    responses = answering.answer_batch(requests, assistant, cache.path, tmp_path / "responses")
+    renumbered = requests.withColumn("request_id", F.col("request_id") + 1000)
+    responses = answering.answer_batch(renumbered, assistant, cache.path, tmp_path / "responses")
+    assert values(responses, "request_id") == values(renumbered, "request_id")
     assert values(responses.where("NOT cached"), "q_hash") == missed
     assert len(list(calls.iterdir())) == len(missed)
 
