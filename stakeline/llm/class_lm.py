@@ -19,7 +19,7 @@ from stakeline.llm import arrays
 from stakeline.llm.corpus import texts_of
 from stakeline.llm.exchange import BLOCK_SCHEMA, Sharding, cluster_units
 from stakeline.llm.tasks import Batches, map_batches
-from stakeline.session import stored
+from stakeline.session import overriding, stored
 
 # The token that ends every text. No word is empty.
 END = ""
@@ -27,6 +27,11 @@ ENDING_CHARS = 3
 _ENDING_GROUPS = 2048
 _LONGEST_COMMON_BYTES = 64
 _COUNTING_BYTES = 2 * arrays.SLICE_BYTES
+# A row of bigram counts takes up to 12 MB, so Spark must not hold the usual number at once.
+_LARGE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+    "spark.sql.parquet.columnarReaderBatchSize": "4",
+}
 
 
 class Units(NamedTuple):
@@ -102,8 +107,9 @@ def fit_class_model(
             unit = units.of(tokens.distinct)[tokens.places]
             yield sharding.blocks(np.roll(unit, 1), unit)
 
-    shards = sharding.merged(map_batches(texts, count_bigrams, BLOCK_SCHEMA))
-    classes, transitions = cluster_units(shards, sharding, n_classes, rounds)
+    with overriding(docs.sparkSession, _LARGE_ROW_SETTINGS):
+        shards = sharding.merged(map_batches(texts, count_bigrams, BLOCK_SCHEMA))
+        classes, transitions = cluster_units(shards, sharding, n_classes, rounds)
 
     tokens = transitions.sum(axis=1)
     types = _types_per_class(vocabulary, units, classes, n_classes)

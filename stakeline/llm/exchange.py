@@ -22,7 +22,7 @@ from stakeline.llm.tasks import Batches, map_batches, map_groups
 from stakeline.session import shuffle_partitions, stored
 
 BLOCK_SCHEMA = "shard long, cells binary, counts binary"
-_CELLS_PER_SHARD = 1 << 22
+_CELLS_PER_SHARD = 1 << 20
 
 
 class Sharding(NamedTuple):
