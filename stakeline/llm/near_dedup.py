@@ -27,10 +27,12 @@ from stakeline.llm.corpus import IDENTITY_TYPE, identified_texts, keep_once, siz
 from stakeline.llm.shingle_sets import SketchedSets, connect, reaches, sketch_texts
 from stakeline.llm.tasks import Batches, map_batches, map_groups
 from stakeline.operators.relational import first_per_key, lookup_join
-from stakeline.session import stored
+from stakeline.session import shuffle_partitions, stored
 
 # What a node weighs in a tile besides its shingles, which bounds the number of small nodes there.
 _SKETCH_WEIGHT = 256
+# Linking less than this takes no longer than starting a task.
+_SMALLEST_BLOCK = 40_000
 
 
 def near_copies(
@@ -53,7 +55,7 @@ def near_copies(
     Args:
         miss_rate: the chance that banding overlooks a pair right at the threshold. It falls steeply
             for more similar pairs.
-        block_shingles: how many shingles a block holds. It bounds memory and changes no result.
+        block_shingles: the most shingles in a block. It bounds memory and changes no result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -128,9 +130,13 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, sketcher: partial[SketchedSe
     return stored(map_batches(found.select("node", "text").distinct(), build, schema))
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, largest: int) -> DataFrame:
     """Links that connect all that is connected within each neighbourhood."""
     weight = F.col("n_shingles") + _SKETCH_WEIGHT
+    # No block is more than one task's share of all the work, so more machines always help.
+    total = members.agg(F.zeroifnull(F.sum(weight))).first()[0]
+    share = total // shuffle_partitions(members.sparkSession)
+    block_size = min(largest, max(share, _SMALLEST_BLOCK))
     sizes = members.groupBy("hub").agg(
         F.ceil(F.sum(weight) / block_size).alias("blocks"), F.min("n_shingles").alias("smallest")
     )
