@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import defaultdict
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from stakeline.functions.text import first_sentences
 from stakeline.operators import answer_cache
 from stakeline.operators.answers import RESPONSES
+from stakeline.operators.embedders import hashing_embedder
 from stakeline.operators.prompts import PromptTemplate, client_model
 from stakeline.plans import answering, vector_index
 from stakeline.queries import answers as queries
@@ -178,6 +180,19 @@ def test_a_stream_calls_the_model_once_per_question_and_builds_one_index(
     assert_same_rows(responses.where("error IS NULL").select("request_id", "answer"), looked_up)
 
 
+def test_a_question_as_text_costs_one_call_however_often_it_is_asked(
+    spark, assistant, cache, calls
+):
+    by_text = replace(assistant, embedder=hashing_embedder(), k=2)
+    refused, first, again = (
+        answering.ask(spark, text, by_text, cache.path).first() for text in ("", "Void?", "Void?")
+    )
+    assert refused == ("Missing question", None, None, None, None)
+    assert (first.cached, again.cached, len(first.context)) == (False, True, 2)
+    assert first[2:] == again[2:]
+    assert len(list(calls.iterdir())) == 1
+
+
 def test_the_streamed_answers_are_those_of_the_batch_job(spark, exported):
     batch = queries.answer_questions(spark, exported).selectExpr(
         "request_id",

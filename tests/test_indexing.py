@@ -1,6 +1,7 @@
 """Chunking, embedding and refreshing the vector table. The small documents are made up."""
 
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -167,3 +168,18 @@ def test_text_search_finds_the_document_on_the_competition_asked_about(spark, ex
     ]
     assert len(right) > 300
     assert np.mean(right) >= 0.9
+
+
+def test_text_search_is_scored_against_the_first_stored_match(spark, exported):
+    documents = set(values(table(spark, exported, "help_docs"), "source_uri"))
+    firsts = records(queries.vector_topk_batch(spark, exported).where("place = 1"), "request_id")
+    found = defaultdict(list)
+    for match in records(queries.search_documents_by_text(spark, exported), "place"):
+        found[match["request_id"]].append(match["source_uri"])
+    expected = []
+    for request_id, source in ((row["request_id"], row["source_uri"]) for row in firsts):
+        if request_id in found and source in documents:
+            sources = found[request_id]
+            place = sources.index(source) + 1 if source in sources else None
+            expected.append((request_id, source, sources, place, 1 / place if place else 0))
+    assert queries.score_text_search(spark, exported).orderBy("request_id").collect() == expected
