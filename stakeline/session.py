@@ -29,7 +29,7 @@ _START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One batch of a job compiles more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams and their batches can then share compiled code and Python workers.
+    # Tasks can then import archives that the application adds, and streams share Python workers.
     "spark.sql.artifact.isolation.enabled": "false",
     # Listing a year of day folders takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
