@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 from weakref import WeakSet
 
@@ -17,14 +18,15 @@ from stakeline.sources.folder import Folder
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "stakeline.zip"
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
-    _supply_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(_tidy(work), schema)
 
 
 def map_groups(
@@ -35,7 +37,7 @@ def map_groups(
     def streamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)
 
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(streamed, schema)
 
 
@@ -44,13 +46,32 @@ def map_values(
 ) -> Callable[[Column], Column]:
     """``work`` as a function of one column, which alone is sent to Python."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return work(values)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _tidy(partial(map, work))(batches)
 
-    _supply_package(spark)
+    _prepare(spark)
     return F.arrow_udf(apply, result_type)
 
 
+def _tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Hand freed memory back to the system, as a Python worker outlives its task."""
+
+    def run(batches: Iterator) -> Iterator:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
+def _prepare(spark: SparkSession) -> None:
+    # A batch is held several times over, in the JVM and in Python, and work on it is sliced anyway.
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "14m")
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors once, so that it need not be installed on them."""
     if spark.sparkContext in _SUPPLIED:

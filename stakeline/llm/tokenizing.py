@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from stakeline.llm import arrays
 
-_MEMORY_BYTES = 24 << 20
+_MEMORY_BYTES = 16 << 20
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
@@ -30,7 +30,8 @@ class TextEncoder:
         probe = " One,\ttwo's  3\r\nfour\x0b!\x0c five \n"
         self._by_word = self._ids(probe) == [i for word in probe.split() for i in self._ids(word)]
         self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(self.vocabulary_size - 1))
+        self._word_ids = pa.array([], pa.list_(id_type))
         self._learn_spelling()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
