@@ -141,14 +141,12 @@ def _family_totals(bets: DataFrame, families: Sequence[Sequence[Explore]]) -> Da
     starts = [request.since for members in families for request in members]
     if all(starts):
         bets = times.since(bets, min(map(times.instant, starts)))
-    groups = (
-        _group_of(members).withField("family", F.lit(n)) for n, members in enumerate(families)
-    )
+    groups = (_group_of(family, members) for family, members in enumerate(families))
     grouped = bets.select(F.inline(F.array(*groups)), *TOTALLED_COLUMNS).where("family IS NOT NULL")
     return totals_by(grouped, "family", "event_ts", *DIMENSIONS)
 
 
-def _group_of(members: Sequence[Explore]) -> Column:
+def _group_of(family: int, members: Sequence[Explore]) -> Column:
     """A bet's group within a family, or null if none of the members needs the bet."""
     used = {name for request in members for name in (*request.dimensions, *request.filters)}
     frames = {request.time_frame for request in members} - {None}
@@ -157,6 +155,7 @@ def _group_of(members: Sequence[Explore]) -> Column:
     finest = next((cut for name, cut in TIME_FRAMES.items() if name in frames), "timestamp(NULL)")
     starts = sorted({times.instant(request.since) for request in members if request.since})
     group = F.struct(
+        F.lit(family).alias("family"),
         F.greatest(F.expr(finest), _latest_passed(starts)).alias("event_ts"),
         *(F.expr(f"{name if name in used else 'string(NULL)'} AS {name}") for name in DIMENSIONS),
     )
