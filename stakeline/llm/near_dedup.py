@@ -7,8 +7,8 @@
 3. A task links a *tile* of a neighbourhood: band match, collision-corrected estimate, then the
    count on the full sets. It emits one link per node, never the pairs.
 4. A neighbourhood that is too large for one tile is cut into blocks that each hold the hub. Members
-   that fail to reach the hub there, and could still have a link, then meet every block. So a crowd
-   of near copies costs linear work, and no candidate pair is lost.
+   that fail to reach the hub there then meet those that share their rarest shingles (``crowds``).
+   So a crowd of near copies costs linear work, and no candidate pair is lost.
 5. The links are closed into components by joins (``components``).
 """
 
@@ -18,10 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakeline.llm import arrays, hyperminhash
+from stakeline.llm import arrays, crowds, hyperminhash
 from stakeline.llm.components import connected_components
 from stakeline.llm.corpus import IDENTITY_TYPE, identified_texts, keep_once, sized_for_join
 from stakeline.llm.shingle_sets import SketchedSets, connect, reaches, sketch_texts
@@ -101,10 +101,10 @@ def _neighbourhoods(sketched: DataFrame) -> DataFrame:
     """Each ``hub`` with every ``node`` of its buckets. Nodes that share no bucket drop out."""
     nodes = first_per_key(sketched.where("n_shingles > 0"), ["set_id"], ["node"])
     entries = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
-    crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     # A node has one entry per band, so this window is small.
     pull = F.sum("crowd").over(Window.partitionBy("node"))
-    shared = stored(lookup_join(entries, crowds, "bucket", "inner").withColumn("pull", pull))
+    shared = stored(lookup_join(entries, buckets, "bucket", "inner").withColumn("pull", pull))
     hubs = shared.groupBy("bucket").agg(F.max(F.struct("pull", "node"))["node"].alias("hub"))
     members = lookup_join(shared, hubs, "bucket", "inner").select("hub", "node", "n_shingles")
     return stored(members.distinct())
@@ -143,9 +143,8 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, largest: in
     sized = stored(lookup_join(members, sizes, "hub", "inner"))
 
     is_hub, blocks = F.col("node") == F.col("hub"), F.col("blocks")
-    tiles = F.when(
-        is_hub, F.sequence(F.lit(0), blocks - 1)
-    ).otherwise(F.array(_block_among(blocks)))
+    every_block, own_block = F.sequence(F.lit(0), blocks - 1), F.array(crowds.block_among(blocks))
+    tiles = F.when(is_hub, every_block).otherwise(own_block)
     seats = sized.select("hub", "node", is_hub.alias("anchored"), tiles.alias("tiles"))
     links = stored(_link_tiles(seats, sets, threshold))
 
@@ -156,47 +155,9 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, largest: in
     marked = split.join(reached, ["hub", "node"], "left").withColumn(
         "anchored", is_hub | F.col("reached").isNotNull()
     )
-    contenders = stored(_still_linkable(marked, sets, threshold).withColumn("weight", weight))
-    return links.unionByName(_link_tiles(_seats_across(contenders, block_size), sets, threshold))
-
-
-def _still_linkable(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members without those that provably have no link in their neighbourhood.
-
-    A member's overlap with any other lacks the shingles that it alone holds.
-    """
-    held = members.join(sets, "node").select("hub", "node", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("hub", "shingle").agg(
-        F.count("*").alias("n"), F.min("node").alias("node")
-    )
-    private = holders.where("n = 1").groupBy("hub", "node").agg(F.count("*").alias("private"))
-    overlap = F.col("n_shingles") - F.coalesce("private", F.lit(0))
-    possible = reaches(overlap, F.col("n_shingles"), F.greatest("smallest", overlap), threshold)
-    return members.join(private, ["hub", "node"], "left").where(F.col("anchored") | possible)
-
-
-def _seats_across(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which each block of members that are not anchored meets every other block."""
-
-    def blocks_of(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight"))) / block_size)
-
-    anchored, loose, fixed = F.col("anchored"), F.col("loose"), F.col("fixed")
-    sizes = members.groupBy("hub").agg(
-        blocks_of(~anchored).alias("loose"), blocks_of(anchored).alias("fixed")
-    )
-    # The loose blocks are numbered first.
-    own = F.when(anchored, loose + _block_among(fixed)).otherwise(_block_among(loose))
-    met = F.array_remove(
-        F.sequence(F.lit(0), loose + F.when(anchored, 0).otherwise(fixed) - 1), own
-    )
-    tiles = F.transform(met, lambda other: F.greatest(own, other) * loose + F.least(own, other))
-    sized = lookup_join(members, sizes.where(loose > 0), "hub", "inner")
-    return sized.select("hub", "node", "anchored", tiles.alias("tiles"))
-
-
-def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks)
+    contenders = stored(crowds.still_linkable(marked, sets, threshold).withColumn("weight", weight))
+    further_seats = crowds.seats_across(contenders, sets, threshold, block_size)
+    return links.unionByName(_link_tiles(further_seats, sets, threshold))
 
 
 def _link_tiles(seats: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stakeline.llm import arrays, hyperminhash
+from stakeline.llm import arrays, crowds, hyperminhash
 from stakeline.llm.components import connected_components
 from stakeline.llm.near_dedup import drop_near_copies, near_copies
 from stakeline.llm.queries import near_copy_groups
@@ -52,8 +52,13 @@ def families() -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("block_shingles", [500_000, 6000])
-def test_groups_equal_brute_force_in_one_tile_and_in_many(spark, families, block_shingles):
+@pytest.mark.parametrize(
+    ("block_shingles", "few_blocks"),
+    [(500_000, 100), (6000, 100), (6000, 0)],
+    ids=["one tile", "every block", "rare shingles"],
+)
+def test_groups_equal_brute_force(spark, monkeypatch, families, block_shingles, few_blocks):
+    monkeypatch.setattr(crowds, "FEW_BLOCKS", few_blocks)
     found = near_copies(corpus(spark, families), 0.85, block_shingles=block_shingles)
     assert by_id(found.drop("identity")) == plain_groups(dict(enumerate(families)), 85)
 
