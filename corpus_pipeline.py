@@ -5,35 +5,55 @@ before the costlier search for near ones. Personal data is redacted after both,
 would make different texts look alike. Each stage's output is written as Parquet and read back by
 the next, so a lost executor repeats at most a part of one stage.
 
-Every stage takes null, empty and very long texts, null ids, further columns and empty tables. Rows
-with the same id and text leave either deduplication as one, and pass the other stages alike.
+Every stage reads long texts whole and gives no rows for an empty table. Further columns, whatever
+their names and null or not, pass unchanged through all stages but the last, which leaves them out.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakeline.llm import chunk_dedup, near_dedup, pii, queries, toxicity
-from stakeline.llm.corpus import read_corpus_table
-from stakeline.session import stored
+from stakeline.llm.stages import rows_by_stage, run_stages
+from stakeline.session import build_session, scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the model learned from the folder's labels does not reject."""
+    """The documents that the model learned from the folder's labels does not reject.
+
+    Each row is judged by its text alone, so null ids and repeated rows fare like any other. A null
+    or empty text gets the lowest score, and a score right at the threshold is rejected.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest id of each group of equal texts. Null and empty texts form one group."""
+    """The smallest id of each group of equal texts.
+
+    Null and empty texts form one group. A null id yields to any other, and of rows with the same id
+    and text one stays.
+    """
     return chunk_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest id of each group linked at 0.8 on five-word shingles. Blank texts stay."""
+    """The smallest id of each group linked at 0.8 or more on five-word shingles.
+
+    Null and blank texts are linked with nothing and stay. A null id yields to any other, and of
+    rows with the same id and text one stays.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by marks, and its new ``n_chars``."""
+    """Every document with its personal data replaced by marks, and its new ``n_chars``.
+
+    No row goes, repeated or not. A null or empty text stays as it is, and a null one keeps its
+    ``n_chars``. Spans that overlap become one mark.
+    """
     redacted = pii.redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -42,7 +62,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their token ids and their places in the sequences."""
+    """The pieces of all documents with their token ids and their places in the sequences.
+
+    A null or empty text is its end id alone. Rows with null or repeated ids are each packed, and of
+    equally good neighbours the smaller id comes first.
+    """
     return queries.packed_pieces_of(docs)
 
 
@@ -56,8 +80,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a folder and return the packed pieces."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` table of a folder and return the packed pieces.
+
+    The results last as long as the application. ``main`` keeps them, and can resume.
+    """
+    return run_stages(spark, STAGES, sf_dir, scratch_folder(spark))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that an output folder still lacks, and print how many rows each has left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds the documents and their labels")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("stakeline").setLevel(logging.INFO)
+
+    spark = build_session()
+    run_stages(spark, STAGES, options.data_dir, options.output)
+    for name, rows in rows_by_stage(spark, options.output).items():
+        print(f"{name}: {rows:,} rows")
+
+
+if __name__ == "__main__":
+    main()
