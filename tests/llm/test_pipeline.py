@@ -8,7 +8,6 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from stakeline.llm import queries
 from stakeline.llm.retrieval_packing import ID_FORMAT
-from stakeline.session import stored
 from tests.llm import corpora
 from tests.llm.corpora import ODD_ROWS, prose
 
@@ -34,10 +33,10 @@ def write_corpus(folder, rows):
 def outputs(spark, tmp_path_factory):
     rows = [*ODD_ROWS, *CLEAN, *TOXIC, *COPIES, PERSONAL]
     folder = write_corpus(tmp_path_factory.mktemp("corpus"), rows)
-    results = {"input": spark.read.parquet(f"{folder}/documents.parquet")}
-    for name, stage in corpus_pipeline.STAGES:
-        results[name] = stored(stage(spark, list(results.values())[-1], folder))
-    return results
+    output = tmp_path_factory.mktemp("stages")
+    corpus_pipeline.main(["--data-dir", folder, "--output", str(output)])
+    stages = {name: spark.read.parquet(str(output / name)) for name, _ in corpus_pipeline.STAGES}
+    return {"input": spark.read.parquet(f"{folder}/documents.parquet"), **stages}
 
 
 def contents(docs) -> set:
