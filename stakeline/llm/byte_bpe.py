@@ -88,6 +88,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, round_trip: bool = False) -> Dat
 
     A null or empty text has no ids, and a long one is encoded whole. Of equal pairs that overlap,
     the left one merges. Null and repeated ids pass through, and an empty table gives no rows.
+    Further columns are left out, whatever their names.
 
     Args:
         round_trip: also give the text that the ids decode to, as ``decoded``.

@@ -30,7 +30,7 @@ def exact_copies(docs: DataFrame, phrases_per_chunk: int = 16, id_bytes: int = 8
 
     A null text equals an empty one, and a long one only has a longer recipe. A null id yields to
     any other. Repeated rows each count towards the group's size and share their verdict. An empty
-    table gives no rows.
+    table gives no rows. Further columns are left out, whatever their names.
 
     Args:
         phrases_per_chunk: the mean length of a chunk. It does not change the groups.

@@ -127,7 +127,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (under
     add-one unigrams, for comparison), the model's ``score`` and its ``perplexity`` per token. A
     null or empty text is its end token alone, and a long one is scored whole. Null and repeated ids
-    pass through, and an empty table gives no rows.
+    pass through, and an empty table gives no rows. Further columns are left out, whatever their
+    names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
 

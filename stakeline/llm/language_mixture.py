@@ -72,7 +72,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0 and an empty mixture, as is every
     text if no language was learned. Long texts are read whole, and ties go to the language that
-    sorts first. Null and repeated ids pass through, and an empty table gives no rows.
+    sorts first. Null and repeated ids pass through, and an empty table gives no rows. Further
+    columns are left out, whatever their names.
 
     Args:
         penalty: each further language must raise the log-likelihood by this times log(1 + words).

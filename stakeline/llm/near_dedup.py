@@ -51,6 +51,7 @@ def near_copies(
 
     A null or blank text has no shingles and no links; a long one is compared whole. A null id
     yields to any other, repeated rows share their verdict, and an empty table gives no rows.
+    Further columns are left out, whatever their names.
 
     Args:
         miss_rate: the chance that banding overlooks a pair right at the threshold. It falls steeply

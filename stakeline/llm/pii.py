@@ -65,7 +65,8 @@ def find_personal_data(docs: DataFrame, detector: SemiCrf | None = None) -> Data
 
     A span has a ``kind``, code point offsets ``start`` and ``end`` (exclusive), and ``by_pattern``.
     Only pattern spans of different kinds can overlap. A null or empty text has no spans, and a long
-    one is read whole. Null and repeated ids pass through, and an empty table gives no rows.
+    one is read whole. Null and repeated ids pass through, and an empty table gives no rows. Further
+    columns are left out, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(detector or default_detector())
 

@@ -44,6 +44,7 @@ def pack_documents(
     A null or empty text is its end id alone, and a long one fills as many windows as it needs.
     Equal scores go to the smaller id. Rows with null or repeated ids are each packed; without them,
     the result does not depend on how the input is partitioned. An empty table gives no rows.
+    Further columns are left out, whatever their names.
 
     Args:
         shard_tokens: the size of a shard, within which a seed finds its neighbours.

@@ -61,6 +61,7 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     A null or empty text measures 0 throughout, and a long one is measured whole. Rows are judged
     one by one, so null or repeated ids pass through and an empty table gives an empty ledger.
+    Further columns are left out, whatever their names.
     """
     judged = _mask_of(rules)
     bits = (F.when(F.expr(rule.fails_when), 1 << rule.bit).otherwise(0) for rule in rules)

@@ -82,7 +82,7 @@ def score_toxicity(
     ``offending`` lists the sentences more likely toxic than not, by their code point offsets (end
     exclusive). ``predicted`` is 1 from ``threshold`` upwards. A null or empty text has no sentence
     and gets the model's lowest score; a long one is read whole. Null and repeated ids pass through,
-    and an empty table gives no rows.
+    and an empty table gives no rows. Further columns are left out, whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

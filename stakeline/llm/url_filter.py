@@ -27,7 +27,8 @@ def judge_urls(
 
     A null or empty URL, or one without ``://``, has an empty host and path; a long one is read
     whole. Null and repeated ids pass through, and no pages give no rows. A rule's null path fits
-    every path, a rule without a host is ignored, and an unknown verdict is an error.
+    every path, a rule without a host is ignored, and an unknown verdict is an error. Further
+    columns are left out, whatever their names.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
