@@ -19,6 +19,7 @@ from stakeline.llm import arrays
 from stakeline.llm.corpus import texts_of, whole_text
 from stakeline.llm.noisy_or import Bags, NoisyOr, fit_noisy_or, sigmoid
 from stakeline.llm.tasks import Batches, map_batches, map_values
+from stakeline.operators.relational import first_per_key
 from stakeline.session import stored
 
 THRESHOLD = 0.7
@@ -45,16 +46,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the whole texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    Null labels and ids teach nothing, and an id that is labelled both ways counts as toxic. Without
-    toxic examples, the model scores every text low.
+    ``training_sample`` says which rows teach. Without toxic examples, the model scores every text
+    low.
 
     Args:
         max_examples: the sample's size; up to half of it is drawn from each class, by id hash.
         max_terms: how many words, those most tied to the toxic label, may get a weight.
         sparsity: how hard weights are pressed towards 0, which keeps chance words out.
     """
-    sample = _sample(labels, max_examples)
-    examples = stored(texts_of(docs).join(F.broadcast(sample), "doc_id").distinct())
+    examples = stored(training_sample(docs, labels, max_examples))
     terms, proven = _telling_terms(examples, max_terms)
 
     def find_terms(batches: Batches) -> Batches:
@@ -110,12 +110,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(map_values(docs.sparkSession, score, "double")(whole_text()) < threshold)
 
 
-def _sample(labels: DataFrame, max_examples: int) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """At most ``max_examples`` rows of ``doc_id``, ``text`` and ``toxic``.
+
+    Null labels and ids teach nothing, and an id that is labelled both ways counts as toxic. An id
+    with several texts gives the one with the least hash, so the bound holds however ids repeat.
+    """
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     settled = marked.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     order = (F.xxhash64("doc_id"), "doc_id")
     toxic = settled.where("toxic").orderBy(*order).limit(max_examples // 2)
-    return toxic.union(settled.where("NOT toxic").orderBy(*order).limit(max_examples // 2))
+    clean = settled.where("NOT toxic").orderBy(*order).limit(max_examples // 2)
+    labelled = texts_of(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
+    return first_per_key(labelled, ["doc_id"], [F.xxhash64("text")])
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[pa.Array, np.ndarray]:

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from stakeline.llm.queries import toxicity_scores
-from stakeline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from stakeline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, training_sample
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, by_id, corpus, prose, read_rows, same_ids
 
 # Made-up insults.
@@ -59,6 +59,17 @@ def test_without_toxic_examples_nothing_is_toxic(spark, model):
     assert drop_toxic(corpus(spark, []), model).count() == 0
 
 
+def test_a_hot_id_does_not_stretch_the_training_sample(spark):
+    docs = corpus(spark, [(max(number - 200, 0), prose(number, 5)) for number in range(204)])
+    labels = labels_of(spark, [(0, 1), (1, 0), (2, 0), (3, 0)])
+    sample, again = (
+        sorted(training_sample(rows, labels, max_examples=4).collect())
+        for rows in (docs, docs.repartition(5))
+    )
+    assert [row.toxic for row in sample] == [True, False, False]
+    assert sample == again
+
+
 def test_held_out_accuracy(spark, exported):
     labels, found = read_rows(exported, "labels"), by_id(toxicity_scores(spark, exported))
     assert all(row.held_out == (zlib.crc32(str(i).encode()) % 3 == 1) for i, row in found.items())
