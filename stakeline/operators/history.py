@@ -1,12 +1,18 @@
-"""The states that each bet went through, with the periods in which they held."""
+"""The states that each bet went through, with the periods in which they held.
 
-from collections.abc import Sequence
+One bet may hold a large share of all rows, so no window spans all of a bet. Its rows are joined
+into *runs* of equal status minute by minute. Only the first and the last run of a minute can be
+part of a longer spell, so only these *outer* runs meet. The *inner* ones are spells already, and
+need just their numbers.
+"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakeline.operators import dedupe
+from stakeline.operators.relational import lookup_join
 from stakeline.schemas import MONEY, Layout
+from stakeline.session import stored
 
 SPELLS = Layout(
     {
@@ -22,34 +28,69 @@ SPELLS = Layout(
     order=("bet_id", "spell_no"),
 )
 
+_MINUTE = ["bet_id", "minute"]
+_VALUES = ["status", "game_id", "stake_amount", "payout"]
+_IS_INNER = "run_no > 1 AND valid_to IS NOT NULL"
+
 
 def status_spells(bets: DataFrame) -> DataFrame:
     """One row of ``SPELLS`` per bet and unbroken run of one status, in the order of event time.
 
     A spell lasts until the next begins, and has the values of its last row. Of a bet's rows with
-    equal event times only the one that ``dedupe.latest_per_bet`` would choose counts. Runs are
-    first joined within each hour, so a bet with very many rows meets in one task only as its runs.
+    equal event times only the one that ``dedupe.latest_per_bet`` would choose counts.
     """
-    events = dedupe.latest_per_bet(bets, "event_ts").withColumns(
-        {"valid_from": F.col("event_ts"), "hour": F.date_trunc("hour", "event_ts")}
+    runs = stored(_runs_by_minute(dedupe.latest_per_bet(bets, "event_ts")))
+    outer = _joined_across_minutes(runs.where(f"NOT ({_IS_INNER})"))
+    offsets = outer.where("run_no > 2").selectExpr(*_MINUTE, "spell_no - run_no AS earlier_spells")
+    inner = lookup_join(runs.where(_IS_INNER), offsets, _MINUTE, "inner").withColumn(
+        "spell_no", F.col("earlier_spells") + F.col("run_no")
     )
-    spells = _joined_runs(_joined_runs(events, ["bet_id", "hour"]), ["bet_id"])
-    in_order = Window.partitionBy("bet_id").orderBy("event_ts")
-    return spells.withColumns(
-        {"spell_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)}
-    ).select(*SPELLS.columns)
+    return outer.where("ends_spell").select(*SPELLS.columns).union(inner.select(*SPELLS.columns))
 
 
-def _joined_runs(rows: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The last row of each run of equal status, with the ``valid_from`` of its first."""
-    in_order = Window.partitionBy(*within).orderBy("event_ts")
-    # As a struct, a null status differs from the lack of a neighbour.
-    status = F.struct("status")
-    marked = rows.withColumns(
+def _runs_by_minute(events: DataFrame) -> DataFrame:
+    """The runs of each bet and minute, numbered in ``run_no``. The last has no ``valid_to``."""
+    in_order = Window.partitionBy(*_MINUTE).orderBy("event_ts")
+    marked = events.withColumn("minute", F.date_trunc("minute", "event_ts")).withColumns(
+        {
+            "opens": _status_differs(in_order, -1),
+            "closes": _status_differs(in_order, 1),
+            "valid_to": F.lead("event_ts").over(in_order),
+        }
+    )
+    numbered = marked.withColumns(
+        {
+            "valid_from": F.max(F.when(F.col("opens"), F.col("event_ts"))).over(in_order),
+            "run_no": F.count_if("opens").over(in_order).cast("int"),
+        }
+    )
+    return numbered.where("closes").select(*_MINUTE, "run_no", "valid_from", "valid_to", *_VALUES)
+
+
+def _joined_across_minutes(outer: DataFrame) -> DataFrame:
+    """Each outer run with its ``spell_no``. The one that ``ends_spell`` has the spell's period."""
+    in_order = Window.partitionBy("bet_id").orderBy("minute", "run_no")
+    marked = outer.withColumns(
+        {
+            # A minute's last run also counts for the inner runs before it.
+            "new_spells": F.greatest(
+                F.col("run_no") - 1, _status_differs(in_order, -1).cast("int")
+            ),
+            "ends_spell": F.col("valid_to").isNotNull() | _status_differs(in_order, 1),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        }
+    )
+    begun = F.when(F.col("new_spells") > 0, F.col("valid_from"))
+    return marked.withColumns(
         {
-            "opens": ~status.eqNullSafe(F.lag(status).over(in_order)),
-            "closes": ~status.eqNullSafe(F.lead(status).over(in_order)),
+            "spell_no": F.sum("new_spells").over(in_order).cast("int"),
+            "valid_from": F.max(begun).over(in_order),
         }
     )
-    opened = F.max(F.when(F.col("opens"), F.col("valid_from"))).over(in_order)
-    return marked.withColumn("valid_from", opened).where("closes").drop("opens", "closes")
+
+
+def _status_differs(in_order: WindowSpec, offset: int) -> Column:
+    """Whether the row so many places ahead is missing or has another status."""
+    # As a struct, a null status differs from the lack of a neighbour.
+    status = F.struct("status")
+    return ~status.eqNullSafe(F.lead(status, offset).over(in_order))
