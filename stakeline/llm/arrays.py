@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Work on a slice takes some 25 times its size in memory. Large slices pay only where each one is
+# matched against a large vocabulary, or its counts are shuffled.
 SLICE_BYTES = 4 << 20
+SMALL_SLICE_BYTES = 1 << 20
 # What a row is taken to cost besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
 

@@ -81,7 +81,7 @@ def _sketched(texts: DataFrame, sketcher: partial[SketchedSets]) -> DataFrame:
     """Every row with a digest of its set, its band keys and a number of its own as ``node``."""
 
     def sketch(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES):
             sets = sketcher(batch["text"])
             packed = arrays.to_binary(sets.shingles, sets.offsets).to_pylist()
             yield pa.record_batch(
@@ -115,7 +115,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, sketcher: partial[SketchedSe
     """The sets of the wanted nodes. Sets outweigh their texts, so these are made a second time."""
 
     def build(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES):
             sets = sketcher(batch["text"])
             yield pa.record_batch(
                 {

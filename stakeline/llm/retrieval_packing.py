@@ -109,7 +109,7 @@ def _encoded(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dty
 def _document_frequencies(encoded: DataFrame, id_type: np.dtype, terms: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         totals = np.zeros(terms, np.int64)
-        for batch in arrays.slices(batches, column="ids"):
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES, "ids"):
             found, _, _ = term_counts(*arrays.from_binary(batch["ids"], id_type))
             totals += np.bincount(found, minlength=terms)
         yield pa.record_batch({"term": np.flatnonzero(totals), "n": totals[totals > 0]})

@@ -54,13 +54,18 @@ def map_values(
 
 
 def _tidy(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
-    """Hand freed memory back to the system, as a Python worker outlives its task."""
+    """Hand freed memory back to the system, as a Python worker outlives its task.
+
+    Arrow gets the allocator that NumPy uses, so that each can reuse what the other has freed.
+    """
 
     def run(batches: Iterator) -> Iterator:
+        pool = pa.system_memory_pool()
+        pa.set_memory_pool(pool)
         for result in work(batches):
             yield result
-            pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+            pool.release_unused()
+        pool.release_unused()
 
     return run
 

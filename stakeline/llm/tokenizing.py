@@ -11,6 +11,8 @@ from tokenizers import Tokenizer
 from stakeline.llm import arrays
 
 _MEMORY_BYTES = 16 << 20
+# As Python objects, a word and its ids take some 300 bytes.
+_WORDS_AT_ONCE = 4096
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 
@@ -59,11 +61,13 @@ class TextEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, *self._encode_words(new)])
         return self._word_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(self._each_word(words.to_numpy(zero_copy_only=False)), self._word_ids.type)
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            yield pa.array(self._each_word(some), self._word_ids.type)
 
     def _each_word(self, words: Iterable[str]) -> Iterator[list[int]]:
         """Plain words go straight to the tokenizer's model, past its costlier first steps."""

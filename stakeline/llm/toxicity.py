@@ -58,7 +58,7 @@ def fit_toxicity(
     terms, proven = _telling_terms(examples, max_terms)
 
     def find_terms(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES):
             bags, _ = _bags(*_sentences(batch["text"]), terms)
             found = arrays.to_lists(bags.entry_feature, arrays.run_offsets(bags.entry_instance))
             sizes = np.bincount(bags.instance_bag, minlength=len(batch))
@@ -87,7 +87,7 @@ def score_toxicity(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches):
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES):
             scores, offending = _score(batch["text"], shared.value)
             yield pa.record_batch(
                 {"doc_id": batch["doc_id"], "score": scores, "offending": offending}
@@ -104,7 +104,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = arrays.slices([pa.record_batch({"text": texts})])
+        parts = arrays.slices([pa.record_batch({"text": texts})], arrays.SMALL_SLICE_BYTES)
         return pa.array(np.concatenate([[], *(_score(p["text"], shared.value)[0] for p in parts)]))
 
     return docs.where(map_values(docs.sparkSession, score, "double")(whole_text()) < threshold)

@@ -49,6 +49,7 @@ def test_remembered_words_give_the_ids_of_the_library(encoder, ids_of, texts):
 
 def test_forgetting_words_changes_nothing(encoder, ids_of, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMORY_BYTES", 300)
+    monkeypatch.setattr(tokenizing, "_WORDS_AT_ONCE", 7)
     for text in (prose(seed, 100) for seed in range(4)):
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
 
