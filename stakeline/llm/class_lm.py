@@ -1,9 +1,9 @@
 """A class-based bigram language model (Brown et al., 1992).
 
 A token's probability is that of its class after the class before it, times that of the token within
-its class. The classes come from exchange clustering (``exchange``). Frequent words choose their
-classes one by one; rarer words, whose own contexts say too little, choose in groups by their
-ending. Every word has its own count, in a table that grows with the corpus.
+its class. Every training word, however rare, chooses its class by exchange clustering
+(``exchange``), and has its count and class in a table that grows with the corpus. Only a word that
+training never saw is classed by its ending.
 """
 
 import math
@@ -12,12 +12,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakeline.llm import arrays
 from stakeline.llm.corpus import texts_of
-from stakeline.llm.exchange import BLOCK_SCHEMA, Sharding, cluster_units
+from stakeline.llm.exchange import BLOCK_SCHEMA, Sharding, cluster_units, shard_count
 from stakeline.llm.tasks import Batches, map_batches
 from stakeline.session import overriding, stored
 
@@ -27,47 +27,32 @@ ENDING_CHARS = 3
 _ENDING_GROUPS = 2048
 _LONGEST_COMMON_BYTES = 64
 _COUNTING_BYTES = 2 * arrays.SLICE_BYTES
-# A row of bigram counts takes up to 12 MB, so Spark must not hold the usual number at once.
+# A number for each token of a text, and the words, with their places, that only a join can tell.
+_CHAIN_SCHEMA = "chain binary, rare array<struct<place:int,word:string>>"
+# A row of bigram counts takes megabytes, so Spark must not hold the usual number at once.
 _LARGE_ROW_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     "spark.sql.parquet.columnarReaderBatchSize": "4",
 }
 
 
-class Units(NamedTuple):
-    """What moves between classes: each of ``words``, then each group of endings."""
-
-    words: pa.Array
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + _ENDING_GROUPS
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word, seen in training or not."""
-        endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
-        groups = (arrays.hash_strings(endings.dictionary) % _ENDING_GROUPS).astype(np.int32)
-        own = arrays.places_in(words, self.words)
-        return np.where(own >= 0, own, len(self.words) + groups[endings.indices.to_numpy()])
-
-
 class ClassTables(NamedTuple):
     """The part of the model whose size the parameters fix, and which is therefore broadcast."""
 
     common_words: pa.Array
     common_counts: np.ndarray
-    units: Units
-    classes: np.ndarray
+    common_classes: np.ndarray
+    ending_classes: np.ndarray
     log_transitions: np.ndarray
     log_class_totals: np.ndarray
 
-    def classes_of(self, words: pa.Array) -> np.ndarray:
-        """The class of each word."""
-        return self.classes[self.units.of(words)]
+    def classes_of_unseen(self, words: pa.Array) -> np.ndarray:
+        """For each word, the class that most training words of its group of endings chose."""
+        return self.ending_classes[_ending_groups(words)]
 
 
 class ClassModel(NamedTuple):
-    """The count ``n`` of each ``word``, the totals of those counts, and the class tables."""
+    """The count ``n`` and ``class`` of each ``word``, the counts' totals, and the class tables."""
 
     vocabulary: DataFrame
     train_tokens: int
@@ -76,49 +61,41 @@ class ClassModel(NamedTuple):
 
 
 def fit_class_model(
-    docs: DataFrame,
-    n_classes: int = 64,
-    clustered_words: int = 10_000,
-    rounds: int = 8,
-    common_words: int = 250_000,
+    docs: DataFrame, n_classes: int = 64, rounds: int = 8, common_words: int = 250_000
 ) -> ClassModel:
-    """Count all words and bigrams of all texts, with A to Z lower-cased, and cluster the words.
+    """Count all words and bigrams of all texts, with A to Z lower-cased, and cluster all words.
 
     A null or empty text adds only its end token, and repeated rows count each time. Words with
     equal counts are ranked by their spelling. An empty table gives a model that knows no word.
 
     Args:
-        clustered_words: how many of the most frequent words choose a class on their own.
         rounds: of exchange clustering.
-        common_words: how many counts are broadcast. The others are joined, with the same result.
+        common_words: how many words are broadcast. The others are joined, with the same result.
     """
     texts = texts_of(docs).select("text")
     partial = map_batches(texts, _count_words, "word string, n long")
-    vocabulary = stored(partial.groupBy("word").agg(F.sum("n").alias("n")))
-    short = vocabulary.where(F.octet_length("word") <= _LONGEST_COMMON_BYTES)
-    common = _most_frequent(short, max(common_words, clustered_words))
-    words = common["word"].combine_chunks()
-    units = Units(pa.array(words[:clustered_words].to_pylist(), pa.string()))
-    sharding = Sharding(units.size)
-
-    def count_bigrams(batches: Batches) -> Batches:
-        for batch in arrays.slices(batches, _COUNTING_BYTES):
-            tokens = _tokens(batch["text"])
-            unit = units.of(tokens.distinct)[tokens.places]
-            yield sharding.blocks(np.roll(unit, 1), unit)
+    counts = stored(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    numbered, sharding = _numbered(counts)
+    short = numbered.where(F.octet_length("word") <= _LONGEST_COMMON_BYTES)
+    common = _most_frequent(short, common_words)
+    words, units = common["word"].combine_chunks(), common["unit"].to_numpy()
 
+    shards = sharding.merged(_bigram_blocks(texts, numbered, sharding, words, units))
     with overriding(docs.sparkSession, _LARGE_ROW_SETTINGS):
-        shards = sharding.merged(map_batches(texts, count_bigrams, BLOCK_SCHEMA))
         classes, transitions = cluster_units(shards, sharding, n_classes, rounds)
 
-    tokens = transitions.sum(axis=1)
-    types = _types_per_class(vocabulary, units, classes, n_classes)
+    vocabulary = _with_classes(numbered, classes)
+    by_ending = _types_by_ending(vocabulary, n_classes)
+    tokens, types = transitions.sum(axis=1), by_ending.sum(axis=0)
+    endings = np.where(by_ending.any(axis=1), by_ending.argmax(axis=1), types.argmax())
     # Transitions lean on the class frequencies, and each class keeps room for one unseen word.
     frequencies = (tokens + 1) / (tokens.sum() + n_classes)
     smoothed = (transitions + n_classes * frequencies) / (tokens[:, None] + n_classes)
     logs = np.log10(smoothed), np.log10(tokens + types + 1)
-    tables = ClassTables(words, common["n"].to_numpy(), units, classes, *logs)
-    return ClassModel(vocabulary, int(tokens.sum()), int(types.sum()), tables)
+    tables = ClassTables(
+        words, common["n"].to_numpy(), classes[units], endings.astype(classes.dtype), *logs
+    )
+    return ClassModel(vocabulary.drop("ending"), int(tokens.sum()), int(types.sum()), tables)
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -131,28 +108,35 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
+    steps = model.tables.log_transitions - model.tables.log_class_totals
+    class_type = model.tables.common_classes.dtype
 
     def score_common(batches: Batches) -> Batches:
         for batch in arrays.slices(batches):
             parts = _score_parts(batch["text"], shared.value)
             yield pa.record_batch({"doc_id": batch["doc_id"], **parts})
 
-    schema = (
-        "doc_id long, n_tokens long, n_common long, common_logs double, class_logs double, "
-        "rare array<string>"
+    def score_classes(batches: Batches) -> Batches:
+        for batch in arrays.slices(batches, arrays.SMALL_SLICE_BYTES, "chain"):
+            classes, offsets = _completed(batch, class_type)
+            logs = arrays.sums(steps[np.roll(classes, 1), classes], offsets)
+            yield batch.drop_columns(["chain", "found"]).append_column("class_logs", pa.array(logs))
+
+    schema = "doc_id long, n_tokens long, n_common long, common_logs double"
+    parts = _looked_up(
+        map_batches(texts_of(docs), score_common, f"{schema}, {_CHAIN_SCHEMA}"),
+        model.vocabulary,
+        "class",
+        F.count("*").alias("n_rare"),
+        F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"),
     )
-    scored = map_batches(texts_of(docs), score_common, schema)
-    parts = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        parts.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    scored = map_batches(
+        parts, score_classes, f"{schema}, n_rare long, rare_logs double, class_logs double"
     )
     count_logs, n_tokens = F.col("common_logs") + F.zeroifnull("rare_logs"), F.col("n_tokens")
     unigram_total = math.log10(model.train_tokens + model.train_types + 1)
     score = count_logs + F.col("class_logs")
-    return parts.join(rare, "row", "left").select(
+    return scored.select(
         "doc_id",
         "n_tokens",
         (F.col("n_common") + F.zeroifnull("n_rare")).alias("n_known"),
@@ -187,33 +171,113 @@ def _most_frequent(vocabulary: DataFrame, wanted: int) -> pa.Table:
     return frequent.orderBy(F.desc("n"), "word").limit(wanted).toArrow()
 
 
-def _types_per_class(
-    vocabulary: DataFrame, units: Units, classes: np.ndarray, n_classes: int
-) -> np.ndarray:
-    def count(batches: Batches) -> Batches:
+def _numbered(counts: DataFrame) -> tuple[DataFrame, Sharding]:
+    """Give every word a ``unit`` of its own. In each shard the frequent words come first."""
+    shards = shard_count(*counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first())
+    sharded = counts.withColumn("shard", F.pmod(F.xxhash64("word"), shards))
+    row = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("n"), "word")) - 1
+    unit = (row * shards + F.col("shard")).cast("int")
+    numbered = stored(sharded.select("word", "n", unit.alias("unit")))
+    return numbered, Sharding(numbered.agg(F.zeroifnull(F.max("unit"))).first()[0] + 1, shards)
+
+
+def _bigram_blocks(
+    texts: DataFrame, numbered: DataFrame, sharding: Sharding, words: pa.Array, units: np.ndarray
+) -> DataFrame:
+    """The counts of all bigrams. ``words``, which have these ``units``, need no join."""
+    shared = texts.sparkSession.sparkContext.broadcast((words, np.append(units, np.int32(-1))))
+
+    def number_common(batches: Batches) -> Batches:
+        common_words, common_units = shared.value
+        for batch in arrays.slices(batches):
+            tokens = _tokens(batch["text"])
+            known = arrays.places_in(tokens.distinct, common_words)
+            yield pa.record_batch(_chains(tokens, common_units[known], known < 0))
+
+    def count_bigrams(batches: Batches) -> Batches:
+        for batch in arrays.slices(batches, column="chain"):
+            chain, _ = _completed(batch, np.int32)
+            yield sharding.blocks(np.roll(chain, 1), chain)
+
+    chains = _looked_up(map_batches(texts, number_common, _CHAIN_SCHEMA), numbered, "unit")
+    return map_batches(chains, count_bigrams, BLOCK_SCHEMA)
+
+
+def _chains(tokens: arrays.Words, numbers: np.ndarray, is_rare: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of ``_CHAIN_SCHEMA``, from a number and a mark for each distinct word."""
+    rare = np.flatnonzero(is_rare[tokens.places])
+    offsets = rare.searchsorted(tokens.offsets)
+    places = (rare - tokens.offsets[arrays.owners(offsets)]).astype(np.int32)
+    fields = pa.array(places), tokens.distinct.take(tokens.places[rare])
+    return {
+        "chain": arrays.to_binary(numbers[tokens.places], tokens.offsets),
+        "rare": arrays.to_lists(pa.StructArray.from_arrays(fields, ["place", "word"]), offsets),
+    }
+
+
+def _looked_up(chains: DataFrame, vocabulary: DataFrame, number: str, *totals: Column) -> DataFrame:
+    """Replace ``rare`` by the place and ``number`` of each word ``found``, and their ``totals``."""
+    chains = stored(chains.withColumn("row", F.monotonically_increasing_id()))
+    entry = F.shiftleft(F.col("place").cast("long"), 32) + F.col(number)
+    found = (
+        chains.select("row", F.inline("rare"))
+        .join(vocabulary, "word")
+        .groupBy("row")
+        .agg(F.collect_list(entry).alias("found"), *totals)
+    )
+    return chains.drop("rare").join(found, "row", "left").drop("row")
+
+
+def _completed(batch: pa.RecordBatch, dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the chains, with what ``_looked_up`` found filled in."""
+    chain, offsets = arrays.from_binary(batch["chain"], dtype)
+    found, found_offsets = arrays.from_lists(batch["found"])
+    chain = chain.copy()
+    chain[offsets[arrays.owners(found_offsets)] + (found >> 32)] = found & 0xFFFFFFFF
+    return chain, offsets
+
+
+def _ending_groups(words: pa.Array) -> np.ndarray:
+    endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
+    groups = (arrays.hash_strings(endings.dictionary) % _ENDING_GROUPS).astype(np.int32)
+    return groups[endings.indices.to_numpy()]
+
+
+def _with_classes(numbered: DataFrame, classes: np.ndarray) -> DataFrame:
+    shared = numbered.sparkSession.sparkContext.broadcast(classes)
+
+    def classify(batches: Batches) -> Batches:
         for batch in batches:
-            found, n = arrays.counted(classes[units.of(batch["word"])])
-            yield pa.record_batch({"class": found, "n": n})
+            words, chosen = batch["word"], shared.value[batch["unit"].to_numpy()].astype(np.int32)
+            yield pa.record_batch(
+                {"word": words, "n": batch["n"], "class": chosen, "ending": _ending_groups(words)}
+            )
+
+    schema = "word string, n long, class int, ending int"
+    vocabulary = stored(map_batches(numbered, classify, schema))
+    shared.destroy()
+    return vocabulary
+
 
-    partial = map_batches(vocabulary.select("word"), count, "class long, n long")
-    totals = partial.groupBy("class").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["class"].to_numpy(), totals["n"].to_numpy(), n_classes)
+def _types_by_ending(vocabulary: DataFrame, n_classes: int) -> np.ndarray:
+    """How many words of each group of endings (row) each class (column) has."""
+    found = vocabulary.groupBy("ending", "class").count().toArrow()
+    types = np.zeros((_ENDING_GROUPS, n_classes), np.int64)
+    types[found["ending"].to_numpy(), found["class"].to_numpy()] = found["count"].to_numpy()
+    return types
 
 
 def _score_parts(texts: pa.Array, tables: ClassTables) -> dict[str, np.ndarray | pa.Array]:
-    """All of each text's score but the counts of its ``rare`` words, which only a join can tell."""
+    """What the common words tell of each text's score. The others count as unseen until joined."""
     tokens = _tokens(texts)
-    classes = tables.classes_of(tokens.distinct)[tokens.places]
-    steps = tables.log_transitions - tables.log_class_totals
-    counts = np.append(tables.common_counts, 0)[
-        arrays.places_in(tokens.distinct, tables.common_words)
-    ]
-    is_rare = (counts == 0)[tokens.places]
-    rare_offsets = arrays.offsets_of(is_rare)[tokens.offsets]
+    known = arrays.places_in(tokens.distinct, tables.common_words)
+    is_common = known >= 0
+    classes = tables.classes_of_unseen(tokens.distinct)
+    classes[is_common] = tables.common_classes[known[is_common]]
+    counts = np.append(tables.common_counts, 0)[known]
     return {
         "n_tokens": np.diff(tokens.offsets),
-        "n_common": np.diff(tokens.offsets - rare_offsets),
+        "n_common": arrays.sums(is_common[tokens.places], tokens.offsets),
         "common_logs": arrays.sums(np.log10(counts + 1)[tokens.places], tokens.offsets),
-        "class_logs": arrays.sums(steps[np.roll(classes, 1), classes], tokens.offsets),
-        "rare": arrays.to_lists(tokens.distinct.take(tokens.places[is_rare]), rare_offsets),
+        **_chains(tokens, classes, ~is_common),
     }

@@ -1,19 +1,21 @@
 """Exchange clustering: the classes under which a class bigram model fits some text best.
 
-The bigram counts are kept as a table of shards. A shard holds all neighbours, on both sides, of
-some of the *units* (numbered words). In a round, each shard's task takes its units out of their
-classes one by one and puts each where the likelihood gains most, while the units of other shards
-stand still (after Uszkoreit and Brants, 2008). Only the class map and the class bigram counts are
-shared.
+The bigram counts are kept as a sparse table of shards. A shard holds all neighbours, on both sides,
+of some of the *units* (numbered words). In a round, each shard's task takes its units out of their
+classes and puts each where the likelihood gains most, while the units of other shards stand still
+(after Uszkoreit and Brants, 2008). Only the class bigram counts and the class map, a byte per unit
+for up to 256 classes, are shared.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,48 +23,47 @@ from stakeline.llm import arrays
 from stakeline.llm.tasks import Batches, map_batches, map_groups
 from stakeline.session import shuffle_partitions, stored
 
-BLOCK_SCHEMA = "shard long, cells binary, counts binary"
+BLOCK_SCHEMA = "shard long, size long, packed binary"
 _CELLS_PER_SHARD = 1 << 20
+_USUAL_SHARDS, _LEAST_UNITS_PER_SHARD = 256, 64
+# Units choose in the same step only while they are too light to change the class counts much.
+_STEP_SHARE, _STEP_UNITS = 1 / 1024, 2048
+
+Block = tuple[int, np.ndarray, np.ndarray]
+
+
+def shard_count(units: int, bigrams: int) -> int:
+    """Enough shards to spread the work, and to bound their mean size if no bigram repeats."""
+    spread = min(_USUAL_SHARDS, units // _LEAST_UNITS_PER_SHARD)
+    return max(1, spread, math.ceil(2 * bigrams / _CELLS_PER_SHARD))
 
 
 class Sharding(NamedTuple):
     """Deals the units to shards in turn. A *cell* is a unit of a shard, a side and a neighbour."""
 
     units: int
+    shards: int
 
-    @property
-    def shards(self) -> int:
-        return math.ceil(2 * self.units**2 / _CELLS_PER_SHARD)
+    def blocks(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+        """The counts of some bigrams as one row per shard that has any, under ``BLOCK_SCHEMA``."""
+        width = math.ceil(self.units / self.shards) * 2 * self.units
 
-    @property
-    def cells(self) -> int:
-        return math.ceil(self.units / self.shards) * 2 * self.units
+        def keys_of(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
+            row, shard = np.divmod(units.astype(np.int64), self.shards)
+            return shard * width + (2 * row + side) * self.units + neighbours
 
-    def blocks(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-        """The counts of some bigrams as one row per shard, under ``BLOCK_SCHEMA``."""
-        row, shard = np.divmod(np.arange(self.units), self.shards)
-        first_cell = shard * self.cells + row * 2 * self.units
-        keys, counts = arrays.counted(
-            np.concatenate([first_cell[left] + right, first_cell[right] + self.units + left])
-        )
-        offsets = keys.searchsorted(np.arange(self.shards + 1) * self.cells)
-        return _block_rows(np.arange(self.shards), keys % self.cells, counts, offsets)
+        keys, counts = arrays.counted(np.append(keys_of(left, 0, right), keys_of(right, 1, left)))
+        shards, cells = np.divmod(keys, width)
+        runs = pairwise(arrays.run_offsets(shards))
+        return _block_rows([(shards[a], cells[a:b], counts[a:b]) for a, b in runs])
 
     def merged(self, blocks: DataFrame) -> DataFrame:
         """Add up ``blocks`` to one stored row per shard, in two levels on a large cluster."""
-
-        def add_up(batches: Batches) -> Batches:
-            totals = np.zeros(self.cells, np.int64)
-            for shard, cells, counts in _read_blocks(batches):
-                totals[cells] += counts
-            cells = np.flatnonzero(totals)
-            yield _block_rows(np.array([shard]), cells, totals[cells], np.array([0, len(cells)]))
-
         lanes = shuffle_partitions(blocks.sparkSession) // self.shards
         if lanes > 1:
-            laned = blocks.withColumn("lane", F.pmod(F.xxhash64("cells"), lanes))
-            blocks = map_groups(laned, ["shard", "lane"], add_up, BLOCK_SCHEMA)
-        return stored(map_groups(blocks, ["shard"], add_up, BLOCK_SCHEMA))
+            laned = blocks.withColumn("lane", F.pmod(F.xxhash64("packed"), lanes))
+            blocks = map_groups(laned, ["shard", "lane"], _add_up, BLOCK_SCHEMA)
+        return stored(map_groups(blocks, ["shard"], _add_up, BLOCK_SCHEMA))
 
 
 class Clustering(NamedTuple):
@@ -85,114 +86,179 @@ def cluster_units(shards: DataFrame, sharding: Sharding, n_classes: int, rounds:
     so that each unit is as often on the left as on the right.
     """
 
-    def with_transitions(classes: np.ndarray) -> Clustering:
-        count = partial(_count_transitions, sharding, classes, n_classes)
+    def published(classes: np.ndarray) -> tuple[Broadcast, Clustering]:
+        shared = shards.sparkSession.sparkContext.broadcast(classes)
+        count = partial(_count_transitions, sharding, shared, n_classes)
         partial_counts = map_batches(shards, count, "pair long, n double")
         totals = partial_counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
         flat = np.bincount(totals["pair"].to_numpy(), totals["n"].to_numpy(), n_classes**2)
-        return Clustering(classes, flat.reshape(n_classes, n_classes))
+        return shared, Clustering(classes, flat.reshape(n_classes, n_classes))
 
-    best = current = with_transitions(np.arange(sharding.units) % n_classes)
+    in_turn = np.arange(n_classes, dtype=np.min_scalar_type(n_classes - 1))
+    shared, current = published(np.resize(in_turn, sharding.units))
+    best = current
     for number in range(rounds):
-        halves = arrays.mix(np.arange(sharding.units) + number // 2 * sharding.units) % 2
-        exchange = partial(_exchange, sharding, current, halves == number % 2)
-        chosen = map_batches(shards, exchange, "unit long, class long").toArrow()
+        exchange = partial(_exchange, sharding, shared, current.transitions, number)
         classes = current.classes.copy()
-        classes[chosen["unit"].to_numpy()] = chosen["class"].to_numpy()
-        current = with_transitions(classes)
+        for shard, chosen in map_batches(shards, exchange, "shard long, classes binary").collect():
+            classes[shard :: sharding.shards] = np.frombuffer(chosen, classes.dtype)
+        shared.destroy()
+        shared, current = published(classes)
         best = max(best, current, key=lambda clustering: clustering.log_likelihood)
+    shared.destroy()
     return best
 
 
-def _block_rows(
-    shards: np.ndarray, cells: np.ndarray, counts: np.ndarray, offsets: np.ndarray
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "shard": shards,
-            "cells": arrays.to_binary(cells.astype(np.int32), offsets),
-            "counts": arrays.to_binary(counts, offsets),
-        }
-    )
+def _block_rows(blocks: list[Block]) -> pa.RecordBatch:
+    """Gaps between sorted cells, and counts, are small, so they compress well byte by byte."""
+    rows = []
+    for shard, cells, counts in blocks:
+        numbers = np.append(np.diff(cells, prepend=0), counts)
+        planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+        packed = pa.compress(planes, "zstd", asbytes=True)
+        rows.append({"shard": int(shard), "size": len(cells), "packed": packed})
+    return pa.RecordBatch.from_pylist(rows)
 
 
-def _read_blocks(batches: Batches):
-    """The shard, cells and counts of each row."""
+def _read_blocks(batches: Batches) -> Iterator[Block]:
+    """The shard, ascending cells and counts of each row."""
     for batch in batches:
-        cells, offsets = arrays.from_binary(batch["cells"], np.int32)
-        counts, _ = arrays.from_binary(batch["counts"], np.int64)
-        for shard, (first, last) in zip(batch["shard"].to_pylist(), pairwise(offsets)):
-            yield shard, cells[first:last], counts[first:last]
+        for row in batch.to_pylist():
+            planes = np.frombuffer(pa.decompress(row["packed"], 16 * row["size"], "zstd"), np.uint8)
+            gaps, counts = np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(2, -1)
+            yield row["shard"], gaps.cumsum(out=gaps), counts
 
 
-def _tally(
-    sharding: Sharding, cells: np.ndarray, counts: np.ndarray, groups: np.ndarray, n_groups: int
-) -> np.ndarray:
-    """How often each unit of a shard is followed (side 0) and preceded by each group of units."""
-    unit_and_side, neighbour = np.divmod(cells, sharding.units)
-    size = sharding.cells // sharding.units * n_groups
-    flat = np.bincount(unit_and_side * n_groups + groups[neighbour], counts, size)
-    return flat.reshape(-1, 2, n_groups)
+def _add_up(batches: Batches) -> Batches:
+    def total(blocks: list[Block]) -> Block:
+        shards, cells, counts = zip(*blocks)
+        cells, counts = np.concatenate(cells), np.concatenate(counts)
+        order = cells.argsort(kind="stable")
+        runs = arrays.run_offsets(cells[order])
+        return shards[0], cells[order[runs[:-1]]], arrays.sums(counts[order], runs)
+
+    held, waiting = [], 0
+    for block in _read_blocks(batches):
+        held.append(block)
+        waiting += len(block[1])
+        if waiting > max(_CELLS_PER_SHARD, len(held[0][1])):
+            held, waiting = [total(held)], 0
+    yield _block_rows([total(held)])
+
+
+def _pair_counts(left: np.ndarray, right: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(left.astype(np.int64) * size + right, counts, size**2).reshape(size, size)
 
 
 def _count_transitions(
-    sharding: Sharding, classes: np.ndarray, n_classes: int, batches: Batches
+    sharding: Sharding, shared: Broadcast, n_classes: int, batches: Batches
 ) -> Batches:
-    transitions = np.zeros((n_classes, n_classes))
+    classes, transitions = shared.value, np.zeros((n_classes, n_classes))
     for shard, cells, counts in _read_blocks(batches):
-        own = classes[shard :: sharding.shards]
-        np.add.at(
-            transitions, own, _tally(sharding, cells, counts, classes, n_classes)[: len(own), 0]
-        )
+        row_and_side, neighbours = np.divmod(cells, sharding.units)
+        own = classes[shard :: sharding.shards][row_and_side >> 1]
+        following = counts * (~row_and_side & 1)
+        transitions += _pair_counts(own, classes[neighbours], following, n_classes)
     pairs = np.flatnonzero(transitions)
     yield pa.record_batch({"pair": pairs, "n": transitions.ravel()[pairs]})
 
 
 def _exchange(
-    sharding: Sharding, clustering: Clustering, movable: np.ndarray, batches: Batches
+    sharding: Sharding, shared: Broadcast, transitions: np.ndarray, number: int, batches: Batches
 ) -> Batches:
+    classes = shared.value.copy()
     for shard, cells, counts in _read_blocks(batches):
         units = np.arange(shard, sharding.units, sharding.shards)
-        classes, transitions = clustering.classes[units], clustering.transitions.copy()
-        contexts = _tally(sharding, cells, counts, clustering.classes, len(transitions))
-        # The shard's own units as neighbours, with all others lumped into a last group.
-        rows = np.full(sharding.units, len(units))
-        rows[units] = np.arange(len(units))
-        mutual = _tally(sharding, cells, counts, rows, len(units) + 1)
-
-        for row in np.flatnonzero(movable[units] & contexts[: len(units)].any(axis=(1, 2))):
-            repeats = mutual[row, 0, row]
-            contexts[:, :, classes[row]] -= mutual[:, :, row]
-            _shift(transitions, classes[row], -contexts[row], -repeats)
-            classes[row] = _gains(transitions, *contexts[row], repeats).argmax()
-            _shift(transitions, classes[row], contexts[row], repeats)
-            contexts[:, :, classes[row]] += mutual[:, :, row]
-        yield pa.record_batch({"unit": units, "class": classes})
-
-
-def _shift(transitions: np.ndarray, target: int, context: np.ndarray, repeats: float) -> None:
-    """Add a unit's bigrams to a class. ``repeats`` are those of the unit with itself."""
-    transitions[target, :] += context[0]
-    transitions[:, target] += context[1]
-    transitions[target, target] += repeats
+        offsets = cells.searchsorted(np.arange(len(units) + 1) * 2 * sharding.units)
+        shares = arrays.sums(counts, offsets) / (2 * transitions.sum())
+        halves = arrays.mix(units + number // 2 * sharding.units) % 2
+        movable = np.flatnonzero((halves == number % 2) & (shares > 0))
+        steps = shares[movable].cumsum() // _STEP_SHARE + np.arange(len(movable)) // _STEP_UNITS
+
+        changing = transitions.copy()
+        for first, last in pairwise(arrays.run_offsets(steps)):
+            rows = movable[first:last]
+            picked, edges = arrays.picked(offsets, rows)
+            row_and_side, neighbours = np.divmod(cells[picked], sharding.units)
+            bigrams = arrays.owners(edges), row_and_side & 1, neighbours, counts[picked]
+            _move(classes, changing, units[rows], *bigrams)
+        yield pa.record_batch({"shard": [shard], "classes": [classes[units].tobytes()]})
+        # The result must not depend on which shards share a task.
+        classes[units] = shared.value[units]
+
+
+def _move(
+    classes: np.ndarray,
+    transitions: np.ndarray,
+    units: np.ndarray,
+    owners: np.ndarray,
+    sides: np.ndarray,
+    neighbours: np.ndarray,
+    counts: np.ndarray,
+) -> None:
+    """Put each of ``units`` in its best class. ``owners`` are their cells' places among them."""
+    size, own = len(transitions), units[owners]
+    is_repeat = own == neighbours
+    repeats = np.bincount(owners, counts * is_repeat, len(units)) / 2
+    places = (2 * owners + sides) * size + classes[neighbours]
+    contexts = np.bincount(places, counts * ~is_repeat, len(units) * 2 * size).reshape(-1, 2, size)
+    chosen = _gains(transitions, classes[units], contexts, repeats).argmax(axis=1)
+
+    # A bigram of two units that both move has a cell under each, and must count once.
+    moves = chosen != classes[units]
+    changed = np.flatnonzero(moves[owners])
+    changed = changed[(sides[changed] == 0) | ~np.isin(neighbours[changed], units[moves])]
+    ends = np.array([own[changed], neighbours[changed]])
+    ends = np.where(sides[changed], ends[::-1], ends)
+    transitions -= _pair_counts(*classes[ends], counts[changed], size)
+    classes[units] = chosen
+    transitions += _pair_counts(*classes[ends], counts[changed], size)
 
 
 def _gains(
-    transitions: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float
+    transitions: np.ndarray, homes: np.ndarray, contexts: np.ndarray, repeats: np.ndarray
 ) -> np.ndarray:
-    """How much the log-likelihood grows if a unit that is in no class joins each class."""
+    """How much the log-likelihood grows if each unit, taken out of its home, joins each class.
 
-    def growth(counts: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
+    Args:
+        contexts: how often each unit is followed (side 0) and preceded by others of each class.
+        repeats: how often each unit follows itself.
+    """
+    size, every = len(transitions), np.arange(len(homes))
+    lines = np.concatenate([transitions.T, transitions])
+    present = contexts > 0
+    filled = np.flatnonzero(present)
+    (unit, line), added = np.divmod(filled, 2 * size), contexts.ravel()[filled]
+    # Most units are rare and meet a class equally often, so each such case is worked out once.
+    cases, case = np.unique(added.astype(np.int64) * 2 * size + line, return_inverse=True)
+    terms = _growth(lines[cases % (2 * size)], cases[:, None] // (2 * size))[case]
+    # The row and the column of a unit's home lose its own bigrams first.
+    home = homes[unit]
+    terms[np.arange(len(unit)), home] = _growth(lines[line, home] - added, added)
+    at = np.flatnonzero(line % size == home)
+    without = lines[line[at]] - contexts[unit[at], 1 - line[at] // size]
+    without[np.arange(len(at)), home[at]] -= added[at] + repeats[unit[at]]
+    terms[at] = _growth(without, added[at, None])
+
+    totals, weights = transitions.sum(axis=1), contexts[:, 0].sum(axis=1) + repeats
+    cases, case = np.unique(weights, return_inverse=True)
+    gains = (-2 * _growth(totals, cases[:, None]))[case]
+    gains[every, homes] = -2 * _growth(totals[homes] - weights, weights)
+    places = (unit * size)[:, None] + np.arange(size)
+    gains += np.bincount(places.ravel(), terms.ravel(), gains.size).reshape(gains.shape)
 
-    rows = growth(transitions[:, after > 0], after[after > 0]).sum(axis=1)
-    columns = growth(transitions[before > 0].T, before[before > 0]).sum(axis=1)
     # A class's own cell lies in both its row and its column, and takes both additions at once.
-    both, in_row, in_column = growth(
-        transitions.diagonal(), np.array([after + before + repeats, after, before])
-    )
-    totals = growth(transitions.sum(axis=1), after.sum() + repeats)
-    return rows + columns + both - in_row - in_column - 2 * totals
+    twice = present[:, 0] & present[:, 1] | (repeats > 0)[:, None]
+    unit, target = np.divmod(np.flatnonzero(twice), size)
+    after, before = contexts[unit, :, target].T
+    both = after + before + repeats[unit]
+    cell = transitions[target, target] - both * (target == homes[unit])
+    gains[unit, target] += _growth(cell, both) - _growth(cell, after) - _growth(cell, before)
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

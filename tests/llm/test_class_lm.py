@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stakeline.llm import exchange
 from stakeline.llm.class_lm import END, fit_class_model, score_documents
 from stakeline.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, lower_words, read_rows, same_ids
@@ -32,6 +33,11 @@ def unigram_figures(text: str | None, counts: Counter, total: int) -> tuple:
     return len(tokens), sum(token in counts for token in tokens), base
 
 
+def classes_of(model, words: list[str]) -> list[int]:
+    chosen = dict(model.vocabulary.select("word", "class").collect())
+    return list(map(chosen.get, words, model.tables.classes_of_unseen(pa.array(words)).tolist()))
+
+
 TRAINING = [sentences(seed, 10) for seed in range(60)]
 COUNTS = Counter(token for text in TRAINING for token in tokens_of(text))
 
@@ -40,14 +46,46 @@ COUNTS = Counter(token for text in TRAINING for token in tokens_of(text))
 def model(spark):
     """Most words are outside the broadcast tables, so their counts come through the join."""
     docs = corpus(spark, TRAINING)
-    return fit_class_model(docs, n_classes=8, clustered_words=4, rounds=4, common_words=5)
+    return fit_class_model(docs, n_classes=8, rounds=4, common_words=5)
 
 
 def test_clustering_separates_the_parts_of_speech(model):
-    classes = [set(model.tables.classes_of(pa.array(part))) for part in PARTS]
+    classes = [set(classes_of(model, part)) for part in PARTS]
     assert sum(map(len, classes)) == len(set.union(*classes))
 
 
+def test_rare_words_with_one_ending_are_classed_by_their_own_contexts(spark):
+    frames = "the a{}ing ran", "we b{}ing it"
+    texts = [frame.format(n) for n in range(12_000) for frame in frames]
+    model = fit_class_model(corpus(spark, texts), n_classes=16, common_words=100)
+    asked = ["the a9999ing ran", "the b9999ing ran", "we b9999ing it", "we a9999ing it"]
+    found = by_id(score_documents(corpus(spark, asked), model))
+    assert found[0].score > found[1].score + 1 and found[2].score > found[3].score + 1
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_gains_and_moves_equal_counting_again(seed):
+    random = np.random.default_rng(seed)
+    right, classes = np.append(np.arange(9), random.integers(0, 6, 60)), random.integers(0, 4, 9)
+    left = np.roll(right, 1)
+
+    def counted(classes: np.ndarray) -> exchange.Clustering:
+        transitions = np.zeros((4, 4))
+        np.add.at(transitions, (classes[left], classes[right]), 1)
+        return exchange.Clustering(classes, transitions)
+
+    def likelihood(unit: int, target: int) -> float:
+        return counted(np.where(np.arange(9) == unit, target, classes)).log_likelihood
+
+    moved, transitions = counted(classes.copy())
+    sides = np.repeat([0, 1], len(left))
+    cells = np.append(left, right), sides, np.append(right, left), np.ones_like(sides)
+    exchange._move(moved, transitions, np.arange(9), *cells)
+    assert (transitions == counted(moved).transitions).all()
+    for unit, target in enumerate(moved):
+        assert likelihood(unit, target) == pytest.approx(max(likelihood(unit, c) for c in range(4)))
+
+
 def test_word_order_matters_to_the_model_only(spark, model):
     text = sentences(100, 20)
     found = by_id(score_documents(corpus(spark, [text, " ".join(sorted(text.split()))]), model))
@@ -57,7 +95,7 @@ def test_word_order_matters_to_the_model_only(spark, model):
 
 def test_odd_rows_score_as_a_plain_count_says(spark, model):
     def classes(tokens: list[str]) -> list[int]:
-        return model.tables.classes_of(pa.array(tokens)).tolist()
+        return classes_of(model, tokens)
 
     chain = classes([END, *(token for text in TRAINING for token in tokens_of(text))])
     pairs, sizes, types = Counter(
@@ -82,7 +120,7 @@ def test_odd_rows_score_as_a_plain_count_says(spark, model):
 
 
 def test_training_on_odd_rows_and_on_nothing(spark):
-    odd = fit_class_model(corpus(spark, ODD_ROWS), n_classes=4, clustered_words=20, rounds=1)
+    odd = fit_class_model(corpus(spark, ODD_ROWS), n_classes=4, rounds=1)
     counts = Counter(token for _, text in ODD_ROWS for token in tokens_of(text))
     assert (odd.train_tokens, odd.train_types) == (counts.total(), len(counts))
     assert score_documents(corpus(spark, []), odd).count() == 0
