@@ -12,16 +12,15 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.llm import arrays
 from stakeline.llm.corpus import whole_text
 from stakeline.llm.pii_examples import generated_examples
-from stakeline.llm.pii_features import TRIGGER, Tokens
+from stakeline.llm.pii_features import Tokens
 from stakeline.llm.pii_patterns import KINDS, Span, pattern_spans
-from stakeline.llm.semi_crf import Candidates, Examples, Segment, SemiCrf, fit_semi_crf
+from stakeline.llm.semi_crf import Candidates, Examples, ScoreBounds, Segment, SemiCrf, fit_semi_crf
 from stakeline.llm.tasks import map_values
 
 GENERATED_EXAMPLES = 4096
@@ -105,13 +104,13 @@ def redact(docs: DataFrame, detector: SemiCrf | None = None) -> DataFrame:
 def _detect(texts: pa.Array, model: SemiCrf) -> Iterator[tuple[int, str, list[tuple[Span, bool]]]]:
     """The place and content of each text that has spans, and those, each with ``by_pattern``."""
     numbered = pa.record_batch({"place": np.arange(len(texts)), "text": texts})
-    triggered = numbered.filter(pc.match_substring_regex(texts, TRIGGER))
-    for batch in arrays.slices([triggered], _SLICE_BYTES):
+    bounds = ScoreBounds(model)
+    for batch in arrays.slices([numbered.drop_null()], _SLICE_BYTES):
         contents = batch["text"].to_pylist()
         certain = [pattern_spans(text) for text in contents]
         found = [[(span, True) for span in spans] for spans in certain]
         tokens = Tokens(contents, certain)
-        scored = [entry for some in tokens.candidates() for entry in model.promising(some)]
+        scored = [entry for some in tokens.candidates(bounds) for entry in model.promising(some)]
         for first, stop, kind in model.best_segmentation(scored):
             span = Span(int(tokens.start[first]), kind, int(tokens.end[stop - 1]))
             found[tokens.text[first]].append((span, False))
@@ -128,7 +127,7 @@ def _train(annotated: list[Example]) -> SemiCrf:
 
 
 def _as_sequences(examples: Sequence[Example]) -> Examples:
-    """The windows of the examples, with their spans in tokens. One off a token edge is left out."""
+    """The examples' tokens, with their spans in tokens. One off a token edge is left out."""
     tokens = Tokens([text for text, _ in examples], [()] * len(examples))
     starting, ending = (
         {key: place for place, key in enumerate(zip(tokens.text.tolist(), edges.tolist()))}
@@ -141,4 +140,4 @@ def _as_sequences(examples: Sequence[Example]) -> Examples:
         if (number, span.start) in starting and (number, span.end) in ending
     ]
     candidates = Candidates(*map(np.concatenate, zip(*tokens.candidates())))
-    return Examples(tokens.window_offsets, candidates, segments)
+    return Examples(tokens.text_offsets, candidates, segments)

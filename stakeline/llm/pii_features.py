@@ -1,20 +1,23 @@
 """The candidate spans of texts, and the features that describe each span as a whole.
 
 A token is a run of letters and digits, or one other visible character. An entity has at most
-``LONGEST_SPAN`` tokens, and holds or closely follows a *trigger*: a digit, an at sign or a cue
-word. Text that is far from any trigger has no candidates, and is not even cut into tokens.
+``LONGEST_SPAN`` tokens. Texts are cut into tokens whole, and every such span is a candidate. A
+search passes over only those whose score is proved too low by an upper bound.
 """
 
 import re
+import sys
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from stakeline.llm import arrays
 from stakeline.llm.pii_patterns import Span, is_octet, luhn_sum
-from stakeline.llm.semi_crf import Candidates
+from stakeline.llm.semi_crf import Candidates, ScoreBounds
 
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sra")
 SECRET_CUES = ("token", "password", "secret", "key", "bearer")
@@ -23,130 +26,194 @@ CUES = frozenset(map(str.lower, (*TITLES, *SECRET_CUES, "name", "born", "birth",
 STREET_WORDS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard")
 # How the access keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza")
-TRIGGER = rf"[0-9@]+|\b(?:(?i:{'|'.join(sorted(CUES))})|(?:{'|'.join(KEY_PREFIXES)})\w{{16,}})\b"
 
 LONGEST_SPAN = 16
 _CUE_REACH = 4
-_WINDOW_CHARS = 120
-_STARTS_PER_STEP = 4096
-_TRIGGER = re.compile(TRIGGER, re.ASCII)
-_TOKEN = re.compile(r"[^\W_]+|\S")
+_STARTS_PER_STEP = 8192
+_LONG_TOKEN = 20
 _OWN_SHAPES = CUES | {"at", "ghp", "sk", *map(str.lower, STREET_WORDS)}
-_TRAITS = ("word", "shape", "outline", "is_cue", "is_trigger", "digits", "luhn", "shifted_luhn")
+_TRAITS = ("shape", "outline", "part", "is_cue", "digits", "luhn", "shifted_luhn")
+_SPACE, _ALPHANUMERIC = 1, 2
+_HASH_FACTOR = np.int64(0x5851F42D4C957F2D)
+_OPENING_SALTS, _INNER_SALTS, _CLOSING_SALTS = np.split(arrays.mix(np.arange(48)).view(np.int64), 3)
+
+
+class _Spans(NamedTuple):
+    """Spans of one length: which of them are free to be chosen, and their inner features."""
+
+    length: int
+    is_free: np.ndarray
+    features: list[np.ndarray]
 
 
 class Tokens:
-    """The tokens around the triggers of some texts, in *windows* that blank tokens separate."""
+    """All tokens of some texts, laid end to end with blank tokens between the texts."""
 
     def __init__(self, texts: Sequence[str], taken: Sequence[Sequence[Span]]):
         """``taken`` lists the spans of each text that no candidate may overlap."""
-        blanks = [(-1, 0, 0, True, *_traits(""))] * _CUE_REACH
-        rows, window_ends = list(blanks), [0]
-        for number, (text, spans) in enumerate(zip(texts, taken)):
-            is_taken = bytearray(len(text))
+        bases = arrays.offsets_of(np.array([len(text) + 1 for text in texts]))
+        starts, ends, tokens = _split("\n".join(texts))
+        offsets = starts.searchsorted(bases)
+        owners = arrays.owners(offsets)
+        is_free = np.ones(len(starts), bool)
+        for base, spans in zip(bases, taken):
             for span in spans:
-                is_taken[span.start : span.end] = b"\1" * (span.end - span.start)
-            for window in _windows(text, is_taken):
-                for token in _TOKEN.finditer(text, *window):
-                    start, end = token.span()
-                    rows.append((number, start, end, 1 in is_taken[start:end], *_traits(token[0])))
-                rows += blanks
-                window_ends.append(len(rows))
-
-        self.window_offsets = np.array(window_ends)
-        self.text, self.start, self.end, self._blocked, *traits = np.array(rows, np.int64).T
-        self._traits = dict(zip(_TRAITS, traits))
-        self._glued = (self.start == np.roll(self.end, 1)) & (np.roll(self.text, 1) >= 0)
+                first = ends.searchsorted(base + span.start, "right")
+                is_free[first : starts.searchsorted(base + span.end)] = False
 
-    def candidates(self) -> Iterator[Candidates]:
-        """All candidates, a bounded number at a time."""
-        free = np.flatnonzero(self._blocked == 0)
-        for first in range(0, max(1, len(free)), _STARTS_PER_STEP):
-            by_length = self._grow(free[first : first + _STARTS_PER_STEP])
-            yield Candidates(*map(np.concatenate, zip(*by_length)))
+        self.text_offsets = offsets + _CUE_REACH * np.arange(1, len(offsets) + 1)
+        places = np.arange(len(starts)) + _CUE_REACH * (owners + 1)
 
-    def _grow(self, starts: np.ndarray) -> Iterator[Candidates]:
-        """Lengthen spans token by token, carrying along what describes them."""
-        traits = self._traits
-        fields = (
-            "start", "cue", "triggered", "shapes", "outlines", "parts", "digits", "luhn", "shifted"
-        )
-        spans = np.zeros(len(starts), [(field, np.int64) for field in fields]).view(np.recarray)
-        spans.start = starts
-        for back in range(_CUE_REACH, 0, -1):
-            cued = traits["is_cue"][starts - back] == 1
-            spans.cue[cued], spans.triggered[cued] = traits["word"][starts[cued] - back], True
+        def laid_out(values: np.ndarray, blank: int) -> np.ndarray:
+            padded = np.full(self.text_offsets[-1] + LONGEST_SPAN + 2, blank, values.dtype)
+            padded[places] = values
+            return padded
 
+        self.text, self._is_free = laid_out(owners, -1), laid_out(is_free, False)
+        self.start, self.end = (laid_out(edges - bases[owners], 0) for edges in (starts, ends))
+        self._glued = (self.start == np.roll(self.end, 1)) & (np.roll(self.text, 1) >= 0)
+        distinct = [*tokens.dictionary.to_numpy(zero_copy_only=False), ""]
+        numbers = laid_out(tokens.indices.to_numpy().astype(np.int64), -1)
+        self._traits = {name: values[numbers] for name, values in _trait_table(distinct).items()}
+        # The nearest cue word shortly before each token, or 0.
+        self._cues, cued = np.zeros_like(numbers), np.flatnonzero(self._traits["is_cue"])
+        for ahead in range(_CUE_REACH, 0, -1):
+            self._cues[cued + ahead] = self._traits["word"][cued]
+
+    def candidates(self, bounds: ScoreBounds | None = None) -> Iterator[Candidates]:
+        """All candidates, a bounded number at a time, less any that ``bounds`` prove to lose."""
+        end = self.text_offsets[-1]
+        for first in range(_CUE_REACH, end, _STARTS_PER_STEP):
+            size = min(_STARTS_PER_STEP, end - first)
+            opening = self._opening(np.arange(first, first + size))
+            closing = self._closing(np.arange(first, first + size + LONGEST_SPAN))
+            if bounds:
+                at_start, at_stop = bounds.with_transitions(opening), bounds.joint(closing)
+            by_length = []
+            for length, kept, inner in self._grow(first, size):
+                if bounds:
+                    highest = at_start + at_stop[length : length + size] + bounds.separate(inner)
+                    kept = kept & (highest > 0)
+                at = np.flatnonzero(kept)
+                features = [f[at] for f in (*opening, *inner)] + [f[at + length] for f in closing]
+                by_length.append((first + at, first + at + length, np.stack(features, axis=1)))
+            yield Candidates(*map(np.concatenate, zip(*by_length)))
+
+    def _grow(self, first: int, size: int) -> Iterator[_Spans]:
+        """Lengthen the spans from a run of starts, carrying along what describes them."""
+        shapes = outlines = parts = digits = luhn = shifted = np.zeros(size, np.int64)
+        is_free = is_checked = np.ones(size, bool)
         for length in range(1, LONGEST_SPAN + 1):
-            spans = spans[self._blocked[spans.start + length - 1] == 0]
-            last = spans.start + length - 1
+            last = slice(first + length - 1, first + length - 1 + size)
+            token = {name: values[last] for name, values in self._traits.items()}
+            is_free = is_free & self._is_free[last]
             glued = self._glued[last] & (length > 1)
-            spans.triggered |= traits["is_trigger"][last]
-            spans.shapes = _combined(spans.shapes, glued, traits["shape"][last])
-            spans.outlines = _combined(spans.outlines, glued, traits["outline"][last])
-            spans.parts |= 1 << traits["outline"][last] % 63
-            spans.digits += traits["digits"][last]
-            # An odd number of further digits swaps the places that the Luhn sum doubles.
-            sums = np.array([spans.luhn, spans.shifted])
-            spans.luhn, spans.shifted = np.where(traits["digits"][last] % 2, sums[::-1], sums)
-            spans.luhn += traits["luhn"][last]
-            spans.shifted += traits["shifted_luhn"][last]
-            yield self._described(spans[spans.triggered == 1], length)
-
-    def _described(self, spans: np.recarray, length: int) -> Candidates:
-        first, stop = spans.start, spans.start + length
+            shapes = _combined(shapes, glued, token["shape"])
+            outlines = _combined(outlines, glued, token["outline"])
+            parts, digits = parts | token["part"], digits + token["digits"]
+            if token["digits"].any():
+                # An odd number of further digits swaps the places that the Luhn sum doubles.
+                swaps = (token["digits"] & 1) == 1
+                luhn, shifted = (
+                    np.where(swaps, shifted, luhn) + token["luhn"],
+                    np.where(swaps, luhn, shifted) + token["shifted_luhn"],
+                )
+                is_checked = luhn % 10 == 0
+            described = (
+                (shapes,),
+                (outlines,),
+                (parts,),
+                (np.full(size, length),),
+                (digits, parts),
+                ((digits >= 12) * (1 + is_checked),),
+                (digits, is_checked, outlines),
+                (self._cues[first : first + size] != 0, outlines),
+            )
+            yield _Spans(length, is_free, _hashed(_INNER_SALTS, described))
+
+    def _opening(self, first: np.ndarray) -> list[np.ndarray]:
+        """The features that depend only on where a span starts."""
         word, shape, outline = (self._traits[name] for name in ("word", "shape", "outline"))
-        glued = self._glued
+        glued, cue = self._glued, self._cues[first]
         described = (
             (np.zeros_like(first),),
-            (spans.shapes,),
-            (spans.outlines,),
-            (spans.parts,),
-            (stop - first,),
-            (spans.digits, spans.parts),
-            ((spans.digits >= 12) * (1 + (spans.luhn % 10 == 0)),),
-            (spans.digits, spans.luhn % 10 == 0, spans.outlines),
-            (spans.cue,),
-            (spans.cue, outline[first - 1]),
-            (spans.cue != 0, spans.outlines),
+            (cue,),
+            (cue, outline[first - 1]),
             (shape[first],),
-            (shape[stop - 1],),
             (word[first - 1],),
             (outline[first - 1], glued[first], glued[first - 1] & glued[first], outline[first]),
             (glued[first], glued[first - 1] & glued[first]),
+        )
+        return _hashed(_OPENING_SALTS, described)
+
+    def _closing(self, stop: np.ndarray) -> list[np.ndarray]:
+        """The features that depend only on where a span stops."""
+        shape, outline, glued = self._traits["shape"], self._traits["outline"], self._glued
+        described = (
+            (shape[stop - 1],),
             (outline[stop], glued[stop], glued[stop + 1] & glued[stop], outline[stop - 1]),
             (glued[stop], outline[stop + 1] * (glued[stop] & glued[stop + 1])),
         )
-        features = [_combined(np.full(len(first), n), *parts) for n, parts in enumerate(described)]
-        return Candidates(first, stop, np.stack(features, axis=1))
+        return _hashed(_CLOSING_SALTS, described)
+
 
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    kinds = _SPACE * np.strings.isspace(characters) + _ALPHANUMERIC * np.strings.isalnum(characters)
+    return kinds.astype(np.uint8)
 
-def _windows(text: str, is_taken: bytearray) -> list[list[int]]:
-    """The stretches of a text near its free triggers."""
-    windows = []
-    for trigger in _TRIGGER.finditer(text):
-        if is_taken[trigger.start()]:
-            continue
-        start, end = max(0, trigger.start() - _WINDOW_CHARS), trigger.end() + _WINDOW_CHARS
-        if windows and start <= windows[-1][1]:
-            windows[-1][1] = end
-        else:
-            windows.append([start, end])
-    return windows
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The start, end and content of each token."""
+    points = arrays.code_points(text)
+    kinds = _character_kinds()[points]
+    is_visible, in_run = kinds != _SPACE, kinds == _ALPHANUMERIC
+    continues = np.zeros(len(points) + 1, bool)
+    continues[1:-1] = in_run[:-1] & in_run[1:]
+    starts = np.flatnonzero(is_visible & ~continues[:-1])
+    ends = np.flatnonzero(is_visible & ~continues[1:]) + 1
+    content = np.frombuffer(points[is_visible].tobytes().decode("utf-32-le").encode(), np.uint8)
+    first_bytes = np.append(np.flatnonzero((content & 0xC0) != 0x80), len(content))
+    tokens = arrays.to_binary(content, first_bytes[arrays.offsets_of(ends - starts)])
+    return starts, ends, tokens.view(pa.string()).dictionary_encode()
 
 
 def _combined(*parts: np.ndarray) -> np.ndarray:
-    return reduce(lambda so_far, part: arrays.mix(so_far).view(np.int64) + part, parts)
+    return reduce(lambda so_far, part: so_far * _HASH_FACTOR + part, parts)
+
+
+def _hashed(salts: np.ndarray, described: Sequence[tuple]) -> list[np.ndarray]:
+    return [_combined(salts[n : n + 1], *parts) for n, parts in enumerate(described)]
+
+
+def _trait_table(tokens: list[str]) -> dict[str, np.ndarray]:
+    """The hash of each token as a ``word``, and its ``_TRAITS``."""
+    words = [token.lower() for token in tokens]
+    alike = pa.array(list(map(_stand_in, tokens, words))).dictionary_encode()
+    traits = np.array([_traits(token) for token in alike.dictionary.to_pylist()], np.int64)
+    table = dict(zip(_TRAITS, traits.T[:, alike.indices.to_numpy()]))
+    return {"word": np.fromiter(map(_hash, words), np.int64, len(words)), **table}
+
+
+def _stand_in(token: str, word: str) -> str:
+    """A token with the same ``_TRAITS``. Ordinary words differ only in their case."""
+    if token.isalpha() and len(token) < _LONG_TOKEN and word not in _OWN_SHAPES:
+        return "x" if token.islower() else "X" if token.isupper() else "Xx"
+    return token
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 @lru_cache(maxsize=1 << 16)
 def _traits(token: str) -> tuple[int, ...]:
     """The values named in ``_TRAITS``."""
-    word = token.lower()
     digits = token if token.isascii() and token.isdigit() else ""
-    hashes = (xxhash.xxh3_64_intdigest(form.encode()) >> 1 for form in (word, *_forms(token)))
-    is_trigger = bool(_TRIGGER.fullmatch(token) or re.search("[0-9]", token))
-    return *hashes, word in CUES, is_trigger, len(digits), luhn_sum(digits), luhn_sum(f"{digits}0")
+    shape, outline = map(_hash, _forms(token))
+    sums = luhn_sum(digits), luhn_sum(f"{digits}0")
+    return shape, outline, 1 << outline % 63, token.lower() in CUES, len(digits), *sums
 
 
 def _forms(token: str) -> tuple[str, str]:
@@ -155,7 +222,7 @@ def _forms(token: str) -> tuple[str, str]:
         return token.lower(), "street" if token.title() in STREET_WORDS else token.lower()
     if token.isascii() and token.isdigit():
         return f"digits {min(len(token), 20)}", "octet" if is_octet(token) else "number"
-    size = "long" if len(token) >= 20 else "medium" if len(token) >= 8 else "short"
+    size = "long" if len(token) >= _LONG_TOKEN else "medium" if len(token) >= 8 else "short"
     if size == "long" and token.startswith(KEY_PREFIXES):
         return "access key", "access key"
     if token.isalpha() and size != "long":

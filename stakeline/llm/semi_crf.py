@@ -11,10 +11,14 @@ from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from stakeline.llm import arrays
 from stakeline.llm.adam import Adam
 
 _LEAST_STEPS, _STEP_SIZE = 256, 0.3
+_SLOT_BITS, _SLOT_FACTOR = 18, np.uint64(0x9E3779B97F4A7C15)
+_ROUNDING = 1e-6
 
 
 class Segment(NamedTuple):
@@ -94,6 +98,38 @@ class SemiCrf(NamedTuple):
         return chosen[::-1]
 
 
+class ScoreBounds:
+    """Upper bounds on what columns of features add to the scores of spans, whatever their type.
+
+    If the bounds of all of a span's features, with transitions counted once, add up to 0 or less,
+    the span is not ``SemiCrf.promising``.
+    """
+
+    def __init__(self, model: SemiCrf):
+        self._features, self._weights = pa.array(model.features), model.weights
+        bonus = model.transitions.clip(0)
+        self._bonus = bonus.max(axis=0) + bonus.max(axis=1) + _ROUNDING
+        # Features that share a slot share the highest of their weights, and of an unknown one's 0.
+        self._highest = np.zeros(1 << _SLOT_BITS)
+        np.maximum.at(self._highest, _slots(model.features), model.weights[:-1].max(axis=1))
+
+    def joint(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """What the features add to the type that they suit best."""
+        return self._scores(columns).max(axis=1)
+
+    def with_transitions(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Like ``joint``, for a span between the best of neighbours."""
+        return (self._scores(columns) + self._bonus).max(axis=1)
+
+    def separate(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """A looser and cheaper bound, in which each feature takes the type that suits it best."""
+        return sum(self._highest.take(_slots(column)) for column in columns)
+
+    def _scores(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        rows = arrays.places_in(pa.array(np.concatenate(columns)), self._features)
+        return sum(self._weights.take(some, axis=0) for some in np.split(rows, len(columns)))
+
+
 def fit_semi_crf(batches: Sequence[Examples], kinds: int, epochs: int) -> SemiCrf:
     """Maximise the conditional likelihood of the true segments, a batch at a time.
 
@@ -150,6 +186,10 @@ def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray,
     return segments, touches
 
 
+def _slots(features: np.ndarray) -> np.ndarray:
+    return (features.view(np.uint64) * _SLOT_FACTOR >> 64 - _SLOT_BITS).view(np.int64)
+
+
 def _log_sum(logs: np.ndarray) -> np.ndarray:
     """The logarithm of the sum over the first axis."""
     top = np.maximum(logs.max(axis=0), np.finfo(float).min)

@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 
 from stakeline.llm import pii
 from stakeline.llm.pii_examples import generated_examples
+from stakeline.llm.pii_features import LONGEST_SPAN, Tokens
 from stakeline.llm.pii_patterns import KINDS, PATTERN_KINDS, pattern_spans
 from stakeline.llm.queries import personal_data_spans
-from stakeline.llm.semi_crf import Segment, SemiCrf, marginals
+from stakeline.llm.semi_crf import ScoreBounds, Segment, SemiCrf, marginals
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, read_rows, same_ids
 
 FRAGMENTS = [*"a_@.-+ (0é٣", "255", "256", "1.2", "b@c.d", "4242 4242", "4242", "+49 30"]
@@ -105,6 +106,49 @@ def test_redaction_goes_beyond_the_patterns_and_spares_look_alikes(spark):
     assert [found[n].text for n in range(len(found))] == [*cases.values(), *harmless]
 
 
+def test_secrets_without_digits_are_found_far_from_any_cue(spark):
+    # A key made up for the test.
+    code, filler = "qWeRtYuIoPaSdFgHjKlZxCvBnMqWeRtY", "and so the tale went on " * 20
+    cases = {f"api_key='{code}'": "api_key='[SECRET]'"}
+    cases |= dict.fromkeys([f"ghp_{code}", f"sk-{code}"], "[SECRET]")
+    texts, expected = (
+        [f"{lead}{filler}{case} {filler}" for case in side for lead in ("", "page 7 ")]
+        for side in (cases, cases.values())
+    )
+    found = by_id(pii.redact(corpus(spark, texts)))
+    assert [found[n].text for n in range(len(found))] == expected
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text(max_size=60), min_size=1, max_size=4))
+def test_every_span_of_every_text_is_a_candidate(texts):
+    plain = [[match.span() for match in re.finditer(r"[^\W_]+|\S", text)] for text in texts]
+    expected = [
+        (number, start, end)
+        for number, edges in enumerate(plain)
+        for first, (start, _) in enumerate(edges)
+        for _, end in edges[first : first + LONGEST_SPAN]
+    ]
+    tokens = Tokens(texts, [()] * len(texts))
+    [(starts, stops, _)] = tokens.candidates()
+    assert sorted(zip(tokens.text[starts], tokens.start[starts], tokens.end[stops - 1])) == expected
+
+
+@pytest.mark.parametrize("noise", [0, 1])
+def test_the_bounds_lose_no_span_that_could_win(noise):
+    random = np.random.default_rng(0)
+    features, *weights = pii.default_detector()
+    shaken = (w + noise * (w != 0) * random.normal(size=w.shape) for w in weights)
+    model = SemiCrf(features, *shaken)
+    texts = [text for text, _ in generated_examples(600, seed=2)]
+    tokens = Tokens([*texts, " ".join(texts)], [()] * (len(texts) + 1))
+    bounded, whole = (
+        [entry for some in tokens.candidates(bounds) for entry in model.promising(some)]
+        for bounds in (ScoreBounds(model), None)
+    )
+    assert whole and bounded == whole
+
+
 def test_held_out_examples(spark):
     examples = list(generated_examples(500, seed=1))
     result = pii.find_personal_data(corpus(spark, [text for text, _ in examples])).collect()
