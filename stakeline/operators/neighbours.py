@@ -84,6 +84,12 @@ def recall_curve(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
     )
 
 
+def cells_in_reach(index: CellIndex, cosines: np.ndarray, distance: float) -> np.ndarray:
+    """Mark every cell that could hold an item within ``distance``, by its centre's cosine."""
+    radii = np.arccos((1 - index.spreads - _ROUNDING).clip(-1))
+    return np.arccos(cosines.clip(-1, 1)) - radii <= math.acos(max(1 - distance - _ROUNDING, -1))
+
+
 def _search(
     queries: DataFrame,
     index: CellIndex,

@@ -64,10 +64,13 @@ def approximate_top_k(
     k: int = PASSAGES_PER_QUESTION,
     cells: int | None = None,
 ) -> DataFrame:
-    """``k`` passages near one vector. From a stored index, only the nearest cells are read.
+    """``k`` passages near one vector. From a stored index, only the cells in reach are read.
+
+    The nearest cells give a first guess. The search then widens to every cell whose radius allows
+    something nearer, so it misses no true neighbour.
 
     Args:
-        cells: how many cells to read; by default the square root of their number.
+        cells: how many cells give the first guess; by default the square root of their number.
             ``recall_curve`` shows what each choice finds.
     """
     distance = cosine_distance("embedding", query).alias("distance")
@@ -75,8 +78,10 @@ def approximate_top_k(
     if len(index.sizes):
         cosines = matrices.normalised(np.array([query], float)) @ index.centres.T
         wanted = cells or math.ceil(math.sqrt(len(index.sizes)))
-        chosen = np.flatnonzero(matrices.nearest_cells(cosines, index.sizes, wanted, k))
-        members = members.where(F.col("cell").isin(chosen.tolist()))
+        marks = matrices.nearest_cells(cosines, index.sizes, wanted, k)
+        if guess := _members(index, marks).select(distance).orderBy("distance").take(k):
+            marks |= neighbours.cells_in_reach(index, cosines, guess[-1].distance)
+        members = _members(index, marks)
     return _nearest(members.select(F.col("item_id").alias("chunk_id"), distance), k)
 
 
@@ -106,6 +111,10 @@ def source_usage(matches: DataFrame, documents: DataFrame) -> DataFrame:
     return every_document.fillna(0, ["requests", "first_places"])
 
 
+def _members(index: CellIndex, marks: np.ndarray) -> DataFrame:
+    return index.members.where(F.col("cell").isin(np.flatnonzero(marks).tolist()))
+
+
 def _nearest(scored: DataFrame, k: int) -> DataFrame:
     return top_rows(scored, ["distance", "chunk_id"], k).select("place", *scored.columns)
 

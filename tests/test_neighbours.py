@@ -199,6 +199,14 @@ def test_the_recall_curve_covers_every_true_neighbour(spark, request, dataset):
     assert last["recall"] == 1
 
 
+def test_one_question_finds_neighbours_beyond_its_nearest_cells(spark):
+    asked, items = cloud("uniform", 4, seed=1), cloud("uniform", 400, seed=2)
+    index = build_cells(as_rows(spark, "item_id", items), SEARCH_SETTLED, 10)
+    near = [records(retrieval.approximate_top_k(index, query), "place") for query in asked]
+    true = [item for _, item, _ in brute_force(asked, items, 5)]
+    assert [row["chunk_id"] for rows in near for row in rows] == true
+
+
 def test_one_question_reads_only_the_nearest_cells_of_a_stored_index(spark, tmp_path):
     passages = as_rows(spark, "chunk_id", cloud("topics", 400, seed=2))
     index, asked = vector_index.open_cell_index(passages, tmp_path), cloud("topics", 1, seed=1)
