@@ -29,6 +29,11 @@ class Queries(NamedTuple):
     rows: np.ndarray
     units: np.ndarray
 
+    def take(self, chosen: np.ndarray) -> "Queries":
+        """The queries at some positions, with only the vectors that they have."""
+        used, rows = np.unique(self.rows[chosen], return_inverse=True)
+        return Queries(self.ids.take(chosen), rows, self.units[used])
+
 
 def normalised(matrix: np.ndarray) -> np.ndarray:
     """Each row at unit length, however large or small its entries. No row may be all zero."""
@@ -109,6 +114,26 @@ def _contenders(asked: np.ndarray, items: np.ndarray, k: int) -> np.ndarray:
     return np.flatnonzero((cosines >= bars).any(axis=0))
 
 
+def best_of(matches: list[pa.Table], k: int) -> pa.Table:
+    """Merge results of ``nearest`` into the ``k`` best of each query. Its id must be a number."""
+    order = [(name, "ascending") for name in ("query_id", "distance", "item_id")]
+    ranked = pa.concat_tables(matches).combine_chunks().sort_by(order)
+    queries = ranked["query_id"].to_numpy()
+    return ranked.filter(np.arange(len(queries)) - queries.searchsorted(queries) < k)
+
+
+def packed(table: pa.Table) -> bytes:
+    """A table as one value, which Spark moves far faster than its rows."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(block.as_py()).read_next_batch()
+
+
 def centre_ranks(points: np.ndarray, centres: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """For each point, how many centres are at least as near as the one ``chosen`` for it."""
     ranks = np.empty(len(points), np.int32)
@@ -139,6 +164,16 @@ def marked_columns(marks: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, marks.nonzero()[1].astype(np.int32))
 
 
+def listed_columns(lists: pa.ListArray, columns: slice) -> np.ndarray:
+    """The reverse of ``marked_columns``, for a range of the columns."""
+    marks = np.zeros((len(lists), columns.stop - columns.start), bool)
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    listed = pc.list_flatten(lists).to_numpy()
+    inside = (listed >= columns.start) & (listed < columns.stop)
+    marks[rows[inside], listed[inside] - columns.start] = True
+    return marks
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Hash 64-bit integers with the SplitMix64 finaliser."""
     mixed = values.astype(np.uint64)

@@ -2,26 +2,40 @@
 
 Pairs are never formed as rows: a task multiplies two blocks of vectors and passes on only each
 query's best few, which Spark then merges.
+
+While queries visit few cells, a shuffle takes a copy of each query to each of them. Otherwise the
+copies would grow with queries times items, so both sides are stored once, in blocks, and tasks read
+the blocks that they pair.
 """
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
+from stakeline.operators.cells import CellIndex
 from stakeline.operators.relational import top_per_key
-from stakeline.session import shuffle_partitions
+from stakeline.session import checkpointed, shuffle_partitions
 
 # A task compares at most about this many queries with this many items at a time.
 TILE_ROWS = 20_000
 
-# Given some queries and their cosines to all centres, marks the cells that each must visit.
-CellChoice = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+# Given the cosines of some queries to the centres of a range of cells, the queries and that range,
+# marks the cells that each must visit.
+CellChoice = Callable[[np.ndarray, pa.RecordBatch, slice], np.ndarray]
 
 _TILE = ("cell", "shard", "lane")
+# Vectors are shuffled to their tiles only if that makes at most so many copies of each on average.
+_MOST_COPIES = 2
+_BLOCK_BYTES = 8 << 20
+# A block of queries meets the items in at most so many tasks, each of which passes on its best.
+_STRIPES = 8
 
 
 def with_cells(queries: DataFrame, centres: np.ndarray, choose: CellChoice) -> DataFrame:
@@ -29,36 +43,59 @@ def with_cells(queries: DataFrame, centres: np.ndarray, choose: CellChoice) -> D
     shared = queries.sparkSession.sparkContext.broadcast(centres)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        every_cell = slice(0, len(shared.value))
         for batch in batches:
             units = matrices.unit_rows(batch["embedding"])
             for rows in matrices.row_blocks(len(batch), len(shared.value)):
-                chosen = choose(units[rows] @ shared.value.T, batch[rows])
+                chosen = choose(units[rows] @ shared.value.T, batch[rows], every_cell)
                 yield batch[rows].append_column("cells", matrices.marked_columns(chosen))
 
     return queries.mapInArrow(route, f"{queries.schema.toDDL()}, cells array<int>")
 
 
 def search_cells(
-    queries: DataFrame, items: DataFrame, sizes: np.ndarray, k: int, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    index: CellIndex,
+    k: int,
+    tile_rows: int = TILE_ROWS,
+    choose: CellChoice | None = None,
 ) -> DataFrame:
-    """Send each query to its ``cells``, and compare it with the items of each such ``cell``.
+    """Each query's ``k`` nearest items in the cells that it visits.
 
-    A crowded cell is cut into shards and its visitors into lanes, so that however many vectors or
-    queries coincide, they meet in tiles of bounded size. ``queries`` is read twice.
+    However many vectors or queries coincide, they meet in tiles of bounded size. Items beyond a
+    query's distance ``bound`` may be left out. ``queries`` is read several times.
 
     Args:
-        sizes: the number of items in each cell.
+        choose: tells which cells to visit. Without it, the queries list them as ``cells``.
     """
-    spark = queries.sparkSession
+    items = index.members
     schema = _matches_schema(queries, items)
-    visits = queries.selectExpr("query_id", "embedding", "explode(cells) AS cell")
-    tiles = _tiling(visits, sizes, tile_rows)
+    routed = with_cells(queries, index.centres, choose) if choose else queries
+    visits = routed.selectExpr("query_id", "embedding", "explode(cells) AS cell")
+    tiles, copies = _tiling(visits, index.sizes, tile_rows)
     if not len(tiles):
-        return best_matches(spark.createDataFrame([], schema), k)
-    if len(tiles) < len(sizes):
+        return best_matches(queries.sparkSession.createDataFrame([], schema), k)
+    if len(tiles) < len(index.sizes):
         # Of a stored index, only the folders of the visited cells are read.
         items = items.where(f"cell IN ({', '.join(map(str, tiles['cell'].to_pylist()))})")
 
+    asked, members = queries.count(), index.sizes[tiles["cell"].to_numpy()].sum()
+    if copies <= _MOST_COPIES * (asked + members):
+        return best_matches(_match_tiles(visits, items, tiles, k), k)
+
+    rows = min(tile_rows, math.ceil(_BLOCK_BYTES / (8 * index.dimensions)))
+    # Equal vectors come to lie in the same blocks, where they are searched once.
+    hashed = queries.withColumn("hash", F.xxhash64("embedding"))
+    query_blocks = _blocks(hashed, math.ceil(asked / rows), "hash", "query_id")
+    vectors = items.select("cell", "item_id", "embedding")
+    item_blocks = _blocks(vectors, math.ceil(members / rows), "cell", "item_id")
+    matches = _match_blocks(query_blocks, item_blocks, index.centres, choose, k, schema)
+    return best_matches(matches, k)
+
+
+def _match_tiles(visits: DataFrame, items: DataFrame, tiles: pa.Table, k: int) -> DataFrame:
+    """Shuffle queries to their cells. A crowded one is cut into shards, its visitors into lanes."""
+    spark = visits.sparkSession
     # One row per cell, so smaller than the centres, whose size has been checked.
     tiling = F.broadcast(spark.createDataFrame(tiles))
     query_tiles = visits.join(tiling, "cell").selectExpr(
@@ -88,7 +125,71 @@ def search_cells(
         side.repartition(shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
         for side in (query_tiles, item_tiles)
     )
-    return best_matches(visitors.cogroup(members).applyInArrow(match, schema), k)
+    return visitors.cogroup(members).applyInArrow(match, _matches_schema(visits, items))
+
+
+def _blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    """Cut ordered rows into ``count`` even blocks, and store each as the one row of a partition."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield pa.record_batch({"block": [matrices.packed(pa.Table.from_batches(held))]})
+
+    ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    return checkpointed(ordered.mapInArrow(pack, "block binary"))
+
+
+def _match_blocks(
+    query_blocks: DataFrame,
+    item_blocks: DataFrame,
+    centres: np.ndarray,
+    choose: CellChoice | None,
+    k: int,
+    schema: str,
+) -> DataFrame:
+    """Let each task hold a block of queries while a stripe of the item blocks streams past it."""
+    shared = query_blocks.sparkSession.sparkContext.broadcast(centres)
+
+    def match(
+        asked: pa.RecordBatch, folded: matrices.Queries, members: pa.RecordBatch
+    ) -> Iterator[pa.Table]:
+        cells = np.unique(members["cell"].to_numpy(), return_index=True, return_counts=True)
+        for cell, start, size in zip(*cells):
+            only = slice(cell, cell + 1)
+            if choose:
+                marks = choose((folded.units @ shared.value[only].T)[folded.rows], asked, only)
+            else:
+                marks = matrices.listed_columns(asked["cells"], only)
+            if len(visitors := np.flatnonzero(marks)):
+                near = matrices.nearest(folded.take(visitors), members.slice(start, size), k)
+                bounds = asked["bound"].take(near["query_id"])
+                yield near.filter(pc.less_equal(near["distance"], bounds))
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.columns))
+        for _, run in groupby(pairs, lambda pair: pair[0].as_py()):
+            first = next(run)
+            asked = matrices.unpacked(first[1])
+            folded = matrices.fold_queries(
+                pa.table({"query_id": np.arange(len(asked)), "embedding": asked["embedding"]})
+            )
+            held, waiting = [], 0
+            for _, _, members in chain([first], run):
+                for near in match(asked, folded, matrices.unpacked(members)):
+                    held.append(near)
+                    waiting += len(near) + 1
+                    if waiting > 4 * k * len(asked):
+                        held, waiting = [matrices.best_of(held, k)], 0
+            if held:
+                best = matrices.best_of(held, k)
+                ids = asked["query_id"].take(best["query_id"])
+                yield from best.set_column(0, "query_id", ids).to_batches()
+
+    lanes = query_blocks.selectExpr("spark_partition_id() AS lane", "block AS asked")
+    stripes = item_blocks.coalesce(_STRIPES).selectExpr("block AS members")
+    # The hint pairs stored partitions as they are, so neither side is broadcast or shuffled.
+    paired = stripes.crossJoin(lanes.hint("shuffle_replicate_nl"))
+    return paired.select("lane", "asked", "members").mapInArrow(sweep, schema)
 
 
 def best_matches(candidates: DataFrame, k: int) -> DataFrame:
@@ -101,10 +202,11 @@ def _matches_schema(queries: DataFrame, items: DataFrame) -> str:
     return f"query_id {query_type}, item_id {item_type}, distance double"
 
 
-def _tiling(visits: DataFrame, sizes: np.ndarray, tile_rows: int) -> pa.Table:
-    """For each cell with members and visitors, its numbers of ``shards`` and ``lanes``."""
+def _tiling(visits: DataFrame, sizes: np.ndarray, tile_rows: int) -> tuple[pa.Table, float]:
+    """The ``shards`` and ``lanes`` of each visited cell, and the vectors that all tiles take."""
     counts = visits.groupBy("cell").count().toArrow()
     visitors = np.bincount(counts["cell"].to_numpy(), counts["count"].to_numpy(), len(sizes))
     cells = np.flatnonzero(sizes * visitors[: len(sizes)])
     shards, lanes = (np.ceil(rows[cells] / tile_rows).astype(int) for rows in (sizes, visitors))
-    return pa.table({"cell": cells, "shards": shards, "lanes": lanes})
+    copies = visitors[cells] @ shards + sizes[cells] @ lanes
+    return pa.table({"cell": cells, "shards": shards, "lanes": lanes}), copies

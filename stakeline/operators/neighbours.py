@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,30 +99,29 @@ def _search(
     tile_rows: int,
 ) -> DataFrame:
     sizes = index.sizes
-
-    def visit(routed: DataFrame) -> DataFrame:
-        return search_cells(routed, index.members, sizes, k, tile_rows)
-
+    queries = queries.select("query_id", "embedding", F.lit(math.inf).alias("bound"))
     if first_cells >= len(sizes):
         # The first guess leaves no cell to widen to.
-        return visit(queries.withColumn("cells", F.sequence(F.lit(0), F.lit(first_cells))))
+        routed = queries.withColumn("cells", F.sequence(F.lit(0), F.lit(first_cells)))
+        return search_cells(routed, index, k, tile_rows)
 
-    def nearest(cosines: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+    def nearest(cosines: np.ndarray, *_) -> np.ndarray:
         return matrices.nearest_cells(cosines, sizes, first_cells, k)
 
     routed = checkpointed(with_cells(queries, index.centres, nearest))
-    guesses = checkpointed(visit(routed))
+    guesses = checkpointed(search_cells(routed, index, k, tile_rows))
     bound = F.least(F.max("distance"), F.lit(max_distance)) + _ROUNDING
     reaches = guesses.groupBy("query_id").agg(
-        F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
+        bound.alias("bound"), F.acos(F.greatest(1 - bound, F.lit(-1.0))).alias("reach")
     )
-    bounded = routed.withColumnRenamed("cells", "visited").join(reaches, "query_id")
+    visited = routed.selectExpr("query_id", "embedding", "cells AS visited")
     radii = caution * np.arccos((1 - index.spreads - _ROUNDING).clip(-1))
 
-    def within_reach(cosines: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        marks = np.arccos(cosines.clip(-1, 1)) - radii <= batch["reach"].to_numpy()[:, None]
-        marks[pc.list_parent_indices(batch["visited"]), pc.list_flatten(batch["visited"])] = False
-        return marks
+    def within_reach(cosines: np.ndarray, batch: pa.RecordBatch, cells: slice) -> np.ndarray:
+        marks = np.arccos(cosines.clip(-1, 1)) - radii[cells] <= batch["reach"].to_numpy()[:, None]
+        return marks & ~matrices.listed_columns(batch["visited"], cells)
 
-    further = visit(checkpointed(with_cells(bounded, index.centres, within_reach)))
+    # A query may have every cell in reach, so its reach is stored and not the list of those cells.
+    bounded = checkpointed(visited.join(reaches, "query_id"))
+    further = search_cells(bounded, index, k, tile_rows, within_reach)
     return best_matches(guesses.unionByName(further).drop("place"), k)

@@ -1,11 +1,14 @@
 """Compare Spark results with DuckDB's, whatever their row order."""
 
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stakeline.queries.dataset import LAYOUTS, location
 
@@ -69,3 +72,19 @@ def _close(left, right) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-11)
     return left == right
+
+
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the bytes that each of its stages wrote to a shuffle."""
+    context, tag, written = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield written
+    finally:
+        context.removeJobTag(tag)
+    jvm_context = context._jsc.sc()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    for stage in {n for job in jobs for n in context.statusTracker().getJobInfo(job).stageIds}:
+        written.append(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())

@@ -14,7 +14,7 @@ from stakeline.queries import retrieval as queries
 from stakeline.queries.dataset import table
 from stakeline.schemas import PASSAGES, REQUESTS
 from tests.builders import axis, frame, records, values
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows, plan_of, shuffled_bytes
 
 
 def cloud(shape: str, count: int, seed: int) -> np.ndarray:
@@ -83,6 +83,15 @@ def test_exact_search_over_several_blocks_of_items(spark):
     assert found(matches) == brute_force(asked, items, 5)
 
 
+def test_a_search_of_every_cell_shuffles_each_vector_only_a_few_times(spark):
+    asked, items = cloud("uniform", 900, seed=1), cloud("uniform", 900, seed=2)
+    index = build_cells(as_rows(spark, "item_id", items), SEARCH_SETTLED)
+    with shuffled_bytes(spark) as shuffled:
+        matches = found(neighbours.exact_top_k(as_rows(spark, "query_id", asked), index, 5, 2, 300))
+    assert matches == brute_force(asked, items, 5)
+    assert 0 < sum(shuffled) < 5 * (asked.nbytes + items.nbytes)
+
+
 @pytest.mark.parametrize("spread", [1e-7, 1e-5, 1e-3])
 def test_near_copies_that_single_precision_cannot_tell_apart_rank_exactly(spread):
     asked = cloud("uniform", 200, seed=1)
