@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -110,3 +111,21 @@ def write_dataset(folder: Path, **tables: list[dict]) -> str:
     for name, layout in LAYOUTS.items():
         pq.write_table(arrow_table(layout, tables.get(name, [])), location(folder, name))
     return str(folder)
+
+
+def write_unrelated_texts(folder: Path, documents: int, questions: int) -> str:
+    """A dataset of made-up documents and questions, whose random words form no topics."""
+    random = Random(0)
+
+    def text() -> str:
+        return " ".join(f"w{word}" for word in random.sample(range(1000), 12))
+
+    request = {"asked_ts": NOW, "embedding": axis(1), "model_reply": "Yes."}
+    return write_dataset(
+        folder,
+        help_docs=[
+            {"source_uri": f"d{n}", "updated_ts": NOW, "body": text()} for n in range(documents)
+        ],
+        docs_index=[{"chunk_id": 1, "source_uri": "d0", "embedding": axis(1)}],
+        ask_requests=[request | {"request_id": n, "question": text()} for n in range(questions)],
+    )

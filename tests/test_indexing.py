@@ -8,15 +8,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stakeline.operators import embedders, word_vectors
+from stakeline.operators import cells, embedders, indexing, word_vectors
 from stakeline.plans import vector_index
 from stakeline.queries import retrieval as queries
 from stakeline.queries.dataset import table
 from stakeline.schemas import DOCUMENTS, PASSAGES
 from stakeline.sources.documents import read_documents
 from stakeline.sources.tables import read_table, write_table
-from tests.builders import NOW, ago, axis, frame, records, values
-from tests.comparing import assert_same_rows
+from tests.builders import NOW, ago, axis, frame, records, values, write_unrelated_texts
+from tests.comparing import assert_same_rows, shuffled_bytes
 from tests.stops import stopping
 
 
@@ -183,3 +183,13 @@ def test_text_search_is_scored_against_the_first_stored_match(spark, exported):
             place = sources.index(source) + 1 if source in sources else None
             expected.append((request_id, source, sources, place, 1 / place if place else 0))
     assert queries.score_text_search(spark, exported).orderBy("request_id").collect() == expected
+
+
+def test_scoring_does_not_shuffle_a_question_to_every_cell(spark, tmp_path, monkeypatch):
+    # Small cells give a few documents as many cells as a large table has.
+    monkeypatch.setattr(cells, "SEARCH_CELL_ROWS", 1)
+    data_dir = write_unrelated_texts(tmp_path, documents=300, questions=1500)
+    with shuffled_bytes(spark) as shuffled:
+        scores = records(queries.score_text_search(spark, data_dir))
+    assert [len(row["found_sources"]) for row in scores] == [5] * 1500
+    assert 0 < sum(shuffled) < 4 * 1800 * 8 * indexing.TEXT_SEARCH_DIMENSIONS
