@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakeline.functions.text import first_sentences
-from stakeline.operators import answer_cache
+from stakeline.operators import answer_cache, cells, indexing
 from stakeline.operators.answers import RESPONSES
 from stakeline.operators.embedders import hashing_embedder
 from stakeline.operators.prompts import PromptTemplate, client_model
@@ -26,8 +26,8 @@ from stakeline.session import checkpointed
 from stakeline.sources.streams import read_stream
 from stakeline.sources.tables import WriteKey, read_table
 from stakeline.streaming.answering import start_answering
-from tests.builders import NOW, drop_file, frame, records, values
-from tests.comparing import assert_same_rows
+from tests.builders import NOW, drop_file, frame, records, values, write_unrelated_texts
+from tests.comparing import assert_same_rows, shuffled_bytes
 from tests.stops import stopping
 
 
@@ -264,3 +264,13 @@ def test_eviction_removes_every_version_and_then_finds_nothing(spark, awkward, c
     assert unrelated < set(cache.read().inputFiles())
     assert_same_rows(cache.read(), before.where(~F.col("q_hash").isin(evicted)))
     assert answering.evict_stale(documents, cache.path).isEmpty()
+
+
+def test_answering_does_not_shuffle_a_question_to_every_cell(spark, tmp_path, monkeypatch):
+    # Small cells give a few documents as many cells as a large table has.
+    monkeypatch.setattr(cells, "SEARCH_CELL_ROWS", 1)
+    data_dir = write_unrelated_texts(tmp_path, documents=300, questions=1500)
+    with shuffled_bytes(spark) as shuffled:
+        answered = records(queries.answer_from_documents(spark, data_dir))
+    assert [len(row["sources"]) for row in answered] == [5] * 1500
+    assert 0 < sum(shuffled) < 4 * 1800 * 8 * indexing.TEXT_SEARCH_DIMENSIONS
