@@ -200,6 +200,15 @@ def test_the_recall_curve_counts_true_neighbours_by_the_rank_of_their_cell(spark
     ]
 
 
+def test_the_recall_curve_does_not_shuffle_a_question_to_every_cell(spark):
+    asked, items = cloud("uniform", 1500, seed=1), cloud("uniform", 400, seed=2)
+    index = build_cells(as_rows(spark, "item_id", items), SEARCH_SETTLED)
+    with shuffled_bytes(spark) as shuffled:
+        curve = neighbours.recall_curve(as_rows(spark, "query_id", asked), index, 5)
+        assert values(curve, "neighbours")[-1] == 5 * len(asked)
+    assert 0 < sum(shuffled) < 5 * (asked.nbytes + items.nbytes)
+
+
 @pytest.mark.parametrize("dataset", ["exported", "awkward"])
 def test_the_recall_curve_covers_every_true_neighbour(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
