@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stakeline.session import checkpointed
+
 # Keys that take no more than this, with the overhead of their entries, may be broadcast.
 BROADCAST_KEY_BYTES = 32 << 20
 _ENTRY_BYTES = 32
+# The size of a Bloom filter in 64-bit words. With their entries they fit in the bytes above.
+FILTER_WORDS = 1 << 19
 
 SortOrder = Sequence[str | Column]
 
@@ -68,6 +72,33 @@ def narrowed(
     return table.join(F.broadcast(wanted), keys, "left_semi").select(table.columns)
 
 
+def split_by_repeats(
+    rows: DataFrame, key: str, words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with another, and the rest, null keys among them.
+
+    Only hashes of the keys are shuffled. Those that repeat are broadcast as a Bloom filter of at
+    most ``words`` words. The fuller it gets, the more single rows join the first part, but none
+    that repeats is ever missed. ``rows`` is read once now and once for each part.
+    """
+    hashes = rows.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("hash")).count()
+
+    def word_and_bits(hashed: str) -> tuple[Column, Column]:
+        bits = (f"shiftleft(1L, int(shiftright({hashed}, {n}) & 63))" for n in (40, 46, 52))
+        return F.expr(f"pmod({hashed}, {words:d})"), F.expr(" | ".join(bits))
+
+    word, bits = word_and_bits("hash")
+    repeated = hashes.where("count > 1").groupBy(word.alias("filter_word"))
+    marks = checkpointed(repeated.agg(F.bit_or(bits).alias("filter_bits")))
+    word, bits = word_and_bits(f"xxhash64({key})")
+    marked = [
+        word == F.col("filter_word"),
+        bits.bitwiseAND(F.col("filter_bits")) == bits,
+        F.col(key).isNotNull(),
+    ]
+    return tuple(rows.join(F.broadcast(marks), marked, how) for how in ("left_semi", "left_anti"))
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Give every core work before a costly step. A scan with enough splits is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stakeline.operators import dedupe, ingest, quality
 from stakeline.operators.ingest import REJECTS
+from stakeline.operators.relational import split_by_repeats
 from stakeline.schemas import BETS, Layout
 from stakeline.session import checkpointed
 from stakeline.sources.tables import ROWS_PER_FILE, Table, WriteKey
@@ -40,8 +41,17 @@ def rewrite_into_layout(bets: DataFrame, target: str, rows_per_file: int = ROWS_
 
 
 def drop_redeliveries(spark: SparkSession, landing: str) -> None:
-    """Leave one row per idempotency key in the landing table itself."""
-    Table.open(spark, landing, BETS).rewrite(dedupe.first_landed)
+    """Leave one row per idempotency key in the landing table itself.
+
+    Only rows whose key may repeat are shuffled. The others are stored by day already, and go
+    straight from their old files to the new ones.
+    """
+
+    def deduplicated(bets: DataFrame) -> DataFrame:
+        repeats, singles = split_by_repeats(bets, "ingest_id")
+        return singles.unionByName(dedupe.first_landed(repeats).hint("rebalance", BETS.partition))
+
+    Table.open(spark, landing, BETS).rewrite(deduplicated, shuffle=False)
 
 
 def describe_days(stored: DataFrame) -> DataFrame:

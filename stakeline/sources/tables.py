@@ -24,6 +24,8 @@ from stakeline.sources.swaps import NOTES_FILE, REPLACED_FOLDER, SwapFolder
 
 ROWS_PER_FILE = 4_000_000
 _DATA_FILES = "*.parquet"
+# Ids and hashes in hex fill most of a table's bytes, and Snappy, the default, cannot shrink them.
+_COMPRESSION = "zstd"
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -284,7 +286,7 @@ class Table:
         writer = rows.write.partitionBy(partition).option("maxRecordsPerFile", rows_per_file)
         named = writer.option("mapreduce.output.basename", f"{label}.{RUN_MARK}")
         try:
-            named.parquet(self._folder / staged)
+            named.parquet(self._folder / staged, compression=_COMPRESSION)
             yield staged
         finally:
             if self._folder.exists(staged) and self._folder.notes().staged != staged:

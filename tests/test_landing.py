@@ -1,16 +1,19 @@
 """Jobs that move rows between tables lose none and double none, wherever they are stopped."""
 
+from hashlib import sha256
+
 import pyarrow.parquet as pq
 import pytest
 
 from stakeline.operators import dedupe, ingest
 from stakeline.operators.ingest import REJECTS
+from stakeline.operators.relational import split_by_repeats
 from stakeline.plans import derived, erasure, landing, nightly
 from stakeline.queries.landing import landing_table_rewrite
 from stakeline.schemas import BETS, DELIVERIES
 from stakeline.sources.tables import Table, WriteKey
 from tests.builders import ago, bet, delivery, frame, message, records, values
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, shuffled_bytes
 from tests.stops import stopping
 
 
@@ -171,3 +174,22 @@ def test_dedupe_by_other_keys_catches_a_redelivery_under_a_new_ingest_id(spark):
     assert dedupe.first_landed(rows).count() == 2
     assert values(dedupe.first_landed(rows, ["bet_id", "event_ts"]), "ingest_id") == ["b:1"]
     assert values(dedupe.first_of_each_event(rows), "ingest_id") == ["b:1"]
+
+
+def test_dropping_redeliveries_shuffles_little_more_than_the_repeats(spark, bets):
+    keys = [None, None, *(sha256(b"%d" % (n % 9900)).hexdigest() for n in range(10_000))]
+    rows = frame(BETS, (bet(ingest_id=key, stake_amount=-n) for n, key in enumerate(keys)))
+    with shuffled_bytes(spark) as whole_table:
+        bets.append(rows)
+    with shuffled_bytes(spark) as shuffled:
+        landing.drop_redeliveries(spark, bets.path)
+    assert_same_rows(bets.read().select(*BETS.columns), dedupe.first_landed(rows))
+    assert 0 < sum(shuffled) < sum(whole_table) / 2
+
+
+def test_a_full_filter_of_repeats_loses_no_row(spark):
+    keys = [None, None, *(f"k{n % 600}" for n in range(1000))]
+    rows = frame(BETS, (bet(ingest_id=key) for key in keys))
+    repeats, singles = split_by_repeats(rows, "ingest_id", words=1)
+    assert values(repeats, "ingest_id") == sorted(keys[2:])
+    assert values(singles, "ingest_id") == [None, None]
