@@ -49,11 +49,11 @@ class Sharding(NamedTuple):
         width = math.ceil(self.units / self.shards) * 2 * self.units
 
         def keys_of(units: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
-            row, shard = np.divmod(units.astype(np.int64), self.shards)
+            row, shard = _divided(units.astype(np.int64), self.shards)
             return shard * width + (2 * row + side) * self.units + neighbours
 
         keys, counts = arrays.counted(np.append(keys_of(left, 0, right), keys_of(right, 1, left)))
-        shards, cells = np.divmod(keys, width)
+        shards, cells = _divided(keys, width)
         runs = pairwise(arrays.run_offsets(shards))
         return _block_rows([(shards[a], cells[a:b], counts[a:b]) for a, b in runs])
 
@@ -113,19 +113,37 @@ def _block_rows(blocks: list[Block]) -> pa.RecordBatch:
     """Gaps between sorted cells, and counts, are small, so they compress well byte by byte."""
     rows = []
     for shard, cells, counts in blocks:
-        numbers = np.append(np.diff(cells, prepend=0), counts)
-        planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
-        packed = pa.compress(planes, "zstd", asbytes=True)
+        gaps = cells.copy()
+        gaps[1:] -= cells[:-1]
+        planes = _byte_planes(gaps), _byte_planes(counts)
+        widths = bytes(map(len, planes))
+        packed = widths + pa.compress(np.concatenate(planes).ravel(), "zstd", asbytes=True)
         rows.append({"shard": int(shard), "size": len(cells), "packed": packed})
     return pa.RecordBatch.from_pylist(rows)
 
 
+def _byte_planes(numbers: np.ndarray) -> np.ndarray:
+    """Row ``i`` holds byte ``i`` of every number, for as many bytes as the largest needs."""
+    width = int(numbers.max()).bit_length() // 8 + 1
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T[:width])
+
+
+def _from_planes(planes: np.ndarray) -> np.ndarray:
+    numbers = planes[-1].astype(np.uint32 if len(planes) <= 4 else np.int64)
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64, copy=False)
+
+
 def _read_blocks(batches: Batches) -> Iterator[Block]:
     """The shard, ascending cells and counts of each row."""
     for batch in batches:
         for row in batch.to_pylist():
-            planes = np.frombuffer(pa.decompress(row["packed"], 16 * row["size"], "zstd"), np.uint8)
-            gaps, counts = np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(2, -1)
+            (gap_width, count_width), packed = row["packed"][:2], row["packed"][2:]
+            plain = pa.decompress(packed, (gap_width + count_width) * row["size"], "zstd")
+            planes = np.frombuffer(plain, np.uint8).reshape(-1, row["size"])
+            gaps, counts = _from_planes(planes[:gap_width]), _from_planes(planes[gap_width:])
             yield row["shard"], gaps.cumsum(out=gaps), counts
 
 
@@ -146,6 +164,12 @@ def _add_up(batches: Batches) -> Batches:
     yield _block_rows([total(held)])
 
 
+def _divided(numbers: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.divmod``, which lacks the fast way that ``//`` has for a single divisor."""
+    quotients = numbers // divisor
+    return quotients, numbers - quotients * divisor
+
+
 def _pair_counts(left: np.ndarray, right: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(left.astype(np.int64) * size + right, counts, size**2).reshape(size, size)
 
@@ -153,14 +177,18 @@ def _pair_counts(left: np.ndarray, right: np.ndarray, counts: np.ndarray, size:
 def _count_transitions(
     sharding: Sharding, shared: Broadcast, n_classes: int, batches: Batches
 ) -> Batches:
-    classes, transitions = shared.value, np.zeros((n_classes, n_classes))
+    classes, transitions = shared.value, np.zeros(n_classes**2)
     for shard, cells, counts in _read_blocks(batches):
-        row_and_side, neighbours = np.divmod(cells, sharding.units)
-        own = classes[shard :: sharding.shards][row_and_side >> 1]
-        following = counts * (~row_and_side & 1)
-        transitions += _pair_counts(own, classes[neighbours], following, n_classes)
+        own = classes[shard :: sharding.shards].astype(np.int64)
+        firsts = np.arange(2 * len(own)) * sharding.units
+        # Each bigram counts under its left unit, so only the cells of side 0 are looked at.
+        picked, edges = arrays.picked(cells.searchsorted(firsts), 2 * np.arange(len(own)))
+        lengths = np.diff(edges)
+        neighbours = cells.take(picked) - firsts[::2].repeat(lengths)
+        pairs = (own * n_classes).repeat(lengths) + classes.take(neighbours)
+        transitions += np.bincount(pairs, counts.take(picked), n_classes**2)
     pairs = np.flatnonzero(transitions)
-    yield pa.record_batch({"pair": pairs, "n": transitions.ravel()[pairs]})
+    yield pa.record_batch({"pair": pairs, "n": transitions[pairs]})
 
 
 def _exchange(
@@ -179,7 +207,7 @@ def _exchange(
         for first, last in pairwise(arrays.run_offsets(steps)):
             rows = movable[first:last]
             picked, edges = arrays.picked(offsets, rows)
-            row_and_side, neighbours = np.divmod(cells[picked], sharding.units)
+            row_and_side, neighbours = _divided(cells[picked], sharding.units)
             bigrams = arrays.owners(edges), row_and_side & 1, neighbours, counts[picked]
             _move(classes, changing, units[rows], *bigrams)
         yield pa.record_batch({"shard": [shard], "classes": [classes[units].tobytes()]})
@@ -198,10 +226,12 @@ def _move(
 ) -> None:
     """Put each of ``units`` in its best class. ``owners`` are their cells' places among them."""
     size, own = len(transitions), units[owners]
-    is_repeat = own == neighbours
-    repeats = np.bincount(owners, counts * is_repeat, len(units)) / 2
-    places = (2 * owners + sides) * size + classes[neighbours]
-    contexts = np.bincount(places, counts * ~is_repeat, len(units) * 2 * size).reshape(-1, 2, size)
+    again = np.flatnonzero(own == neighbours)
+    repeats = np.bincount(owners[again], counts[again], len(units)) / 2
+    others = counts.astype(float)
+    others[again] = 0
+    places = (2 * owners + sides) * size + classes.take(neighbours)
+    contexts = np.bincount(places, others, len(units) * 2 * size).reshape(-1, 2, size)
     chosen = _gains(transitions, classes[units], contexts, repeats).argmax(axis=1)
 
     # A bigram of two units that both move has a cell under each, and must count once.
@@ -228,24 +258,29 @@ def _gains(
     lines = np.concatenate([transitions.T, transitions])
     present = contexts > 0
     filled = np.flatnonzero(present)
-    (unit, line), added = np.divmod(filled, 2 * size), contexts.ravel()[filled]
+    (unit, line), added = _divided(filled, 2 * size), contexts.ravel()[filled]
     # Most units are rare and meet a class equally often, so each such case is worked out once.
-    cases, case = np.unique(added.astype(np.int64) * 2 * size + line, return_inverse=True)
-    terms = _growth(lines[cases % (2 * size)], cases[:, None] // (2 * size))[case]
+    cases, case = _distinct(added.astype(np.int64) * 2 * size + line)
+    amounts, met = _divided(cases, 2 * size)
+    terms = _x_log_x(lines[met] + amounts[:, None]) - _x_log_x(lines)[met]
     # The row and the column of a unit's home lose its own bigrams first.
     home = homes[unit]
-    terms[np.arange(len(unit)), home] = _growth(lines[line, home] - added, added)
-    at = np.flatnonzero(line % size == home)
+    staying = _growth(lines.take(line * size + home) - added, added)
+    at = np.flatnonzero((line == home) | (line == home + size))
     without = lines[line[at]] - contexts[unit[at], 1 - line[at] // size]
     without[np.arange(len(at)), home[at]] -= added[at] + repeats[unit[at]]
-    terms[at] = _growth(without, added[at, None])
-
-    totals, weights = transitions.sum(axis=1), contexts[:, 0].sum(axis=1) + repeats
-    cases, case = np.unique(weights, return_inverse=True)
-    gains = (-2 * _growth(totals, cases[:, None]))[case]
+    own_terms = _growth(without, added[at, None])
+    staying[at] = own_terms[np.arange(len(at)), home[at]]
+    case[at] = len(terms) + np.arange(len(at))
+    sums = _row_sums(np.concatenate([terms, own_terms]), case, np.bincount(unit, None, len(homes)))
+    sums[every, homes] = np.bincount(unit, staying, len(homes))
+
+    totals = transitions.sum(axis=1)
+    weights = np.bincount(unit, added * (line < size), len(homes)) + repeats
+    cases, case = _distinct(weights.astype(np.int64))
+    gains = (-2 * _growth(totals, cases[:, None])).take(case, axis=0)
     gains[every, homes] = -2 * _growth(totals[homes] - weights, weights)
-    places = (unit * size)[:, None] + np.arange(size)
-    gains += np.bincount(places.ravel(), terms.ravel(), gains.size).reshape(gains.shape)
+    gains += sums
 
     # A class's own cell lies in both its row and its column, and takes both additions at once.
     twice = present[:, 0] & present[:, 1] | (repeats > 0)[:, None]
@@ -257,9 +292,28 @@ def _gains(
     return gains
 
 
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, and each one's place among them. Small ones need no sorting."""
+    if numbers.max(initial=0) > 16 * len(numbers):
+        return np.unique(numbers, return_inverse=True)
+    seen = np.bincount(numbers) > 0
+    return np.flatnonzero(seen), (seen.cumsum() - 1)[numbers]
+
+
+def _row_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``table[rows]``, without building that large matrix."""
+    order = np.argsort(-lengths)
+    starts = arrays.offsets_of(lengths)[order]
+    sums = np.zeros((len(lengths), table.shape[1]))
+    for step, unfinished in enumerate(len(lengths) - np.bincount(lengths).cumsum()[:-1]):
+        sums[:unfinished] += table.take(rows[starts[:unfinished] + step], axis=0)
+    return sums.take(order.argsort(), axis=0)
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(np.log(logs, out=logs), counts, out=logs)

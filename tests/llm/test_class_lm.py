@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from random import Random
@@ -86,6 +87,26 @@ def test_gains_and_moves_equal_counting_again(seed):
         assert likelihood(unit, target) == pytest.approx(max(likelihood(unit, c) for c in range(4)))
 
 
+def test_gains_take_no_row_of_memory_for_every_context():
+    random = np.random.default_rng(0)
+    contexts = random.integers(1, 4, (500, 2, 64)).astype(float)
+    homes = random.integers(0, 64, 500)
+    tracemalloc.start()
+    try:
+        exchange._gains(np.full((64, 64), 1e4), homes, contexts, np.zeros(500))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 * contexts.nbytes
+
+
+@pytest.mark.parametrize("largest", [1, 255, 256, 2**31, 2**32, 2**62])
+def test_blocks_keep_numbers_of_any_width(largest):
+    cells, counts = np.array([0, largest]), np.array([largest, 1])
+    [(shard, *read)] = exchange._read_blocks([exchange._block_rows([(3, cells, counts)])])
+    assert shard == 3 and np.array_equal(read, [cells, counts])
+
+
 def test_word_order_matters_to_the_model_only(spark, model):
     text = sentences(100, 20)
     found = by_id(score_documents(corpus(spark, [text, " ".join(sorted(text.split()))]), model))
