@@ -86,9 +86,12 @@ def search_cells(
     rows = min(tile_rows, math.ceil(_BLOCK_BYTES / (8 * index.dimensions)))
     # Equal vectors come to lie in the same blocks, where they are searched once.
     hashed = queries.withColumn("hash", F.xxhash64("embedding"))
-    query_blocks = _blocks(hashed, math.ceil(asked / rows), "hash", "query_id")
+    lanes = _in_ranges(hashed, math.ceil(asked / rows), "hash", "query_id")
+    query_blocks = _blocks(lanes, rows, "hash")
     vectors = items.select("cell", "item_id", "embedding")
-    item_blocks = _blocks(vectors, math.ceil(members / rows), "cell", "item_id")
+    if len(tiles) > 1:
+        vectors = _in_ranges(vectors, math.ceil(members / rows), "cell", "item_id")
+    item_blocks = _blocks(vectors, rows, "cell")
     matches = _match_blocks(query_blocks, item_blocks, index.centres, choose, k, schema)
     return best_matches(matches, k)
 
@@ -128,15 +131,29 @@ def _match_tiles(visits: DataFrame, items: DataFrame, tiles: pa.Table, k: int) -
     return visitors.cogroup(members).applyInArrow(match, _matches_schema(visits, items))
 
 
-def _blocks(rows: DataFrame, count: int, *order: str) -> DataFrame:
-    """Cut ordered rows into ``count`` even blocks, and store each as the one row of a partition."""
+def _in_ranges(rows: DataFrame, count: int, *order: str) -> DataFrame:
+    return rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+
+
+def _blocks(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """Store each partition as blocks of about ``size`` rows, each in the order of ``key``."""
+
+    def block(held: pa.Table) -> pa.RecordBatch:
+        return pa.record_batch({"block": [matrices.packed(held.sort_by(key))]})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if held := list(batches):
-            yield pa.record_batch({"block": [matrices.packed(pa.Table.from_batches(held))]})
+        held = []
+        for batch in batches:
+            held.append(batch)
+            # A partition that is only a little larger than a block stays whole.
+            while sum(map(len, held)) > 1.5 * size:
+                table = pa.Table.from_batches(held)
+                yield block(table[:size])
+                held = table[size:].to_batches()
+        if held:
+            yield block(pa.Table.from_batches(held))
 
-    ordered = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
-    return checkpointed(ordered.mapInArrow(pack, "block binary"))
+    return checkpointed(rows.mapInArrow(pack, "block binary"))
 
 
 def _match_blocks(
@@ -185,7 +202,7 @@ def _match_blocks(
                 ids = asked["query_id"].take(best["query_id"])
                 yield from best.set_column(0, "query_id", ids).to_batches()
 
-    lanes = query_blocks.selectExpr("spark_partition_id() AS lane", "block AS asked")
+    lanes = query_blocks.selectExpr("monotonically_increasing_id() AS lane", "block AS asked")
     stripes = item_blocks.coalesce(_STRIPES).selectExpr("block AS members")
     # The hint pairs stored partitions as they are, so neither side is broadcast or shuffled.
     paired = stripes.crossJoin(lanes.hint("shuffle_replicate_nl"))

@@ -75,11 +75,7 @@ def build_cells(
     if cells * dimensions * 8 > max_centre_bytes:
         raise ValueError(f"{cells} centres are too many to broadcast; raise cell_rows")
     if cells <= 1 and count != 1:
-        # With no other cell to tell it from, a cell needs no fitting: it spans all directions.
-        members = items.selectExpr("*", "0 AS cell", "double(NULL) AS distance")
-        return CellIndex(
-            np.eye(cells, dimensions), np.full(cells, count), np.full(cells, 2), members
-        )
+        return one_cell(items, count, dimensions)
 
     vectors = items.select("embedding")
     centres = _seeds(vectors, count, cells)
@@ -98,6 +94,13 @@ def build_cells(
     raise RuntimeError(f"The cells did not settle in {max_passes} passes")
 
 
+def one_cell(items: DataFrame, count: int, dimensions: int) -> CellIndex:
+    """Put all ``count`` items, if any, in a cell that spans all directions and needs no fitting."""
+    cells = min(count, 1)
+    members = items.selectExpr("*", "0 AS cell", "double(NULL) AS distance")
+    return CellIndex(np.eye(cells, dimensions), np.full(cells, count), np.full(cells, 2), members)
+
+
 def cells_for_search(items: DataFrame) -> CellIndex:
     """The index that is quickest to build and to search exactly."""
     return build_cells(items, SEARCH_SETTLED, SEARCH_CELL_ROWS)

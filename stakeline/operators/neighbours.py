@@ -5,9 +5,10 @@
 ``item_id``. This module decides which vectors have to be compared, and ``block_search`` compares
 them.
 
-Every search takes a first guess from each query's nearest cells. It then widens, query by query, to
+A search takes a first guess from each query's nearest cells. It then widens, query by query, to
 the cells that could hold something nearer: angles obey the triangle inequality, so no member of a
-cell is nearer to a query than the centre is, less the cell's radius.
+cell is nearer to a query than the centre is, less the cell's radius. Where that would leave most
+items in reach anyway, the exact search compares all of them, and spares sorting them by cell.
 """
 
 import math
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from stakeline.functions import matrices
 from stakeline.operators.block_search import TILE_ROWS, best_matches, search_cells, with_cells
-from stakeline.operators.cells import CellIndex
+from stakeline.operators.cells import CellIndex, one_cell
 from stakeline.session import checkpointed
 
 _FARTHEST = 2.0
 _ROUNDING = 2e-6
+# So many queries try out the cells. They decide how the exact search runs, never what it finds.
+_PROBES = 64
+_MOST_IN_REACH = 0.5
 
 
 def exact_top_k(
@@ -35,6 +39,9 @@ def exact_top_k(
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Each query's ``k`` nearest items within ``max_distance``, exactly."""
+    if _cells_rule_out_little(queries, index, k, max_distance):
+        items = index.members.select("item_id", "embedding")
+        index = one_cell(items, index.sizes.sum(), index.dimensions)
     matches = _search(queries, index, k, 1, 1.0, max_distance, tile_rows)
     return matches.where(F.col("distance") <= max_distance)
 
@@ -89,6 +96,36 @@ def cells_in_reach(index: CellIndex, cosines: np.ndarray, distance: float) -> np
     return np.arccos(cosines.clip(-1, 1)) - radii <= math.acos(max(1 - distance - _ROUNDING, -1))
 
 
+def _cells_rule_out_little(
+    queries: DataFrame, index: CellIndex, k: int, max_distance: float
+) -> bool:
+    """Whether a first guess leaves most items in reach. Only a batch of some size is tried."""
+    if len(index.sizes) <= 1:
+        return False
+    probes = queries.orderBy(F.xxhash64("query_id")).select("embedding").take(_PROBES)
+    if len(probes) < _PROBES:
+        return False
+    units = matrices.normalised(np.array([probe.embedding for probe in probes], float))
+    asked = matrices.Queries(pa.array(range(_PROBES)), np.arange(_PROBES), units)
+    cosines = units @ index.centres.T
+
+    def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from matrices.nearest(asked, batch, k).to_batches()
+
+    first = np.flatnonzero(matrices.nearest_cells(cosines, index.sizes, 1, k).any(axis=0))
+    members = index.members.where(F.col("cell").isin(first.tolist()))
+    guesses = members.selectExpr("0 AS item_id", "embedding").mapInArrow(
+        guess, "query_id long, item_id int, distance double"
+    )
+    bounds = best_matches(guesses, k).groupBy("query_id").agg(F.max("distance")).collect()
+    in_reach = sum(
+        cells_in_reach(index, cosines[probe], min(bound, max_distance)) @ index.sizes
+        for probe, bound in bounds
+    )
+    return in_reach > _MOST_IN_REACH * _PROBES * index.sizes.sum()
+
+
 def _search(
     queries: DataFrame,
     index: CellIndex,

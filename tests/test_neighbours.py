@@ -92,6 +92,22 @@ def test_a_search_of_every_cell_shuffles_each_vector_only_a_few_times(spark):
     assert 0 < sum(shuffled) < 5 * (asked.nbytes + items.nbytes)
 
 
+def test_items_stay_where_they_are_if_cells_rule_out_little(spark):
+    asked, items = cloud("uniform", 300, seed=1), cloud("uniform", 6000, seed=2)
+    index = build_cells(as_rows(spark, "item_id", items), SEARCH_SETTLED, 1000)
+    with shuffled_bytes(spark) as shuffled:
+        matches = found(neighbours.exact_top_k(as_rows(spark, "query_id", asked), index, 5, 2, 150))
+    assert matches == brute_force(asked, items, 5)
+    assert 0 < sum(shuffled) < items.nbytes / 2
+
+
+@pytest.mark.parametrize(("shape", "cells_help"), [("topics", True), ("uniform", False)])
+def test_cells_are_used_where_they_rule_out_most_items(spark, shape, cells_help):
+    index = build_cells(as_rows(spark, "item_id", cloud(shape, 400, seed=2)), SEARCH_SETTLED)
+    asked = as_rows(spark, "query_id", cloud(shape, 90, seed=1))
+    assert neighbours._cells_rule_out_little(asked, index, 5, 2) != cells_help
+
+
 @pytest.mark.parametrize("spread", [1e-7, 1e-5, 1e-3])
 def test_near_copies_that_single_precision_cannot_tell_apart_rank_exactly(spread):
     asked = cloud("uniform", 200, seed=1)
