@@ -1,6 +1,7 @@
 """Answer questions in batches, and keep the answer cache in shape."""
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -18,8 +19,8 @@ from stakeline.operators.relational import lookup_join
 from stakeline.operators.retrieval import PASSAGES_PER_QUESTION, indexed_items
 from stakeline.plans.vector_index import open_cell_index
 from stakeline.schemas import ANSWER_CACHE, BETS, PASSAGES, REQUESTS, Layout
-from stakeline.session import checkpointed, scratch_folder, shuffle_partitions
-from stakeline.sources.folder import Folder
+from stakeline.session import checkpointed, scratch_folder, shared_folder, shuffle_partitions
+from stakeline.sources.folder import Folder, own_name
 from stakeline.sources.tables import Table, WriteKey, read_table, write_table
 
 PROMPTS = Layout(
@@ -160,9 +161,10 @@ def generate_replies(
     They are committed portion by portion, so a rerun repeats only the calls that were under way.
     """
     replies = Table.create(prompts.sparkSession, target, REPLIES)
-    waiting = checkpointed(prompts.join(replies.read(), "q_hash", "left_anti"))
-    for portion in _portions(waiting, math.ceil(waiting.count() / prompts_per_commit)):
-        replies.append(_dealt(portion).withColumn("reply", model(F.col("prompt"))))
+    waiting = prompts.join(replies.read(), "q_hash", "left_anti")
+    with _portions(waiting, prompts_per_commit) as portions:
+        for portion in portions:
+            replies.append(_dealt(portion).withColumn("reply", model(F.col("prompt"))))
     return replies
 
 
@@ -191,15 +193,25 @@ def evict_stale(documents: DataFrame, cache: str) -> DataFrame:
     return evicted
 
 
-def _portions(prompts: DataFrame, count: int) -> list[DataFrame]:
-    """The prompts in so many parts, each of which can be read without the others."""
-    if count <= 1:
-        return [prompts] * count
-    folder = Folder(prompts.sparkSession, scratch_folder(prompts.sparkSession))
-    dealt = prompts.withColumn("portion", F.pmod(F.xxhash64("q_hash"), F.lit(count)))
-    dealt.hint("rebalance", "portion").write.partitionBy("portion").parquet(folder.path)
-    reader = prompts.sparkSession.read.schema(prompts.schema)
-    return [reader.parquet(folder / name) for name in folder.children()]
+@contextmanager
+def _portions(prompts: DataFrame, size: int) -> Iterator[list[DataFrame]]:
+    """Store prompts for the length of a block, in parts of at most ``size`` that share no file."""
+    spark = prompts.sparkSession
+    shared, name = Folder(spark, shared_folder(spark)), own_name()
+    try:
+        prompts.write.option("maxRecordsPerFile", size).parquet(shared / name, compression="zstd")
+        reader = spark.read.schema(prompts.schema)
+        files = reader.parquet(shared / name).groupBy("_metadata.file_name").count()
+        parts, room = [], 0
+        for file, count in sorted(files.collect()):
+            if count > room:
+                parts.append([])
+                room = size
+            parts[-1].append(shared / f"{name}/{file}")
+            room -= count
+        yield [reader.parquet(*paths) for paths in parts]
+    finally:
+        shared.discard(name)
 
 
 def _dealt(questions: DataFrame) -> DataFrame:

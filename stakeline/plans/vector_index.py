@@ -20,7 +20,7 @@ from stakeline.operators.indexing import CHUNK_SIZE
 from stakeline.operators.matrix_sums import sum_matrix
 from stakeline.operators.relational import lookup_join
 from stakeline.schemas import PASSAGES
-from stakeline.session import checkpointed
+from stakeline.session import checkpointed, shuffle_partitions
 from stakeline.sources.folder import Folder, own_name
 from stakeline.sources.tables import Table, write_table
 
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 _CELLS = "cell int, size bigint, spread double, centre array<double>"
 _MEMBERS = "item_id bigint, embedding array<double>, distance double, cell int"
+# A document with more chunks than this is shared out for embedding, and so over several files.
+_CHUNKS_TOGETHER = 1000
 
 
 def build_index(
@@ -39,8 +41,11 @@ def build_index(
 ) -> Table:
     """Chunk and embed all documents, replacing whatever the vector table held."""
     chunks = indexing.chunk_documents(documents, chunk_size)
-    passages = indexing.embed_chunks(chunks, embedder or embedders.hashing_embedder(), now)
-    return write_table(_by_source(passages), target, PASSAGES)
+    # A document's chunks are brought into one file as text, which is far smaller than the vectors.
+    part = F.expr(f"chunk_no DIV {_CHUNKS_TOGETHER}")
+    gathered = chunks.repartition(shuffle_partitions(chunks.sparkSession), "source_uri", part)
+    passages = indexing.embed_chunks(gathered, embedder or embedders.hashing_embedder(), now)
+    return write_table(passages, target, PASSAGES)
 
 
 def refresh_index(

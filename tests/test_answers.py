@@ -6,6 +6,7 @@ from collections import defaultdict
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 from unittest import mock
 
 import pytest
@@ -24,7 +25,7 @@ from stakeline.queries.retrieval import search_documents_by_text, vector_topk_ba
 from stakeline.schemas import ANSWER_CACHE, REQUESTS
 from stakeline.session import checkpointed
 from stakeline.sources.streams import read_stream
-from stakeline.sources.tables import WriteKey, read_table
+from stakeline.sources.tables import Table, WriteKey, read_table
 from stakeline.streaming.answering import start_answering
 from tests.builders import NOW, drop_file, frame, records, values, write_unrelated_texts
 from tests.comparing import assert_same_rows, shuffled_bytes
@@ -274,3 +275,20 @@ def test_answering_does_not_shuffle_a_question_to_every_cell(spark, tmp_path, mo
         answered = records(queries.answer_from_documents(spark, data_dir))
     assert [len(row["sources"]) for row in answered] == [5] * 1500
     assert 0 < sum(shuffled) < 4 * 1800 * 8 * indexing.TEXT_SEARCH_DIMENSIONS
+
+
+def test_prompts_are_shuffled_once_and_committed_in_bounded_portions(spark, tmp_path, monkeypatch):
+    texts = [Random(n).randbytes(4000).hex() for n in range(120)]
+    rows = ({"q_hash": f"q{n}", "prompt": text} for n, text in enumerate(texts))
+    append, committed = Table.append, []
+
+    def counted(replies: Table, portion) -> None:
+        append(replies, portion)
+        committed.append(replies.read().count() - sum(committed))
+
+    monkeypatch.setattr(Table, "append", counted)
+    with shuffled_bytes(spark) as shuffled:
+        replies = answering.generate_replies(frame(answering.PROMPTS, rows), tmp_path, F.upper, 40)
+    assert values(replies.read(), "reply") == sorted(text.upper() for text in texts)
+    assert 0 < sum(shuffled) < 1.5 * sum(map(len, texts))
+    assert max(committed) <= 40

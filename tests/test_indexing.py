@@ -104,6 +104,18 @@ def test_a_refresh_leaves_the_files_of_other_documents_alone(spark, tmp_path):
     assert old_files < set(index.read().inputFiles())
 
 
+def test_indexing_keeps_a_document_in_one_file_without_shuffling_vectors(spark, tmp_path):
+    bodies = (" ".join(f"w{n}x{word}" for word in range(80)) for n in range(100))
+    documents = frame(
+        DOCUMENTS, ({"source_uri": body[:5], "updated_ts": NOW, "body": body} for body in bodies)
+    )
+    with shuffled_bytes(spark) as shuffled:
+        index = vector_index.build_index(documents, tmp_path, 200, embedders.hashing_embedder(1024))
+    passages = index.read().select("source_uri", F.input_file_name())
+    assert passages.count() > passages.distinct().count() == 100
+    assert 0 < sum(shuffled) < passages.count() * 1024
+
+
 def test_a_hosted_embedder_gets_the_texts_in_calls_of_bounded_size(spark):
     def embed(texts: list[str]) -> list[list[float]]:
         return [[float(text), len(texts)] for text in texts]
