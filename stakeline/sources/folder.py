@@ -123,7 +123,8 @@ class Folder:
                 yield
             return
         path = (self / name).removeprefix("file:")
-        may_write = os.access(path, os.W_OK) or not os.path.exists(path)
+        # In this order, a file that another job creates meanwhile is not taken for a read-only one.
+        may_write = not os.path.exists(path) or os.access(path, os.W_OK)
         with open(path, "ab" if may_write else "rb") as lock:
             fcntl.flock(lock, fcntl.LOCK_EX if may_write else fcntl.LOCK_SH)
             yield

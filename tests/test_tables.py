@@ -1,5 +1,7 @@
 """Tables are plain Parquet, apply each keyed write once, and keep their declared layout."""
 
+import fcntl
+import os
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -147,6 +149,24 @@ def test_the_lock_lets_no_thread_overwrite_anothers_notes(spark, table):
     assert len(SwapFolder(spark, table.path).notes().applied) == 120
 
 
+def test_a_lock_is_exclusive_even_if_another_job_has_just_created_its_file(spark, tmp_path):
+    shared, lock = folder.Folder(spark, tmp_path), tmp_path / "_rewrite.lock"
+
+    def overtaken(owner, name: str):
+        real_check = getattr(owner, name)
+
+        def check(*arguments) -> bool:
+            seen = real_check(*arguments)
+            lock.touch()
+            return seen
+
+        return mock.patch.object(owner, name, check)
+
+    with overtaken(os, "access"), overtaken(os.path, "exists"), shared.locked(lock.name):
+        with lock.open() as other, pytest.raises(BlockingIOError):
+            fcntl.flock(other, fcntl.LOCK_SH | fcntl.LOCK_NB)
+
+
 def test_appends_and_rewrites_in_threads_lose_and_double_nothing(spark, table):
     def opened() -> Table:
         return Table.open(spark, table.path, BETS)
