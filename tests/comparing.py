@@ -85,6 +85,10 @@ def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
         context.removeJobTag(tag)
     jvm_context = context._jsc.sc()
     jvm_context.listenerBus().waitUntilEmpty()
-    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
-    for stage in {n for job in jobs for n in context.statusTracker().getJobInfo(job).stageIds}:
-        written.append(jvm_context.statusStore().lastStageAttempt(stage).shuffleWriteBytes())
+    tracker, store, stages = context.statusTracker(), jvm_context.statusStore(), set()
+    for job in jvm_context.statusTracker().getJobIdsForTag(tag):
+        # In a long session Spark soon forgets skipped stages, which wrote nothing.
+        known = set(filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds))
+        assert len(known) >= store.job(job).numCompletedStages(), "A stage that ran is forgotten"
+        stages |= known
+    written.extend(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
